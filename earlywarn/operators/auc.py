@@ -9,7 +9,7 @@ from earlywarn.functions.numeric import flag
 from earlywarn.functions.sql import Formulas, derive, literal, measures
 from earlywarn.operators.ranking import SLICE, range_slices
 from earlywarn.operators.reshape import numeric_cells
-from earlywarn.operators.skew import count_below
+from earlywarn.operators.skew import count_up_to
 
 SCREENING_CUTS = 127
 SCREENING_ACCURACY = 1_000
@@ -47,8 +47,8 @@ def screening_auc(rows: DataFrame, columns: Sequence[str], label: str) -> DataFr
     one_row_per_column = cells.where(f"{label} = 1").groupBy("place").agg(quantiles)
 
     with_cuts = cells.join(F.broadcast(one_row_per_column), "place", "left")
-    placed = count_below(with_cuts, "below", "cuts", "value", SCREENING_CUTS)
-    bin_number = f"if(value IS NULL, NULL, 2 * below + {flag('get(cuts, below) = value')})"
+    placed = count_up_to(with_cuts, "passed", "cuts", "value", SCREENING_CUTS)
+    bin_number = f"if(value IS NULL, NULL, 2 * passed - {flag('get(cuts, passed - 1) = value')})"
     histograms = _as_ranges(_count_scores(placed, bin_number, label, ["place"], {}))
     return _with_auc(_merge_ranges(histograms, ["place"], "_score")).selectExpr(
         f"{literal(columns)}[place] AS feature", "positives", "negatives", "auc"

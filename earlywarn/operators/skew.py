@@ -29,8 +29,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
-def count_below(rows: DataFrame, name: str, cuts: str, value: str, most: int) -> DataFrame:
-    """Add ``name``: how many elements of the sorted array ``cuts`` lie below ``value``.
+def count_up_to(rows: DataFrame, name: str, cuts: str, value: str, most: int) -> DataFrame:
+    """Add ``name``: how many elements of the sorted array ``cuts`` are at most ``value``.
 
     This is a binary search, unrolled into one projection per step so that it stays in generated
     code. ``most`` bounds the array's length; a null array counts as empty.
@@ -38,7 +38,7 @@ def count_below(rows: DataFrame, name: str, cuts: str, value: str, most: int) ->
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(most.bit_length())):
         step = 1 << power
-        advanced = f"if(get({cuts}, {name} + {step - 1}) < {value}, {name} + {step}, {name})"
+        advanced = f"if(get({cuts}, {name} + {step - 1}) <= {value}, {name} + {step}, {name})"
         rows = rows.withColumn(name, F.expr(advanced))
     return rows
 
@@ -48,14 +48,15 @@ def split_histories(
 ) -> DataFrame:
     """Cut long histories into consecutive segments that separate tasks can work on.
 
-    Adds ``segment``, counted from 0 within the key, and ``continues``, true unless the segment is
-    the key's last. ``cuts`` of the ``population`` rows, drawn uniformly, each end a segment. A key
-    is thus cut in proportion to its size and most keys stay whole. ``order`` must be unique.
+    Adds ``segment``, rising along ``order`` within the key, and the key's ``last_segment``, which
+    is 0 if it stays whole. ``cuts`` of the ``population`` rows, drawn uniformly, each start a
+    segment. A key is thus cut in proportion to its size, and most not at all. ``order`` must be
+    unique.
     """
     cuts = min(cuts, MAX_CUTS)
     position = f"struct({', '.join(order)})" if len(order) > 1 else order[0]
-    ends = uniform_sample(rows.select(key, *order), order, cuts, population)
-    per_key = ends.groupBy(key).agg(F.expr(f"sort_array(collect_list({position})) AS _ends"))
+    starts = uniform_sample(rows.select(key, *order), order, cuts, population)
+    per_key = starts.groupBy(key).agg(F.expr(f"sort_array(collect_list({position})) AS _starts"))
     joined = rows.join(F.broadcast(per_key), key, "left")
-    numbered = count_below(joined, "segment", "_ends", position, cuts)
-    return numbered.selectExpr("* EXCEPT (_ends)", "get(_ends, segment) IS NOT NULL AS continues")
+    numbered = count_up_to(joined, "segment", "_starts", position, cuts)
+    return numbered.selectExpr("* EXCEPT (_starts)", "coalesce(array_size(_starts), 0) AS last_segment")

@@ -87,10 +87,10 @@ def apply_rules(
     cuts = population // segment_rows
     starts = [] if opening is None else [derive(opening, {"segment": "0"})]
     if cuts < FEWEST_CUTS:
-        spans = derive(events, {"segment": "0", "continues": "false", **_EVENT_AS_SPAN})
+        spans = derive(events, {"segment": "0", "last_segment": "0", **_EVENT_AS_SPAN})
     else:
         spans = derive(split_histories(events, CUSTOMER_ID, order, cuts, population), _EVENT_AS_SPAN)
-        starts.append(_segment_starts(spans, starts, order, rules))
+        starts = [_segment_starts(spans, starts, order, rules)]
 
     # A starting state has no event id or time, so it sorts before the events of its segment.
     window = _window([CUSTOMER_ID, "segment"], order)
@@ -104,9 +104,9 @@ def apply_rules(
         "previous_zone": rules.zone(
             f"{drift_total} - coalesce(salary_drift, utility_drift, 0)", "failed_emi - int(debit_failed)"
         ),
-        "closes_batch": "closes_window AND NOT continues",
+        "closes_batch": "closes_window AND segment = last_segment",
     }
-    helpers = ("segment", "continues", "closes_window", "first_salary_date", "first_utility_date")
+    helpers = ("segment", "last_segment", "closes_window", "first_salary_date", "first_utility_date")
     return derive(applied, outcome).drop(*helpers)
 
 
@@ -118,11 +118,15 @@ def closing_states(ledger: DataFrame) -> DataFrame:
 def _segment_starts(
     spans: DataFrame, openings: Sequence[DataFrame], order: Sequence[str], rules: Rules
 ) -> DataFrame:
-    """The state at the start of every segment after a customer's first."""
-    within = _accumulate(spans.where("continues"), _window([CUSTOMER_ID, "segment"], order), order, rules)
-    summaries = within.where("closes_window").selectExpr(CUSTOMER_ID, "segment + 1 AS segment", *_EVENT_AS_SPAN)
-    chained = _accumulate(union_all([summaries, *openings]), _window([CUSTOMER_ID], ["segment"]), order, rules)
-    return chained.where("segment > 0").selectExpr(CUSTOMER_ID, "segment", *_EVENT_AS_SPAN)
+    """The state at the start of every segment: the opening state plus the segments before it."""
+    split = spans.where("last_segment > 0")
+    within = _accumulate(split, _window([CUSTOMER_ID, "segment"], order), order, rules)
+    summaries = within.where("closes_window").selectExpr(CUSTOMER_ID, "segment AS turn", *_EVENT_AS_SPAN)
+    # An opening state has no turn and so comes first; with no summary after it, it opens segment 0.
+    chain = _window([CUSTOMER_ID], ["turn"])
+    following = f"coalesce(lead(turn) OVER ({chain}), segment) AS segment"
+    chained = _accumulate(union_all([summaries, *openings]), chain, order, rules)
+    return chained.selectExpr(CUSTOMER_ID, following, *_EVENT_AS_SPAN).where("segment IS NOT NULL")
 
 
 def _accumulate(spans: DataFrame, window: str, order: Sequence[str], rules: Rules) -> DataFrame:
