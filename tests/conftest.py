@@ -37,3 +37,12 @@ def data_folder(request):
 def duck(data_folder):
     with connect(data_folder) as connection:
         yield connection
+
+
+@pytest.fixture
+def many_slices(spark):
+    """Keep Spark from merging a small table's partitions, so that work is really divided."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)

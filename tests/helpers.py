@@ -2,9 +2,14 @@
 
 import math
 from collections.abc import Mapping
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from earlywarn.operators.reshape import constant_table
 from earlywarn.plans.definitions import definition
@@ -18,6 +23,15 @@ def table(spark, layout: Mapping[str, str] | str, records) -> DataFrame:
     return constant_table(spark, [[record.get(name) for name in layout] for record in records], ddl(layout))
 
 
+def write_inputs(folder: Path, **tables: list[dict]) -> str:
+    """A folder with every input table, empty unless its records are given."""
+    for name, layout in TABLES.items():
+        schema = to_arrow_schema(StructType.fromDDL(ddl(layout)))
+        pq.write_table(pa.Table.from_pylist(tables.pop(name, []), schema), folder / f"{name}.parquet")
+    assert not tables
+    return str(folder)
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
