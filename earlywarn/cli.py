@@ -19,7 +19,7 @@ from earlywarn.sources.credit_csv import load_csv_tables
 from earlywarn.sources.quality import audit_columns
 from earlywarn.sources.schemas import DATASET, TEST, TRAIN
 from earlywarn.sources.storage import write_table
-from earlywarn.sources.tables import Tables
+from earlywarn.sources.tables import Tables, only
 from earlywarn.streaming.feed import FeedMonitor
 
 SHOWN_ROWS = 20
@@ -63,7 +63,7 @@ def score(args: argparse.Namespace) -> None:
         bundle = bundle_in_service(spark.read.parquet(args.model_folder))
     else:
         bundle = load_bundle(spark, args.model_folder)
-    waiting = read_feature_store(spark, args.store_folder).where(f"{DATASET} = '{TEST}'")
+    waiting = only(read_feature_store(spark, args.store_folder), TEST)
     answers = serve(spark.read.parquet(args.requests), waiting, bundle, args.output_folder)
     _show(answers.groupBy("found", "risk_tier").count())
 

@@ -102,7 +102,7 @@ def with_composites(signals: DataFrame, bounds: Bounds, scale_as: str | None = N
         "risk_zone": risk_zone("risk_velocity", "risk_acceleration"),
         "stress_score": stress_score(bounds, dataset),
     }
-    return derive(signals, scores)
+    return derive(signals.drop(*FEATURES), scores)
 
 
 def bounds_table(signals: DataFrame, bounds: Bounds) -> DataFrame:

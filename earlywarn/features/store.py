@@ -1,28 +1,43 @@
 """The feature store: one row per applicant with dataset, id, label and 101 features."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from earlywarn.concurrency import side_by_side
 from earlywarn.features import application, bureau, cards, composites, installments, pos_loans
 from earlywarn.operators.cleaning import null_non_finite
 from earlywarn.operators.encoding import fit_vocabulary
 from earlywarn.operators.reshape import align_columns, union_all
 from earlywarn.sources.schemas import CATEGORY_COLUMNS, CUSTOMER, DATASET, DATASETS, LABEL, TEST, TRAIN
 from earlywarn.sources.storage import materialize, write_tables
-from earlywarn.sources.tables import Tables
+from earlywarn.sources.tables import Tables, only
 
 IDENTITY = (DATASET, CUSTOMER, LABEL)
 
-# Each history's features, the function that builds them, and the tables that it takes.
+# Up to this many ids, 16 MB of them, are sent to every executor.
+BROADCAST_IDS = 2_000_000
+
+
+class History(NamedTuple):
+    """A group of features, the function that builds it, and the tables that the function takes."""
+
+    features: tuple[str, ...]
+    build: Callable[..., DataFrame]
+    tables: tuple[str, ...]
+
+
 HISTORIES = (
-    (bureau.FEATURES, bureau.bureau_features, ("bureau", "bureau_balance")),
-    (installments.FEATURES, installments.installment_features, ("installments_payments",)),
-    (cards.FEATURES, cards.card_features, ("credit_card_balance",)),
-    (pos_loans.FEATURES, pos_loans.pos_features, ("pos_cash_balance",)),
+    History(bureau.FEATURES, bureau.bureau_features, ("bureau", "bureau_balance")),
+    History(installments.FEATURES, installments.installment_features, ("installments_payments",)),
+    History(cards.FEATURES, cards.card_features, ("credit_card_balance",)),
+    History(pos_loans.FEATURES, pos_loans.pos_features, ("pos_cash_balance",)),
 )
 
-BASE_FEATURES = (*application.FEATURES, *(name for names, _, _ in HISTORIES for name in names))
+BASE_FEATURES = (*application.FEATURES, *(name for history in HISTORIES for name in history.features))
 FEATURES = (*BASE_FEATURES, *composites.FEATURES)
 
 
@@ -53,19 +68,30 @@ def base_features(
 ) -> DataFrame:
     """Features other than the composite scores, computed once for the passes that follow.
 
-    A history that contributes none of ``features`` is not read.
+    A history that contributes none of ``features`` is not read. New applicants are a small part of
+    all customers, so when only they are wanted, other customers' history is dropped at the scan.
     """
     wanted = set(features)
-    if wanted.isdisjoint(CATEGORY_COLUMNS):
-        applicants = tables.applicants(datasets)
-    else:
-        applicants = coded_applicants(tables, datasets, fit_on)
-    profiles = [
-        build(*map(tables.clean, sources))
-        for names, build, sources in HISTORIES
-        if not wanted.isdisjoint(names)
-    ]
-    joined = attach_profiles(application.application_features(applicants), profiles)
+    customers = None if TRAIN in datasets else _ids_if_few(tables.applicants(datasets))
+
+    def form_features() -> DataFrame:
+        if wanted.isdisjoint(CATEGORY_COLUMNS):
+            applicants = tables.applicants(datasets)
+        else:
+            applicants = coded_applicants(tables, datasets, fit_on)
+        # The joins need this shuffle anyway. Coming first, it also divides the generated code into
+        # parts that are short enough for the JVM to compile.
+        return application.application_features(applicants.repartition(CUSTOMER))
+
+    def profile(history: History) -> DataFrame:
+        owned, *further = map(tables.clean, history.tables)
+        if customers is not None:
+            owned = owned.join(customers, CUSTOMER, "left_semi")
+        return history.build(owned, *further)
+
+    parts = [form_features, *(partial(profile, h) for h in HISTORIES if wanted.intersection(h.features))]
+    applicants, *profiles = side_by_side(tables.spark, lambda prepare: prepare(), parts)
+    joined = attach_profiles(applicants, profiles)
     kept = joined.selectExpr(*IDENTITY, *[name for name in BASE_FEATURES if name in wanted])
     return materialize(null_non_finite(kept), "features")
 
@@ -97,11 +123,15 @@ def feature_names(store: DataFrame) -> list[str]:
 
 def write_feature_store(features: DataFrame, folder: str) -> None:
     """Store the train and the test features as two tables, replacing earlier ones."""
-    train, test = (features.where(f"{DATASET} = '{dataset}'") for dataset in (TRAIN, TEST))
-    write_tables({TRAIN: train, TEST: test.drop(LABEL)}, folder)
+    write_tables({TRAIN: only(features, TRAIN), TEST: only(features, TEST).drop(LABEL)}, folder)
 
 
 def read_feature_store(spark: SparkSession, folder: str) -> DataFrame:
     """Read both tables as one, the test table taking the train table's columns by name."""
     train, test = (spark.read.parquet(f"{folder}/{dataset}") for dataset in (TRAIN, TEST))
     return train.unionByName(align_columns(test, dict(train.dtypes)))
+
+
+def _ids_if_few(applicants: DataFrame) -> DataFrame | None:
+    """The ids, marked for broadcast. A shuffled semi-join would pile a large history on one task."""
+    return F.broadcast(applicants.select(CUSTOMER)) if applicants.count() <= BROADCAST_IDS else None

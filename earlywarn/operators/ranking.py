@@ -35,8 +35,8 @@ def running_totals(
     """Add, for each amount, its sum up to the row and, as ``<name>_overall``, over the group.
 
     An amount of 1 gives a rank. ``by`` must not be null, and ``order`` must be unique within a
-    group. ``slices`` may give a slice number that never falls along the order, which saves finding
-    boundaries in the data.
+    group. ``slices`` may give a value that sorts before ``order`` and divides the rows evenly, which
+    saves finding boundaries in the data.
     """
     rows = derive(rows, {name: or_zero(amount) for name, amount in amounts.items()})
     if slices is None:

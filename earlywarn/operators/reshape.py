@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from earlywarn.functions.sql import Formulas, aliased, literal
 
+COLUMNS_PER_SCAN = 32
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a part lacks is null in its rows."""
@@ -38,9 +40,18 @@ def summarize_columns(
 
 
 def numeric_cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per cell: ``keep``, the ``place`` of its column in ``columns``, and its ``value``."""
-    values = ", ".join(f"double(`{name}`)" for name in columns)
-    return rows.selectExpr(*keep, f"posexplode(array({values})) AS (place, value)")
+    """One row per cell: ``keep``, the ``place`` of its column in ``columns``, and its ``value``.
+
+    Meant for a stored table, which is scanned a few columns at a time. The code generated for a
+    hundred columns at once is too long for the JVM to compile, and runs many times slower.
+    """
+
+    def cells(first: int) -> DataFrame:
+        values = ", ".join(f"double(`{name}`)" for name in columns[first : first + COLUMNS_PER_SCAN])
+        exploded = rows.selectExpr(*keep, f"posexplode(array({values})) AS (place, value)")
+        return exploded.selectExpr(*keep, f"place + {first} AS place", "value")
+
+    return union_all(map(cells, range(0, len(columns), COLUMNS_PER_SCAN)))
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

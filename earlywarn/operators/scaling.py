@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from earlywarn.functions.numeric import or_zero
-from earlywarn.functions.sql import lookup, measures
+from earlywarn.functions.sql import literal, measures
 
 # Added to the range, so that a constant column scales to 0.
 RANGE_PADDING = 1e-9
@@ -29,7 +29,8 @@ def scaled(column: str, bounds: Bounds, group: str) -> str:
 
     Values beyond the bounds are not clipped.
     """
-    fitted = bounds[column].items()
-    start = lookup(group, {name: low for name, (low, _) in fitted})
-    width = lookup(group, {name: high - low + RANGE_PADDING for name, (low, high) in fitted})
-    return f"(({or_zero(column)} - {start}) / {width})"
+    cases = " ".join(
+        f"WHEN {literal(name)} THEN ({or_zero(column)} - {literal(low)}) / {literal(high - low + RANGE_PADDING)}"
+        for name, (low, high) in bounds[column].items()
+    )
+    return f"CASE {group} {cases} END" if cases else "double(NULL)"

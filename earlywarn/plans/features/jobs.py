@@ -17,7 +17,7 @@ from earlywarn.functions.sql import Formulas, aliased, derive
 from earlywarn.operators.encoding import fit_vocabulary
 from earlywarn.plans.outputs import destination, publish
 from earlywarn.sources.schemas import CATEGORY_COLUMNS, CUSTOMER, DATASET, DATASETS, TEST, TRAIN
-from earlywarn.sources.tables import Tables
+from earlywarn.sources.tables import Tables, only
 
 
 def affordability_features(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -208,7 +208,7 @@ def stress_score(spark: SparkSession, data_folder: str) -> DataFrame:
 def frozen_stress_score(spark: SparkSession, data_folder: str, output_folder: str | None = None) -> DataFrame:
     """Store the training bounds and give new applicants composite scores on that fixed scale."""
     signals = _signals(spark, data_folder)
-    train, test = (signals.where(f"{DATASET} = '{dataset}'") for dataset in (TRAIN, TEST))
+    train, test = only(signals, TRAIN), only(signals, TEST)
     fitted = composites.bounds_table(train, composites.fit_composite_bounds(train))
     stored = composites.read_bounds(publish(fitted, output_folder, "bounds"))
     scored = composites.with_composites(test, stored, scale_as=TRAIN)
@@ -246,8 +246,8 @@ def feature_routing(spark: SparkSession, data_folder: str) -> DataFrame:
 
 
 def expert_feature_matrix(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Lay out every applicant's features as one ordered array per expert."""
-    features = store.build_features(Tables(spark, data_folder))
+    """Lay the stored features out as one ordered array per expert, the same way for both datasets."""
+    features = build_feature_store(spark, data_folder)
     routing = route_features(store.feature_names(features))
     arrays = {f"{expert}_values": feature_array(names) for expert, names in routing.items()}
     return features.selectExpr(*store.IDENTITY, *aliased(arrays))

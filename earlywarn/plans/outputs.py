@@ -10,6 +10,6 @@ def destination(spark: SparkSession, output_folder: str | None) -> str:
     return output_folder or scratch_folder(spark, "output")
 
 
-def publish(rows: DataFrame, output_folder: str | None, name: str) -> DataFrame:
+def publish(rows: DataFrame, output_folder: str | None, name: str, partition_by: str | None = None) -> DataFrame:
     """Write the table ``name`` in place of an earlier one, and return it as stored."""
-    return write_table(rows, f"{destination(rows.sparkSession, output_folder)}/{name}")
+    return write_table(rows, f"{destination(rows.sparkSession, output_folder)}/{name}", partition_by)

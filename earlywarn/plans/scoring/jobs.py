@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earlywarn.features.routing import BEHAVIORAL, EXPERTS
 from earlywarn.features.store import IDENTITY, build_features
-from earlywarn.functions.sql import aliased
 from earlywarn.models import explain, serving
 from earlywarn.models.calibration import fit_calibration, with_calibration
 from earlywarn.models.scoring import SCORES, score_applicants
 from earlywarn.plans.inputs import requested_ids, service_inputs
 from earlywarn.plans.outputs import destination, publish
-from earlywarn.sources.incremental import AppendTable
 from earlywarn.sources.schemas import CUSTOMER, DATASET, DATASETS, TEST, TRAIN
 from earlywarn.sources.storage import scratch_folder
-from earlywarn.sources.tables import Tables
+from earlywarn.sources.tables import Tables, only
+from earlywarn.streaming.requests import RequestDesk
 from earlywarn.streaming.runner import replay
 
 # The features that a caller sees when looking a customer up.
@@ -43,7 +42,7 @@ def fold_mean_scores(spark: SparkSession, data_folder: str, output_folder: str |
 def calibrate_risk_scores(spark: SparkSession, data_folder: str) -> DataFrame:
     """Turn risk scores into probabilities that match the training applicants' default rate."""
     scores = score_portfolio(spark, data_folder)
-    curve = fit_calibration(scores.where(f"{DATASET} = '{TRAIN}'"), "risk_score")
+    curve = fit_calibration(only(scores, TRAIN), "risk_score")
     return with_calibration(scores.select(DATASET, CUSTOMER, "risk_score"), "risk_score", curve)
 
 
@@ -73,18 +72,11 @@ def answer_score_requests(spark: SparkSession, data_folder: str, output_folder:
 
 
 def stream_score_requests(spark: SparkSession, data_folder: str) -> DataFrame:
-    """Answer score requests as they stream in, from scores that are computed once beforehand."""
-    tables, folder = Tables(spark, data_folder), scratch_folder(spark, "requests")
-    scored = serving.with_interventions(score_applicants(*service_inputs(tables, [TEST])))
-    brief = {name: serving.ANSWER[name] for name in ("risk_score", "risk_tier", "recommended_action")}
-    scores = publish(scored.selectExpr(CUSTOMER, *aliased(brief)), folder, "scores")
-    answers = AppendTable(spark, f"{folder}/answers")
-
-    def answer(requests: DataFrame, batch_id: int) -> None:
-        answers.append(serving.look_up(requests, scores), batch_id)
-
-    replay(tables.raw("score_requests"), "request_id", answer, f"{folder}/checkpoint")
-    return answers.read()
+    """Answer score requests with score, tier and action as they stream in."""
+    tables = Tables(spark, data_folder)
+    desk = RequestDesk(*service_inputs(tables, [TEST]), scratch_folder(spark, "output"))
+    replay(tables.raw("score_requests"), "request_id", desk, scratch_folder(spark, "checkpoint"))
+    return desk.answers.read()
 
 
 def feature_attributions(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -111,7 +103,7 @@ def top_risk_drivers(spark: SparkSession, data_folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_folder: str, output_folder: str | None = None) -> DataFrame:
     """Rank each serving model's features by mean absolute attribution over all training rows."""
     importance = explain.feature_importance(*service_inputs(Tables(spark, data_folder), [TRAIN]))
-    return publish(importance, output_folder, "importance").drop("sample_size")
+    return publish(importance, output_folder, "importance", partition_by="expert").drop("sample_size")
 
 
 def sampled_feature_importance(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -8,8 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The feature table is wider than the default limit of 100 columns for generated code.
-    "spark.sql.codegen.maxFields": "200",
+    # The JVM interprets longer methods, and scans of the wide feature table would generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A feature build compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression dominates the time to build wide plans.

@@ -14,7 +14,7 @@ from earlywarn.functions.csv_text import (
     unquote,
 )
 from earlywarn.functions.numeric import or_zero
-from earlywarn.functions.sql import aliased, derive, literal, literals, measures
+from earlywarn.functions.sql import Formulas, aliased, derive, literal, literals, measures
 from earlywarn.operators.cleaning import null_non_finite
 from earlywarn.operators.recency import Recency, newest_rows
 from earlywarn.operators.reshape import align_columns
@@ -32,32 +32,35 @@ REASONS = ("field_count", "bad_number", "missing_required")
 
 STORED_APPLICATION = {**APPLICATION, "merge_action": "string", "file_id": "bigint", "line_no": "int"}
 
+_COLUMNS_BY_TYPE = {kind: [n for n in APPLICATION if APPLICATION[n] == kind] for kind in APPLICATION.values()}
+
 
 def parse_records(files: DataFrame) -> DataFrame:
     """One row per record: file, line number, text, the typed columns and any ``reason`` to reject it.
 
     A column takes the field under the first header of its name, ignoring case.
     """
-    places = f"transform({literal(APPLICATION)}, name -> int(array_position(header, name)) - 1)"
+    places = {
+        f"{kind}_places": f"transform({literal(names)}, name -> int(array_position(header, name)) - 1)"
+        for kind, names in _COLUMNS_BY_TYPE.items()
+    }
     lines = (
         _with_header(files)
-        .selectExpr("file_id", "csv_text", "size(header) AS width", f"{places} AS places")
+        .selectExpr("file_id", "csv_text", "size(header) AS width", *aliased(places))
         .selectExpr("* EXCEPT (csv_text)", f"posexplode({split_lines('csv_text')}) AS (line, text)")
         .where("line > 0 AND text <> ''")
+        # Parsing a line costs far more than moving it, and one file may hold many of the lines.
+        .repartition("file_id", "line")
     )
-    field = unquote("get(fields, place)")
-    fields = {
-        "fields": raw_fields("text"),
-        "well_formed": f"size(fields) = width AND {covers_line('fields', 'text')}",
-        "cells": f"transform(transform(places, place -> {field}), "
-        f"cell -> if(cell IN ({literals(NULL_SPELLINGS)}), NULL, cell))",
-    }
-    typed = {
-        name: f"cells[{place}]" if kind == "string" else strict_number(f"cells[{place}]", kind)
-        for place, (name, kind) in enumerate(APPLICATION.items())
+    parsed = derive(lines, _parsing_steps())
+    record = {
+        "file_id": "file_id",
+        "line_no": "line + 1",
+        "text": "text",
+        **{name: f"{kind}_values[{_COLUMNS_BY_TYPE[kind].index(name)}]" for name, kind in APPLICATION.items()},
+        "reason": _reason(),
     }
-    records = derive(derive(lines, fields), typed)
-    return records.selectExpr("file_id", "line + 1 AS line_no", "text", *APPLICATION, f"{_reason()} AS reason")
+    return parsed.selectExpr(*aliased(record))
 
 
 def ingest_files(files: DataFrame, output_folder: str) -> DataFrame:
@@ -124,13 +127,22 @@ def _with_header(files: DataFrame) -> DataFrame:
     return derive(files, header)
 
 
+def _parsing_steps() -> Formulas:
+    """From a line's text to one array of values per column type."""
+    steps = {"fields": raw_fields("text")}
+    for kind in _COLUMNS_BY_TYPE:
+        cells = f"transform({kind}_places, place -> {unquote('get(fields, place)')})"
+        value = "cell" if kind == "string" else strict_number("cell", kind)
+        steps[f"{kind}_texts"] = f"transform({cells}, cell -> if(cell IN ({literals(NULL_SPELLINGS)}), NULL, cell))"
+        steps[f"{kind}_values"] = f"transform({kind}_texts, cell -> {value})"
+    lost = [f"size(array_compact({k}_values)) < size(array_compact({k}_texts))" for k in _COLUMNS_BY_TYPE]
+    return steps | {
+        "misshapen": f"size(fields) <> width OR NOT {covers_line('fields', 'text')}",
+        "unreadable": " OR ".join(lost),
+    }
+
+
 def _reason() -> str:
-    unreadable = [
-        f"cells[{place}] IS NOT NULL AND {name} IS NULL"
-        for place, (name, kind) in enumerate(APPLICATION.items())
-        if kind != "string"
-    ]
-    absent = [f"{name} IS NULL" for name in REQUIRED_COLUMNS]
-    faults = ("NOT well_formed", " OR ".join(unreadable), " OR ".join(absent))
+    faults = ("misshapen", "unreadable", " OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS))
     cases = " ".join(f"WHEN {fault} THEN '{reason}'" for fault, reason in zip(faults, REASONS))
     return f"CASE {cases} END"

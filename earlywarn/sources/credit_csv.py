@@ -5,14 +5,21 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from earlywarn.concurrency import side_by_side
-from earlywarn.functions.sql import aliased
 from earlywarn.operators.cleaning import null_non_finite
-from earlywarn.sources.schemas import CREDIT_TABLES, resolve_layout
+from earlywarn.sources.schemas import APPLICATION_TABLES, CREDIT_TABLES, ddl, resolve_layout
 from earlywarn.sources.storage import write_tables
-from earlywarn.sources.tables import APPLICATION_TABLES
 
 # Quotes are doubled inside quoted fields, and all files of a table must have the same header.
-CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False, "mode": "FAILFAST"}
+# NaN and Infinity are understood besides the spellings given here.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
 
 # Tables with free text, whose records may span lines. Spark cannot split such a file between
 # tasks, so a large one should be delivered as a folder of parts.
@@ -22,14 +29,15 @@ FREE_TEXT_TABLES = tuple(APPLICATION_TABLES.values())
 def read_csv_table(spark: SparkSession, path: str, table: str, multiline: bool = False) -> DataFrame:
     """Read one input with its declared types, whatever the order and case of its columns.
 
-    Spark would bind a schema to the file by position, so the declared one is applied by name.
-    Undeclared columns are dropped. Empty fields and all spellings of NaN and infinity become null,
-    and any other field that does not fit its type stops the load.
+    Spark binds a CSV schema by position, so the declared one is put in the order of the header.
+    Undeclared columns are dropped. Empty fields, NaN and infinities become null, and any other field
+    that does not fit its type stops the load.
     """
-    texts = spark.read.csv(path, multiLine=multiline, **CSV_OPTIONS)
-    layout = resolve_layout(table, texts.columns)
-    typed = {name: _cast_or_fail(table, name, kind) for name, kind in layout.items()}
-    return null_non_finite(texts.selectExpr(*aliased(typed)))
+    options = {**CSV_OPTIONS, "multiLine": multiline}
+    header = [name.lower() for name in spark.read.csv(path, **options).columns]
+    layout = resolve_layout(table, header)
+    rows = spark.read.csv(path, ddl({name: layout.get(name, "string") for name in header}), **options)
+    return null_non_finite(rows.select(*layout))
 
 
 def load_csv_tables(
@@ -47,8 +55,3 @@ def load_csv_tables(
     inputs = side_by_side(spark, read, CREDIT_TABLES)
     files = {f"{table}.parquet": rows for table, rows in zip(CREDIT_TABLES, inputs)}
     return dict(zip(CREDIT_TABLES, write_tables(files, output_folder).values()))
-
-
-def _cast_or_fail(table: str, name: str, kind: str) -> str:
-    failure = f"raise_error(concat('{table}.{name} holds text that is no {kind}: ', `{name}`))"
-    return f"if(`{name}` <> '', coalesce(try_cast(`{name}` AS {kind}), {failure}), NULL)"

@@ -14,6 +14,7 @@ DATASET = "dataset"
 TRAIN = "train"
 TEST = "test"
 DATASETS = (TRAIN, TEST)
+APPLICATION_TABLES = {TRAIN: "application_train", TEST: "application_test"}
 
 DOCUMENT_PREFIX = "flag_document"
 

@@ -11,19 +11,27 @@ from earlywarn.concurrency import side_by_side
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
+# Whatever the cluster's defaults, a write replaces the whole table and marks its end.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as stored."""
-    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    rows.write.mode("overwrite").options(**marked).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def write_tables(
+    tables: Mapping[str, DataFrame], folder: str, partition_by: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
     """Write independent tables side by side, each under its name, and return them as stored."""
+
+    def write(name: str) -> DataFrame:
+        return write_table(tables[name], f"{folder}/{name}", (partition_by or {}).get(name))
+
     spark = next(iter(tables.values())).sparkSession
-    stored = side_by_side(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
-    return dict(zip(tables, stored))
+    return dict(zip(tables, side_by_side(spark, write, tables)))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -7,11 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earlywarn.functions.sql import derive, literal
 from earlywarn.operators.cleaning import null_non_finite
-from earlywarn.operators.reshape import union_all
-from earlywarn.sources.schemas import DATASET, DATASETS, LABEL, TABLES, TRAIN, ddl
-
-# The number of document flags varies between lenders, so these tables bring their own schema.
-APPLICATION_TABLES = {dataset: f"application_{dataset}" for dataset in DATASETS}
+from earlywarn.operators.reshape import align_columns, union_all
+from earlywarn.sources.schemas import APPLICATION_TABLES, DATASET, DATASETS, LABEL, TRAIN, resolve_layout
 
 
 @dataclass(frozen=True)
@@ -25,10 +22,10 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def raw(self, name: str) -> DataFrame:
-        """A table as stored."""
-        if name in APPLICATION_TABLES.values():
-            return self.spark.read.parquet(self.path(name))
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
+        """A table's declared columns with their values as stored. Fails if one is absent."""
+        stored = self.spark.read.parquet(self.path(name))
+        layout = resolve_layout(name, stored.columns)
+        return stored if stored.dtypes == list(layout.items()) else align_columns(stored, layout)
 
     def clean(self, name: str) -> DataFrame:
         """A table with NaN and infinities turned into nulls, as the feature code expects."""
@@ -43,3 +40,8 @@ class Tables:
             )
             for dataset in datasets
         )
+
+
+def only(applicants: DataFrame, dataset: str) -> DataFrame:
+    """The rows of one dataset."""
+    return applicants.where(f"{DATASET} = {literal(dataset)}")

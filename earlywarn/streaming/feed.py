@@ -103,5 +103,5 @@ class FeedMonitor:
 def _number_lines(lines: DataFrame, batch_id: int) -> DataFrame:
     # A block of a file is always read front to back by one task, so this id rises along it.
     placed = lines.selectExpr("*", "monotonically_increasing_id() AS place")
-    counted = running_totals(placed, [], ["block", "place"], {"line": "1"})
+    counted = running_totals(placed, [], ["place"], {"line": "1"}, slices=placed["block"])
     return counted.selectExpr(f"{batch_id << _LINE_BITS} + line AS line_id", "payload")

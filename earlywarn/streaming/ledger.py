@@ -124,7 +124,7 @@ def _segment_starts(
     summaries = within.where("closes_window").selectExpr(CUSTOMER_ID, "segment AS turn", *_EVENT_AS_SPAN)
     # An opening state has no turn and so comes first; with no summary after it, it opens segment 0.
     chain = _window([CUSTOMER_ID], ["turn"])
-    following = f"coalesce(lead(turn) OVER ({chain}), segment) AS segment"
+    following = f"coalesce(lead(turn) OVER ({chain}), if(turn IS NULL, 0, NULL)) AS segment"
     chained = _accumulate(union_all([summaries, *openings]), chain, order, rules)
     return chained.selectExpr(CUSTOMER_ID, following, *_EVENT_AS_SPAN).where("segment IS NOT NULL")
 

@@ -108,6 +108,7 @@ class TestRules:
         events = sorted(random_events(1_500, seed=8), key=lambda record: [record[name] for name in order])
         whole = apply_rules(transactions(spark, events), order=order)
         assert_same_rows(views.alert_log(whole).select(*ALERT), brute_force.alerts(events))
+        assert_same_rows(apply_rules(transactions(spark, events), order=order, segment_rows=50).select(whole.columns), whole)
 
         earlier = apply_rules(transactions(spark, events[:400]), order=order)
         opening = spark.createDataFrame(closing_states(earlier).toArrow())
