@@ -22,7 +22,8 @@ class EventTimeMonitor:
     A salary that is merely overtaken on its way thus causes no drift alert. This is a watermark,
     except for one thing: Spark's own drops an event that overruns the wait, and a bounced debit must
     not be lost. Here such an event is applied on arrival and counts in full, though a salary or
-    bill no longer moves the last date back.
+    bill no longer moves the last date back. It is also listed in ``overdue``, which shows whether the
+    wait is long enough.
     """
 
     def __init__(
@@ -35,18 +36,20 @@ class EventTimeMonitor:
     ):
         self.wait = wait
         self.waiting = AppendTable(spark, f"{checkpoint_folder}/waiting", TRANSACTION)
+        self.overdue = AppendTable(spark, f"{output_folder}/overdue", TRANSACTION)
         self.monitor = Monitor(
             spark, output_folder, checkpoint_folder, {"alerts": alert_log}, rules=rules, order=BY_TIME
         )
 
     def __call__(self, arrivals: DataFrame, batch_id: int) -> None:
-        events = self._waiting_after(batch_id).unionByName(arrivals.select(*TRANSACTION))
+        arrivals, waiting = arrivals.select(*TRANSACTION), self._waiting_after(batch_id)
         # The newest event so far is always among those waiting, so the horizon never moves back.
-        (newest,) = events.selectExpr("unix_micros(max(event_time))").collect()[0]
-        horizon = (newest or 0) - self.wait // timedelta(microseconds=1)
-        is_due = f"event_time < timestamp_micros({horizon})"
-        self.waiting.append(events.where(f"NOT {is_due}"), batch_id)
-        self.monitor(events.where(is_due), batch_id)
+        times = union_all([waiting.selectExpr("event_time", "event_time AS seen"), arrivals.select("event_time")])
+        ((before, now),) = times.selectExpr("unix_micros(max(seen))", "unix_micros(max(event_time))").collect()
+        events = waiting.unionByName(arrivals)
+        self.overdue.append(arrivals.where(self._is_due(before)), batch_id)
+        self.waiting.append(events.where(f"NOT {self._is_due(now)}"), batch_id)
+        self.monitor(events.where(self._is_due(now)), batch_id)
 
     def alerts(self) -> DataFrame:
         """The alerts raised, and, with ``is_final`` false, those that the waiting events would raise."""
@@ -59,3 +62,8 @@ class EventTimeMonitor:
 
     def _waiting_after(self, batches: int) -> DataFrame:
         return self.waiting.read([batches - 1] if batches else [])
+
+    def _is_due(self, newest_micros: int | None) -> str:
+        if newest_micros is None:
+            return "false"
+        return f"event_time < timestamp_micros({newest_micros - self.wait // timedelta(microseconds=1)})"

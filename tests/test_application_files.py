@@ -15,7 +15,7 @@ from earlywarn.sources.application_files import (
     parse_records,
 )
 from earlywarn.sources.schemas import APPLICATION
-from tests.helpers import assert_has, assert_same_rows, defined, keyed, rows_of, table
+from tests.helpers import assert_has, assert_same_rows, defined, keyed, table
 
 HEADER = "SK_ID_CURR,REG_CITY_NOT_LIVE_CITY,AMT_CREDIT,OFFICER_NOTE"
 
@@ -128,7 +128,8 @@ def test_upsert_job_lets_the_last_record_win(spark, data_folder, duck):
 
 
 def test_merging_in_any_order_and_again_gives_the_same_table(spark, tmp_path):
-    start = table(spark, "application_test", [{"sk_id_curr": n, "amt_credit": math.nan, "cnt_children": 2} for n in (1, 2)])
+    waiting = [{"sk_id_curr": n, "amt_credit": math.nan, "cnt_children": 2} for n in (1, 2)]
+    start = table(spark, "application_test", waiting)
     texts = {10: f"{HEADER}\n2,0,1,\n3,0,1,\n4,0,1,", 20: f"{HEADER}\n3,0,2,\n3,0,3,\n2,0,4,\n1,0,bad,"}
     outcomes = []
     for name, deliveries in {"at once": [[10, 20]], "in turn": [[10], [20]], "reversed": [[20], [10], [20]]}.items():

@@ -56,7 +56,11 @@ class TestApplicationForm:
         assert got["senior_borrower"] == [0, 0, 0, 1, 0]
 
     def test_external_scores(self, spark):
-        scores = {"ext_source_1": [0.2, 0.5, None], "ext_source_2": [0.4, None, None], "ext_source_3": [0.6, None, None]}
+        scores = {
+            "ext_source_1": [0.2, 0.5, None],
+            "ext_source_2": [0.4, None, None],
+            "ext_source_3": [0.6, None, None],
+        }
         expected = {
             "ext_source_mean": [0.4, 0.5, None],
             "ext_source_std": [0.2, None, None],

@@ -65,7 +65,12 @@ class TestRules:
             "healthy": {"SALARY": [1, 31, 61], "UTILITIES": [5, 35, 65], "DINING": range(7, 90, 7)},
             "stressed": {"SALARY": [1, 35, 69], "UTILITIES": [5, 42, 79], "ATM_WITHDRAWAL": [8, 12, 18, 38, 84]},
         }
-        events = [event(day, kind, customer=who) for who in habits for kind, days in habits[who].items() for day in days]
+        events = [
+            event(day, category, customer=customer)
+            for customer, habit in habits.items()
+            for category, days in habit.items()
+            for day in days
+        ]
         events.append(event(88, "EMI_AUTO_DEBIT", FAILED, "stressed", balance_after=9_800.0))
         states = keyed(rebuild_states(transactions(spark, numbered(events[::-1]))), "customer_id")
         assert_has(states["healthy"], salary_drift_days=[], utility_drift_days=[], risk_alerts=[], stream_zone=None)
@@ -108,7 +113,8 @@ class TestRules:
         events = sorted(random_events(1_500, seed=8), key=lambda record: [record[name] for name in order])
         whole = apply_rules(transactions(spark, events), order=order)
         assert_same_rows(views.alert_log(whole).select(*ALERT), brute_force.alerts(events))
-        assert_same_rows(apply_rules(transactions(spark, events), order=order, segment_rows=50).select(whole.columns), whole)
+        from_scratch = apply_rules(transactions(spark, events), order=order, segment_rows=50)
+        assert_same_rows(from_scratch.select(whole.columns), whole)
 
         earlier = apply_rules(transactions(spark, events[:400]), order=order)
         opening = spark.createDataFrame(closing_states(earlier).toArrow())
@@ -204,6 +210,7 @@ class TestEventTime:
         alerts = sorted(rows_of(monitor.alerts()), key=lambda alert: alert["alert_no"])
         found = [(alert["rule"], alert["drift_days"], alert["is_final"]) for alert in alerts]
         assert found == [("failed_debit", None, True), ("salary_drift", 10, False)]
+        assert column(monitor.overdue.read(), "event_id", "event_id") == [10, 20]
 
     def test_a_long_enough_wait_gives_the_time_ordered_result(self, spark, tmp_path):
         events = random_events(400, seed=10)
@@ -216,7 +223,11 @@ class TestEventTime:
 def test_affected_customers_are_within_five_percent(spark, data_folder, duck):
     exact = {}
     for row in duck.table("bank_transactions").to_arrow_table().to_pylist():
-        signals = {"active": True, "cash": row["merchant_category"] == "ATM_WITHDRAWAL", "failed_debit": row["txn_type"] == FAILED}
+        signals = {
+            "active": True,
+            "cash": row["merchant_category"] == "ATM_WITHDRAWAL",
+            "failed_debit": row["txn_type"] == FAILED,
+        }
         for signal in filter(signals.get, signals):
             for period in (row["event_time"].astimezone(UTC).strftime("%Y-%m"), "all"):
                 exact.setdefault((period, signal), []).append(row["customer_id"])

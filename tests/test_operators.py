@@ -37,7 +37,8 @@ def test_align_columns_adds_drops_and_orders(spark):
 
 def test_newest_rows_put_nulls_last_and_count_repeats(spark):
     pairs = [(None, 0), (-1, None), (-1, 2), (-1, 2), (-1, 1), (-9, 0)]
-    rows = table(spark, dict.fromkeys(["key", "time", "tie"], "int"), [{"key": 1, "time": t, "tie": n} for t, n in pairs])
+    layout = dict.fromkeys(["key", "time", "tie"], "int")
+    rows = table(spark, layout, [{"key": 1, "time": t, "tie": n} for t, n in pairs])
     kept = newest_rows(rows.repartition(3), ["key"], Recency(3, "time", ("tie",)))
     assert column(kept, "tie", "tie") == [1, 2, 2]
 

@@ -30,8 +30,9 @@ class Explained:
         stored = duck.sql(last_folds).fetchall()
         self.trees = {expert: [nodes for owner, nodes in stored if owner == expert] for expert in EXPERTS}
         self.shapley = {expert: brute_force.shapley_values(self.trees[expert], columns) for expert in EXPERTS}
+        behavioral = self.shapley["behavioral"]
         self.drivers = {
-            applicant["sk_id_curr"]: brute_force.top_three(self.shapley["behavioral"], ROUTING["behavioral"], applicant, row)
+            applicant["sk_id_curr"]: brute_force.top_three(behavioral, ROUTING["behavioral"], applicant, row)
             for row, applicant in enumerate(self.applicants)
         }
 
@@ -148,7 +149,7 @@ def test_tier_driver_summary(spark, data_folder, waiting, scores):
 def test_screening_of_all_features(spark, data_folder, labelled):
     got = keyed(evaluation_jobs.approximate_signal_auc(spark, data_folder), "feature")
     labels = [row["target"] for row in labelled.applicants]
-    assert list(sorted(got)) == sorted(FEATURES)
+    assert sorted(got) == sorted(FEATURES)
     for name, row in got.items():
         values = [None if applicant[name] is None else round(applicant[name], 10) for applicant in labelled.applicants]
         assert row["positives"] == sum(label for value, label in zip(values, labels) if value is not None)
@@ -165,7 +166,13 @@ class TestCalibration:
 
     @pytest.mark.parametrize(
         "cells",
-        [[], [(0.1, 0), (0.2, 0)], [(0.3, 0), (0.3, 1)], [(0.1, 1), (0.2, 0)], [(0.1, 0), (0.2, 0), (0.2, 1), (0.3, 1)]],
+        [
+            [],
+            [(0.1, 0), (0.2, 0)],
+            [(0.3, 0), (0.3, 1)],
+            [(0.1, 1), (0.2, 0)],
+            [(0.1, 0), (0.2, 0), (0.2, 1), (0.3, 1)],
+        ],
         ids=["empty", "one class", "constant", "separated", "touching"],
     )
     def test_there_is_no_curve_without_overlap(self, spark, cells):

@@ -81,10 +81,12 @@ def test_margins_follow_thresholds_and_nulls(spark, stored, forests, applicants)
 
 
 def test_each_row_is_scored_by_the_model_of_its_fold(spark, stored, forests, applicants):
-    expected = [
-        [brute_force.margins(forests[row["fold"]][:n], brute_force.feature_columns([row], FEATURES))[0] for n in (1, 2, 3, 4)]
-        for row in applicants
-    ]
+    columns = brute_force.feature_columns(applicants, FEATURES)
+    stages = {
+        fold: np.array([brute_force.margins(forest[:count], columns) for count in (1, 2, 3, 4)])
+        for fold, forest in forests.items()
+    }
+    expected = [stages[row["fold"]][:, row["id"]] for row in applicants]
     models = read_models(stored)
     staged = per_applicant(spark, applicants, held_out_margins(models, "fold", staged=True))
     np.testing.assert_array_equal(staged, expected)
