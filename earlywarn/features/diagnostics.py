@@ -76,7 +76,6 @@ def dataset_shift(store: DataFrame) -> DataFrame:
     """How far each feature's test mean lies from its train mean, in train standard deviations."""
     features = feature_names(store)
     cells = numeric_cells(store, [DATASET], features)
-    every_place = constant_table(store.sparkSession, [(n,) for n in range(len(features))], "place int")
 
     def within(dataset: str, aggregate: str) -> str:
         return f"{aggregate} FILTER (WHERE {DATASET} = '{dataset}')"
@@ -89,5 +88,5 @@ def dataset_shift(store: DataFrame) -> DataFrame:
         "train_std": within(TRAIN, "stddev_samp(value)"),
     }
     shift = f"if(train_std >= {literal(SMALLEST_SPREAD)}, (test_mean - train_mean) / train_std, NULL)"
-    per_feature = union_all([cells, every_place]).groupBy("place").agg(*measures(summary))
+    per_feature = cells.groupBy("place").agg(*measures(summary))
     return per_feature.selectExpr(f"{literal(features)}[place] AS feature", *summary, f"{shift} AS mean_shift")

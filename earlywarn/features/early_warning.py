@@ -9,7 +9,7 @@ from earlywarn.features.composites import GRID_SIDE, risk_acceleration
 from earlywarn.features.installments import installment_features
 from earlywarn.functions.sql import aliased, derive, literal, measures
 from earlywarn.operators.ranking import running_totals, top_ranked
-from earlywarn.operators.reshape import constant_table, union_all
+from earlywarn.operators.reshape import ensure_groups
 from earlywarn.sources.schemas import CUSTOMER, DATASET, LABEL
 
 WATCHLIST_SIZE = 20
@@ -60,21 +60,19 @@ def bill_drift_backtest(
         "capture_rate": "try_divide(warned_defaulters, defaulters)",
         "warned_default_rate": "try_divide(warned_defaulters, warned)",
     }
-    every_cutoff = constant_table(payments.sparkSession, zip(cutoffs), "cutoff_day int")
-    return union_all([warnings, every_cutoff]).groupBy("cutoff_day").agg(*measures(outcome))
+    return ensure_groups(warnings, cutoff_day=cutoffs).groupBy("cutoff_day").agg(*measures(outcome))
 
 
 def zone_default_rates(labelled: DataFrame) -> DataFrame:
     """All nine cells of the risk grid, with their applicants and observed default rates."""
-    zones = constant_table(labelled.sparkSession, zip(range(GRID_SIDE**2)), "risk_zone int")
     counts = {
         "applicants": f"count({LABEL})",
         "defaulters": f"count_if({LABEL} = 1)",
         "default_rate": f"avg({LABEL})",
         "mean_stress_score": "avg(stress_score)",
     }
-    members = labelled.select("risk_zone", LABEL, "stress_score")
-    nine_rows = union_all([members, zones]).groupBy("risk_zone").agg(*measures(counts))
+    members = ensure_groups(labelled.select("risk_zone", LABEL, "stress_score"), risk_zone=range(GRID_SIDE**2))
+    nine_rows = members.groupBy("risk_zone").agg(*measures(counts))
     overall_rate = "try_divide(sum(defaulters) OVER (), sum(applicants) OVER ())"
     return nine_rows.selectExpr(
         "risk_zone",

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,8 +43,9 @@ def summarize_columns(
 def numeric_cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per cell: ``keep``, the ``place`` of its column in ``columns``, and its ``value``.
 
-    Meant for a stored table, which is scanned a few columns at a time. The code generated for a
-    hundred columns at once is too long for the JVM to compile, and runs many times slower.
+    Every column also gets one null cell, so that it shows up even for an empty table. ``rows`` should
+    be a stored table, as it is scanned a few columns at a time: the code generated for a hundred
+    columns at once is too long for the JVM to compile, and runs many times slower.
     """
 
     def cells(first: int) -> DataFrame:
@@ -51,7 +53,14 @@ def numeric_cells(rows: DataFrame, keep: Sequence[str], columns: Sequence[str])
         exploded = rows.selectExpr(*keep, f"posexplode(array({values})) AS (place, value)")
         return exploded.selectExpr(*keep, f"place + {first} AS place", "value")
 
-    return union_all(map(cells, range(0, len(columns), COLUMNS_PER_SCAN)))
+    scans = map(cells, range(0, len(columns), COLUMNS_PER_SCAN))
+    return ensure_groups(union_all(scans), place=range(len(columns)))
+
+
+def ensure_groups(rows: DataFrame, **keys: Iterable) -> DataFrame:
+    """Add an otherwise null row for each combination of key values, so no group can go missing."""
+    placeholders = constant_table(rows.sparkSession, product(*keys.values()), rows.select(*keys).schema)
+    return union_all([rows, placeholders])
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

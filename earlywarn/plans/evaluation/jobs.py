@@ -10,6 +10,7 @@ from earlywarn.models import evaluation
 from earlywarn.models.explain import with_risk_drivers
 from earlywarn.models.scoring import score_applicants, search_blends
 from earlywarn.operators.auc import roc_auc, screening_auc
+from earlywarn.operators.reshape import ensure_groups
 from earlywarn.plans.inputs import service_inputs
 from earlywarn.plans.outputs import publish
 from earlywarn.sources.schemas import CATEGORY_COLUMNS, CUSTOMER, DATASET, DATASETS, LABEL, TEST, TRAIN
@@ -20,7 +21,7 @@ def external_score_auc(spark: SparkSession, data_folder: str) -> DataFrame:
     """Measure how well each outside score alone ranks defaulters: the baseline for the models."""
     applicants = Tables(spark, data_folder).applicants([TRAIN])
     scores = applicants.unpivot(LABEL, list(EXTERNAL_SCORES), "score_name", "safety")
-    return roc_auc(scores, "-safety", LABEL, ["score_name"])
+    return roc_auc(ensure_groups(scores, score_name=EXTERNAL_SCORES), "-safety", LABEL, ["score_name"])
 
 
 def approximate_signal_auc(spark: SparkSession, data_folder: str) -> DataFrame:
