@@ -12,6 +12,7 @@ from earlywarn.models.boosting import Boosting
 from earlywarn.models.bundle import bundle_in_service, load_bundle
 from earlywarn.models.report import build_report
 from earlywarn.models.serving import serve
+from earlywarn.models.stopping import AUC, LOG_LOSS
 from earlywarn.models.training import train_models
 from earlywarn.plans.catalog import JOBS
 from earlywarn.session import build_session
@@ -43,7 +44,8 @@ def train(args: argparse.Namespace) -> None:
     """Cross-validate and blend both experts, and save models, importances and predictions."""
     spark = build_session()
     exclude = SENSITIVE_FEATURES if args.exclude_sensitive else ()
-    train_models(spark, args.store_folder, args.model_folder, exclude, tree_limit=args.tree_limit)
+    settings = {"tree_limit": args.tree_limit} | ({"stop_on": args.stop_on} if args.stop_on else {})
+    train_models(spark, args.store_folder, args.model_folder, exclude, **settings)
     for name in ("fold_aucs", "tier_counts", "defaulter_capture"):
         _show(spark.read.parquet(f"{args.model_folder}/{name}"))
 
@@ -114,6 +116,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     added = command(train, "store_folder", "model_folder")
     added.add_argument("--tree-limit", type=int, default=Boosting.tree_limit, help="default: %(default)s")
+    added.add_argument("--stop-on", choices=(AUC, LOG_LOSS), help="stop both experts on this measure")
     added.add_argument("--exclude-sensitive", action="store_true", help="use no gender, family status or age")
 
     command(report, "model_folder", "output_folder")

@@ -8,6 +8,7 @@ from earlywarn.features.store import attach_profiles, feature_names
 from earlywarn.functions.numeric import or_zero
 from earlywarn.functions.sql import derive, literal, measures
 from earlywarn.operators.reshape import constant_table, numeric_cells, union_all
+from earlywarn.operators.skew import for_sketching
 from earlywarn.sources.schemas import CUSTOMER, DATASET, DATASETS, LABEL, TEST, TRAIN
 
 # A feature that varies less than this in training has no meaningful shift.
@@ -35,7 +36,7 @@ def history_quantiles(measured: Mapping[str, DataFrame], percents: Sequence[int]
     """Percentiles of each ``{measure: one-column table}``, from sketches merged across tasks."""
     shares = literal(percent / 100 for percent in percents)
     return union_all(
-        values.toDF("value")
+        for_sketching(values.toDF("value"))
         .selectExpr(
             "count(value) AS value_count",
             f"percentile_approx(double(value), {shares}, {QUANTILE_ACCURACY}) AS quantiles",

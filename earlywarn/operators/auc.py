@@ -9,7 +9,7 @@ from earlywarn.functions.numeric import flag
 from earlywarn.functions.sql import Formulas, derive, literal, measures
 from earlywarn.operators.ranking import SLICE, range_slices
 from earlywarn.operators.reshape import numeric_cells
-from earlywarn.operators.skew import count_up_to
+from earlywarn.operators.skew import count_up_to, for_sketching
 
 SCREENING_CUTS = 127
 SCREENING_ACCURACY = 1_000
@@ -44,7 +44,7 @@ def screening_auc(rows: DataFrame, columns: Sequence[str], label: str) -> DataFr
     cells = numeric_cells(rows, [label], columns)
     shares = literal([(cut + 1) / (SCREENING_CUTS + 1) for cut in range(SCREENING_CUTS)])
     quantiles = F.expr(f"percentile_approx(value, {shares}, {SCREENING_ACCURACY}) AS cuts")
-    one_row_per_column = cells.where(f"{label} = 1").groupBy("place").agg(quantiles)
+    one_row_per_column = for_sketching(cells.where(f"{label} = 1")).groupBy("place").agg(quantiles)
 
     with_cuts = cells.join(F.broadcast(one_row_per_column), "place", "left")
     placed = count_up_to(with_cuts, "passed", "cuts", "value", SCREENING_CUTS)

@@ -12,7 +12,7 @@ from earlywarn.functions.sql import Formulas, derive, measures
 class Recency:
     """Which rows of a history are recent: the ``rows`` with the largest ``time``.
 
-    Undated rows come last. ``ties`` settle equal times, in ascending order, so that the choice
+    Undated rows come last. ``ties`` are further sort keys that settle equal times, so that the choice
     does not depend on how the input is laid out.
     """
 

@@ -1,4 +1,4 @@
-"""Spreading the rows of very frequent keys over many tasks."""
+"""Keeping any one task from receiving too much, however the keys are distributed."""
 
 from collections.abc import Sequence
 
@@ -17,8 +17,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     One sketching pass finds the keys, null included, that would overfill a shuffle partition.
     Their rows are salted and their lookup rows copied once per salt; all other keys join as usual.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(max(partitions, 2), MAX_HOT_KEYS)
+    salts = min(max(_shuffle_partitions(rows), 2), MAX_HOT_KEYS)
     (frequent,) = rows.stat.freqItems([key], support=1 / salts).collect()[0]
     is_hot = F.isnull(key) | F.col(key).isin([value for value in frequent if value is not None])
 
@@ -60,3 +59,12 @@ def split_histories(
     joined = rows.join(F.broadcast(per_key), key, "left")
     numbered = count_up_to(joined, "segment", "_starts", position, cuts)
     return numbered.selectExpr("* EXCEPT (_starts)", "coalesce(array_size(_starts), 0) AS last_segment")
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Scan in about one wave of tasks. Each task's sketch goes to a single merging task."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, _shuffle_partitions(rows)))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

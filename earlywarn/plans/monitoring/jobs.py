@@ -15,12 +15,9 @@ from earlywarn.streaming.daily_alerts import DailyAlerts
 from earlywarn.streaming.event_time import EventTimeMonitor
 from earlywarn.streaming.feed import FeedIntake, FeedMonitor, feed_stream
 from earlywarn.streaming.monitor import EVERY_EVENT, Monitor, View
-from earlywarn.streaming.rules import WATCHES
+from earlywarn.streaming.rules import WATCHED, WATCHES
 from earlywarn.streaming.runner import catch_up, in_arrival_order, replay
 
-# Other events change only a customer's balance and event count, so alerts can do without them.
-WATCHED = " OR ".join(WATCHES.values())
-
 
 def parse_transaction_feed(spark: SparkSession, data_folder: str) -> DataFrame:
     """Turn the stream of raw JSON lines into a typed transaction table."""

@@ -110,7 +110,7 @@ def merge_applications(table: KeyedTable, records: DataFrame) -> None:
     The last line of the last file wins, also against what is already stored. Deliveries may
     therefore be repeated, split up or merged out of order without changing the outcome.
     """
-    winners = newest_rows(records, [CUSTOMER], Recency(rows=1, time="file_id", ties=("-line_no",)))
+    winners = newest_rows(records, [CUSTOMER], Recency(rows=1, time="file_id", ties=("line_no DESC",)))
     stored = table.read(among=records).selectExpr(
         CUSTOMER, "merge_action AS earlier_action", "struct(file_id, line_no) AS earlier_source"
     )

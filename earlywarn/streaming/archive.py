@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 
 from earlywarn.functions.sql import derive, measures
 from earlywarn.functions.times import utc_date
+from earlywarn.operators.recency import Recency, newest_rows
+from earlywarn.operators.skew import for_sketching
 from earlywarn.sources.schemas import TRANSACTION
 from earlywarn.sources.storage import materialize
 from earlywarn.streaming.ledger import BY_ARRIVAL, BY_TIME, CUSTOMER_ID, apply_rules, closing_states
-from earlywarn.streaming.rules import WATCHES, Rules
+from earlywarn.streaming.rules import WATCHED, WATCHES, Rules
 from earlywarn.streaming.views import RAISES_ALERT, alert_log, customer_stories
 
 SIGNALS = {"active": "true", "cash": WATCHES["cash_hoarding"], "failed_debit": WATCHES["failed_debit"]}
@@ -20,9 +22,15 @@ _DRIFT_DAYS = "salary_drift_total + utility_drift_total"
 
 def rebuild_states(archive: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Every customer's state and alerts as they would be had all events arrived in time order."""
-    ledger = apply_rules(archive, order=BY_TIME, rules=rules)
+    ledger = apply_rules(archive.where(WATCHED), order=BY_TIME, rules=rules)
     notable = materialize(ledger.where(f"closes_batch OR {RAISES_ALERT}"), "ledger")
-    return customer_stories(closing_states(notable), alert_log(notable))
+    last_events = newest_rows(archive, [CUSTOMER_ID], Recency(rows=1, time="event_time", ties=("event_id DESC",)))
+    states = (
+        last_events.selectExpr(CUSTOMER_ID, "balance_after AS current_balance")
+        .join(closing_states(notable).drop("current_balance"), CUSTOMER_ID, "left")
+        .fillna(0, ["atm_count", "failed_emi"])
+    )
+    return customer_stories(states, alert_log(notable))
 
 
 def late_event_impact(archive: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -63,7 +71,7 @@ def affected_customers(archive: DataFrame) -> DataFrame:
     The monthly sketches are merged for the overall figure, so the archive is read once.
     """
     signals = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in SIGNALS.items())
-    marked = archive.selectExpr(
+    marked = for_sketching(archive).selectExpr(
         f"trunc({utc_date('event_time')}, 'month') AS month",
         f"xxhash64({CUSTOMER_ID}) AS customer",
         f"explode(array({signals})) AS signal",

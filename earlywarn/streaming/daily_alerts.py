@@ -2,41 +2,41 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earlywarn.functions.times import MICROS_PER_DAY
+from earlywarn.functions.numeric import total
+from earlywarn.functions.sql import derive, measures
+from earlywarn.functions.times import utc_date
+from earlywarn.operators.reshape import union_all
 from earlywarn.sources.incremental import KeyedTable
+from earlywarn.streaming.ledger import CUSTOMER_ID
 from earlywarn.streaming.monitor import Monitor
 from earlywarn.streaming.rules import Rules
-from earlywarn.streaming.views import ALERT_DATE, alert_log, daily_alert_counts
+from earlywarn.streaming.views import alert_log
 
-KEYS = ["alert_date", "rule"]
-LAYOUT = {
-    "alert_date": "date",
-    "rule": "string",
-    "alerts": "bigint",
-    "customers": "bigint",
-    "drift_days": "bigint",
-}
+DAY = {"alert_date": "date", "rule": "string"}
+CUSTOMER_DAY = {**DAY, CUSTOMER_ID: "string"}
+COUNTS = {"alerts": "bigint", "customers": "bigint", "drift_days": "bigint"}
 
 
 class DailyAlerts:
-    """Runs the monitor and keeps ``counts`` current.
+    """A micro-batch handler that runs the monitor and keeps ``counts`` per rule and UTC day of the event.
 
-    Distinct customers cannot be added up across batches, so the days that a batch touches are
-    counted again from the alert table. Parquet statistics let the scan skip all earlier alerts.
+    It remembers who has been counted on which day, so that the number of customers stays exact.
     """
 
-    def __init__(
-        self, spark: SparkSession, output_folder: str, checkpoint_folder: str, rules: Rules = Rules()
-    ):
+    def __init__(self, spark: SparkSession, output_folder: str, checkpoint_folder: str, rules: Rules = Rules()):
         self.monitor = Monitor(spark, output_folder, checkpoint_folder, {"alerts": alert_log}, rules=rules)
-        self.counts = KeyedTable(spark, f"{output_folder}/daily_alerts", LAYOUT, KEYS)
+        self.counted = KeyedTable(spark, f"{checkpoint_folder}/counted", CUSTOMER_DAY, list(CUSTOMER_DAY))
+        self.counts = KeyedTable(spark, f"{output_folder}/daily_alerts", DAY | COUNTS, list(DAY))
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         self.monitor(events, batch_id)
-        alerts = self.monitor.tables["alerts"]
-        added = alerts.read([batch_id])
-        (earliest,) = added.selectExpr("coalesce(unix_micros(min(event_time)), 0)").collect()[0]
-        midnight = earliest - earliest % MICROS_PER_DAY
-        since = alerts.read(range(batch_id + 1)).where(f"event_time >= timestamp_micros({midnight})")
-        touched = added.selectExpr(ALERT_DATE, "rule").distinct()
-        self.counts.upsert(daily_alert_counts(since).join(touched, KEYS, "left_semi"), batch_id + 1)
+        raised = self.monitor.tables["alerts"].read([batch_id])
+        added = derive(raised, {"alert_date": utc_date("event_time"), "alerts": "1"})
+
+        customer_days = added.select(*CUSTOMER_DAY).distinct()
+        new_customers = customer_days.join(self.counted.read(batch_id, among=added), list(CUSTOMER_DAY), "left_anti")
+        self.counted.upsert(customer_days, batch_id + 1)
+
+        parts = [self.counts.read(batch_id, among=added), added, derive(new_customers, {"customers": "1"})]
+        corrected = union_all(parts).groupBy(*DAY).agg(*measures({name: total(name) for name in COUNTS}))
+        self.counts.upsert(corrected, batch_id + 1)

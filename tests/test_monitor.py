@@ -154,13 +154,23 @@ class TestRestart:
         assert_same_rows(idle.tables["alerts"].read().select(*ALERT), brute_force.alerts(self.EVENTS))
 
     def test_batch_boundaries_do_not_matter(self, spark, tmp_path):
-        events = transactions(spark, self.EVENTS)
+        same_day = [event(0, None, FAILED, customer) for customer in ("pooled", "pooled", "late")]
+        events = numbered([*same_day[:2], *self.EVENTS, *same_day])
         daily = DailyAlerts(spark, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
-        daily.monitor.state.snapshot_every = 3
-        runner.replay(events, "event_id", daily, str(tmp_path / "checkpoint"), deliveries=5)
+        for stored in (daily.monitor.state, daily.counted, daily.counts):
+            stored.snapshot_every = 3
+        runner.replay(transactions(spark, events), "event_id", daily, str(tmp_path / "checkpoint"), deliveries=5)
         assert daily.monitor.ledger.steps() == list(range(5))
-        assert_same_rows(daily.monitor.state.read(), closing_states(apply_rules(events)))
-        assert_same_rows(daily.counts.read(), views.daily_alert_counts(views.alert_log(apply_rules(events))))
+        assert_same_rows(daily.monitor.state.read(), closing_states(apply_rules(transactions(spark, events))))
+
+        days = {}
+        for alert in brute_force.alerts(events):
+            days.setdefault((events[alert["event_id"]]["event_time"].date(), alert["rule"]), []).append(alert)
+        counts = keyed(daily.counts.read(), "alert_date", "rule")
+        assert counts.keys() == days.keys()
+        for day, alerts in days.items():
+            customers, drift = {a["customer_id"] for a in alerts}, sum(a["drift_days"] or 0 for a in alerts)
+            assert_has(counts[day], alerts=len(alerts), customers=len(customers), drift_days=drift)
 
     def test_empty_inputs_give_empty_results(self, spark, tmp_path):
         folder = write_inputs(tmp_path)
