@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earlywarn.functions.sql import derive
 from earlywarn.operators.reshape import union_all
+from earlywarn.operators.skew import lookup_join
 from earlywarn.sources.incremental import AppendTable
 from earlywarn.sources.schemas import TRANSACTION
-from earlywarn.streaming.ledger import BY_TIME
+from earlywarn.streaming.ledger import BY_TIME, CUSTOMER_ID
 from earlywarn.streaming.monitor import Monitor
-from earlywarn.streaming.rules import Rules
+from earlywarn.streaming.rules import RECURRING, Rules
 from earlywarn.streaming.views import alert_log
 
 WAIT = timedelta(days=7)
@@ -22,7 +23,7 @@ class EventTimeMonitor:
     A salary that is merely overtaken on its way thus causes no drift alert. This is a watermark,
     except for one thing: Spark's own drops an event that overruns the wait, and a bounced debit must
     not be lost. Here such an event is applied on arrival and counts in full, though a salary or
-    bill no longer moves the last date back. It is also listed in ``overdue``, which shows whether the
+    bill never moves the last date back. It is also listed in ``overdue``, which shows whether the
     wait is long enough.
     """
 
@@ -42,14 +43,17 @@ class EventTimeMonitor:
         )
 
     def __call__(self, arrivals: DataFrame, batch_id: int) -> None:
-        arrivals, waiting = arrivals.select(*TRANSACTION), self._waiting_after(batch_id)
+        waiting = self._waiting_after(batch_id)
+        events = waiting.unionByName(arrivals.select(*TRANSACTION))
         # The newest event so far is always among those waiting, so the horizon never moves back.
-        times = union_all([waiting.selectExpr("event_time", "event_time AS seen"), arrivals.select("event_time")])
-        ((before, now),) = times.selectExpr("unix_micros(max(seen))", "unix_micros(max(event_time))").collect()
-        events = waiting.unionByName(arrivals)
-        self.overdue.append(arrivals.where(self._is_due(before)), batch_id)
-        self.waiting.append(events.where(f"NOT {self._is_due(now)}"), batch_id)
-        self.monitor(events.where(self._is_due(now)), batch_id)
+        times = union_all([events.select("event_time"), waiting.selectExpr("event_time AS seen")])
+        newest = times.selectExpr("unix_micros(max(seen))", "unix_micros(max(event_time))").collect()[0]
+        was_due, is_due = map(self._behind, newest)
+
+        self.overdue.append(events.where(was_due), batch_id)
+        self.waiting.append(events.where(f"NOT {is_due}"), batch_id)
+        overdue = self._without_stale_dates(self.overdue.read([batch_id]), batch_id)
+        self.monitor(events.where(f"{is_due} AND NOT {was_due}").unionByName(overdue), batch_id)
 
     def alerts(self) -> DataFrame:
         """The alerts raised, and, with ``is_final`` false, those that the waiting events would raise."""
@@ -63,7 +67,16 @@ class EventTimeMonitor:
     def _waiting_after(self, batches: int) -> DataFrame:
         return self.waiting.read([batches - 1] if batches else [])
 
-    def _is_due(self, newest_micros: int | None) -> str:
+    def _behind(self, newest_micros: int | None) -> str:
+        """The condition that an event is more than the wait older than the newest."""
         if newest_micros is None:
             return "false"
         return f"event_time < timestamp_micros({newest_micros - self.wait // timedelta(microseconds=1)})"
+
+    def _without_stale_dates(self, overdue: DataFrame, version: int) -> DataFrame:
+        """Blank the category of a salary or bill that is older than one already applied."""
+        if overdue.isEmpty():
+            return overdue
+        dated = lookup_join(overdue, self.monitor.state.read(version, among=overdue), CUSTOMER_ID)
+        stale = " OR ".join(f"{watch} AND event_time < last_{kind}_date" for kind, watch in RECURRING.items())
+        return derive(dated, {"merchant_category": f"if({stale}, NULL, merchant_category)"}).select(*TRANSACTION)

@@ -15,13 +15,14 @@ from earlywarn.functions.numeric import add_up, flag, or_zero
 from earlywarn.functions.sql import derive
 from earlywarn.operators.reshape import union_all
 from earlywarn.operators.skew import split_histories
-from earlywarn.streaming.rules import WATCHES, Rules
+from earlywarn.streaming.rules import RECURRING, WATCHES, Rules
 
 CUSTOMER_ID = "customer_id"
 
 BY_ARRIVAL = ("event_id",)
 BY_TIME = ("event_time", "event_id")
 
+# The mean length of a segment. A batch of only a few segments is quicker to take whole.
 SEGMENT_ROWS = 25_000
 FEWEST_CUTS = 4
 
@@ -42,16 +43,11 @@ STATE = {
     "latest_event_time": "timestamp",
 }
 
-_RECURRING = ("salary", "utility")
-
 _EVENT_AS_SPAN = {
     "last_event_id": "event_id",
     "events_applied": "1L",
-    **{
-        f"{end}_{kind}_date": f"if({WATCHES[f'{kind}_drift']}, event_time, NULL)"
-        for kind in _RECURRING
-        for end in ("first", "last")
-    },
+    **{f"first_{kind}_date": f"if({watch}, event_time, NULL)" for kind, watch in RECURRING.items()},
+    **{f"last_{kind}_date": f"if({watch}, event_time, NULL)" for kind, watch in RECURRING.items()},
     "salary_drift_total": "0L",
     "utility_drift_total": "0L",
     "drift_alerts": "0L",
@@ -79,9 +75,6 @@ def apply_rules(
     - ``hoards_cash`` and ``debit_failed``, whether it raises those alerts;
     - ``alerts_raised`` by the customer so far, and their ``previous_zone``;
     - ``closes_batch``, true on the customer's last event.
-
-    By arrival, a late salary or bill becomes the one that the next is measured from. By time, it
-    never moves the last date back.
     """
     population = events.count()
     cuts = population // segment_rows
@@ -94,7 +87,7 @@ def apply_rules(
 
     # A starting state has no event id or time, so it sorts before the events of its segment.
     window = _window([CUSTOMER_ID, "segment"], order)
-    applied = _accumulate(union_all([spans, *starts]), window, order, rules).where("event_id IS NOT NULL")
+    applied = _accumulate(union_all([spans, *starts]), window, rules).where("event_id IS NOT NULL")
     drift_total = "salary_drift_total + utility_drift_total"
     outcome = {
         "hoards_cash": f"({WATCHES['cash_hoarding']}) IS TRUE AND atm_count = {rules.hoarding_withdrawals}",
@@ -120,28 +113,30 @@ def _segment_starts(
 ) -> DataFrame:
     """The state at the start of every segment: the opening state plus the segments before it."""
     split = spans.where("last_segment > 0")
-    within = _accumulate(split, _window([CUSTOMER_ID, "segment"], order), order, rules)
+    within = _accumulate(split, _window([CUSTOMER_ID, "segment"], order), rules)
     summaries = within.where("closes_window").selectExpr(CUSTOMER_ID, "segment AS turn", *_EVENT_AS_SPAN)
     # An opening state has no turn and so comes first; with no summary after it, it opens segment 0.
     chain = _window([CUSTOMER_ID], ["turn"])
     following = f"coalesce(lead(turn) OVER ({chain}), if(turn IS NULL, 0, NULL)) AS segment"
-    chained = _accumulate(union_all([summaries, *openings]), chain, order, rules)
+    chained = _accumulate(union_all([summaries, *openings]), chain, rules)
     return chained.selectExpr(CUSTOMER_ID, following, *_EVENT_AS_SPAN).where("segment IS NOT NULL")
 
 
-def _accumulate(spans: DataFrame, window: str, order: Sequence[str], rules: Rules) -> DataFrame:
-    """Combine every span with all those before it in the window."""
+def _accumulate(spans: DataFrame, window: str, rules: Rules) -> DataFrame:
+    """Combine every span with all those before it in the window.
+
+    Totals add up, plus any drift from the last payment before a span to the first one within it.
+    """
     before = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
-    last_date = "max({})" if tuple(order) == BY_TIME else "last({}) IGNORE NULLS"
 
     previous, drifts, running = {}, {}, {}
-    for kind in _RECURRING:
+    for kind in RECURRING:
         first, last, total = f"first_{kind}_date", f"last_{kind}_date", f"{kind}_drift_total"
-        previous[f"previous_{kind}_date"] = f"{last_date.format(last)} {before}"
+        previous[f"previous_{kind}_date"] = f"last({last}) IGNORE NULLS {before}"
         drifts[f"{kind}_drift"] = drift = rules.drift(f"previous_{kind}_date", first)
         running[first] = f"first({first}) IGNORE NULLS {so_far}"
-        running[last] = f"{last_date.format(last)} {so_far}"
+        running[last] = f"last({last}) IGNORE NULLS {so_far}"
         running[total] = f"sum({total} + {or_zero(drift)}) {so_far}"
 
     new_alerts = add_up(f"int({drift} IS NOT NULL)" for drift in drifts.values())

@@ -12,6 +12,9 @@ WATCHES = {
     "failed_debit": "txn_type = 'DEBIT_FAILED_NSF'",
 }
 
+# The payments that are expected every month.
+RECURRING = {"salary": WATCHES["salary_drift"], "utility": WATCHES["utility_drift"]}
+
 # Other events change only a customer's balance and event count, so alerts can do without them.
 WATCHED = " OR ".join(WATCHES.values())
 

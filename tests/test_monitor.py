@@ -222,6 +222,20 @@ class TestEventTime:
         assert found == [("failed_debit", None, True), ("salary_drift", 10, False)]
         assert column(monitor.overdue.read(), "event_id", "event_id") == [10, 20]
 
+    def test_overdue_events_count_alike_whether_or_not_the_account_is_split(self, spark, tmp_path):
+        on_time = [event(300, "SALARY"), event(320, "DINING")]
+        overdue = [event(day, "SALARY") for day in range(0, 300, 35)]
+        later = [event(day, "SALARY") for day in range(333, 600, 33)]
+        results = []
+        for segment_rows in (1_000, 4):
+            monitor = EventTimeMonitor(spark, *(str(tmp_path / f"{name}{segment_rows}") for name in ("out", "state")))
+            monitor.monitor.segment_rows = segment_rows
+            monitor(transactions(spark, numbered(on_time)), 0)
+            monitor(transactions(spark, numbered(overdue + later, first=10)), 1)
+            results.append(rows_of(monitor.alerts()))
+        assert_same_rows(*results)
+        assert [alert["drift_days"] for alert in results[0]] == [3] * len(later)
+
     def test_a_long_enough_wait_gives_the_time_ordered_result(self, spark, tmp_path):
         events = random_events(400, seed=10)
         monitor = EventTimeMonitor(spark, str(tmp_path / "output"), str(tmp_path / "checkpoint"), timedelta(days=70))
