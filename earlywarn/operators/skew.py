@@ -8,20 +8,30 @@ from pyspark.sql import functions as F
 from earlywarn.operators.sampling import uniform_sample
 
 MAX_HOT_KEYS = 1_000
+FEWEST_HOT_ROWS = 10_000
 MAX_CUTS = 65_535
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, parts: int, fewest_rows: int = FEWEST_HOT_ROWS) -> list:
+    """The keys, null included, with more than one part in ``parts`` of the rows, from one sketching pass."""
+    sketch = f"approx_top_k({key}, {parts}, {8 * parts})"
+    ((population, frequent),) = for_sketching(rows).selectExpr("count(*)", sketch).collect()
+    return [value for value, count in frequent or () if count > max(population / parts, fewest_rows)]
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, fewest_hot_rows: int = FEWEST_HOT_ROWS) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, to ``rows``, where a key may dominate.
 
-    One sketching pass finds the keys, null included, that would overfill a shuffle partition.
-    Their rows are salted and their lookup rows copied once per salt; all other keys join as usual.
+    The rows of a key that would overfill a shuffle partition are salted, and its lookup row is copied
+    once per salt. All other keys join as usual.
     """
-    salts = min(max(_shuffle_partitions(rows), 2), MAX_HOT_KEYS)
-    (frequent,) = rows.stat.freqItems([key], support=1 / salts).collect()[0]
-    is_hot = F.isnull(key) | F.col(key).isin([value for value in frequent if value is not None])
+    salts = min(_shuffle_partitions(rows), MAX_HOT_KEYS)
+    hot = hot_keys(rows, key, salts, fewest_hot_rows)
+    if not hot:
+        return rows.join(lookup, key, "left")
 
     # Salting by input partition also separates exact copies of a row, which a hash would not.
+    is_hot = F.isnull(key) | F.col(key).isin(hot)
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted, copied = rows.withColumn("_salt", salt), lookup.withColumn("_salt", every_salt)

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Joining the profiles opens dozens of sorts per task, and each claims a page of up to 64 MB at once.
+    "spark.buffer.pageSize": "4m",
     # The JVM interprets longer methods, and scans of the wide feature table would generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A feature build compiles more classes than the default cache of 100 holds.

@@ -15,7 +15,7 @@ from earlywarn.operators.recency import Recency, newest_rows
 from earlywarn.operators.reshape import align_columns
 from earlywarn.operators.sampling import stratified_folds, uniform_sample
 from earlywarn.operators.scaling import fit_bounds, scaled
-from earlywarn.operators.skew import count_up_to, lookup_join, split_histories
+from earlywarn.operators.skew import count_up_to, hot_keys, lookup_join, split_histories
 from tests.brute_force import pair_auc
 from tests.helpers import assert_close, assert_has, assert_same_rows, column, keyed, rows_of, table
 
@@ -47,7 +47,9 @@ def test_lookup_join_equals_a_plain_join_under_skew(spark):
     keys = [7] * 300 + [None] * 200 + list(range(100))
     rows = table(spark, {"key": "int"}, [{"key": key} for key in keys]).repartition(11)
     known = table(spark, {"key": "int", "value": "int"}, [{"key": k, "value": -k} for k in range(1, 50, 2)])
-    assert_same_rows(lookup_join(rows, known, "key"), rows.join(known, "key", "left"))
+    assert set(hot_keys(rows, "key", parts=8, fewest_rows=10)) == {7, None}
+    assert hot_keys(rows, "key", parts=8) == []
+    assert_same_rows(lookup_join(rows, known, "key", fewest_hot_rows=10), rows.join(known, "key", "left"))
     assert lookup_join(rows.limit(0), known, "key").count() == 0
 
 
