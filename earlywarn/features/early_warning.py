@@ -49,7 +49,7 @@ def bill_drift_backtest(
     }
     known = derive(due.where("days_instalment <= cutoff_day"), unpaid)
     trends = installment_features(known, keys=[CUSTOMER, "cutoff_day"])
-    warnings = trends.join(labelled.select(CUSTOMER, LABEL), CUSTOMER).selectExpr(
+    warnings = trends.join(labelled.select(CUSTOMER, LABEL).hint("merge"), CUSTOMER).selectExpr(
         "cutoff_day", LABEL, f"bill_drift_velocity > {literal(SMALLEST_DRIFT)} AS is_warned"
     )
     outcome = {

@@ -56,7 +56,8 @@ def running_totals(
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.col(f"_{name}_before") + F.sum(name).over(so_far) for name in amounts}
     helpers = [SLICE, *[f"_{name}_before" for name in amounts]]
-    return rows.join(offsets, keys).withColumns(sums).drop(*helpers)
+    # The join shares the window's shuffle. Left to its estimates, Spark may broadcast the large side.
+    return rows.join(offsets.hint("shuffle_hash"), keys).withColumns(sums).drop(*helpers)
 
 
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str) -> DataFrame:

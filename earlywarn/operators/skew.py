@@ -23,10 +23,12 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, fewest_hot_rows: i
     """Left-join ``lookup``, which has one row per key, to ``rows``, where a key may dominate.
 
     The rows of a key that would overfill a shuffle partition are salted, and its lookup row is copied
-    once per salt. All other keys join as usual.
+    once per salt. All other keys join as usual. The lookup grows with the data, and compressed file sizes
+    say little about its size in memory, so it is never broadcast.
     """
     salts = min(_shuffle_partitions(rows), MAX_HOT_KEYS)
     hot = hot_keys(rows, key, salts, fewest_hot_rows)
+    lookup = lookup.hint("merge")
     if not hot:
         return rows.join(lookup, key, "left")
 

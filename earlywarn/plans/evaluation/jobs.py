@@ -62,7 +62,7 @@ def segment_performance(spark: SparkSession, data_folder: str) -> DataFrame:
     tables = Tables(spark, data_folder)
     scores = score_applicants(*service_inputs(tables, [TRAIN])).select(CUSTOMER, "risk_score", "risk_tier")
     applicants = tables.raw("application_train").select(CUSTOMER, LABEL, *CATEGORY_COLUMNS)
-    return evaluation.segment_performance(scores.join(applicants, CUSTOMER), CATEGORY_COLUMNS)
+    return evaluation.segment_performance(scores.join(applicants.hint("merge"), CUSTOMER), CATEGORY_COLUMNS)
 
 
 def tier_driver_summary(spark: SparkSession, data_folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ def rebuild_states(archive: DataFrame, rules: Rules = Rules()) -> DataFrame:
     last_events = newest_rows(archive, [CUSTOMER_ID], Recency(rows=1, time="event_time", ties=("event_id DESC",)))
     states = (
         last_events.selectExpr(CUSTOMER_ID, "balance_after AS current_balance")
-        .join(closing_states(notable).drop("current_balance"), CUSTOMER_ID, "left")
+        .join(closing_states(notable).drop("current_balance").hint("merge"), CUSTOMER_ID, "left")
         .fillna(0, ["atm_count", "failed_emi"])
     )
     return customer_stories(states, alert_log(notable))

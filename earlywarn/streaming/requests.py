@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from earlywarn.functions.sql import aliased
 from earlywarn.models.bundle import ModelBundle
 from earlywarn.models.scoring import score_applicants
-from earlywarn.models.serving import ANSWER, look_up, with_interventions
+from earlywarn.models.serving import ANSWER, look_up, requested, with_interventions
 from earlywarn.sources.incremental import AppendTable
 from earlywarn.sources.schemas import CUSTOMER
 from earlywarn.sources.storage import materialize
@@ -26,4 +26,4 @@ class RequestDesk:
         self.answers = AppendTable(features.sparkSession, f"{output_folder}/answers")
 
     def __call__(self, requests: DataFrame, batch_id: int) -> None:
-        self.answers.append(look_up(requests, self.scores), batch_id)
+        self.answers.append(look_up(requests, requested(self.scores, requests)), batch_id)

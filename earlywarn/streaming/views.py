@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from earlywarn.functions.sql import lookup, measures
 from earlywarn.functions.times import whole_days_between
+from earlywarn.operators.reshape import union_all
 from earlywarn.streaming.ledger import CUSTOMER_ID
 from earlywarn.streaming.rules import SEVERITIES
 
@@ -98,7 +99,7 @@ def customer_stories(states: DataFrame, alerts: DataFrame) -> DataFrame:
 
     in_order = {"raised": "sort_array(collect_list(struct(alert_no, rule, severity, drift_days)))"}
     listed = alerts.groupBy(CUSTOMER_ID).agg(*measures(in_order))
-    return states.join(listed, CUSTOMER_ID, "left").selectExpr(
+    return states.join(listed.hint("merge"), CUSTOMER_ID, "left").selectExpr(
         CUSTOMER_ID,
         "last_salary_date",
         f"{drifts('salary_drift')} AS salary_drift_days",
@@ -115,15 +116,17 @@ def customer_stories(states: DataFrame, alerts: DataFrame) -> DataFrame:
 def reconcile(ledger: DataFrame, alerts: DataFrame) -> DataFrame:
     """Count what has been written per customer, to compare with the source after an outage."""
     written = {
-        "events_applied": "count(*)",
+        "events_applied": "count(event_id)",
+        "alerts": "count(alert_no)",
         "last_event_id": "max(event_id)",
         "total_drift_days": "max_by(salary_drift_total + utility_drift_total, event_id)",
-        **{n: f"max_by({n}, event_id)" for n in ("atm_count", "failed_emi", "current_balance", "stream_zone")},
+        "atm_count": "max_by(atm_count, event_id)",
+        "failed_emi": "max_by(failed_emi, event_id)",
+        "current_balance": "max_by(current_balance, event_id)",
+        "stream_zone": "max_by(stream_zone, event_id)",
     }
-    events = ledger.groupBy(CUSTOMER_ID).agg(*measures(written))
-    return events.join(alerts.groupBy(CUSTOMER_ID).count(), CUSTOMER_ID, "left").selectExpr(
-        CUSTOMER_ID, "events_applied", "coalesce(count, 0) AS alerts", *list(written)[1:]
-    )
+    both = union_all([ledger, alerts.select(CUSTOMER_ID, "alert_no")])
+    return both.groupBy(CUSTOMER_ID).agg(*measures(written))
 
 
 def _drift_alerts(ledger: DataFrame, kind: str) -> DataFrame:

@@ -44,8 +44,8 @@ def test_form_features_read_only_their_columns(spark, data_folder):
 @pytest.mark.parametrize(
     "name", ["stratified_folds", "external_score_auc", "bureau_profile", "bill_drift_backtest", "history_coverage"]
 )
-def test_no_step_gathers_a_table_in_one_task_or_leaves_the_jvm(spark, data_folder, name):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan(JOBS[name](spark, data_folder)))
+def test_no_step_gathers_a_table_in_one_place_or_leaves_the_jvm(spark, data_folder, name):
+    assert not re.search("SinglePartition|Cartesian|Broadcast|Python", plan(JOBS[name](spark, data_folder)))
 
 
 def test_scoring_and_explaining_share_one_pass_without_a_shuffle(spark, data_folder):
