@@ -18,7 +18,7 @@ from earlywarn.plans.catalog import JOBS
 from earlywarn.session import build_session
 from earlywarn.sources.credit_csv import load_csv_tables
 from earlywarn.sources.quality import audit_columns
-from earlywarn.sources.schemas import DATASET, TEST, TRAIN
+from earlywarn.sources.schemas import DATASET, OPTIONAL_COLUMNS, TEST, TRAIN
 from earlywarn.sources.storage import write_table
 from earlywarn.sources.tables import Tables, only
 from earlywarn.streaming.feed import FeedMonitor
@@ -28,7 +28,7 @@ SHOWN_ROWS = 20
 
 def load_csv(args: argparse.Namespace) -> None:
     """Convert the seven CSV inputs to Parquet tables and audit their columns."""
-    loaded = load_csv_tables(build_session(), args.csv_folder, args.data_folder)
+    loaded = load_csv_tables(build_session(), args.csv_folder, args.data_folder, optional=args.allow_absent)
     _show(write_table(audit_columns(loaded), f"{args.data_folder}/column_audit"))
 
 
@@ -109,7 +109,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             added.add_argument(positional, choices=JOBS if positional == "job" else None, metavar=positional)
         return added
 
-    command(load_csv, "csv_folder", "data_folder")
+    added = command(load_csv, "csv_folder", "data_folder")
+    added.add_argument("--allow-absent", nargs="+", choices=OPTIONAL_COLUMNS, default=(), metavar="COLUMN")
 
     added = command(features, "data_folder", "store_folder")
     added.add_argument("--frozen", action="store_true", help="give test rows the training codes and bounds")

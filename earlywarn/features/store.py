@@ -58,9 +58,11 @@ def build_features(
         raise ValueError(f"unknown feature(s): {', '.join(sorted(unknown))}")
     if wanted.isdisjoint(composites.FEATURES):
         return base_features(tables, datasets, wanted, fit_on)
-    base = base_features(tables, datasets, wanted.union(composites.INPUTS), fit_on)
+    fitted_too = [fit_on] if fit_on and fit_on not in datasets else []
+    base = base_features(tables, [*datasets, *fitted_too], wanted.union(composites.INPUTS), fit_on)
     scored = composites.with_composites(base, composites.fit_composite_bounds(base), fit_on)
-    return scored.drop(*[name for name in feature_names(scored) if name not in wanted])
+    kept = [name for name in FEATURES if name in wanted]
+    return scored.where(F.col(DATASET).isin(*datasets)).selectExpr(*IDENTITY, *kept)
 
 
 def base_features(

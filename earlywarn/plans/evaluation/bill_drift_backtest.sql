@@ -12,7 +12,7 @@ known AS (
     FROM clean_payments
     JOIN cutoffs ON days_instalment <= cutoff_day
 ),
-judged AS (
+warnings AS (
     SELECT cutoff_day, target, avg(delay) FILTER (age <= 12) - avg(delay) > 1e-9 AS is_warned
     FROM known
     JOIN application_train USING (sk_id_curr)
@@ -27,5 +27,5 @@ SELECT
     warned_defaulters / nullif(defaulters, 0) AS capture_rate,
     warned_defaulters / nullif(warned, 0) AS warned_default_rate
 FROM cutoffs
-LEFT JOIN judged USING (cutoff_day)
+LEFT JOIN warnings USING (cutoff_day)
 GROUP BY cutoff_day

@@ -143,7 +143,7 @@ def _replay_through_monitor(events: DataFrame, **options) -> Monitor:
 
 def _stream_view(spark: SparkSession, data_folder: str, relevant: str, view: View) -> DataFrame:
     events = _events(spark, data_folder).where(relevant)
-    return _replay_through_monitor(events, views={"notices": view}).tables["notices"].read()
+    return _replay_through_monitor(events, views={"notices": view}).read("notices")
 
 
 def _monitor_feed(spark: SparkSession, data_folder: str, history: DataFrame | None) -> FeedMonitor:

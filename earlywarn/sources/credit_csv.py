@@ -26,7 +26,9 @@ CSV_OPTIONS = {
 FREE_TEXT_TABLES = tuple(APPLICATION_TABLES.values())
 
 
-def read_csv_table(spark: SparkSession, path: str, table: str, multiline: bool = False) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, table: str, multiline: bool = False, optional: Collection[str] = ()
+) -> DataFrame:
     """Read one input with its declared types, whatever the order and case of its columns.
 
     Spark binds a CSV schema by position, so the declared one is put in the order of the header.
@@ -35,22 +37,26 @@ def read_csv_table(spark: SparkSession, path: str, table: str, multiline: bool =
     """
     options = {**CSV_OPTIONS, "multiLine": multiline}
     header = [name.lower() for name in spark.read.csv(path, **options).columns]
-    layout = resolve_layout(table, header)
+    layout = resolve_layout(table, header, optional)
     rows = spark.read.csv(path, ddl({name: layout.get(name, "string") for name in header}), **options)
     return null_non_finite(rows.select(*layout))
 
 
 def load_csv_tables(
-    spark: SparkSession, csv_folder: str, output_folder: str, multiline: Collection[str] = FREE_TEXT_TABLES
+    spark: SparkSession,
+    csv_folder: str,
+    output_folder: str,
+    multiline: Collection[str] = FREE_TEXT_TABLES,
+    optional: Collection[str] = (),
 ) -> Mapping[str, DataFrame]:
     """Convert each ``<table>.csv``, named in any case, to ``<table>.parquet``, and return them.
 
-    All headers are checked before anything is written.
+    Before anything is written, every header is checked for all declared columns but the ``optional`` ones.
     """
 
     def read(table: str) -> DataFrame:
         any_case = "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in f"{table}.csv")
-        return read_csv_table(spark, f"{csv_folder}/{any_case}", table, table in multiline)
+        return read_csv_table(spark, f"{csv_folder}/{any_case}", table, table in multiline, optional)
 
     inputs = side_by_side(spark, read, CREDIT_TABLES)
     files = {f"{table}.parquet": rows for table, rows in zip(CREDIT_TABLES, inputs)}

@@ -4,7 +4,7 @@
 negative and larger means more recent. DPD stands for days past due.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 CUSTOMER = "sk_id_curr"
 LABEL = "target"
@@ -54,6 +54,9 @@ APPLICATION = {
     "officer_note": "string",
 }
 
+# Lenders ask for different numbers of documents, and no feature uses the note.
+OPTIONAL_COLUMNS = (*(name for name in APPLICATION if name.startswith(DOCUMENT_PREFIX)), "officer_note")
+
 CREDIT_TABLES = {
     "application_train": {CUSTOMER: "bigint", LABEL: "int", **APPLICATION},
     "application_test": APPLICATION,
@@ -139,15 +142,14 @@ def ddl(layout: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in layout.items())
 
 
-def resolve_layout(table: str, present: list[str]) -> dict[str, str]:
+def resolve_layout(table: str, present: Iterable[str], optional: Collection[str] = ()) -> dict[str, str]:
     """The columns to take from a delivery of ``table`` that has the ``present`` columns.
 
-    These are the declared ones and any further document flags, as lenders ask for different
-    numbers of documents. A declared column that is absent is an error.
+    These are the declared ones and any further document flags. A declared column that is absent is an
+    error unless it is ``optional``.
     """
     names = [name.lower() for name in present]
-    layout = TABLES[table]
-    absent = [name for name in layout if name not in names]
-    if absent:
+    if absent := [name for name in TABLES[table] if name not in names and name not in optional]:
         raise ValueError(f"{table} lacks the column(s) {', '.join(absent)}")
-    return layout | {name: "int" for name in names if name.startswith(DOCUMENT_PREFIX)}
+    declared = {name: kind for name, kind in TABLES[table].items() if name in names}
+    return declared | {name: "int" for name in names if name.startswith(DOCUMENT_PREFIX)}

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from earlywarn.functions.sql import derive, literal
 from earlywarn.operators.cleaning import null_non_finite
 from earlywarn.operators.reshape import align_columns, union_all
-from earlywarn.sources.schemas import APPLICATION_TABLES, DATASET, DATASETS, LABEL, TRAIN, resolve_layout
+from earlywarn.sources.schemas import (
+    APPLICATION_TABLES,
+    DATASET,
+    DATASETS,
+    LABEL,
+    OPTIONAL_COLUMNS,
+    TRAIN,
+    resolve_layout,
+)
 
 
 @dataclass(frozen=True)
@@ -22,9 +30,9 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def raw(self, name: str) -> DataFrame:
-        """A table's declared columns with their values as stored. Fails if one is absent."""
+        """A table's declared columns with their values as stored. Fails if a needed one is absent."""
         stored = self.spark.read.parquet(self.path(name))
-        layout = resolve_layout(name, stored.columns)
+        layout = resolve_layout(name, stored.columns, OPTIONAL_COLUMNS)
         return stored if stored.dtypes == list(layout.items()) else align_columns(stored, layout)
 
     def clean(self, name: str) -> DataFrame:

@@ -58,11 +58,9 @@ class EventTimeMonitor:
     def alerts(self) -> DataFrame:
         """The alerts raised, and, with ``is_final`` false, those that the waiting events would raise."""
         batches = self.monitor.state.latest_version()
+        raised = self.monitor.read("alerts", batches)
         pending = alert_log(self.monitor.preview(self._waiting_after(batches), batches))
-        parts = [derive(pending, {"is_final": "false"})]
-        if batches:
-            parts.append(derive(self.monitor.tables["alerts"].read(range(batches)), {"is_final": "true"}))
-        return union_all(parts)
+        return derive(raised, {"is_final": "true"}).unionByName(derive(pending, {"is_final": "false"}))
 
     def _waiting_after(self, batches: int) -> DataFrame:
         return self.waiting.read([batches - 1] if batches else [])

@@ -90,13 +90,12 @@ class FeedMonitor:
         runner.catch_up(self.stream, self, self.checkpoint_folder)
 
     def alerts(self) -> DataFrame:
-        return self.monitor.tables["alerts"].read()
+        return self.monitor.read("alerts")
 
     def publish_states(self) -> DataFrame:
         """Write ``customer_states``: each customer's current state with their lists of alerts."""
         batches = self.monitor.state.latest_version()
-        alerts = self.monitor.tables["alerts"].read(range(batches))
-        stories = customer_stories(self.monitor.state.read(batches), alerts)
+        stories = customer_stories(self.monitor.state.read(batches), self.monitor.read("alerts", batches))
         return write_table(stories, f"{self.output_folder}/customer_states")
 
 

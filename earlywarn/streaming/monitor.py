@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earlywarn.operators.reshape import constant_table
 from earlywarn.sources.incremental import AppendTable, KeyedTable
 from earlywarn.sources.schemas import TRANSACTION, ddl
 from earlywarn.streaming.ledger import (
@@ -67,6 +68,13 @@ class Monitor:
             self.tables[name].append(view(recorded), batch_id)
         self.state.upsert(closing_states(recorded), version=batch_id + 1)
 
+    def read(self, name: str, batches: int | None = None) -> DataFrame:
+        """The table of one of the views, over the first ``batches`` or else all that are complete."""
+        batches = self.state.latest_version() if batches is None else batches
+        if batches:
+            return self.tables[name].read(range(batches))
+        return self.views[name](self.preview(constant_table(self.ledger.spark, [], ddl(TRANSACTION))))
+
     def preview(self, events: DataFrame, version: int | None = None) -> DataFrame:
         """The ledger that ``events`` would give on top of the stored state, which is left as it is."""
         opening = self.state.read(version, among=events)

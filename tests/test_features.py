@@ -151,6 +151,26 @@ class TestFeatureStore:
         with pytest.raises(ValueError, match="no scaling bounds for 'train'"):
             jobs.frozen_stress_score(spark, folder)
 
+    def test_new_applicants_alone_can_take_the_training_codes_and_bounds(self, spark, tmp_path):
+        folder = write_inputs(
+            tmp_path,
+            application_train=[{"sk_id_curr": 1, "code_gender": "F"}, {"sk_id_curr": 2, "code_gender": "M"}],
+            application_test=[{"sk_id_curr": 3, "code_gender": "M"}],
+            installments_payments=payments(2, [1, 0]) + payments(3, [1]),
+        )
+        (row,) = rows_of(store.build_features(Tables(spark, folder), ["test"], fit_on="train"))
+        assert (row["code_gender"], row["stress_score"]) == (1, pytest.approx(0.2 * 1 / 0.5))
+
+    def test_any_number_of_document_flags_will_do_but_other_columns_are_required(self, spark, tmp_path):
+        form = table(spark, "application_train", [{"sk_id_curr": 1, "flag_document_2": 1}])
+        form = derive(form.drop("flag_document_9", "officer_note"), {"FLAG_DOCUMENT_21": "1L"})
+        form.write.parquet(str(tmp_path / "application_train.parquet"))
+        form.drop("amt_credit").write.parquet(str(tmp_path / "application_test.parquet"))
+        tables = Tables(spark, str(tmp_path))
+        assert_has(rows_of(application.application_features(tables.applicants(["train"])))[0], total_docs_provided=2)
+        with pytest.raises(ValueError, match="application_test lacks the column.* amt_credit"):
+            tables.applicants(["test"])
+
     def test_the_test_table_takes_the_train_columns(self, spark, tmp_path):
         spark.sql("SELECT 1 AS sk_id_curr, 0 AS target, 2D AS a, 3D AS b").write.parquet(str(tmp_path / "train"))
         spark.sql("SELECT 9 AS extra, 4 AS b, 2 AS sk_id_curr").write.parquet(str(tmp_path / "test"))

@@ -151,7 +151,7 @@ class TestRestart:
         idle = monitor_folder(spark, inbox, output, checkpoint)
         assert idle.ledger.steps() == [0, 1]
         assert column(idle.ledger.read(), "event_id", "event_id") == list(range(300))
-        assert_same_rows(idle.tables["alerts"].read().select(*ALERT), brute_force.alerts(self.EVENTS))
+        assert_same_rows(idle.read("alerts").select(*ALERT), brute_force.alerts(self.EVENTS))
 
     def test_batch_boundaries_do_not_matter(self, spark, tmp_path):
         same_day = [event(0, None, FAILED, customer) for customer in ("pooled", "pooled", "late")]
@@ -207,6 +207,24 @@ def test_bare_json_lines_apply_in_file_and_line_order_after_the_archive(spark, t
     assert column(feed.intake.quarantine.read(), "payload", "line_id") == ["{cut off", ""]
 
 
+def test_a_running_monitor_picks_up_files_as_they_land(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    feed = FeedMonitor(spark, *(str(tmp_path / name) for name in ("inbox", "output", "checkpoint")))
+    assert feed.publish_states().count() == 0
+
+    fields = {"timestamp": "2024-01-01T00:00:00Z", "customer_id": "A", "merchant_category": "DINING", "amount": 1}
+    payload = json.dumps(fields | {"type": FAILED, "balance_after": 0})
+    query = feed.start(every="100 milliseconds")
+    try:
+        for line_id in (5, 8):
+            (tmp_path / "landing").write_text(json.dumps({"line_id": line_id, "payload": payload}))
+            (tmp_path / "landing").rename(tmp_path / "inbox" / f"{line_id}.json")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert column(feed.alerts(), "event_id", "alert_no") == [5, 8]
+
+
 class TestEventTime:
     def test_overtaken_events_raise_no_false_alert_and_overdue_ones_still_count(self, spark, tmp_path):
         batches = [
