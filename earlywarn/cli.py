@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from earlywarn.features.refresh import InstallmentProfiles
 from earlywarn.features.routing import SENSITIVE_FEATURES
 from earlywarn.features.store import build_features, read_feature_store, write_feature_store
 from earlywarn.models.boosting import Boosting
@@ -14,6 +15,7 @@ from earlywarn.models.report import build_report
 from earlywarn.models.serving import serve
 from earlywarn.models.stopping import AUC, LOG_LOSS
 from earlywarn.models.training import train_models
+from earlywarn.operators.cleaning import null_non_finite
 from earlywarn.plans.catalog import JOBS
 from earlywarn.session import build_session
 from earlywarn.sources.credit_csv import load_csv_tables
@@ -40,6 +42,14 @@ def features(args: argparse.Namespace) -> None:
     _show(built.groupBy(DATASET).count())
 
 
+def refresh(args: argparse.Namespace) -> None:
+    """Update stored installment features with a Parquet delivery of payments, numbered from 1."""
+    spark = build_session()
+    profiles = InstallmentProfiles(spark, args.profile_folder)
+    profiles.apply(null_non_finite(spark.read.parquet(args.payments)), args.delivery)
+    _show(profiles.read().groupBy("last_delivery").count())
+
+
 def train(args: argparse.Namespace) -> None:
     """Cross-validate and blend both experts, and save models, importances and predictions."""
     spark = build_session()
@@ -115,6 +125,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     added = command(features, "data_folder", "store_folder")
     added.add_argument("--frozen", action="store_true", help="give test rows the training codes and bounds")
 
+    added = command(refresh, "payments", "profile_folder")
+    added.add_argument("--delivery", type=int, required=True, help="a delivery applied before is ignored")
+
     added = command(train, "store_folder", "model_folder")
     added.add_argument("--tree-limit", type=int, default=Boosting.tree_limit, help="default: %(default)s")
     added.add_argument("--stop-on", choices=(AUC, LOG_LOSS), help="stop both experts on this measure")

@@ -61,9 +61,7 @@ FEATURES = (*PROFILE, *TRENDS)
 
 def monthly_summary(months: DataFrame, recency: Recency = RECENT_MONTHS) -> DataFrame:
     """Arrears per credit, over its life and over its newest reports."""
-    return lifetime_with_recent(
-        months, [CREDIT], recency, STATUS_FLAGS, MONTHLY_LIFETIME, MONTHLY_RECENT
-    )
+    return lifetime_with_recent(months, [CREDIT], recency, STATUS_FLAGS, MONTHLY_LIFETIME, MONTHLY_RECENT)
 
 
 def credit_history(credits: DataFrame, months: DataFrame) -> DataFrame:

@@ -28,9 +28,7 @@ _TOTALS = _COUNTS | _SUMS
 # Squared deviations add up, plus a term for the distance between the two means (Chan et al., 1979).
 _MEAN = "try_divide(delay_sum, delays)"
 _BETWEEN = f"pow(max({_MEAN}) - min({_MEAN}), 2) * min(delays) * try_divide(max(delays), sum(delays))"
-_MERGED = {name: f"sum({name})" for name in _TOTALS} | {
-    "delay_squares": f"sum(delay_squares) + {or_zero(_BETWEEN)}"
-}
+_MERGED = {name: f"sum({name})" for name in _TOTALS} | {"delay_squares": f"sum(delay_squares) + {or_zero(_BETWEEN)}"}
 
 _LIFETIME_FEATURES = {
     "inst_mean_delay": _MEAN,

@@ -98,14 +98,10 @@ def base_features(
     return materialize(null_non_finite(kept), "features")
 
 
-def coded_applicants(
-    tables: Tables, datasets: Sequence[str] = DATASETS, fit_on: str | None = None
-) -> DataFrame:
+def coded_applicants(tables: Tables, datasets: Sequence[str] = DATASETS, fit_on: str | None = None) -> DataFrame:
     """Applicants with category codes, from each dataset's own values or those of ``fit_on``."""
     shared = fit_vocabulary(tables.applicants([fit_on]), CATEGORY_COLUMNS) if fit_on else None
-    return union_all(
-        application.with_category_codes(tables.applicants([dataset]), shared) for dataset in datasets
-    )
+    return union_all(application.with_category_codes(tables.applicants([dataset]), shared) for dataset in datasets)
 
 
 def attach_profiles(applicants: DataFrame, profiles: Iterable[DataFrame]) -> DataFrame:

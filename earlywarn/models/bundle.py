@@ -65,9 +65,7 @@ def bundle_in_service(trees: DataFrame) -> ModelBundle:
     return ModelBundle(tuple(read_models(trees)), route_features(FEATURES), WEIGHTS_IN_SERVICE)
 
 
-def save_bundle(
-    spark: SparkSession, bundle: ModelBundle, aucs: Mapping[str, float | None], folder: str
-) -> None:
+def save_bundle(spark: SparkSession, bundle: ModelBundle, aucs: Mapping[str, float | None], folder: str) -> None:
     """Write the trees as Parquet and then the metadata as JSON, replacing earlier ones."""
     write_table(tree_table(spark, bundle.models).coalesce(1), f"{folder}/trees")
     rounded = {name: None if auc is None else round(auc, AUC_DECIMALS) for name, auc in aucs.items()}

@@ -55,9 +55,7 @@ def screening_auc(rows: DataFrame, columns: Sequence[str], label: str) -> DataFr
     )
 
 
-def _count_scores(
-    rows: DataFrame, score: str, label: str, by: Sequence[str], also_count: Formulas
-) -> DataFrame:
+def _count_scores(rows: DataFrame, score: str, label: str, by: Sequence[str], also_count: Formulas) -> DataFrame:
     conditions = {
         "positives": f"_score IS NOT NULL AND {label} = 1",
         "negatives": f"_score IS NOT NULL AND {label} = 0",

@@ -19,9 +19,7 @@ VOCABULARY_SCHEMA = "column_name string, value string, code int"
 INLINE_LIMIT = 500
 
 
-def fit_vocabulary(
-    rows: DataFrame, columns: Sequence[str], inline_limit: int = INLINE_LIMIT
-) -> DataFrame:
+def fit_vocabulary(rows: DataFrame, columns: Sequence[str], inline_limit: int = INLINE_LIMIT) -> DataFrame:
     """Number each column's distinct non-null values from 0, in code point order."""
     cells = rows.unpivot([], list(columns), "column_name", "value")
     values = cells.where("value IS NOT NULL").distinct()

@@ -26,9 +26,7 @@ def align_columns(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*[f"CAST({sources[n]} AS {kind}) AS `{n}`" for n, kind in layout.items()])
 
 
-def summarize_columns(
-    rows: DataFrame, columns: Sequence[str], summary: Callable[[str], Formulas]
-) -> DataFrame:
+def summarize_columns(rows: DataFrame, columns: Sequence[str], summary: Callable[[str], Formulas]) -> DataFrame:
     """One row per column, named in ``column_name``, with the aggregates that ``summary`` gives it.
 
     All columns share one pass, and an empty table still yields its rows.

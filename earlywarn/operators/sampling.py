@@ -15,9 +15,7 @@ _HASH_BITS = 64
 _SLICE_BITS = 14
 
 
-def stratified_folds(
-    rows: DataFrame, key: str, label: str, folds: int = FOLDS, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def stratified_folds(rows: DataFrame, key: str, label: str, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``fold``, from 1: each class is shuffled and dealt out, so sizes differ by at most one."""
     ticket = _ticket([key], "folds", seed)
     slices = F.shiftright(ticket, _HASH_BITS - _SLICE_BITS)

@@ -54,9 +54,7 @@ def count_up_to(rows: DataFrame, name: str, cuts: str, value: str, most: int) ->
     return rows
 
 
-def split_histories(
-    rows: DataFrame, key: str, order: Sequence[str], cuts: int, population: int
-) -> DataFrame:
+def split_histories(rows: DataFrame, key: str, order: Sequence[str], cuts: int, population: int) -> DataFrame:
     """Cut long histories into consecutive segments that separate tasks can work on.
 
     Adds ``segment``, rising along ``order`` within the key, and the key's ``last_segment``, which

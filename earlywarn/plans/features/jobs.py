@@ -126,9 +126,7 @@ def card_profile(spark: SparkSession, data_folder: str) -> DataFrame:
 def card_trend(spark: SparkSession, data_folder: str) -> DataFrame:
     """Compare each customer's newest card months with their lifetime utilization."""
     months = Tables(spark, data_folder).clean("credit_card_balance")
-    return cards.card_features(months).select(
-        CUSTOMER, "cc_avg_utilization", *cards.RECENT, "credit_exhaust_velocity"
-    )
+    return cards.card_features(months).select(CUSTOMER, "cc_avg_utilization", *cards.RECENT, "credit_exhaust_velocity")
 
 
 def pos_flags(spark: SparkSession, data_folder: str) -> DataFrame:

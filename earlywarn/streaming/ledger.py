@@ -108,9 +108,7 @@ def closing_states(ledger: DataFrame) -> DataFrame:
     return ledger.where("closes_batch").selectExpr(CUSTOMER_ID, *STATE)
 
 
-def _segment_starts(
-    spans: DataFrame, openings: Sequence[DataFrame], order: Sequence[str], rules: Rules
-) -> DataFrame:
+def _segment_starts(spans: DataFrame, openings: Sequence[DataFrame], order: Sequence[str], rules: Rules) -> DataFrame:
     """The state at the start of every segment: the opening state plus the segments before it."""
     split = spans.where("last_segment > 0")
     within = _accumulate(split, _window([CUSTOMER_ID, "segment"], order), rules)

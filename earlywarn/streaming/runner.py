@@ -14,9 +14,7 @@ Handler = Callable[[DataFrame, int], None]
 DELIVERIES = 3
 
 
-def start(
-    stream: DataFrame, handler: Handler, checkpoint_folder: str, every: str | None = None
-) -> StreamingQuery:
+def start(stream: DataFrame, handler: Handler, checkpoint_folder: str, every: str | None = None) -> StreamingQuery:
     """Start handling a stream: at intervals like ``"1 minute"``, or else until it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handler).trigger(**trigger)
@@ -28,9 +26,7 @@ def catch_up(stream: DataFrame, handler: Handler, checkpoint_folder: str) -> Non
     start(stream, handler, checkpoint_folder).awaitTermination()
 
 
-def in_arrival_order(
-    table: DataFrame, arrival: str, deliveries: int = DELIVERIES
-) -> Iterator[DataFrame]:
+def in_arrival_order(table: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
     """Divide a table into consecutive ranges of ``arrival`` that are about equally large."""
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     (ends,) = table.agg(F.percentile_approx(arrival, shares, accuracy=100)).collect()[0]

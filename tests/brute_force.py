@@ -86,7 +86,7 @@ def top_three(shapley: dict, features: list[str], applicant: dict, row: int) ->
 
 
 def alerts(events: list[dict]) -> list[dict]:
-    """The alerts of events taken in the given order, found by looking back from each one."""
+    """The alerts of events taken in the given order, found by looking back from each event."""
     histories, raised = defaultdict(list), defaultdict(list)
     for event in events:
         customer, category = event["customer_id"], event["merchant_category"]

@@ -1,10 +1,12 @@
 """The stages, run through the command line on a few made-up applicants."""
 
 import json
+import math
 
 from earlywarn.cli import main
+from earlywarn.features.refresh import InstallmentProfiles
 from earlywarn.plans.catalog import JOBS
-from tests.helpers import column, write_inputs
+from tests.helpers import assert_has, column, rows_of, write_inputs
 
 
 def test_features_training_report_and_scoring(spark, tmp_path):
@@ -24,6 +26,15 @@ def test_features_training_report_and_scoring(spark, tmp_path):
     assert safe < 0.2 and risky > 0.8 and unknown is None
 
 
+def test_refresh(spark, tmp_path):
+    payment = {"sk_id_curr": 1, "sk_id_prev": 1, "days_instalment": -9.0, "days_entry_payment": -6.0}
+    data = write_inputs(tmp_path, installments_payments=[payment, payment | {"days_entry_payment": math.nan}])
+    for delivery in ("1", "2", "2"):
+        main(["refresh", f"{data}/installments_payments.parquet", f"{data}/profiles", "--delivery", delivery])
+    (profile,) = rows_of(InstallmentProfiles(spark, f"{data}/profiles").read())
+    assert_has(profile, inst_count=4, inst_mean_delay=3, last_delivery=2)
+
+
 def test_monitor(spark, tmp_path):
     event = {"timestamp": "2024-01-01T00:00:00Z", "customer_id": "A", "merchant_category": "DINING"}
     (tmp_path / "inbox").mkdir()
