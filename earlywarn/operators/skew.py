@@ -10,6 +10,7 @@ from earlywarn.operators.sampling import uniform_sample
 MAX_HOT_KEYS = 1_000
 FEWEST_HOT_ROWS = 10_000
 MAX_CUTS = 65_535
+BROADCAST_ROWS = 200_000
 
 
 def hot_keys(rows: DataFrame, key: str, parts: int, fewest_rows: int = FEWEST_HOT_ROWS) -> list:
@@ -26,7 +27,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, fewest_hot_rows: i
     once per salt. All other keys join as usual. The lookup grows with the data, and compressed file sizes
     say little about its size in memory, so it is never broadcast.
     """
-    salts = min(_shuffle_partitions(rows), MAX_HOT_KEYS)
+    salts = min(shuffle_partitions(rows), MAX_HOT_KEYS)
     hot = hot_keys(rows, key, salts, fewest_hot_rows)
     lookup = lookup.hint("merge")
     if not hot:
@@ -40,6 +41,22 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, fewest_hot_rows: i
     return salted.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
+def attach(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """A ``lookup_join`` of a stored, narrow table, which is broadcast instead if it counts few rows."""
+    if stored.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key, "left")
+    return lookup_join(rows, stored, key)
+
+
+def build_side(stored: DataFrame, cells: int | None = None) -> DataFrame:
+    """Prepare a stored, narrow table for a join by an evenly spread key that never sorts the other side.
+
+    It is broadcast only if it counts few rows. For a table of lists, pass their total length as ``cells``.
+    """
+    size = stored.count() if cells is None else cells
+    return stored.hint("broadcast" if size <= BROADCAST_ROWS else "shuffle_hash")
+
+
 def count_up_to(rows: DataFrame, name: str, cuts: str, value: str, most: int) -> DataFrame:
     """Add ``name``: how many elements of the sorted array ``cuts`` are at most ``value``.
 
@@ -73,8 +90,8 @@ def split_histories(rows: DataFrame, key: str, order: Sequence[str], cuts: int,
 
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Scan in about one wave of tasks. Each task's sketch goes to a single merging task."""
-    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, _shuffle_partitions(rows)))
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows)))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

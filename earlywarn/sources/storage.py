@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from earlywarn.concurrency import side_by_side
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
+OWNER_MARKER = "_OWNER"
 
 # Whatever the cluster's defaults, a write replaces the whole table and marks its end.
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -45,7 +47,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder on shared storage, which is removed when the application ends."""
     folder = f"{_shared_root(spark)}/earlywarn-{label}-{uuid.uuid4().hex}"
-    filesystem, path = _locate(spark, folder)
+    filesystem, path = locate(spark, folder)
     filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
     return folder
@@ -53,17 +55,48 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end."""
-    filesystem, marker = _locate(spark, f"{path}/{SUCCESS_MARKER}")
+    filesystem, marker = locate(spark, f"{path}/{SUCCESS_MARKER}")
     return filesystem.exists(marker)
 
 
 def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching a glob pattern whose write ran to its end."""
-    filesystem, markers = _locate(spark, f"{pattern}/{SUCCESS_MARKER}")
+    filesystem, markers = locate(spark, f"{pattern}/{SUCCESS_MARKER}")
     found = filesystem.globStatus(markers) or []
     return [marker.getPath().getParent().toString() for marker in found]
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file, such as settings, in place of any earlier one."""
+    filesystem, path = locate(spark, location)
+    with closing(filesystem.create(path, True)) as stream:
+        stream.write(content)
+
+
+def read_file(spark: SparkSession, location: str) -> bytes | None:
+    """The content of a small file, or None if there is no such file."""
+    filesystem, path = locate(spark, location)
+    if not filesystem.exists(path):
+        return None
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def claim_folder(spark: SparkSession, folder: str, owner: str) -> None:
+    """Record on first use whom ``folder`` serves, and refuse any other owner from then on."""
+    recorded = read_file(spark, f"{folder}/{OWNER_MARKER}")
+    if not recorded:
+        write_file(spark, f"{folder}/{OWNER_MARKER}", owner.encode())
+    elif recorded.decode() != owner:
+        raise ValueError(f"{folder} belongs to {recorded.decode()}, not to {owner}; use a new folder")
+
+
+def locate(spark: SparkSession, location: str):
+    """The Hadoop file system that holds ``location``, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -73,8 +106,3 @@ def _shared_root(spark: SparkSession) -> str:
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="earlywarn-"))
     return context.getCheckpointDir()
-
-
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
