@@ -11,15 +11,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlywarn.llm.exact_dedup import mark_copies
+from earlywarn.llm.jaccard_join import near_copy_groups
 from earlywarn.llm.line_dedup import drop_common_lines
 from earlywarn.llm.mixing import cycled_weights, plan_mix
+from earlywarn.llm.neighbours import nearest_neighbours
 from earlywarn.llm.sentence_pieces import encode_pieces
 from earlywarn.llm.token_counts import count_tokens
 from earlywarn.llm.token_files import TokenFiles, write_token_files
+from earlywarn.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from earlywarn.llm.warc_reader import read_warc
 from earlywarn.llm.warc_writer import write_warc
 from earlywarn.plans.outputs import destination
@@ -30,6 +33,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT = 2
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 SOURCE_WEIGHTS = (5, 2, 1)
 WARC_SPLIT_BYTES = 8 << 20
 
@@ -47,6 +52,17 @@ def source_mix(spark: SparkSession, data_folder: str) -> DataFrame:
     return plan_mix(documents, cycled_weights(documents, SOURCE_WEIGHTS))
 
 
+def near_copies(spark: SparkSession, data_folder: str) -> DataFrame:
+    """For each document, the group that a Jaccard similarity of 0.75 on five-word shingles links it into."""
+    return near_copy_groups(read_table(spark, data_folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 20, the 20 others of all with the largest inner product."""
+    embeddings = read_table(spark, data_folder, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def exact_copies(spark: SparkSession, data_folder: str) -> DataFrame:
     """For each document, its group of texts that are equal up to white space, and which of them stays."""
     return mark_copies(read_table(spark, data_folder, "documents")).drop("text_hash")
@@ -81,6 +97,17 @@ def common_line_removal(spark: SparkSession, data_folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Every document's toxicity, by a classifier that never saw the labels of the ``held_out`` third."""
+    documents = read_table(spark, data_folder, "documents")
+    scored = score_toxicity(documents, toxicity_model(documents, data_folder))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(documents: DataFrame, data_folder: str) -> ToxicityModel:
+    return fit_toxicity(documents, read_table(documents.sparkSession, data_folder, "labels").where(~_is_held_out()))
+
+
 def piece_table(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     encoded = encode_pieces(documents, tokenizer_file(PIECE_MODEL, tokenizer_folder))
     return encoded.select("doc_id", "token_ids", "n_tokens", "parity", "round_trip")
@@ -97,6 +124,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def _checksums(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     ids = ids.astype("<u4", copy=False)
     return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets)], pa.int64())

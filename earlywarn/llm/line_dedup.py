@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from earlywarn.llm.documents import WHITESPACE, row_key, same_row, spare_name, text
 from earlywarn.llm.line_index import LineIndex
-from earlywarn.operators.skew import attach, build_side, shuffle_partitions
+from earlywarn.operators.skew import attach, shuffle_partitions
 from earlywarn.sources.storage import materialize, scratch_folder, write_table
 
 MIN_DOCUMENTS = 10
@@ -64,10 +64,10 @@ def drop_lines(documents: DataFrame, fingerprints: DataFrame, unwanted: DataFram
     unwanted = materialize(unwanted.withColumn("unwanted", F.lit(True)), "common-lines")
     hits = attach(numbered.dropna(subset="line_hash"), unwanted, "line_hash").where("unwanted")
     cuts = materialize(hits.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places")), "cuts")
-    cells = cuts.agg(F.sum(F.size("places"))).first()[0] or 0
 
     lines, dropped = spare_name(documents, "lines"), spare_name(documents, "dropped")
-    marked = documents.join(build_side(cuts, cells), same_row(documents, cuts), "left").select(
+    # Most documents lose some line, so the cuts grow with the corpus and are never broadcast.
+    marked = documents.join(cuts.hint("shuffle_hash"), same_row(documents, cuts), "left").select(
         documents["*"], F.split(text(), "\n").alias(lines), F.coalesce(cuts["places"], F.array()).alias(dropped)
     )
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)

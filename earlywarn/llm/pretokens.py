@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from earlywarn.llm.workers import offsets_of, spans, to_lists
@@ -65,10 +66,17 @@ def cut(texts: pa.Array, rules: Sequence[CutRule]) -> Pretokens:
 
     cuts = np.flatnonzero(is_cut)
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return intern(pieces, np.searchsorted(cuts, bounds))
+    return _intern(pieces, np.searchsorted(cuts, bounds))
 
 
-def intern(pieces: pa.Array, offsets: np.ndarray) -> Pretokens:
+def split_words(texts: pa.Array) -> Pretokens:
+    """The stretches between ASCII white space."""
+    parts = pc.ascii_split_whitespace(texts)
+    filled = pc.binary_length(parts.values).to_numpy() > 0
+    return _intern(parts.values.filter(filled), offsets_of(filled)[parts.offsets.to_numpy()])
+
+
+def _intern(pieces: pa.Array, offsets: np.ndarray) -> Pretokens:
     """Number and hash the distinct ones among the pieces of consecutive texts."""
     encoded = pieces.dictionary_encode()
     distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

@@ -24,7 +24,7 @@ from earlywarn.llm.documents import doc_id, text
 from earlywarn.llm.files import create_file, new_folder, open_file, uri_of
 from earlywarn.llm.json_tokenizer import JsonTokenizer
 from earlywarn.llm.pretokens import IdCache
-from earlywarn.llm.workers import from_lists, map_batches, to_lists
+from earlywarn.llm.workers import from_lists, gather, map_batches, to_lists
 from earlywarn.operators.ranking import running_totals
 from earlywarn.operators.skew import attach
 from earlywarn.sources.storage import materialize, write_table
@@ -105,7 +105,8 @@ class _Encoder:
 def _write_shard(
     encoder: Broadcast, folder: str, segment_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    segments = _gather((encoder.value.encode(batch) for batch in batches), segment_tokens)
+    encoded = (encoder.value.encode(batch) for batch in batches)
+    segments = gather(encoded, segment_tokens, lambda batch: len(batch["ids"].values))
     first = next(segments, None)
     if first is None:
         return
@@ -122,17 +123,6 @@ def _write_shard(
     yield pa.RecordBatch.from_pylist(written)
 
 
-def _gather(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.RecordBatch]:
-    pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(len(part["ids"].values) for part in pending) >= tokens:
-            yield pa.concat_batches(pending)
-            pending = []
-    if pending:
-        yield pa.concat_batches(pending)
-
-
 def _open_segment(file: pa.NativeFile, offset: int) -> tuple[int, int, Codes]:
     """A segment's number of documents, the number of those without an id, and its tokens."""
     magic, documents, anonymous = _HEADER.unpack(file.read_at(_HEADER.size, offset))

@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from earlywarn.sources.storage import scratch_folder, write_file
 
@@ -24,17 +25,29 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Bound the batches, unless the session has its own bound, and send executors the library once."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    with _supplying:
+        if spark.sparkContext not in _supplied:
+            location = f"{scratch_folder(spark, 'library')}/earlywarn-library.zip"
+            write_file(spark, location, _library_archive())
+            spark.sparkContext.addPyFile(location)
+            _supplied.add(spark.sparkContext)
+
+
 def map_batches(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
     """Turn each partition's batches into batches of ``schema``."""
-    _prepare(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
 def batch_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
     """A column function that computes a value of type ``kind`` for a whole batch of values at once."""
-    _prepare(spark)
+    prepare_workers(spark)
 
     def apply(values: pa.Array) -> pa.Array:
         return compute(values)
@@ -42,6 +55,21 @@ def batch_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array],
     return F.arrow_udf(apply, kind)
 
 
+def gather(
+    batches: Iterable[pa.RecordBatch], enough: int, measure: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until together they measure ``enough``."""
+    pending, held = [], 0
+    for batch in batches:
+        pending.append(batch)
+        held += measure(batch)
+        if held >= enough:
+            yield pa.concat_batches(pending)
+            pending, held = [], 0
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -71,18 +99,6 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
 
 
-def _prepare(spark: SparkSession) -> None:
-    """Bound the batches, unless the session has its own bound, and send executors the library once."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    with _supplying:
-        if spark.sparkContext not in _supplied:
-            location = f"{scratch_folder(spark, 'library')}/earlywarn-library.zip"
-            write_file(spark, location, _library_archive())
-            spark.sparkContext.addPyFile(location)
-            _supplied.add(spark.sparkContext)
-
-
 def _library_archive() -> bytes:
     package, content = Path(__file__).resolve().parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
