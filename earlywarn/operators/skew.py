@@ -48,13 +48,12 @@ def attach(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return lookup_join(rows, stored, key)
 
 
-def build_side(stored: DataFrame, cells: int | None = None) -> DataFrame:
+def build_side(stored: DataFrame) -> DataFrame:
     """Prepare a stored, narrow table for a join by an evenly spread key that never sorts the other side.
 
-    It is broadcast only if it counts few rows. For a table of lists, pass their total length as ``cells``.
+    It is broadcast only if it counts few rows.
     """
-    size = stored.count() if cells is None else cells
-    return stored.hint("broadcast" if size <= BROADCAST_ROWS else "shuffle_hash")
+    return stored.hint("broadcast" if stored.count() <= BROADCAST_ROWS else "shuffle_hash")
 
 
 def count_up_to(rows: DataFrame, name: str, cuts: str, value: str, most: int) -> DataFrame:
