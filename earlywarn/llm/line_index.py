@@ -1,8 +1,8 @@
 """In how many documents each line occurs, as levelled sorted runs that grow batch by batch.
 
 A batch becomes a run of level 0, and ``fan_out`` runs of a level are compacted into one of the next, so
-there are only logarithmically many. All runs are bucketed and sorted by line hash: joining a batch to
-them, compacting them and summing over them shuffles no stored entry again.
+there are only logarithmically many. All runs are bucketed and sorted by line hash, so a batch is
+merge-joined to them where they lie, and a stored entry moves only when its level is compacted.
 
 Runs never change, and count from the moment they are complete. A job that stops at any point can simply
 be repeated. A run whose batches lie within those of another is superseded, and its owner may delete it.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earlywarn.functions.sql import literal
-from earlywarn.operators.reshape import constant_table, union_all
+from earlywarn.operators.reshape import constant_table
 from earlywarn.sources.storage import claim_folder, finished_tables
 
 FAN_OUT = 4
@@ -58,21 +58,21 @@ class LineIndex:
         return live
 
     def add(self, fingerprints: DataFrame, batch: int) -> None:
-        """Count the ``line_hashes`` of new documents. Batch numbers rise; one that does not is ignored.
-
-        Lines that a run already knows to be common are anti-joined away, and the rest are the new run.
-        """
+        """Count the ``line_hashes`` of new documents. Batch numbers rise; one that does not is ignored."""
         runs = self.runs()
         if not runs or batch > runs[-1].last_batch:
-            lines = fingerprints.select(F.explode(F.array_distinct("line_hashes")).alias("line_hash")).dropna()
-            counts = lines.groupBy("line_hash").agg(F.count("*").alias("documents"))
-            entries = counts.repartition(self.buckets, "line_hash")
-            for run in runs:
-                common = self._read(run).where(F.col("documents") >= self.min_documents)
-                entries = entries.join(common.hint("merge"), "line_hash", "left_anti")
-            self._write(entries, Run(0, batch, batch))
+            self._write(self.new_entries(fingerprints), Run(0, batch, batch))
         self._compact()
 
+    def new_entries(self, fingerprints: DataFrame) -> DataFrame:
+        """A batch's ``documents`` per ``line_hash``, without the lines that some run already knows to be common."""
+        lines = fingerprints.select(F.explode(F.array_distinct("line_hashes")).alias("line_hash")).dropna()
+        entries = lines.groupBy("line_hash").agg(F.count("*").alias("documents")).repartition(self.buckets, "line_hash")
+        for run in self.runs():
+            common = self._read(run).where(F.col("documents") >= self.min_documents)
+            entries = entries.join(common.hint("merge"), "line_hash", "left_anti")
+        return entries
+
     def common_lines(self) -> DataFrame:
         """The ``line_hash`` of every line that enough documents of all batches together hold."""
         runs = self.runs()
@@ -88,7 +88,10 @@ class LineIndex:
                 self._write(self._merged(full), Run(level, full[0].first_batch, full[-1].last_batch))
 
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
-        return union_all(map(self._read, runs)).groupBy("line_hash").agg(F.sum("documents").alias("documents"))
+        # Read as plain files: under a union, Spark 4.1 plans on a table's buckets but then scans without them.
+        entries = self.spark.read.schema(_ENTRY).parquet(*(f"{self.folder}/{run.name}" for run in runs))
+        by_line = entries.repartition(self.buckets, "line_hash").groupBy("line_hash")
+        return by_line.agg(F.sum("documents").alias("documents"))
 
     def _write(self, entries: DataFrame, run: Run) -> None:
         writer = entries.write.bucketBy(self.buckets, "line_hash").sortBy("line_hash")

@@ -49,7 +49,9 @@ def test_index_compacts_skips_known_lines_and_resumes(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / Run(0, 4, 4).name)).count() == 1
     common = index().common_lines()
     assert {row.line_hash for row in common.collect()} == set(fingerprints("menu\nslow").first().line_hashes)
-    assert "Exchange" not in common._jdf.queryExecution().executedPlan().toString()
+    added = index().new_entries(spark.range(2, numPartitions=2).selectExpr("array('a') AS line_hashes"))
+    plan = added._jdf.queryExecution().executedPlan().toString()
+    assert [plan.count(node) for node in ("SortMergeJoin", "Bucketed: true", "Exchange")] == [2, 2, 2]
     with pytest.raises(ValueError, match="belongs to"):
         LineIndex(spark, str(tmp_path), min_documents=4, buckets=2)
 
