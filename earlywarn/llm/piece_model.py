@@ -72,7 +72,7 @@ def rebuild(model: PieceModel) -> Tokenizer:
 
     steps = [normalizers.Precompiled(model.character_map)] if model.character_map else []
     if model.squeeze_spaces:
-        steps += [normalizers.Replace(Regex(r"\A +| +\z"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
+        steps += [normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z"), ""), normalizers.Replace(Regex(" {2,}"), " ")]
     if model.add_prefix:
         # Metaspace itself would leave the prefix out in front of a text that starts with a space.
         steps.append(normalizers.Prepend(MARKER))
@@ -83,9 +83,14 @@ def rebuild(model: PieceModel) -> Tokenizer:
 
 
 def _unigram_scores(model: PieceModel) -> Iterator[tuple[str, float]]:
-    """User-defined pieces always win, and the names of control and byte pieces never do."""
-    for piece in model.pieces:
-        yield piece.text, {NORMAL: piece.score, USER_DEFINED: 0.0}.get(piece.kind, -1e4)
+    """User-defined pieces always win. The names of other special pieces must not match in a text.
+
+    Byte fallback needs the names of the byte pieces, so they get a hopeless score. The rest get a space in
+    their name, which no text has once it is marked.
+    """
+    for text, score, kind in model.pieces:
+        name = text if kind in (NORMAL, USER_DEFINED, BYTE) else f" {text}"
+        yield name, {NORMAL: score, BYTE: -1e4}.get(kind, 0.0)
 
 
 def _merges(model: PieceModel) -> list[tuple[str, str]]:

@@ -5,8 +5,9 @@ multithreaded batches. That makes it affordable to verify parity on all of the c
 worker encodes is also given to the sentencepiece library, whose ids prevail should the two ever differ.
 """
 
-import re
+from contextlib import suppress
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -33,8 +34,9 @@ def encode_pieces(documents: DataFrame, model_path: str, threads: int = THREADS)
     """Add each whole text's ``token_ids``, without begin or end marks, and ``n_tokens``.
 
     ``parity`` tells that the backend agreed with the sentencepiece library on every word of the text, and
-    ``round_trip`` that decoding the ids gave the text back; a model that normalises need not. A null or
-    empty text has no ids. Rows are independent of each other, so repeated rows get equal results.
+    ``round_trip`` that decoding the ids gave the text back. It does not if the model normalises the
+    text, or if the text holds the word marker itself. A null or empty text has no ids. Rows are independent of
+    each other, so repeated rows get equal results.
     """
     codec = _shared_codec(documents, model_path, threads)
     encode = batch_function(documents.sparkSession, lambda texts: codec.value.encode_checked(texts), _ENCODED)
@@ -78,24 +80,31 @@ class PieceCodec:
         return pa.StructArray.from_arrays(results, ["token_ids", "n_tokens", "parity", "round_trip"])
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        """Look up the bytes of all pieces at once, and join them per text."""
-        size = len(self._model.pieces)
+        """Join the bytes of all pieces at once. Broken byte sequences are left to the sentencepiece library."""
         unknown = self._library.unk_id()
         ids = lists.flatten().fill_null(unknown).to_numpy()
-        ids = np.where((ids >= 0) & (ids < size), ids, unknown)
+        ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, unknown)
         offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        kinds = self._kinds[ids]
+        if not np.any((kinds[:-1] == piece_model.CONTROL) & (kinds[1:] == piece_model.BYTE)):
+            surfaces = self._surfaces.take(ids + len(self._kinds) * self._in_opening(ids, offsets))
+            with suppress(pa.ArrowInvalid):
+                return pc.binary_join(to_lists(surfaces, offsets), b"").cast(pa.string())
+        return pa.array(map(self._library.decode, to_lists(ids, offsets).to_pylist()), pa.string())
+
+    def _in_opening(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Which ids come before anything of their text has been written."""
+        opening = np.zeros(len(ids), np.int32)
+        for start, end in pairwise(offsets.tolist()):
             for at in range(start, end):
-                ids[at] += size
-                if self._ends_opening[ids[at] - size]:
+                opening[at] = 1
+                if self._ends_opening[ids[at]]:
                     break
+        return opening
 
-        joined = pc.binary_join(to_lists(self._surfaces.take(ids), offsets), b"")
-        try:
-            return joined.cast(pa.string())
-        except pa.ArrowInvalid:
-            escaped = (value.decode(errors="surrogateescape") for value in joined.to_pylist())
-            return pa.array([re.sub("[\udc80-\udcff]", "�", value) for value in escaped], pa.string())
+    @cached_property
+    def _kinds(self) -> np.ndarray:
+        return np.array([piece.kind for piece in self._model.pieces], np.uint8)
 
     @cached_property
     def _model(self) -> PieceModel:

@@ -48,9 +48,8 @@ def test_one_whole_row_of_each_group_stays(spark, monkeypatch, broadcast_rows):
 
 
 def entries(spark, witness: str):
-    return spark.range(500).selectExpr(
-        "id AS holder", "unhex(md5(string(id % 100))) AS digest", f"{witness} AS witness", "id AS candidate", "1 AS group_size"
-    )
+    entry = ["unhex(md5(string(id % 100))) AS digest", f"{witness} AS witness", "struct(id) AS candidate"]
+    return spark.range(500).selectExpr("id AS holder", *entry, "1 AS group_size")
 
 
 def test_a_round_is_one_exchange_and_the_root_is_one_sorted_run(spark):

@@ -96,7 +96,8 @@ def test_unsupported_models_are_refused():
 def test_round_trip(spark, rows):
     model = jobs.tokenizer_file(jobs.PIECE_MODEL)
     decoded = decode_pieces(encode_pieces(documents(spark, rows), model).drop("text"), model)
-    assert bag(decoded, "doc_id", "text", "parity", "round_trip") == Counter((d, t or "", True, True) for d, t in rows)
+    expected = Counter((name, (text or "").replace("▁", " "), True, "▁" not in (text or "")) for name, text in rows)
+    assert bag(decoded, "doc_id", "text", "parity", "round_trip") == expected
 
 
 def test_decoding_null_and_unknown_ids(spark):
