@@ -22,14 +22,15 @@ def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP)
     to where their ends are hooked, until only stars are left. Paths halve each round. Tasks also replace the
     links that they hold, ``links_per_step`` at a time, by stars. No task ever needs all links of one node.
     """
+    links = materialize(links.select("node", "other"), "links")
+    tasks = links.count() // links_per_step + 1
     while True:
-        downward = links.where("node <> other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-        contracted = map_batches(downward.distinct(), partial(_contract, links_per_step), "node bigint, other bigint")
-        links = materialize(contracted, "links")
-        least = materialize(links.groupBy("node").agg(F.min("other").alias("hook")), "hooks")
+        held = links.where("node <> other").coalesce(tasks)
+        links = materialize(map_batches(held, partial(_contract, links_per_step), links.schema), "links")
+        least = materialize(links.groupBy("node").agg(F.min("other").alias("hook")).coalesce(tasks), "hooks")
         hooked = attach(attach(links, least, "node"), least.toDF("other", "other_hook"), "other")
         if hooked.where("other <> hook OR other_hook IS NOT NULL").isEmpty():
-            return links.withColumnRenamed("other", "root")
+            return least.toDF("node", "root")
         links = hooked.selectExpr("if(other = hook, node, hook) AS node", "coalesce(other_hook, other) AS other")
 
 
