@@ -4,7 +4,7 @@ from collections import Counter
 
 import corpus_pipeline
 from earlywarn.operators.reshape import constant_table
-from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose
 
 
 def run(spark, folder, rows, labels):
@@ -28,7 +28,9 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert clean - distinct == Counter([400, 9_001, 9_003, 9_004, 9_005, 9_101, None])
     assert distinct - original == Counter([402, 403])
     assert set(mixed) < set(original) and max(mixed.values()) >= 3
-    assert encoded == mixed and set(bag(stages[-1], "parity", "round_trip")) == {(True, True)}
+    assert encoded == mixed
+    with_marker = {name for name, text in rows if "▁" in (text or "")}
+    assert all(row.parity and row.round_trip == (row.doc_id not in with_marker) for row in stages[-1].collect())
 
 
 def test_empty_tables(spark, tmp_path):
