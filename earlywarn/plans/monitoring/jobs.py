@@ -1,13 +1,12 @@
 """Monitoring account transactions.
 
 The streaming jobs replay a stored table in arrival order through the same handlers that run live,
-each from a fresh checkpoint, and return what the stream wrote.
+and return what the stream wrote. Given the same folders again, a job takes only the rows that are new.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earlywarn.plans.outputs import publish
-from earlywarn.sources.storage import scratch_folder
+from earlywarn.plans.outputs import publish, stream_folders
 from earlywarn.sources.tables import Tables
 from earlywarn.sources.transaction_feed import check_lines, rejected_lines
 from earlywarn.streaming import archive, views
@@ -16,15 +15,19 @@ from earlywarn.streaming.event_time import EventTimeMonitor
 from earlywarn.streaming.feed import FeedIntake, FeedMonitor, feed_stream
 from earlywarn.streaming.monitor import EVERY_EVENT, Monitor, View
 from earlywarn.streaming.rules import WATCHED, WATCHES
-from earlywarn.streaming.runner import catch_up, in_arrival_order, replay
+from earlywarn.streaming.runner import catch_up, deliver, inbox_of, replay
 
+# Waiting for late events matters only between micro-batches, so the event-time job takes more of them.
+EVENT_TIME_DELIVERIES = 8
 
-def parse_transaction_feed(spark: SparkSession, data_folder: str) -> DataFrame:
+
+def parse_transaction_feed(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
     """Turn the stream of raw JSON lines into a typed transaction table."""
-    inbox, output, checkpoint = _new_folders(spark, "inbox", "output", "checkpoint")
-    stream, intake = feed_stream(spark, inbox), FeedIntake(spark, output)
-    for lines in in_arrival_order(_feed(spark, data_folder), "line_id"):
-        lines.write.json(inbox, mode="append")
+    output, checkpoint = stream_folders(spark, output_folder, checkpoint_folder)
+    stream, intake = feed_stream(spark, inbox_of(checkpoint), numbered=True), FeedIntake(spark, output)
+    for _ in deliver(_feed(spark, data_folder), "line_id", checkpoint, file_format="json"):
         catch_up(stream, intake, checkpoint)
     return intake.transactions.read()
 
@@ -35,74 +38,108 @@ def transaction_feed_rejects(spark: SparkSession, data_folder: str, output_folde
     return publish(rejects, output_folder, "quarantine")
 
 
-def monitor_transaction_feed(spark: SparkSession, data_folder: str) -> DataFrame:
+def monitor_transaction_feed(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
     """Watch the raw feed with all four rules and deliver each customer's final risk state."""
-    return _monitor_feed(spark, data_folder, history=None).publish_states()
+    folders = stream_folders(spark, output_folder, checkpoint_folder)
+    return _monitor_feed(_feed(spark, data_folder), folders, history=None).publish_states()
 
 
-def monitor_warm_start(spark: SparkSession, data_folder: str) -> DataFrame:
+def monitor_warm_start(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
     """Start from the state that the archive leaves, and list the alerts that the feed then raises."""
-    alerts = _monitor_feed(spark, data_folder, history=_events(spark, data_folder)).alerts()
+    folders = stream_folders(spark, output_folder, checkpoint_folder)
+    alerts = _monitor_feed(_feed(spark, data_folder), folders, history=_events(spark, data_folder)).alerts()
     return alerts.selectExpr(
         "event_id AS line_id", "rule", "customer_id", "event_time", "severity", "drift_days", "stream_zone"
     )
 
 
-def stream_event_zones(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_event_zones(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
     """Emit every transaction with the customer's running drift, counters, balance and zone."""
-    monitor = _replay_through_monitor(_events(spark, data_folder), record=EVERY_EVENT)
+    folders = stream_folders(spark, output_folder, checkpoint_folder)
+    monitor = _replay_through_monitor(_events(spark, data_folder), folders, record=EVERY_EVENT)
     return views.event_zones(monitor.ledger.read())
 
 
-def stream_salary_drift(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_salary_drift(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
     """Alert when a salary comes more than 31 days after the one before."""
-    return _stream_view(spark, data_folder, WATCHES["salary_drift"], views.salary_drift_alerts)
+    folders = stream_folders(spark, output_folder, checkpoint_folder)
+    return _stream_view(_events(spark, data_folder), folders, WATCHES["salary_drift"], views.salary_drift_alerts)
 
 
-def stream_utility_drift(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_utility_drift(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
     """Alert when a utility payment comes more than 31 days after the one before."""
-    return _stream_view(spark, data_folder, WATCHES["utility_drift"], views.utility_drift_alerts)
+    folders = stream_folders(spark, output_folder, checkpoint_folder)
+    return _stream_view(_events(spark, data_folder), folders, WATCHES["utility_drift"], views.utility_drift_alerts)
 
 
-def stream_cash_hoarding(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_cash_hoarding(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
     """Alert once, on a customer's third cash withdrawal."""
-    return _stream_view(spark, data_folder, WATCHES["cash_hoarding"], views.cash_hoarding_alerts)
+    folders = stream_folders(spark, output_folder, checkpoint_folder)
+    return _stream_view(_events(spark, data_folder), folders, WATCHES["cash_hoarding"], views.cash_hoarding_alerts)
 
 
-def stream_failed_debits(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_failed_debits(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
     """Alert on every debit that bounces, with the customer's count so far."""
-    return _stream_view(spark, data_folder, WATCHES["failed_debit"], views.failed_debit_alerts)
+    folders = stream_folders(spark, output_folder, checkpoint_folder)
+    return _stream_view(_events(spark, data_folder), folders, WATCHES["failed_debit"], views.failed_debit_alerts)
 
 
-def stream_alert_log(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_alert_log(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
     """Run all four rules and keep each customer's alerts in the order raised."""
-    return _stream_view(spark, data_folder, WATCHED, views.alert_log).drop("stream_zone")
+    folders = stream_folders(spark, output_folder, checkpoint_folder)
+    return _stream_view(_events(spark, data_folder), folders, WATCHED, views.alert_log).drop("stream_zone")
 
 
-def stream_zone_escalations(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_zone_escalations(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
     """Notify only when a customer moves up into zone 7 or zone 9."""
-    return _stream_view(spark, data_folder, WATCHED, views.zone_escalations)
+    folders = stream_folders(spark, output_folder, checkpoint_folder)
+    return _stream_view(_events(spark, data_folder), folders, WATCHED, views.zone_escalations)
 
 
-def stream_state_upsert(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_state_upsert(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
     """Keep one current row of risk state per customer as transactions stream in."""
-    states = _replay_through_monitor(_events(spark, data_folder)).state.read()
+    folders = stream_folders(spark, output_folder, checkpoint_folder)
+    states = _replay_through_monitor(_events(spark, data_folder), folders).state.read()
     return states.drop("drift_alerts", "first_atm_event_id", "latest_event_time")
 
 
-def stream_daily_alerts(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_daily_alerts(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
     """Keep daily alert counts per rule, correcting earlier days when late events arrive."""
-    output, checkpoint = _new_folders(spark, "output", "checkpoint")
+    output, checkpoint = stream_folders(spark, output_folder, checkpoint_folder)
     daily = DailyAlerts(spark, output, checkpoint)
     replay(_events(spark, data_folder).where(WATCHED), "event_id", daily, checkpoint)
     return daily.counts.read()
 
 
-def stream_event_time_monitor(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_event_time_monitor(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
     """Run the rules in true time order, waiting a week for late transactions."""
-    output, checkpoint = _new_folders(spark, "output", "checkpoint")
+    output, checkpoint = stream_folders(spark, output_folder, checkpoint_folder)
     monitor = EventTimeMonitor(spark, output, checkpoint)
-    replay(_events(spark, data_folder).where(WATCHED), "event_id", monitor, checkpoint)
+    replay(_events(spark, data_folder), "event_id", monitor, checkpoint, EVENT_TIME_DELIVERIES)
     return monitor.alerts()
 
 
@@ -130,28 +167,22 @@ def _feed(spark: SparkSession, data_folder: str) -> DataFrame:
     return Tables(spark, data_folder).raw("transaction_feed")
 
 
-def _new_folders(spark: SparkSession, *labels: str) -> list[str]:
-    return [scratch_folder(spark, label) for label in labels]
-
-
-def _replay_through_monitor(events: DataFrame, **options) -> Monitor:
-    output, checkpoint = _new_folders(events.sparkSession, "output", "checkpoint")
+def _replay_through_monitor(events: DataFrame, folders: tuple[str, str], **options) -> Monitor:
+    output, checkpoint = folders
     monitor = Monitor(events.sparkSession, output, checkpoint, **options)
     replay(events, "event_id", monitor, checkpoint)
     return monitor
 
 
-def _stream_view(spark: SparkSession, data_folder: str, relevant: str, view: View) -> DataFrame:
-    events = _events(spark, data_folder).where(relevant)
-    return _replay_through_monitor(events, views={"notices": view}).read("notices")
+def _stream_view(events: DataFrame, folders: tuple[str, str], relevant: str, view: View) -> DataFrame:
+    return _replay_through_monitor(events.where(relevant), folders, views={"notices": view}).read("notices")
 
 
-def _monitor_feed(spark: SparkSession, data_folder: str, history: DataFrame | None) -> FeedMonitor:
-    inbox, output, checkpoint = _new_folders(spark, "inbox", "output", "checkpoint")
-    feed = FeedMonitor(spark, inbox, output, checkpoint)
+def _monitor_feed(lines: DataFrame, folders: tuple[str, str], history: DataFrame | None) -> FeedMonitor:
+    output, checkpoint = folders
+    feed = FeedMonitor(lines.sparkSession, inbox_of(checkpoint), output, checkpoint, numbered=True)
     if history is not None:
         feed.monitor.warm_start(history)
-    for lines in in_arrival_order(_feed(spark, data_folder), "line_id"):
-        lines.write.json(inbox, mode="append")
+    for _ in deliver(lines, "line_id", checkpoint, file_format="json"):
         feed.catch_up()
     return feed

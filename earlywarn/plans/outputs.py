@@ -10,6 +10,14 @@ def destination(spark: SparkSession, output_folder: str | None) -> str:
     return output_folder or scratch_folder(spark, "output")
 
 
+def stream_folders(spark: SparkSession, output_folder: str | None, checkpoint_folder: str | None) -> tuple[str, str]:
+    """A stream's output folder and its checkpoint folder, which lies inside it unless it is named."""
+    if checkpoint_folder and not output_folder:
+        raise ValueError("a lasting checkpoint needs a lasting output folder")
+    output = destination(spark, output_folder)
+    return output, checkpoint_folder or f"{output}/checkpoint"
+
+
 def publish(rows: DataFrame, output_folder: str | None, name: str, partition_by: str | None = None) -> DataFrame:
     """Write the table ``name`` in place of an earlier one, and return it as stored."""
     return write_table(rows, f"{destination(rows.sparkSession, output_folder)}/{name}", partition_by)

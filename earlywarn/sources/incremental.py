@@ -2,21 +2,31 @@
 
 Every step goes to a folder of its own and counts only when its write has finished. Repeating a
 finished step does nothing and repeating an unfinished one replaces it, which is what a
-``foreachBatch`` sink needs to survive a stop. Finished steps are never changed or removed.
+``foreachBatch`` sink needs to survive a stop. Finished steps are never changed.
+
+Batch numbers mean something only together with their checkpoint. A table therefore belongs to the first
+stream that uses it, and a stream with another checkpoint fails instead of having its batches skipped.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earlywarn.operators.recency import Recency, newest_rows
 from earlywarn.operators.reshape import constant_table
 from earlywarn.sources.schemas import ddl
-from earlywarn.sources.storage import finished_tables, is_finished, write_table
+from earlywarn.sources.storage import claim_folder, finished_tables, is_finished, locate, write_table
 
 STEP = "step"
+BUCKET = "key_bucket"
 SNAPSHOT_EVERY = 16
 
+# Part of the stored layout: snapshots that were written with one number cannot be read with another.
+BUCKETS = 64
+
+_STREAM_ID = "sql.streaming.queryId"
+
 
 class AppendTable:
     """A table that only grows. Without a ``layout`` it has the columns of what is appended."""
@@ -25,13 +35,20 @@ class AppendTable:
         self.spark = spark
         self.folder = folder
         self.layout = layout
+        self._stream: str | None = None
+        self._written: set[int] = set()
 
-    def append(self, rows: DataFrame, step: int) -> None:
+    def append(self, rows: DataFrame, step: int, partition_by: str | None = None) -> None:
         self.layout = self.layout or dict(rows.dtypes)
         if not self.has(step):
-            write_table(rows.selectExpr(*self.layout), self._path(step))
+            write_table(rows.selectExpr(*self.layout, *filter(None, [partition_by])), self._path(step), partition_by)
+            self._written.add(step)
 
     def has(self, step: int) -> bool:
+        stream = self.spark.sparkContext.getLocalProperty(_STREAM_ID)
+        if stream and stream != self._stream:
+            claim_folder(self.spark, self.folder, f"the checkpoint of stream {stream}")
+            self._stream = stream
         return is_finished(self.spark, self._path(step))
 
     def steps(self) -> list[int]:
@@ -42,16 +59,23 @@ class AppendTable:
         """The rows of the given steps, by default of all finished ones."""
         return self.read_numbered(self.steps() if steps is None else steps).drop(STEP)
 
-    def read_numbered(self, steps: Iterable[int]) -> DataFrame:
+    def read_numbered(self, steps: Iterable[int], partition_by: str | None = None) -> DataFrame:
         """The rows of the given steps, each with its ``step``."""
         paths = [self._path(step) for step in steps]
-        schema = self.layout and ddl({**self.layout, STEP: "bigint"})
+        schema = self.layout and ddl({**self.layout, **dict.fromkeys(filter(None, [STEP, partition_by]), "bigint")})
         if paths:
             return self.spark.read.load(paths, "parquet", schema, basePath=self.folder)
         if schema:
             return constant_table(self.spark, [], schema)
         raise ValueError(f"nothing has been written to {self.folder} yet")
 
+    def retire(self, before: int) -> None:
+        """Remove the steps below ``before`` that this very object wrote. Those of earlier runs are left alone."""
+        for step in [step for step in self._written if step < before]:
+            filesystem, path = locate(self.spark, self._path(step))
+            filesystem.delete(path, True)
+            self._written.remove(step)
+
     def _path(self, step: int) -> str:
         return f"{self.folder}/{STEP}={step}"
 
@@ -61,7 +85,8 @@ class KeyedTable:
 
     Versions count up from 1 without gaps; version 0 may hold starting rows. A version stores only
     the rows that it changes, except that every ``snapshot_every``-th stores the whole table, which
-    bounds what a reader has to merge.
+    bounds what a reader has to merge. Snapshots are divided into buckets by key, so that looking up a few
+    keys reads a few buckets. With each snapshot, the versions before the previous one are retired.
     """
 
     def __init__(
@@ -75,20 +100,26 @@ class KeyedTable:
         self.log = AppendTable(spark, folder, layout)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self._bucket = F.pmod(F.xxhash64(*(F.col(key).cast(layout[key]) for key in keys)), F.lit(BUCKETS))
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace the rows of ``changes``, which has one row per key."""
         if self.has(version):
             return
-        if version > 1 and not self.has(version - 1):
+        if version > 1 and not self.log.has(version - 1):
             raise ValueError(f"version {version} of {self.log.folder} must follow {version - 1}")
-        if version > 0 and version % self.snapshot_every == 0:
+        if version % self.snapshot_every:
+            self.log.append(changes, version)
+            return
+        if version > 0:
             untouched = self.read(version - 1).join(changes, self.keys, "left_anti")
             changes = untouched.unionByName(changes.select(untouched.columns))
-        self.log.append(changes, version)
+        self.log.append(changes.withColumn(BUCKET, self._bucket).hint("rebalance", BUCKET), version, BUCKET)
+        self.log.retire(before=version - self.snapshot_every)
 
     def has(self, version: int) -> bool:
-        return self.log.has(version)
+        """Whether ``version`` has been applied; it may have been retired since."""
+        return self.log.has(version) or version < self.latest_version()
 
     def is_new(self) -> bool:
         return not self.log.steps()
@@ -99,11 +130,16 @@ class KeyedTable:
     def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table at ``version``, by default the latest, or only its keys that ``among`` has."""
         version = self.latest_version() if version is None else version
-        since_snapshot = range(version - version % self.snapshot_every, version + 1)
-        steps = [step for step in since_snapshot if step > 0 or self.has(0)]
-        rows = self.log.read_numbered(steps)
+        base = version - version % self.snapshot_every
+        has_snapshot = base > 0 or self.log.has(0)
+        rows = self.log.read_numbered(range(base + 1, version + 1))
+        if has_snapshot:
+            snapshot = self.log.read_numbered([base], BUCKET)
+            if among is not None:
+                snapshot = snapshot.where(F.col(BUCKET).isin(among.agg(F.collect_set(self._bucket)).first()[0]))
+            rows = rows.unionByName(snapshot.drop(BUCKET))
         if among is not None:
             rows = rows.join(among.select(self.keys).distinct(), self.keys, "left_semi")
-        if len(steps) > 1:
+        if version - base + has_snapshot > 1:
             rows = newest_rows(rows, self.keys, Recency(rows=1, time=STEP))
         return rows.selectExpr(*self.log.layout)

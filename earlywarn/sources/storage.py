@@ -17,10 +17,12 @@ OWNER_MARKER = "_OWNER"
 _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a Parquet table in place of any earlier one, and return it as stored."""
-    rows.write.options(**_WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=partition_by)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """Write a table in place of any earlier one, and return it as stored."""
+    rows.write.save(path, file_format, "overwrite", partition_by, **_WRITE_OPTIONS, **options)
+    stored = rows.sparkSession.read.load(path, file_format, rows.schema)
     return stored.select(rows.columns) if partition_by else stored
 
 

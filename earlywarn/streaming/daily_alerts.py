@@ -10,7 +10,7 @@ from earlywarn.sources.incremental import KeyedTable
 from earlywarn.streaming.ledger import CUSTOMER_ID
 from earlywarn.streaming.monitor import Monitor
 from earlywarn.streaming.rules import Rules
-from earlywarn.streaming.views import alert_log
+from earlywarn.streaming.views import readable_alerts
 
 DAY = {"alert_date": "date", "rule": "string"}
 CUSTOMER_DAY = {**DAY, CUSTOMER_ID: "string"}
@@ -24,7 +24,7 @@ class DailyAlerts:
     """
 
     def __init__(self, spark: SparkSession, output_folder: str, checkpoint_folder: str, rules: Rules = Rules()):
-        self.monitor = Monitor(spark, output_folder, checkpoint_folder, {"alerts": alert_log}, rules=rules)
+        self.monitor = Monitor(spark, output_folder, checkpoint_folder, {"alerts": readable_alerts}, rules=rules)
         self.counted = KeyedTable(spark, f"{checkpoint_folder}/counted", CUSTOMER_DAY, list(CUSTOMER_DAY))
         self.counts = KeyedTable(spark, f"{output_folder}/daily_alerts", DAY | COUNTS, list(DAY))
 

@@ -1,21 +1,32 @@
 """Monitoring in true time order, by letting transactions wait for those still on their way."""
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from earlywarn.functions.sql import derive
-from earlywarn.operators.reshape import union_all
+from earlywarn.functions.sql import derive, literal
+from earlywarn.operators.reshape import constant_table
 from earlywarn.operators.skew import lookup_join
 from earlywarn.sources.incremental import AppendTable
-from earlywarn.sources.schemas import TRANSACTION
+from earlywarn.sources.schemas import TRANSACTION, ddl
 from earlywarn.streaming.ledger import BY_TIME, CUSTOMER_ID
 from earlywarn.streaming.monitor import Monitor
 from earlywarn.streaming.rules import RECURRING, Rules
-from earlywarn.streaming.views import alert_log
+from earlywarn.streaming.views import readable_alerts
 
 WAIT = timedelta(days=7)
 
+_CLOCK = {"micros": "bigint", "sole_customer": "string"}
+
+
+class _Clock(NamedTuple):
+    """How far the stream has come. While it has had just one customer, their time binds nobody else."""
+
+    micros: int | None = None
+    sole_customer: str | None = None
+
 
 class EventTimeMonitor:
     """Holds each event until the stream has moved ``wait`` past it, then applies it in time order.
@@ -25,6 +36,10 @@ class EventTimeMonitor:
     not be lost. Here such an event is applied on arrival and counts in full, though a salary or
     bill never moves the last date back. It is also listed in ``overdue``, which shows whether the
     wait is long enough.
+
+    The stream's clock is the median, over the customers with waiting or new events, of their newest time. An
+    event dated in the future therefore hurries nobody else's. It waits for its time, and ``alerts`` shows
+    meanwhile what it will raise.
     """
 
     def __init__(
@@ -37,39 +52,55 @@ class EventTimeMonitor:
     ):
         self.wait = wait
         self.waiting = AppendTable(spark, f"{checkpoint_folder}/waiting", TRANSACTION)
+        self.clocks = AppendTable(spark, f"{checkpoint_folder}/clock", _CLOCK)
         self.overdue = AppendTable(spark, f"{output_folder}/overdue", TRANSACTION)
         self.monitor = Monitor(
-            spark, output_folder, checkpoint_folder, {"alerts": alert_log}, rules=rules, order=BY_TIME
+            spark, output_folder, checkpoint_folder, {"alerts": readable_alerts}, rules=rules, order=BY_TIME
         )
 
     def __call__(self, arrivals: DataFrame, batch_id: int) -> None:
-        waiting = self._waiting_after(batch_id)
-        events = waiting.unionByName(arrivals.select(*TRANSACTION))
-        # The newest event so far is always among those waiting, so the horizon never moves back.
-        times = union_all([events.select("event_time"), waiting.selectExpr("event_time AS seen")])
-        newest = times.selectExpr("unix_micros(max(seen))", "unix_micros(max(event_time))").collect()[0]
-        was_due, is_due = map(self._behind, newest)
+        events = self._waiting_after(batch_id).unionByName(arrivals.select(*TRANSACTION))
+        before = self._clock_of(batch_id - 1) if batch_id else _Clock()
+        was_due = self._behind(before)
+        is_due = f"({was_due} OR {self._behind(self._advance(before, events, batch_id))})"
 
         self.overdue.append(events.where(was_due), batch_id)
         self.waiting.append(events.where(f"NOT {is_due}"), batch_id)
         overdue = self._without_stale_dates(self.overdue.read([batch_id]), batch_id)
         self.monitor(events.where(f"{is_due} AND NOT {was_due}").unionByName(overdue), batch_id)
+        for passing in (self.waiting, self.clocks):
+            passing.retire(before=batch_id - 1)
 
     def alerts(self) -> DataFrame:
         """The alerts raised, and, with ``is_final`` false, those that the waiting events would raise."""
         batches = self.monitor.state.latest_version()
         raised = self.monitor.read("alerts", batches)
-        pending = alert_log(self.monitor.preview(self._waiting_after(batches), batches))
+        pending = readable_alerts(self.monitor.preview(self._waiting_after(batches), batches))
         return derive(raised, {"is_final": "true"}).unionByName(derive(pending, {"is_final": "false"}))
 
     def _waiting_after(self, batches: int) -> DataFrame:
         return self.waiting.read([batches - 1] if batches else [])
 
-    def _behind(self, newest_micros: int | None) -> str:
-        """The condition that an event is more than the wait older than the newest."""
-        if newest_micros is None:
+    def _clock_of(self, batch_id: int) -> _Clock:
+        return _Clock(*self.clocks.read([batch_id]).first())
+
+    def _advance(self, before: _Clock, events: DataFrame, batch_id: int) -> _Clock:
+        """The clock after a batch. The median is an estimate, so it is stored for a repeat of the batch."""
+        if self.clocks.has(batch_id):
+            return self._clock_of(batch_id)
+        newest = events.groupBy(CUSTOMER_ID).agg(F.unix_micros(F.max("event_time")).alias("micros"))
+        now = _Clock(*newest.selectExpr("percentile_approx(micros, 0.5)", f"if(count(*) = 1, max({CUSTOMER_ID}), NULL)").first())
+        if before.micros is not None and before.sole_customer is None:
+            now = _Clock(max(now.micros, before.micros))
+        self.clocks.append(constant_table(events.sparkSession, [now], ddl(_CLOCK)), batch_id)
+        return now
+
+    def _behind(self, clock: _Clock) -> str:
+        """The condition that an event is more than the wait older than the clock."""
+        if clock.micros is None:
             return "false"
-        return f"event_time < timestamp_micros({newest_micros - self.wait // timedelta(microseconds=1)})"
+        bound = "true" if clock.sole_customer is None else f"{CUSTOMER_ID} = {literal(clock.sole_customer)}"
+        return f"({bound} AND event_time < timestamp_micros({clock.micros - self.wait // timedelta(microseconds=1)}))"
 
     def _without_stale_dates(self, overdue: DataFrame, version: int) -> DataFrame:
         """Blank the category of a salary or bill that is older than one already applied."""

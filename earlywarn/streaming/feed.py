@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from earlywarn.functions.sql import literal
 from earlywarn.operators.ranking import running_totals
 from earlywarn.sources.incremental import AppendTable
 from earlywarn.sources.schemas import FEED_LINE, ddl
@@ -11,22 +12,31 @@ from earlywarn.sources.transaction_feed import accepted_events, check_lines, rej
 from earlywarn.streaming import runner
 from earlywarn.streaming.monitor import Monitor
 from earlywarn.streaming.rules import Rules
-from earlywarn.streaming.views import RAISES_ALERT, alert_log, customer_stories, zone_notices
+from earlywarn.streaming.views import RAISES_ALERT, customer_stories, readable_alerts, zone_notices
+
+STATES_EVERY = 10
 
 # Bare lines are numbered from batch id * 2^40, so that numbers keep rising from batch to batch.
 _LINE_BITS = 40
 
 
-def feed_stream(spark: SparkSession, source_folder: str, numbered: bool = True) -> DataFrame:
+def feed_stream(spark: SparkSession, source_folder: str, numbered: bool = False) -> DataFrame:
     """Watch a folder of JSON-lines files.
 
-    ``numbered`` lines come as a message log exports them, ``{"line_id": 7, "payload": "..."}``.
+    ``numbered`` lines come in envelopes, as a message log exports them: ``{"line_id": 7, "payload": "..."}``.
+    A line that is no such envelope becomes a payload without a ``line_id``, and ends up in the quarantine.
     Otherwise each line is a bare transaction, and arrival order is file time, name and line.
     """
+    lines = spark.readStream.text(source_folder)
     if numbered:
-        return spark.readStream.json(source_folder, ddl(FEED_LINE), mode="FAILFAST")
+        schema = literal(ddl({**FEED_LINE, "damage": "string"}))
+        parse = f"explode(array(from_json(value, {schema}, map('columnNameOfCorruptRecord', 'damage')))) AS envelope"
+        sound = "envelope.line_id IS NOT NULL AND envelope.damage IS NULL"
+        return lines.selectExpr("value", parse).selectExpr(
+            f"if({sound}, envelope.line_id, NULL) AS line_id", f"if({sound}, envelope.payload, value) AS payload"
+        )
     place = "_metadata.file_modification_time, _metadata.file_path, _metadata.file_block_start"
-    return spark.readStream.text(source_folder).selectExpr("value AS payload", f"struct({place}) AS block")
+    return lines.selectExpr("value AS payload", f"struct({place}) AS block")
 
 
 class FeedIntake:
@@ -60,7 +70,7 @@ class FeedMonitor:
         source_folder: str,
         output_folder: str,
         checkpoint_folder: str,
-        numbered: bool = True,
+        numbered: bool = False,
         rules: Rules = Rules(),
     ):
         self.output_folder = output_folder
@@ -71,7 +81,7 @@ class FeedMonitor:
             spark,
             output_folder,
             checkpoint_folder,
-            views={"alerts": alert_log, "zones": zone_notices},
+            views={"alerts": readable_alerts, "zones": zone_notices},
             record=f"stream_zone IS NOT NULL OR {RAISES_ALERT}",
             rules=rules,
         )
@@ -79,11 +89,20 @@ class FeedMonitor:
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         self.intake(lines, batch_id)
         accepted = self.intake.transactions.read([batch_id])
-        self.monitor(accepted.withColumnRenamed("line_id", "event_id"), batch_id)
+        self.monitor.in_parts(accepted.withColumnRenamed("line_id", "event_id"), batch_id)
+
+    def start(self, every: str, states_every: int = STATES_EVERY) -> StreamingQuery:
+        """Keep running, looking for new files at an interval like ``"1 minute"``.
+
+        The states are published after the first batch and then after every ``states_every`` batches.
+        """
+
+        def handle(lines: DataFrame, batch_id: int) -> None:
+            self(lines, batch_id)
+            if batch_id % states_every == 0:
+                self.publish_states()
 
-    def start(self, every: str) -> StreamingQuery:
-        """Keep running, looking for new files at an interval like ``"1 minute"``."""
-        return runner.start(self.stream, self, self.checkpoint_folder, every)
+        return runner.start(self.stream, handle, self.checkpoint_folder, every)
 
     def catch_up(self) -> None:
         """Handle the files that have arrived since the last run, then stop."""

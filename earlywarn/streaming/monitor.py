@@ -20,8 +20,8 @@ from earlywarn.streaming.ledger import (
     closing_states,
 )
 from earlywarn.streaming.rules import Rules
-from earlywarn.streaming.runner import catch_up
-from earlywarn.streaming.views import RAISES_ALERT, alert_log
+from earlywarn.streaming.runner import PART_ROWS, backlog_parts, catch_up
+from earlywarn.streaming.views import RAISES_ALERT, readable_alerts
 
 View = Callable[[DataFrame], DataFrame]
 
@@ -47,7 +47,10 @@ class Monitor:
         rules: Rules = Rules(),
         order: Sequence[str] = BY_ARRIVAL,
         segment_rows: int = SEGMENT_ROWS,
+        part_rows: int = PART_ROWS,
     ):
+        self.checkpoint_folder = checkpoint_folder
+        self.part_rows = part_rows
         self.views = dict(views or {})
         self.record = record
         self.rules = rules
@@ -68,6 +71,15 @@ class Monitor:
             self.tables[name].append(view(recorded), batch_id)
         self.state.upsert(closing_states(recorded), version=batch_id + 1)
 
+    def in_parts(self, events: DataFrame, batch_id: int) -> None:
+        """A handler for streams that may have a backlog. Each part of a large batch is a batch of its own.
+
+        Its alerts thus appear before the next part is begun, and a stop loses the work of one part at most.
+        """
+        for number, part in backlog_parts(events, batch_id, "event_id", self.checkpoint_folder, self.part_rows):
+            if not self.state.has(number + 1):
+                self(part, number)
+
     def read(self, name: str, batches: int | None = None) -> DataFrame:
         """The table of one of the views, over the first ``batches`` or else all that are complete."""
         batches = self.state.latest_version() if batches is None else batches
@@ -94,7 +106,7 @@ def monitor_folder(
     rules: Rules = Rules(),
 ) -> Monitor:
     """Catch up with a folder of Parquet transactions, recording every event and every alert."""
-    monitor = Monitor(spark, output_folder, checkpoint_folder, {"alerts": alert_log}, EVERY_EVENT, rules)
+    monitor = Monitor(spark, output_folder, checkpoint_folder, {"alerts": readable_alerts}, EVERY_EVENT, rules)
     stream = spark.readStream.schema(ddl(TRANSACTION)).parquet(source_folder)
-    catch_up(stream, monitor, checkpoint_folder)
+    catch_up(stream, monitor.in_parts, checkpoint_folder)
     return monitor

@@ -26,6 +26,14 @@ SEVERITIES = {
     "failed_debit": "CRITICAL",
 }
 
+# What each rule's alerts say to a reader; %d stands for the days of drift.
+MESSAGES = {
+    "salary_drift": "The salary came %d days later than usual.",
+    "utility_drift": "A utility bill was paid %d days later than usual.",
+    "cash_hoarding": "The customer keeps withdrawing cash.",
+    "failed_debit": "A debit bounced for lack of funds.",
+}
+
 HIGH_DRIFT_ZONE = 7
 CRITICAL_ZONE = 9
 

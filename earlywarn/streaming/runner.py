@@ -1,17 +1,21 @@
 """Running a micro-batch handler over a stream, and replaying a stored table through one."""
 
-from collections.abc import Callable, Iterator
+import json
+import math
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earlywarn.sources.storage import scratch_folder
+from earlywarn.sources.storage import finished_tables, read_file, write_file, write_table
 
 # Called with a micro-batch and its id. After a stop it may get the last batch again.
 Handler = Callable[[DataFrame, int], None]
 
 DELIVERIES = 3
+PART_ROWS = 500_000_000
 
 
 def start(stream: DataFrame, handler: Handler, checkpoint_folder: str, every: str | None = None) -> StreamingQuery:
@@ -26,31 +30,70 @@ def catch_up(stream: DataFrame, handler: Handler, checkpoint_folder: str) -> Non
     start(stream, handler, checkpoint_folder).awaitTermination()
 
 
+def backlog_parts(
+    batch: DataFrame, batch_id: int, arrival: str, checkpoint_folder: str, part_rows: int = PART_ROWS
+) -> Iterator[tuple[int, DataFrame]]:
+    """A micro-batch as consecutive ranges of ``arrival`` of about ``part_rows`` at most, each with its number.
+
+    Numbers run on from batch to batch. The cuts are recorded, so a repeated batch gives the same parts. A limit on
+    the source would not do: it takes files by their times, which need not be the order of arrival.
+    """
+
+    def recorded(number: int) -> dict | None:
+        return json.loads(read_file(batch.sparkSession, f"{checkpoint_folder}/parts/{number}") or "null")
+
+    plan = recorded(batch_id)
+    if plan is None:
+        before = recorded(batch_id - 1)
+        first = before["first"] + len(before["cuts"]) + 1 if before else batch_id
+        plan = {"first": first, "cuts": _cuts(batch, arrival, math.ceil(batch.count() / part_rows))}
+        write_file(batch.sparkSession, f"{checkpoint_folder}/parts/{batch_id}", json.dumps(plan).encode())
+    return enumerate(_between(batch, arrival, plan["cuts"]), start=plan["first"])
+
+
 def in_arrival_order(table: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
     """Divide a table into consecutive ranges of ``arrival`` that are about equally large."""
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    (ends,) = table.agg(F.percentile_approx(arrival, shares, accuracy=100)).collect()[0]
-    rest = table
-    for end in sorted(set(ends or ()))[:-1]:
-        yield rest.where(F.col(arrival) <= end)
-        rest = table.where(F.col(arrival) > end)
-    yield rest
-
-
-def replay(
-    table: DataFrame,
-    arrival: str,
-    handler: Handler,
-    checkpoint_folder: str,
-    deliveries: int = DELIVERIES,
-) -> None:
-    """Stream a stored table in the order of its ``arrival`` column, one micro-batch per delivery.
-
-    The stream resumes from its checkpoint after each delivery has landed whole. A file source knows
-    only file times, so it could otherwise take one delivery's files apart and out of order.
+    return _between(table, arrival, _cuts(table, arrival, deliveries))
+
+
+def inbox_of(checkpoint_folder: str) -> str:
+    """The pattern of the folders in which ``deliver`` lands a table."""
+    return f"{checkpoint_folder}/inbox/*"
+
+
+def deliver(
+    table: DataFrame, arrival: str, checkpoint_folder: str, deliveries: int = DELIVERIES, file_format: str = "parquet"
+) -> Iterator[None]:
+    """Land the rows that no earlier run has landed, in arrival order, pausing after each whole delivery.
+
+    A stream should catch up in those pauses. A file source knows only file times, so it could otherwise take
+    one delivery's files apart and out of order.
     """
-    inbox = scratch_folder(table.sparkSession, "inbox")
-    stream = table.sparkSession.readStream.schema(table.schema).parquet(inbox)
-    for delivery in in_arrival_order(table, arrival, deliveries):
-        delivery.write.parquet(inbox, mode="append")
+    spark, inbox = table.sparkSession, inbox_of(checkpoint_folder)
+    landed = finished_tables(spark, inbox)
+    last = spark.read.load(landed, file_format, table.schema).agg(F.max(arrival)).first()[0] if landed else None
+    new = table if last is None else table.where(F.col(arrival) > last)
+    for number, delivery in enumerate(in_arrival_order(new, arrival, deliveries), start=len(landed)):
+        write_table(delivery, inbox.removesuffix("*") + str(number), file_format=file_format, compression="snappy")
+        yield
+
+
+def replay(table: DataFrame, arrival: str, handler: Handler, checkpoint_folder: str, deliveries: int = DELIVERIES) -> None:
+    """Stream a stored table in the order of its ``arrival`` column, from where this checkpoint left off."""
+    stream = table.sparkSession.readStream.schema(table.schema).parquet(inbox_of(checkpoint_folder))
+    for _ in deliver(table, arrival, checkpoint_folder, deliveries):
         catch_up(stream, handler, checkpoint_folder)
+
+
+def _cuts(table: DataFrame, arrival: str, parts: int) -> list[int]:
+    if parts < 2:
+        return []
+    shares = [number / parts for number in range(1, parts + 1)]
+    (ends,) = table.agg(F.percentile_approx(arrival, shares, accuracy=max(100, 10 * parts))).first()
+    return sorted(set(ends or ()))[:-1]
+
+
+def _between(table: DataFrame, arrival: str, cuts: Sequence[int]) -> Iterator[DataFrame]:
+    for low, high in pairwise([None, *cuts, None]):
+        later = table if low is None else table.where(F.col(arrival) > low)
+        yield later if high is None else later.where(F.col(arrival) <= high)

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from earlywarn.functions.sql import lookup, measures
+from earlywarn.functions.sql import derive, lookup, measures
 from earlywarn.functions.times import whole_days_between
 from earlywarn.operators.reshape import union_all
 from earlywarn.streaming.ledger import CUSTOMER_ID
-from earlywarn.streaming.rules import SEVERITIES
+from earlywarn.streaming.rules import MESSAGES, RECURRING, SEVERITIES
 
 RAISES_ALERT = "coalesce(salary_drift, utility_drift) IS NOT NULL OR hoards_cash OR debit_failed"
 
+ALERTS_PER_CHUNK = 10_000
+
 
 def event_zones(ledger: DataFrame) -> DataFrame:
     """Every event with the running totals and the zone after it."""
@@ -71,6 +73,11 @@ def alert_log(ledger: DataFrame) -> DataFrame:
     )
 
 
+def readable_alerts(ledger: DataFrame) -> DataFrame:
+    """The ``alert_log`` with a ``message`` for the people who act on it."""
+    return derive(alert_log(ledger), {"message": f"format_string({lookup('rule', MESSAGES)}, drift_days)"})
+
+
 def salary_drift_alerts(ledger: DataFrame) -> DataFrame:
     return _drift_alerts(ledger, "salary")
 
@@ -91,24 +98,36 @@ def failed_debit_alerts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def customer_stories(states: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Each customer's state with their drifts and alert severities listed in the order raised."""
+def customer_stories(states: DataFrame, alerts: DataFrame, chunk_alerts: int = ALERTS_PER_CHUNK) -> DataFrame:
+    """Each customer's state with their drifts and alert severities listed in the order raised.
 
-    def drifts(rule: str) -> str:
-        return f"coalesce(filter(raised, alert -> alert.rule = '{rule}').drift_days, array())"
+    Alerts are sorted in chunks, which shrink to a digit per severity and the bare drifts. Only those meet in
+    one task, however many alerts an account has.
+    """
+    digits = {severity: str(place) for place, severity in enumerate(SEVERITIES.values())}
+    severity_of_digit = lookup("digit", {digit: severity for severity, digit in digits.items()})
+    brief = {
+        "chunk": f"alert_no DIV {chunk_alerts}",
+        "digit": lookup("severity", digits),
+        **{kind: f"if(rule = '{kind}_drift', drift_days, NULL)" for kind in RECURRING},
+    }
+    in_order = {"raised": f"sort_array(collect_list(struct(alert_no, digit, {', '.join(RECURRING)})))"}
+    chunks = derive(alerts, brief).groupBy(CUSTOMER_ID, "chunk").agg(*measures(in_order))
 
-    in_order = {"raised": "sort_array(collect_list(struct(alert_no, rule, severity, drift_days)))"}
-    listed = alerts.groupBy(CUSTOMER_ID).agg(*measures(in_order))
+    drifts = ", ".join(f"array_compact(raised.{kind}) AS {kind}" for kind in RECURRING)
+    packed = {"chunks": f"sort_array(collect_list(struct(chunk, array_join(raised.digit, '') AS digits, {drifts})))"}
+    listed = chunks.groupBy(CUSTOMER_ID).agg(*measures(packed))
+    severities = f"transform(split(array_join(chunks.digits, ''), ''), digit -> {severity_of_digit})"
     return states.join(listed.hint("merge"), CUSTOMER_ID, "left").selectExpr(
         CUSTOMER_ID,
         "last_salary_date",
-        f"{drifts('salary_drift')} AS salary_drift_days",
+        "coalesce(flatten(chunks.salary), array()) AS salary_drift_days",
         "last_utility_date",
-        f"{drifts('utility_drift')} AS utility_drift_days",
+        "coalesce(flatten(chunks.utility), array()) AS utility_drift_days",
         "atm_count",
         "failed_emi",
         "current_balance",
-        "coalesce(raised.severity, array()) AS risk_alerts",
+        f"coalesce({severities}, array()) AS risk_alerts",
         "stream_zone",
     )
 

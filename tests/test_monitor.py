@@ -16,6 +16,7 @@ from earlywarn.streaming.event_time import EventTimeMonitor
 from earlywarn.streaming.feed import FeedMonitor
 from earlywarn.streaming.ledger import BY_ARRIVAL, BY_TIME, apply_rules, closing_states
 from earlywarn.streaming.monitor import EVERY_EVENT, Monitor, monitor_folder
+from earlywarn.streaming.rules import SEVERITIES
 from tests import brute_force
 from tests.helpers import assert_has, assert_same_rows, column, keyed, rows_of, table, write_inputs
 
@@ -122,6 +123,27 @@ class TestRules:
         later = {record["event_id"] for record in events[400:]}
         assert_same_rows(split.select(whole.columns), [row for row in rows_of(whole) if row["event_id"] in later])
 
+    def test_stories_are_put_together_from_chunks(self, spark):
+        events = random_events(1_500, seed=11)
+        for record in events[::2]:
+            record["txn_type"] = FAILED if record["customer_id"] == "pooled" else None
+        ledger = apply_rules(transactions(spark, events))
+        stories = keyed(views.customer_stories(closing_states(ledger), views.alert_log(ledger), 7), "customer_id")
+        alerts = brute_force.alerts(events)
+        assert len(stories["pooled"]["risk_alerts"]) > len(alerts) / 2
+        for customer, story in stories.items():
+            own = [alert for alert in alerts if alert["customer_id"] == customer]
+            assert story["risk_alerts"] == [SEVERITIES[alert["rule"]] for alert in own]
+            for rule in ("salary_drift", "utility_drift"):
+                assert story[f"{rule}_days"] == [alert["drift_days"] for alert in own if alert["rule"] == rule]
+
+    def test_reconciling_counts_what_was_written(self, spark):
+        events = [event(0, "SALARY"), event(38, "SALARY", FAILED, balance_after=5.0), event(1, None, customer="B")]
+        ledger = self.ledger(spark, events)
+        counts = keyed(views.reconcile(ledger.union(ledger.where("event_id = 2")), views.alert_log(ledger)), "customer_id")
+        assert_has(counts["A"], events_applied=2, alerts=2, last_event_id=1, total_drift_days=8, current_balance=5)
+        assert_has(counts["B"], events_applied=2, alerts=0, failed_emi=0, stream_zone=None)
+
 
 class TestRestart:
     EVENTS = random_events(300, seed=9)
@@ -153,6 +175,29 @@ class TestRestart:
         assert column(idle.ledger.read(), "event_id", "event_id") == list(range(300))
         assert_same_rows(idle.read("alerts").select(*ALERT), brute_force.alerts(self.EVENTS))
 
+    def test_a_new_checkpoint_over_an_old_output_folder_is_refused(self, spark, tmp_path):
+        inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+        transactions(spark, self.EVENTS[:5]).write.parquet(inbox)
+        monitor_folder(spark, inbox, output, str(tmp_path / "checkpoint"))
+        with pytest.raises(StreamingQueryException, match="belongs to the checkpoint"):
+            monitor_folder(spark, inbox, output, str(tmp_path / "another checkpoint"))
+
+    def test_a_backlog_is_taken_in_ordered_parts(self, spark, tmp_path):
+        folders = str(tmp_path / "output"), str(tmp_path / "checkpoint")
+        backlog, later = transactions(spark, self.EVENTS[:250]).repartition(4), transactions(spark, self.EVENTS[250:])
+        for batch_id, batch, part_rows in [(0, backlog, 100), (0, backlog, 7), (1, later, 100)]:
+            monitor = Monitor(spark, *folders, {"alerts": views.alert_log}, part_rows=part_rows)
+            monitor.in_parts(batch, batch_id)
+        assert monitor.ledger.steps() == [0, 1, 2, 3]
+        assert_same_rows(monitor.read("alerts").select(*ALERT), brute_force.alerts(self.EVENTS))
+
+    def test_a_job_with_lasting_folders_takes_only_new_rows(self, spark, tmp_path):
+        for count in (2, 3):
+            data = write_inputs(tmp_path, bank_transactions=self.EVENTS[:count])
+            states = jobs.stream_state_upsert(spark, data, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+            assert sum(column(states, "events_applied", "customer_id")) == count
+        assert len(list(tmp_path.glob("output/ledger/step=*"))) == 3
+
     def test_batch_boundaries_do_not_matter(self, spark, tmp_path):
         same_day = [event(0, None, FAILED, customer) for customer in ("pooled", "pooled", "late")]
         events = numbered([*same_day[:2], *self.EVENTS, *same_day])
@@ -204,17 +249,18 @@ def test_bare_json_lines_apply_in_file_and_line_order_after_the_archive(spark, t
     (state,) = rows_of(feed.publish_states())
     assert_has(state, salary_drift_days=[2, 3, 105, 5], current_balance=134, stream_zone=9)
     assert column(feed.alerts(), "stream_zone", "event_id") == [7, 7, 9, 9]
+    assert column(feed.alerts(), "message", "event_id")[0] == "The salary came 2 days later than usual."
     assert column(feed.intake.quarantine.read(), "payload", "line_id") == ["{cut off", ""]
 
 
 def test_a_running_monitor_picks_up_files_as_they_land(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
-    feed = FeedMonitor(spark, *(str(tmp_path / name) for name in ("inbox", "output", "checkpoint")))
+    feed = FeedMonitor(spark, *(str(tmp_path / name) for name in ("inbox", "output", "checkpoint")), numbered=True)
     assert feed.publish_states().count() == 0
 
     fields = {"timestamp": "2024-01-01T00:00:00Z", "customer_id": "A", "merchant_category": "DINING", "amount": 1}
     payload = json.dumps(fields | {"type": FAILED, "balance_after": 0})
-    query = feed.start(every="100 milliseconds")
+    query = feed.start(every="100 milliseconds", states_every=1)
     try:
         for line_id in (5, 8):
             (tmp_path / "landing").write_text(json.dumps({"line_id": line_id, "payload": payload}))
@@ -223,6 +269,20 @@ def test_a_running_monitor_picks_up_files_as_they_land(spark, tmp_path):
     finally:
         query.stop()
     assert column(feed.alerts(), "event_id", "alert_no") == [5, 8]
+    assert column(spark.read.parquet(str(tmp_path / "output/customer_states")), "failed_emi", "customer_id") == [2]
+
+
+def test_lines_without_a_whole_envelope_are_quarantined_with_their_text(spark, tmp_path):
+    fields = {"timestamp": "2024-01-01T00:00:00Z", "customer_id": "A", "merchant_category": "DINING", "amount": 1}
+    bare = json.dumps(fields | {"type": FAILED, "balance_after": 0})
+    first, cut_off, last = (json.dumps({"line_id": line_id, "payload": bare}) for line_id in (1, 2, 3))
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/lines.json").write_text("\n".join([first, cut_off[:-9], bare, last]))
+    feed = FeedMonitor(spark, *(str(tmp_path / name) for name in ("inbox", "output", "checkpoint")), numbered=True)
+    feed.catch_up()
+    assert column(feed.alerts(), "event_id", "alert_no") == [1, 3]
+    quarantined = [{"line_id": None, "reason": "bad_envelope", "payload": text} for text in (cut_off[:-9], bare)]
+    assert_same_rows(feed.intake.quarantine.read(), quarantined)
 
 
 class TestEventTime:
@@ -254,6 +314,22 @@ class TestEventTime:
         assert_same_rows(*results)
         assert [alert["drift_days"] for alert in results[0]] == [3] * len(later)
 
+    @pytest.mark.parametrize("outlier_batch", [0, 2], ids=["alone at the start", "among others"])
+    def test_a_future_dated_event_hurries_no_other_customer(self, spark, tmp_path, outlier_batch):
+        """Batches span three days of a seven-day wait. B's salary of day 30 comes after that of day 33."""
+        batches = [[], [event(0, "SALARY", customer="B")], [], [event(33, "SALARY", customer="B")]]
+        batches += [[event(30, "SALARY", customer="B"), event(31, None, FAILED, "C")], []]
+        for number, batch in enumerate(batches[1:]):
+            batch += [event(28 + 3 * number, "DINING", customer=customer) for customer in "BCD"]
+        batches[outlier_batch].append(event(5_000, None, FAILED))
+
+        monitor = EventTimeMonitor(spark, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+        for batch_id, batch in enumerate(batches):
+            monitor(transactions(spark, numbered(batch, first=10 * batch_id)), batch_id)
+        found = sorted((alert["customer_id"], alert["rule"], alert["is_final"]) for alert in rows_of(monitor.alerts()))
+        assert found == [("A", "failed_debit", False), ("C", "failed_debit", True)]
+        assert monitor.overdue.read().count() == 0
+
     def test_a_long_enough_wait_gives_the_time_ordered_result(self, spark, tmp_path):
         events = random_events(400, seed=10)
         monitor = EventTimeMonitor(spark, str(tmp_path / "output"), str(tmp_path / "checkpoint"), timedelta(days=70))

@@ -1,9 +1,10 @@
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from earlywarn.sources.incremental import AppendTable, KeyedTable
+from earlywarn.sources.incremental import BUCKET, AppendTable, KeyedTable
 from earlywarn.sources.storage import SHARED_FOLDER_SETTING, SUCCESS_MARKER, scratch_folder, write_table
 from tests.helpers import column, rows_of, table
 
@@ -66,6 +67,23 @@ def test_keyed_table_tracks_a_dictionary_across_snapshots(spark, tmp_path):
     assert contents(stored.log.read([4])) == [(2, "e")]
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"])
+    stored.upsert(changes(spark, {key: str(key) for key in range(40)}), version=0)
+    found = stored.read(among=changes(spark, {7: None}))
+    assert contents(found) == [(7, "7")] and len(list(tmp_path.glob(f"step=0/{BUCKET}=*"))) > 20
+    assert re.search(rf"PartitionFilters: \[.*\({BUCKET}#\d+L = \d+\)", found._jdf.queryExecution().toString())
+
+
+def test_only_superseded_versions_of_the_same_run_are_retired(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), LAYOUT, ["key"], snapshot_every=2).upsert(changes(spark, {1: "x"}), version=1)
+    stored = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"], snapshot_every=2)
+    for version in (2, 3, 4, 5, 6, 3):
+        stored.upsert(changes(spark, {version: "x"}), version)
+    assert stored.log.steps() == [1, 4, 5, 6]
+    assert contents(stored.read()) == [(key, "x") for key in range(1, 7)]
+
+
 def test_keyed_table_refuses_a_gap(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"])
     assert contents(stored.read()) == []
