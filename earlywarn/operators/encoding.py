@@ -42,7 +42,8 @@ def encode_categories(
 ) -> DataFrame:
     """Replace the columns by their codes, with -1 for null and for values outside the vocabulary.
 
-    Adds ``unseen_values``, the number of the row's values that the vocabulary lacks.
+    Adds ``unseen_values``, the number of the row's values that the vocabulary lacks. A large vocabulary is
+    joined to the distinct combinations of the columns, so that the wide rows are shuffled once and never stored.
     """
     few = _collect_if_few(vocabulary, inline_limit)
     if few is not None:
@@ -52,10 +53,13 @@ def encode_categories(
         }
     else:
         codes = {column: f"_{column}_code" for column in columns}
+        combination = F.to_json(F.struct(*columns)).alias("_combination")
+        combinations = materialize(rows.select(*columns).distinct(), "combinations")
         for column, code in codes.items():
             entries = vocabulary.where(F.col("column_name") == column).select("value", "code")
-            rows = lookup_join(rows, entries.toDF(column, code), column).select(*rows.columns, code)
-            rows = materialize(rows, "coded")
+            combinations = materialize(lookup_join(combinations, entries.toDF(column, code), column), "combinations")
+        coded = combinations.select(combination, *codes.values())
+        rows = lookup_join(rows.select("*", combination), coded, "_combination").drop("_combination")
 
     encoded = {column: f"coalesce({code}, {NO_CODE})" for column, code in codes.items()}
     unseen = add_up(flag(f"{name} IS NOT NULL AND {code} IS NULL") for name, code in codes.items())

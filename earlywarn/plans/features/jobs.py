@@ -17,7 +17,7 @@ from earlywarn.functions.sql import Formulas, aliased, derive
 from earlywarn.operators.encoding import fit_vocabulary
 from earlywarn.plans.outputs import destination, publish
 from earlywarn.sources.schemas import CATEGORY_COLUMNS, CUSTOMER, DATASET, DATASETS, TEST, TRAIN
-from earlywarn.sources.tables import Tables, only
+from earlywarn.sources.tables import EmptyTables, Tables, only
 
 
 def affordability_features(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -239,8 +239,8 @@ def train_test_shift(spark: SparkSession, data_folder: str) -> DataFrame:
 
 def feature_routing(spark: SparkSession, data_folder: str) -> DataFrame:
     """Share the columns of the feature store out between the two experts."""
-    features = store.build_features(Tables(spark, data_folder))
-    return routing_table(spark, route_features(store.feature_names(features)))
+    layout = store.build_features(EmptyTables(spark, data_folder))
+    return routing_table(spark, route_features(store.feature_names(layout)))
 
 
 def expert_feature_matrix(spark: SparkSession, data_folder: str) -> DataFrame:

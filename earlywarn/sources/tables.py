@@ -50,6 +50,13 @@ class Tables:
         )
 
 
+class EmptyTables(Tables):
+    """The tables' columns without their rows, for learning the layout of a result at no cost."""
+
+    def raw(self, name: str) -> DataFrame:
+        return super().raw(name).limit(0)
+
+
 def only(applicants: DataFrame, dataset: str) -> DataFrame:
     """The rows of one dataset."""
     return applicants.where(f"{DATASET} = {literal(dataset)}")
