@@ -1,7 +1,9 @@
 """Ready-made jobs. Each takes a session and a folder of input tables, and returns a DataFrame.
 
 A job that writes tables also takes ``output_folder``. Without one it writes to scratch space under
-``spark.checkpoint.dir``, which lasts as long as the application.
+``spark.checkpoint.dir``, which lasts as long as the application. A streaming job takes ``checkpoint_folder``
+as well, and resumes when it is given the same folders again. A job that scores or evaluates takes ``saved``,
+which points it at a feature store and a model folder.
 
 Beside a job there may be a ``.sql`` file of the same name. It states the job's result in plain
 DuckDB SQL, without regard to scale, and the tests hold the job to it.

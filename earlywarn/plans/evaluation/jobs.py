@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from earlywarn.features import early_warning
 from earlywarn.features.application import EXTERNAL_SCORES
 from earlywarn.features.routing import BEHAVIORAL
-from earlywarn.features.store import FEATURES, build_features
+from earlywarn.features.store import FEATURES
 from earlywarn.models import evaluation
 from earlywarn.models.explain import with_risk_drivers
 from earlywarn.models.scoring import score_applicants, search_blends
 from earlywarn.operators.auc import roc_auc, screening_auc
 from earlywarn.operators.reshape import ensure_groups
-from earlywarn.plans.inputs import service_inputs
+from earlywarn.plans.inputs import Saved
 from earlywarn.plans.outputs import publish
 from earlywarn.sources.schemas import CATEGORY_COLUMNS, CUSTOMER, DATASET, DATASETS, LABEL, TEST, TRAIN
 from earlywarn.sources.tables import Tables
@@ -24,50 +24,50 @@ def external_score_auc(spark: SparkSession, data_folder: str) -> DataFrame:
     return roc_auc(ensure_groups(scores, score_name=EXTERNAL_SCORES), "-safety", LABEL, ["score_name"])
 
 
-def approximate_signal_auc(spark: SparkSession, data_folder: str) -> DataFrame:
+def approximate_signal_auc(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Screen all 101 features for how well each alone separates defaulters."""
-    return screening_auc(build_features(Tables(spark, data_folder), [TRAIN]), FEATURES, LABEL)
+    return screening_auc(saved.features(Tables(spark, data_folder), [TRAIN]), FEATURES, LABEL)
 
 
-def fold_model_auc(spark: SparkSession, data_folder: str) -> DataFrame:
+def fold_model_auc(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Check every stored fold model against the labelled applicants."""
-    features, bundle = service_inputs(Tables(spark, data_folder), [TRAIN])
+    features, bundle = saved.scoring_inputs(Tables(spark, data_folder), [TRAIN])
     return evaluation.model_aucs(features, bundle.models)
 
 
-def blend_weight_search(spark: SparkSession, data_folder: str) -> DataFrame:
+def blend_weight_search(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Try seventeen blends of the serving models and mark the one that ranks defaulters best."""
-    return search_blends(score_applicants(*service_inputs(Tables(spark, data_folder), [TRAIN])))
+    return search_blends(score_applicants(*saved.scoring_inputs(Tables(spark, data_folder), [TRAIN])))
 
 
-def tier_distribution(spark: SparkSession, data_folder: str) -> DataFrame:
+def tier_distribution(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Count each dataset's applicants per risk tier."""
-    scored = score_applicants(*service_inputs(Tables(spark, data_folder), DATASETS))
+    scored = score_applicants(*saved.scoring_inputs(Tables(spark, data_folder), DATASETS))
     return evaluation.tier_distribution(scored, DATASET)
 
 
-def defaulter_capture(spark: SparkSession, data_folder: str) -> DataFrame:
+def defaulter_capture(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Show which tiers the defaulters fall in, and how many of them the top two catch."""
-    scored = score_applicants(*service_inputs(Tables(spark, data_folder), [TRAIN]))
+    scored = score_applicants(*saved.scoring_inputs(Tables(spark, data_folder), [TRAIN]))
     return evaluation.defaulter_capture(scored)
 
 
-def served_versus_batch_tiers(spark: SparkSession, data_folder: str) -> DataFrame:
+def served_versus_batch_tiers(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Show how often the served score and the mean of all folds disagree on the tier."""
-    return evaluation.served_versus_batch(*service_inputs(Tables(spark, data_folder), [TEST]))
+    return evaluation.served_versus_batch(*saved.scoring_inputs(Tables(spark, data_folder), [TEST]))
 
 
-def segment_performance(spark: SparkSession, data_folder: str) -> DataFrame:
+def segment_performance(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Compare flag rates and ranking quality across gender, family status and other categories."""
     tables = Tables(spark, data_folder)
-    scores = score_applicants(*service_inputs(tables, [TRAIN])).select(CUSTOMER, "risk_score", "risk_tier")
+    scores = score_applicants(*saved.scoring_inputs(tables, [TRAIN])).select(CUSTOMER, "risk_score", "risk_tier")
     applicants = tables.raw("application_train").select(CUSTOMER, LABEL, *CATEGORY_COLUMNS)
     return evaluation.segment_performance(scores.join(applicants.hint("merge"), CUSTOMER), CATEGORY_COLUMNS)
 
 
-def tier_driver_summary(spark: SparkSession, data_folder: str) -> DataFrame:
+def tier_driver_summary(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Show which behaviours most often lead the explanation in each tier."""
-    features, bundle = service_inputs(Tables(spark, data_folder), [TEST], with_lists_of=[BEHAVIORAL])
+    features, bundle = saved.scoring_inputs(Tables(spark, data_folder), [TEST], with_lists_of=[BEHAVIORAL])
     return evaluation.tier_driver_summary(with_risk_drivers(score_applicants(features, bundle), bundle))
 
 
@@ -84,13 +84,15 @@ def bill_drift_backtest(spark: SparkSession, data_folder: str) -> DataFrame:
     return early_warning.bill_drift_backtest(payments, labelled)
 
 
-def zone_default_rates(spark: SparkSession, data_folder: str) -> DataFrame:
+def zone_default_rates(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Fill the nine-cell risk grid with applicants and their observed default rates."""
-    labelled = build_features(Tables(spark, data_folder), [TRAIN], ["risk_zone", "stress_score"])
+    labelled = saved.features(Tables(spark, data_folder), [TRAIN], ["risk_zone", "stress_score"])
     return early_warning.zone_default_rates(labelled)
 
 
-def stress_ranking(spark: SparkSession, data_folder: str, output_folder: str | None = None) -> DataFrame:
+def stress_ranking(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, saved: Saved = Saved()
+) -> DataFrame:
     """Rank the whole portfolio by stress, with the defaulters reached at each depth."""
-    features = build_features(Tables(spark, data_folder), features=["stress_score"])
+    features = saved.features(Tables(spark, data_folder), DATASETS, ["stress_score"])
     return publish(early_warning.stress_ranking(features), output_folder, "stress_ranking")

@@ -1,24 +1,45 @@
 """Inputs that several jobs share."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from earlywarn.features.store import build_features
-from earlywarn.models.bundle import ModelBundle, bundle_in_service
+from earlywarn.features.store import FEATURES, IDENTITY, build_features, feature_names, read_feature_store
+from earlywarn.models.bundle import ModelBundle, bundle_in_service, load_bundle, require_features
+from earlywarn.sources.schemas import DATASET
 from earlywarn.sources.tables import Tables
 
 
-def service_inputs(
-    tables: Tables, datasets: Sequence[str], with_lists_of: Collection[str] = ()
-) -> tuple[DataFrame, ModelBundle]:
-    """The features that the models in service split on, and those models.
-
-    For the experts in ``with_lists_of``, the features that they may use but do not are built too.
-    """
-    bundle = bundle_in_service(tables.raw("expert_trees"))
-    wanted = bundle.inputs.union(*(bundle.routing[expert] for expert in with_lists_of))
-    return build_features(tables, datasets, wanted), bundle
+@dataclass(frozen=True)
+class Saved:
+    """What earlier stages have stored. Without it, a job builds its features and takes the table ``expert_trees``."""
+
+    store_folder: str | None = None
+    model_folder: str | None = None
+
+    def features(self, tables: Tables, datasets: Sequence[str], names: Collection[str] = FEATURES) -> DataFrame:
+        if self.store_folder is None:
+            return build_features(tables, datasets, names)
+        store = read_feature_store(tables.spark, self.store_folder)
+        require_features(names, store.columns, f"the feature store {self.store_folder}")
+        wanted = [name for name in feature_names(store) if name in names]
+        return store.where(F.col(DATASET).isin(*datasets)).select(*IDENTITY, *wanted)
+
+    def scoring_inputs(
+        self, tables: Tables, datasets: Sequence[str], with_lists_of: Collection[str] = ()
+    ) -> tuple[DataFrame, ModelBundle]:
+        """The features that the models split on, and those models.
+
+        For the experts in ``with_lists_of``, the features that they may use but do not are included too.
+        """
+        if self.model_folder is None:
+            bundle = bundle_in_service(tables.raw("expert_trees"))
+        else:
+            bundle = load_bundle(tables.spark, self.model_folder)
+        wanted = bundle.inputs.union(*(bundle.routing[expert] for expert in with_lists_of))
+        return self.features(tables, datasets, wanted), bundle
 
 
 def requested_ids(tables: Tables) -> DataFrame:

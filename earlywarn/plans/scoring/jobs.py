@@ -1,16 +1,15 @@
-"""Scoring and explaining applicants with the models in service, the table ``expert_trees``."""
+"""Scoring and explaining applicants with the models in service, or with saved features and models."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earlywarn.features.routing import BEHAVIORAL, EXPERTS
-from earlywarn.features.store import IDENTITY, build_features
+from earlywarn.features.store import IDENTITY
 from earlywarn.models import explain, serving
 from earlywarn.models.calibration import fit_calibration, with_calibration
 from earlywarn.models.scoring import SCORES, score_applicants
-from earlywarn.plans.inputs import requested_ids, service_inputs
-from earlywarn.plans.outputs import destination, publish
+from earlywarn.plans.inputs import Saved, requested_ids
+from earlywarn.plans.outputs import destination, publish, stream_folders
 from earlywarn.sources.schemas import CUSTOMER, DATASET, DATASETS, TEST, TRAIN
-from earlywarn.sources.storage import scratch_folder
 from earlywarn.sources.tables import Tables, only
 from earlywarn.streaming.requests import RequestDesk
 from earlywarn.streaming.runner import replay
@@ -27,28 +26,32 @@ HEADLINE_FEATURES = (
 )
 
 
-def score_portfolio(spark: SparkSession, data_folder: str, output_folder: str | None = None) -> DataFrame:
+def score_portfolio(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, saved: Saved = Saved()
+) -> DataFrame:
     """Score every applicant with both serving models, blend the scores and assign a tier."""
-    scored = score_applicants(*service_inputs(Tables(spark, data_folder), DATASETS))
+    scored = score_applicants(*saved.scoring_inputs(Tables(spark, data_folder), DATASETS))
     return publish(scored.select(*IDENTITY, *SCORES), output_folder, "scores")
 
 
-def fold_mean_scores(spark: SparkSession, data_folder: str, output_folder: str | None = None) -> DataFrame:
+def fold_mean_scores(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, saved: Saved = Saved()
+) -> DataFrame:
     """Score test applicants with the mean of all stored fold models of each expert."""
-    scored = score_applicants(*service_inputs(Tables(spark, data_folder), [TEST]), all_folds=True)
+    scored = score_applicants(*saved.scoring_inputs(Tables(spark, data_folder), [TEST]), all_folds=True)
     return publish(scored.select(CUSTOMER, *SCORES), output_folder, "test_predictions")
 
 
-def calibrate_risk_scores(spark: SparkSession, data_folder: str) -> DataFrame:
+def calibrate_risk_scores(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Turn risk scores into probabilities that match the training applicants' default rate."""
-    scores = score_portfolio(spark, data_folder)
+    scores = score_portfolio(spark, data_folder, saved=saved)
     curve = fit_calibration(only(scores, TRAIN), "risk_score")
     return with_calibration(scores.select(DATASET, CUSTOMER, "risk_score"), "risk_score", curve)
 
 
-def recommend_interventions(spark: SparkSession, data_folder: str) -> DataFrame:
+def recommend_interventions(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Give every test applicant the action and outreach draft that their tier calls for."""
-    scored = score_applicants(*service_inputs(Tables(spark, data_folder), [TEST]))
+    scored = score_applicants(*saved.scoring_inputs(Tables(spark, data_folder), [TEST]))
     return serving.with_interventions(scored.select(CUSTOMER, "risk_score", "risk_tier"))
 
 
@@ -57,37 +60,46 @@ def list_customers(spark: SparkSession, data_folder: str) -> DataFrame:
     return serving.list_customers(Tables(spark, data_folder).raw("application_test"))
 
 
-def lookup_customers(spark: SparkSession, data_folder: str) -> DataFrame:
+def lookup_customers(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Fetch the headline features for every requested id, and tell which ids are unknown."""
     tables = Tables(spark, data_folder)
-    features = build_features(tables, [TEST], HEADLINE_FEATURES)
+    features = saved.features(tables, [TEST], HEADLINE_FEATURES)
     return serving.look_up(requested_ids(tables), features.select(CUSTOMER, *HEADLINE_FEATURES))
 
 
-def answer_score_requests(spark: SparkSession, data_folder: str, output_folder: str | None = None) -> DataFrame:
+def answer_score_requests(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, saved: Saved = Saved()
+) -> DataFrame:
     """Answer every request with score, tier, three risk drivers and a recommended action."""
     tables = Tables(spark, data_folder)
-    features, bundle = service_inputs(tables, [TEST], with_lists_of=[BEHAVIORAL])
+    features, bundle = saved.scoring_inputs(tables, [TEST], with_lists_of=[BEHAVIORAL])
     return serving.serve(requested_ids(tables), features, bundle, destination(spark, output_folder))
 
 
-def stream_score_requests(spark: SparkSession, data_folder: str) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession,
+    data_folder: str,
+    output_folder: str | None = None,
+    checkpoint_folder: str | None = None,
+    saved: Saved = Saved(),
+) -> DataFrame:
     """Answer score requests with score, tier and action as they stream in."""
     tables = Tables(spark, data_folder)
-    desk = RequestDesk(*service_inputs(tables, [TEST]), scratch_folder(spark, "output"))
-    replay(tables.raw("score_requests"), "request_id", desk, scratch_folder(spark, "checkpoint"))
+    output, checkpoint = stream_folders(spark, output_folder, checkpoint_folder)
+    desk = RequestDesk(*saved.scoring_inputs(tables, [TEST]), output)
+    replay(tables.raw("score_requests"), "request_id", desk, checkpoint)
     return desk.answers.read()
 
 
-def feature_attributions(spark: SparkSession, data_folder: str) -> DataFrame:
+def feature_attributions(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Split every test applicant's score under each serving model into a share per feature."""
-    features, bundle = service_inputs(Tables(spark, data_folder), [TEST])
+    features, bundle = saved.scoring_inputs(Tables(spark, data_folder), [TEST])
     return explain.attribution_rows(features, [bundle.serving(expert) for expert in EXPERTS])
 
 
-def top_risk_drivers(spark: SparkSession, data_folder: str) -> DataFrame:
+def top_risk_drivers(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Name the three behaviours that push each test applicant's risk up the most."""
-    features, bundle = service_inputs(Tables(spark, data_folder), [TEST], with_lists_of=[BEHAVIORAL])
+    features, bundle = saved.scoring_inputs(Tables(spark, data_folder), [TEST], with_lists_of=[BEHAVIORAL])
     entries = explain.with_risk_drivers(features, bundle).selectExpr(
         CUSTOMER, "posexplode(top_risk_drivers) AS (place, entry)"
     )
@@ -100,14 +112,16 @@ def top_risk_drivers(spark: SparkSession, data_folder: str) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, data_folder: str, output_folder: str | None = None) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, saved: Saved = Saved()
+) -> DataFrame:
     """Rank each serving model's features by mean absolute attribution over all training rows."""
-    importance = explain.feature_importance(*service_inputs(Tables(spark, data_folder), [TRAIN]))
+    importance = explain.feature_importance(*saved.scoring_inputs(Tables(spark, data_folder), [TRAIN]))
     return publish(importance, output_folder, "importance", partition_by="expert").drop("sample_size")
 
 
-def sampled_feature_importance(spark: SparkSession, data_folder: str) -> DataFrame:
+def sampled_feature_importance(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Estimate the same ranking from a sample of 2,000 training applicants."""
-    features, bundle = service_inputs(Tables(spark, data_folder), [TRAIN])
+    features, bundle = saved.scoring_inputs(Tables(spark, data_folder), [TRAIN])
     importance = explain.feature_importance(explain.explanation_sample(features), bundle)
     return importance.select("expert", "feature", "sample_size", "shap_mean", "importance_rank")
