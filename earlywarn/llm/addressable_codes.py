@@ -49,7 +49,8 @@ def best_widths(values: np.ndarray) -> list[int]:
     reaching = [len(values), *(np.count_nonzero(values >= 1 << bit) for bit in range(1, bits))]
 
     def room(bounds: tuple[int, ...]) -> float:
-        return sum(reaching[low] * (high - low + (high < bits) * (1 + 32 / RANK_STEP)) for low, high in pairwise(bounds))
+        continuation = 1 + 32 / RANK_STEP
+        return sum(reaching[low] * (high - low + (high < bits) * continuation) for low, high in pairwise(bounds))
 
     divisions = ((0, *cuts, bits) for count in range(MOST_LEVELS) for cuts in combinations(range(1, bits), count))
     return [high - low for low, high in pairwise(min(divisions, key=room))]

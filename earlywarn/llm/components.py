@@ -16,7 +16,7 @@ LINKS_PER_STEP = 500_000
 
 
 def connected_components(links: DataFrame, links_per_step: int = LINKS_PER_STEP) -> DataFrame:
-    """From links between ``node`` and ``other``: each ``node`` that can reach a smaller one, with the least, its ``root``.
+    """Each ``node`` whose links to ``other`` nodes reach a smaller one, with the least of those as its ``root``.
 
     In each round every node hooks itself to its least neighbour's least neighbour, and its remaining links move
     to where their ends are hooked, until only stars are left. Paths halve each round. Tasks also replace the

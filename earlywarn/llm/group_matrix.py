@@ -12,7 +12,7 @@ all qualify for each other, so for connectivity it is first linked within random
 is one column of the matrix, and a column is never searched for its own members.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import chain, groupby
@@ -149,7 +149,7 @@ def _typical_tokens(sets: DataFrame) -> DataFrame:
     )
 
 
-def _map_rows(rows: DataFrame, work, schema: str) -> DataFrame:
+def _map_rows(rows: DataFrame, work: Callable[[Iterable[tuple]], Iterator[dict]], schema: str) -> DataFrame:
     """Turn rows, as tuples of Arrow values, into records of NumPy arrays, without copying the arrays out."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
 

@@ -101,7 +101,8 @@ def _shingled(documents: DataFrame, words: int, threshold: float) -> _Sets:
     numbered = map_batches(open_cases, partial(_with_sets, words), schema).withColumns(
         {"node": F.monotonically_increasing_id(), "sketch": F.slice("tokens", 1, SKETCH_TOKENS)}
     )
-    candidates = materialize(numbered, "sets").selectExpr("*", "struct(doc_id IS NULL AS anonymous, doc_id, node) AS claim")
+    claim = "struct(doc_id IS NULL AS anonymous, doc_id, node) AS claim"
+    candidates = materialize(numbered, "sets").selectExpr("*", claim)
     firsts = materialize(candidates.where("size > 0").groupBy("digest").agg(F.min("claim").alias("first")), "firsts")
     return _Sets(sieved.where("alone").selectExpr("key AS doc_id", "n_shingles"), candidates, firsts)
 

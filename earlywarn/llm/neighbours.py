@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from earlywarn.llm.stable_hashing import HashFamily, tune
@@ -64,7 +64,8 @@ def nearest_neighbours(
     short = materialize(asked.join(build_side(served), "vec_id", "left_anti"), "short")
     if short.isEmpty():
         return found
-    return found.join(build_side(short.selectExpr("vec_id AS query_id")), "query_id", "left_anti").union(search.run(short))
+    complete = found.join(build_side(short.selectExpr("vec_id AS query_id")), "query_id", "left_anti")
+    return complete.union(search.run(short))
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -75,7 +76,8 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, tile_rows:
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
     """The share of the true neighbours that were found; None if there are none."""
-    marked = exact.join(found.selectExpr("query_id", "vec_id", "1 AS hit").hint("merge"), ["query_id", "vec_id"], "left")
+    hits = found.selectExpr("query_id", "vec_id", "1 AS hit")
+    marked = exact.join(hits.hint("merge"), ["query_id", "vec_id"], "left")
     return marked.agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
 
 
@@ -171,7 +173,7 @@ class _Search:
         def shares(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_rows).alias(name))
 
-        def tiled(rows: DataFrame, split: str, copied: str):
+        def tiled(rows: DataFrame, split: str, copied: str) -> GroupedData:
             tile = {split: F.pmod(F.xxhash64("vec_id"), split), copied: F.expr(f"explode(sequence(0L, {copied} - 1))")}
             return attach(rows, tiling, "cell").withColumns(tile).groupBy("cell", "part", "block")
 
@@ -186,7 +188,8 @@ def _usable(rows: DataFrame) -> DataFrame:
     kind = "array<float>" if dict(rows.select("embedding").dtypes)["embedding"] == "array<float>" else "array<double>"
     vectors = rows.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS {kind}) AS vector")
     measured = vectors.withColumn("norm", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"))
-    return _first_rows(measured.where("vec_id IS NOT NULL AND norm > 0 AND norm < double('inf')"), "vec_id", "vector", 1)
+    usable = measured.where("vec_id IS NOT NULL AND norm > 0 AND norm < double('inf')")
+    return _first_rows(usable, "vec_id", "vector", 1)
 
 
 def _first_rows(rows: DataFrame, key: str, order: str, count: int) -> DataFrame:

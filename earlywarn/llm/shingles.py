@@ -72,7 +72,8 @@ def _send(words: int, share: float, buckets: int, batches: Iterator[pa.RecordBat
     for held in gather(map(examined, batches), SHINGLES_PER_SENDING, lambda batch: len(batch) + len(batch[2].values)):
         keys, (hashes, offsets) = held["key"].to_numpy(), from_lists(held["hashes"])
         once = _occurs_once(hashes)
-        owners, lone, common = np.repeat(keys, np.diff(offsets))[once], hashes[once], pc.unique(hashes[~once]).to_numpy()
+        owners, lone = np.repeat(keys, np.diff(offsets))[once], hashes[once]
+        common = pc.unique(hashes[~once]).to_numpy()
         yield pa.record_batch(
             _deal(buckets, keys, {"keys": keys, "sizes": held["size"].to_numpy()})
             | _deal(buckets, lone >> 32, {"owners": owners, "lone": lone.astype(np.int32)})
@@ -107,7 +108,8 @@ def _deal(buckets: int, by: np.ndarray, columns: Mapping[str, np.ndarray]) -> di
     """A row per bucket, with a list of each column's values whose ``by`` hashes to that bucket."""
     bucket = ((by.view(np.uint64) * _MULTIPLIER >> 32) % buckets).astype(np.min_scalar_type(buckets))
     order, offsets = np.argsort(bucket, kind="stable"), offsets_of(np.bincount(bucket, minlength=buckets))
-    return {"bucket": pa.array(np.arange(buckets))} | {name: to_lists(columns[name][order], offsets) for name in columns}
+    lists = {name: to_lists(values[order], offsets) for name, values in columns.items()}
+    return {"bucket": pa.array(np.arange(buckets)), **lists}
 
 
 def _flat(rows: pa.Table, *names: str) -> list[np.ndarray]:

@@ -84,7 +84,13 @@ def perturbations(functions: int, count: int) -> np.ndarray:
 
 
 def tune(
-    queries: np.ndarray, neighbours: np.ndarray, sample: np.ndarray, population: int, tables: int, recall: float, seed: int
+    queries: np.ndarray,
+    neighbours: np.ndarray,
+    sample: np.ndarray,
+    population: int,
+    tables: int,
+    recall: float,
+    seed: int,
 ) -> HashFamily:
     """The cheapest family that finds the share ``recall`` of some queries' true ``neighbours``.
 

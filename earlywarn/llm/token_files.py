@@ -55,7 +55,7 @@ def write_token_files(
     write = partial(_write_shard, encoder, new_folder(spark, folder), segment_tokens)
     segments = materialize(map_batches(ordered, write, _SEGMENT), "segments")
     placed = running_totals(segments, [], ["offset"], {"end": "tokens"}, F.col("shard"))
-    return write_table(placed.selectExpr("* EXCEPT (end, end_overall)", "end - tokens AS start"), f"{folder}/{SEGMENTS}")
+    return write_table(placed.selectExpr(*segments.columns, "end - tokens AS start"), f"{folder}/{SEGMENTS}")
 
 
 class TokenFiles:
@@ -115,7 +115,7 @@ def _write_shard(
     with create_file(folder, name) as stream:
         for segment in chain([first], segments):
             names, (ids, ends) = segment["doc_id"], from_lists(segment["ids"])
-            written.append({"shard": shard, "file": name, "offset": offset, "documents": len(names), "tokens": len(ids)})
+            written.append(dict(shard=shard, file=name, offset=offset, documents=len(names), tokens=len(ids)))
             offset += stream.write(_HEADER.pack(MAGIC, len(names), names.null_count))
             offset += stream.write(names.fill_null(0).to_numpy().astype("<i8").tobytes())
             offset += stream.write(ends[1:].astype("<u4").tobytes())

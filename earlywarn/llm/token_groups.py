@@ -8,7 +8,9 @@ import numpy as np
 
 from earlywarn.llm.workers import offsets_of, run_sums
 
-GROUP_COLUMNS = "nodes array<bigint>, sizes array<bigint>, tokens array<bigint>, offsets array<bigint>, cells array<int>"
+GROUP_COLUMNS = (
+    "nodes array<bigint>, sizes array<bigint>, tokens array<bigint>, offsets array<bigint>, cells array<int>"
+)
 
 _CELLS_PER_PRODUCT = 1 << 21
 

@@ -61,7 +61,7 @@ def payload_digest(payload: bytes) -> str:
 def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
     """The pages that refer to another. Payloads are compared by SHA-256, as SHA-1 can be forged."""
     eligible = rows.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_bytes))
-    digests = materialize(eligible.select("page_id", "payload_hash", F.sha2("payload", 256).alias("digest")), "payloads")
+    digests = materialize(eligible.selectExpr("page_id", "payload_hash", "sha2(payload, 256) AS digest"), "payloads")
     spans = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     originals = materialize(spans.where("refers_to < last").drop("last"), "originals")
     later = attach(digests, originals, "digest").where("page_id > refers_to")

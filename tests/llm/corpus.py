@@ -56,7 +56,7 @@ def documents(spark, rows, columns: str = "doc_id bigint, text string") -> DataF
 
 
 def bag(result: DataFrame, *columns: str) -> Counter:
-    return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in result.select(*columns).collect())
+    return Counter(map(tuple, result.select(*columns).collect()))
 
 
 def words_of(text: str | None) -> list[str]:

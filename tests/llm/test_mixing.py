@@ -34,7 +34,8 @@ def assert_on_target(plan, rows):
     for source, target in targets(sizes, {s: (5, 2, 1)[place % 3] for place, s in enumerate(ranked)}).items():
         own, rate = by_source[source], target / max(sizes[source], 1)
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(target, rel=1e-12) for row in own)
-        assert all(row.copies in (math.floor(rate), math.ceil(rate)) and row.taken == row.copies * row.size for row in own)
+        assert all(row.copies in (math.floor(rate), math.ceil(rate)) for row in own)
+        assert all(row.taken == row.copies * row.size for row in own)
         assert abs(sum(row.copies for row in own) - rate * len(own)) < 1
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
 

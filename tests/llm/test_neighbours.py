@@ -71,7 +71,8 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [0.5, 9.0]), (4, [0.5, -9.0])]
     unusable = [(10, None), (11, [0.0, 0.0]), (12, [1.0, None]), (13, [math.nan, 1]), (14, [math.inf, 1]), (15, [])]
     table = vectors(spark, [*usable, *unusable, (None, [1.0, 1.0]), usable[0], (1, [2.0, 0.0]), (5, [3.0])])
-    assert sorted(nearest_neighbours(table, table, 20).collect()) == brute_force([*usable, (5, [3, 0])], range(1, 6), 20)
+    expected = brute_force([*usable, (5, [3, 0])], range(1, 6), 20)
+    assert sorted(nearest_neighbours(table, table, 20).collect()) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])

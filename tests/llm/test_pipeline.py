@@ -19,8 +19,9 @@ def run(spark, folder, rows, labels):
 
 def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     rows = [(n, prose(n + 10, 60) + " nitwit dunce" * (n % 10 == 1)) for n in range(300)]
-    copies = [(400, rows[0][1].replace(" ", "\t")), (401, rows[1][1]), (402, rows[2][1] + " more"), (403, rows[2][1][7:])]
-    rows += copies + odd_rows()
+    copies = [(400, rows[0][1].replace(" ", "\t")), (401, rows[1][1])]
+    near_copies = [(402, rows[2][1] + " more"), (403, rows[2][1][7:])]
+    rows += copies + near_copies + odd_rows()
     stages = run(spark, tmp_path, rows, [(n, int(n % 10 == 1)) for n in range(250)])
     clean, distinct, original, mixed, encoded = (Counter(row.doc_id for row in stage.collect()) for stage in stages)
 

@@ -32,7 +32,8 @@ def made_up_model(algorithm: int, byte_fallback: bool, normaliser: bytes = b"",
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL), *more]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -2.0 - place**1.5 / 7, NORMAL) for place, text in enumerate(texts)]
-    listed = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
+    messages = (field(1, text.encode()) + field(2, score) + field(3, kind) for text, score, kind in pieces)
+    listed = b"".join(field(1, message) for message in messages)
     return listed + field(2, field(3, algorithm) + field(35, byte_fallback)) + field(3, normaliser)
 
 
@@ -102,10 +103,12 @@ def test_round_trip(spark, rows):
 
 def test_decoding_null_and_unknown_ids(spark):
     lists = constant_table(spark, [(None,), ([],), ([1, None, -1, 10**6, 2],)], "token_ids array<int>")
-    assert [row.text for row in decode_pieces(lists, jobs.tokenizer_file(jobs.PIECE_MODEL)).collect()] == ["", "", " ⁇ " * 3]
+    decoded = decode_pieces(lists, jobs.tokenizer_file(jobs.PIECE_MODEL))
+    assert [row.text for row in decoded.collect()] == ["", "", " ⁇ " * 3]
 
 
 def test_job(spark, data_folder):
-    ids = {name: loaded("published")[1].encode(text) for name, text in stored(data_folder, "documents", "doc_id", "text")}
+    _, library = loaded("published")
+    ids = {name: library.encode(text) for name, text in stored(data_folder, "documents", "doc_id", "text")}
     expected = [(name, own, len(own), True, True) for name, own in ids.items()]
     assert sorted(jobs.sentence_piece_ids(spark, data_folder).collect()) == sorted(expected)

@@ -74,7 +74,8 @@ def test_counts_are_those_of_the_library(spark, name, rows):
 
 
 def test_job_needs_no_shuffle(spark, data_folder):
-    counts = {d: len(library(jobs.COUNTING_TOKENIZER)(t)) for d, t in stored(data_folder, "documents", "doc_id", "text")}
+    encode = library(jobs.COUNTING_TOKENIZER)
+    counts = {name: len(encode(text)) for name, text in stored(data_folder, "documents", "doc_id", "text")}
     result = jobs.token_counts(spark, data_folder)
     assert bag(result, "doc_id", "n_tokens", "over_limit") == Counter((d, n, n > 2048) for d, n in counts.items())
     plan = result._jdf.queryExecution().executedPlan().toString()

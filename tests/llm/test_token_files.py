@@ -47,13 +47,13 @@ def test_odd_rows_round_trip_and_tokens_are_addressable(spark, tmp_path, many_sl
     folder, tokenizer = str(tmp_path / "with space"), jobs.tokenizer_file(jobs.BINARY_TOKENIZER)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     try:
-        segments = write_token_files(documents(spark, odd_rows()), tokenizer, folder, 50_256, segment_tokens=1).collect()
+        segments = write_token_files(documents(spark, odd_rows()), tokenizer, folder, 50_256, segment_tokens=1)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert len(segments) > len({row.file for row in segments}) > 1
+    assert segments.count() > segments.select("file").distinct().count() > 1
 
     files, expected = TokenFiles(spark, folder), stream_of(odd_rows(), 50_256)
-    assert sorted(files.documents().select("doc_id", "start", "token_ids").collect(), key=lambda row: row[1]) == expected
+    assert files.documents().select("doc_id", "start", "token_ids").orderBy("start").collect() == expected
     stream = [token for *_, tokens in expected for token in tokens]
     positions = spark.range(-97, len(stream) + 200, 97).toDF("position")
     assert dict(files.tokens_at(positions).collect()) == dict(list(enumerate(stream))[::97])

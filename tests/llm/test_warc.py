@@ -27,7 +27,7 @@ def expected_records(rows, min_bytes: int) -> Counter:
         payload = (html or "").encode()
         first = firsts.setdefault(payload, name)
         revisit = name is not None and first != name and len(payload) >= min_bytes
-        records[name, len(payload), sha1(payload), "revisit" if revisit else "response", first if revisit else None] += 1
+        records[name, len(payload), sha1(payload), *(("revisit", first) if revisit else ("response", None))] += 1
     return records
 
 
@@ -66,11 +66,12 @@ def test_damage_is_never_skipped(members, split):
             offsets_read(damaged, split)
 
 
-@pytest.mark.parametrize(("rows", "min_bytes"), [(odd_rows(), 0), (odd_rows(), 2), ([], 0)], ids=["all", "large", "empty"])
+@pytest.mark.parametrize(("rows", "min_bytes"), [(odd_rows(), 0), (odd_rows(), 2), ([], 0)])
 def test_round_trip(spark, tmp_path, rows, min_bytes):
     rows = rows and rows + [(n, "<p>\r\n\r\nWARC/1.1\r\n\r\n") for n in range(60, 0, -1)]
     pages = constant_table(spark, rows, "page_id bigint, html string").repartition(3)
-    pages = pages.selectExpr("*", "if(page_id = 1, 'http://a.example/é x\r\nWARC-Type: y', NULL) AS url", "0 AS payload")
+    url = "if(page_id = 1, 'http://a.example/é x\r\nWARC-Type: y', NULL) AS url"
+    pages = pages.selectExpr("*", url, "0 AS payload")
     folder = str(tmp_path / "with space, é and 100%")
     write_warc(pages, folder, min_bytes)
     records = read_warc(spark, folder, split_bytes=20_000).collect()
