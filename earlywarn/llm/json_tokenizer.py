@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
-from earlywarn.llm.pretokens import CutRule, Pretokens, cut, endings
+from earlywarn.llm.pretokens import STRINGS_PER_CALL, CutRule, Pretokens, cut, endings
 
 # Split patterns that end a token between a word and a following space or punctuation mark.
 WORD_PATTERNS = (
@@ -25,9 +25,6 @@ LOCAL_NORMALISERS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
-# The library's results are large objects, so only so many exist at a time.
-_STRINGS_PER_CALL = 4096
-
 
 class JsonTokenizer:
     """Encodes without added tokens, truncation or padding; special strings in a text are special tokens.
@@ -77,7 +74,7 @@ def encode_batch(tokenizer: Tokenizer, strings: list[str], threads: int | None =
     if task:
         threads = threads or task.cpus()
         os.environ.update(TOKENIZERS_PARALLELISM=str(threads > 1).lower(), RAYON_NUM_THREADS=str(threads))
-    parts = batched(strings, _STRINGS_PER_CALL)
+    parts = batched(strings, STRINGS_PER_CALL)
     return [one.ids for part in parts for one in tokenizer.encode_batch_fast(list(part), add_special_tokens=False)]
 
 

@@ -21,6 +21,9 @@ CACHE_ENTRIES = 1_500_000
 # A table keeps a token count in one byte; longer pre-tokens are encoded whenever they occur.
 MOST_TOKENS = 255
 
+# Tokenizers return large objects, so only so many exist at a time.
+STRINGS_PER_CALL = 4096
+
 
 class CutRule(NamedTuple):
     """Cut in front of the ASCII characters ``before`` wherever ``after[a, b]`` holds for the two bytes behind."""
@@ -139,7 +142,8 @@ class IdCache:
         values, missed = self.table.get(pretokens.keys)
         values[missed] = 0
         known = to_lists(self.pool[spans(values >> 8, values & 255)], offsets_of(values & 255))
-        fresh = pa.array(self.encode(pretokens.strings(missed)), known.type)
+        parts = np.array_split(missed, len(missed) // STRINGS_PER_CALL + 1)
+        fresh = pa.concat_arrays([pa.array(self.encode(pretokens.strings(part)), known.type) for part in parts])
         self._remember(pretokens.keys[missed], fresh)
 
         row = np.arange(len(known))

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -18,8 +19,8 @@ from earlywarn.sources.storage import scratch_folder, write_file
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-# Working on a batch of text takes about twenty times its size.
-BATCH_BYTES = 2 << 20
+# Working on a batch of text takes about thirty times its size.
+BATCH_BYTES = 1 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
@@ -42,7 +43,12 @@ def map_batches(
 ) -> DataFrame:
     """Turn each partition's batches into batches of ``schema``."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _frugal_memory():
+            yield from work(batches)
+
+    return rows.mapInArrow(apply, schema)
 
 
 def batch_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
@@ -50,7 +56,8 @@ def batch_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array],
     prepare_workers(spark)
 
     def apply(values: pa.Array) -> pa.Array:
-        return compute(values)
+        with _frugal_memory():
+            return compute(values)
 
     return F.arrow_udf(apply, kind)
 
@@ -99,6 +106,14 @@ def from_lists(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
 
 
+@contextmanager
+def _frugal_memory() -> Iterator[None]:
+    """Let Arrow and NumPy reuse each other's memory, and return it afterwards: a worker outlives its operator."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    pa.default_memory_pool().release_unused()
+
+
 def _library_archive() -> bytes:
     package, content = Path(__file__).resolve().parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
