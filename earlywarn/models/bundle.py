@@ -1,4 +1,8 @@
-"""Everything that scoring needs from training: trees, feature lists and blend weights."""
+"""Everything that scoring needs from training: trees, feature lists and blend weights.
+
+Each training run writes a numbered release into the model folder. A release counts once its metadata, which
+comes last, is complete, so readers get all of the earlier one until then and all of the new one afterwards.
+"""
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -10,7 +14,7 @@ from earlywarn.features.store import FEATURES
 from earlywarn.models.trees import TreeModel, read_models, tree_table
 from earlywarn.operators.reshape import constant_table
 from earlywarn.sources.schemas import TREE, ddl
-from earlywarn.sources.storage import write_table
+from earlywarn.sources.storage import finished_tables, write_table
 
 # The blend of the release in service, whose trees come without metadata.
 WEIGHTS_IN_SERVICE = {HISTORIAN: 0.1, BEHAVIORAL: 0.9}
@@ -65,12 +69,23 @@ def bundle_in_service(trees: DataFrame) -> ModelBundle:
     return ModelBundle(tuple(read_models(trees)), route_features(FEATURES), WEIGHTS_IN_SERVICE)
 
 
+def current_release(spark: SparkSession, folder: str) -> str:
+    """The newest complete release in a model folder. A folder without any is taken to be a release itself."""
+    number = _latest_release(spark, folder)
+    return f"{folder}/release-{number}" if number else folder
+
+
+def next_release(spark: SparkSession, folder: str) -> str:
+    """Where a training run is to write; that of a run that stopped halfway is used again."""
+    return f"{folder}/release-{_latest_release(spark, folder) + 1}"
+
+
 def save_bundle(spark: SparkSession, bundle: ModelBundle, aucs: Mapping[str, float | None], folder: str) -> None:
-    """Write the trees as Parquet and then the metadata as JSON, replacing earlier ones."""
+    """Write the trees as Parquet and then the metadata as JSON, which completes a release."""
     write_table(tree_table(spark, bundle.models).coalesce(1), f"{folder}/trees")
     rounded = {name: None if auc is None else round(auc, AUC_DECIMALS) for name, auc in aucs.items()}
     record = (bundle.routing[HISTORIAN], bundle.routing[BEHAVIORAL], dict(bundle.weights), rounded)
-    constant_table(spark, [record], ddl(METADATA)).write.json(f"{folder}/metadata", mode="overwrite")
+    write_table(constant_table(spark, [record], ddl(METADATA)), f"{folder}/metadata", file_format="json")
 
 
 def read_metadata(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +94,15 @@ def read_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_bundle(spark: SparkSession, folder: str) -> ModelBundle:
+    folder = current_release(spark, folder)
     (metadata,) = read_metadata(spark, folder).collect()
     return ModelBundle(
         tuple(read_models(spark.read.schema(ddl(TREE)).parquet(f"{folder}/trees"))),
         {expert: metadata[f"{expert}_features"] for expert in EXPERTS},
         metadata.ensemble_weights.asDict(),
     )
+
+
+def _latest_release(spark: SparkSession, folder: str) -> int:
+    complete = finished_tables(spark, f"{folder}/release-*/metadata")
+    return max((int(path.removesuffix("/metadata").rpartition("-")[2]) for path in complete), default=0)

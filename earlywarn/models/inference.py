@@ -1,15 +1,16 @@
-"""Tree models as columns over a feature table. None of them needs a shuffle.
+"""Applying tree models to a feature table, which is never shuffled for it.
 
 Trees are applied to Arrow batches rather than written out as ``CASE`` expressions: a model of
 realistic size makes a method too long for the JVM to compile.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earlywarn.models import tree_math
@@ -35,29 +36,67 @@ def margins(models: Sequence[TreeModel]) -> Column:
     return _over_batches(compute, inputs)
 
 
-def held_out_margins(models: Sequence[TreeModel], fold: str, staged: bool = False) -> Column:
-    """An array with the log-odds from the one of ``models`` that held out the row's fold.
+def staged_margins(models: Sequence[TreeModel]) -> Column:
+    """An array with the log-odds after every tree of the first model, then of the second, and so on."""
+    inputs = _inputs(models)
+    forests = [(_places(model, inputs), model.trees) for model in models]
+
+    def compute(values: np.ndarray) -> np.ndarray:
+        stages = []
+        for places, trees in forests:
+            own = values[places]
+            stages.append(np.cumsum([tree_math.leaf_values(tree, own) for tree in trees], axis=0))
+        return np.concatenate(stages)
+
+    return _over_batches(compute, inputs)
 
-    If ``staged``, it has the log-odds after every tree, and the models must be equally long.
-    """
+
+def held_out_margins(models: Sequence[TreeModel], fold: str) -> Column:
+    """An array with just the log-odds from the one of ``models`` that held out the row's fold."""
     inputs = _inputs(models)
     forests = [(model.fold, _places(model, inputs), model.trees) for model in models]
-    stages = len(models[0].trees) if staged else 1
 
     def compute(values: np.ndarray) -> np.ndarray:
-        result = np.full((stages, values.shape[1]), np.nan)
+        result = np.full((1, values.shape[1]), np.nan)
         for number, places, trees in forests:
             rows = np.flatnonzero(values[-1] == number)
             own = values[np.ix_(places, rows)]
-            steps = np.zeros((stages, len(rows)))
-            for stage, tree in enumerate(trees):
-                steps[stage if staged else 0] += tree_math.leaf_values(tree, own)
-            result[:, rows] = steps.cumsum(axis=0)
+            result[0, rows] = sum(tree_math.leaf_values(tree, own) for tree in trees)
         return result
 
     return _over_batches(compute, [*inputs, fold])
 
 
+def with_covers(rows: DataFrame, models: Sequence[TreeModel], fold: str, weight: str) -> list[TreeModel]:
+    """The models with each node's cover: the ``weight`` that reaches it from outside the model's own fold."""
+    inputs = _inputs(models)
+    forests = [(model.fold, _places(model, inputs), model.trees) for model in models]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [[np.zeros(len(tree)) for tree in trees] for *_, trees in forests]
+        for batch in batches:
+            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            for (number, places, trees), covers in zip(forests, totals):
+                own = values[np.ix_([*places, -1], values[-2] != number)]
+                for tree, cover in zip(trees, covers):
+                    cover += np.bincount(tree_math.leaves(tree, own), own[-1], len(tree))
+        covers = np.concatenate([cover for covers in totals for cover in covers])
+        yield pa.record_batch({"node": np.arange(len(covers)), "cover": covers})
+
+    doubles = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in (*inputs, fold, weight)))
+    summed = doubles.mapInArrow(weigh, "node bigint, cover double").groupBy("node").agg(F.sum("cover").alias("cover"))
+    at_leaves = iter(summed.toArrow().sort_by("node")["cover"].to_numpy())
+
+    def covered(tree: np.ndarray) -> np.ndarray:
+        tree, covers = tree.copy(), np.fromiter(at_leaves, float, len(tree))
+        for split in np.flatnonzero(tree["feature"] != tree_math.LEAF)[::-1]:
+            covers[split] = covers[tree["if_less"][split]] + covers[tree["if_not_less"][split]]
+        tree["cover"] = covers
+        return tree
+
+    return [replace(model, trees=tuple(map(covered, model.trees))) for model in models]
+
+
 def attributions(model: TreeModel, features: Sequence[str]) -> Column:
     """An array with the Shapley value, in log-odds, of each of ``features``; 0 if it is unused."""
     trees, places, width = model.trees, _places(model, features), len(features)

@@ -26,6 +26,11 @@ NODE = np.dtype(
 
 def leaf_values(tree: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The value of the leaf that each applicant reaches."""
+    return tree["leaf_value"][leaves(tree, values)]
+
+
+def leaves(tree: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The leaf that each applicant reaches."""
 
     def reached(index: int):
         node = tree[index]
@@ -34,7 +39,7 @@ def leaf_values(tree: np.ndarray, values: np.ndarray) -> np.ndarray:
         less, not_less = reached(node["if_less"]), reached(node["if_not_less"])
         return not_less + _goes_less(node, values) * (less - not_less)
 
-    return np.broadcast_to(tree["leaf_value"][reached(0)], values.shape[1])
+    return np.broadcast_to(reached(0), values.shape[1])
 
 
 def expected_value(tree: np.ndarray, index: int = 0) -> float:

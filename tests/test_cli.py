@@ -3,6 +3,8 @@
 import json
 import math
 
+import pytest
+
 from earlywarn.cli import main
 from earlywarn.features.refresh import InstallmentProfiles
 from earlywarn.plans.catalog import JOBS
@@ -17,7 +19,7 @@ def test_features_training_report_and_scoring(spark, tmp_path):
     store, models, report, served = (str(tmp_path / name) for name in ("store", "models", "report", "served"))
 
     main(["features", data, store, "--frozen"])
-    main(["train", store, models, "--tree-limit", "1", "--exclude-sensitive"])
+    main(["train", store, models, "--tree-limit", "25", "--exclude-sensitive"])
     main(["report", models, report])
     main(["score", f"{data}/score_requests.parquet", store, models, served])
 
@@ -25,6 +27,11 @@ def test_features_training_report_and_scoring(spark, tmp_path):
     safe, risky, unknown = column(spark.read.parquet(f"{served}/answers"), "historian_score", "request_id")
     assert safe < 0.2 and risky > 0.8 and unknown is None
 
+    main(["run", "segment_performance", data, report, "--store-folder", store, "--model-folder", models])
+    assert column(spark.read.parquet(f"{report}/result"), "auc", "attribute") == [1] * 6
+    with pytest.raises(SystemExit, match="does not take tree_limit"):
+        main(["run", "segment_performance", data, report, "--tree-limit", "5"])
+
 
 def test_refresh(spark, tmp_path):
     payment = {"sk_id_curr": 1, "sk_id_prev": 1, "days_instalment": -9.0, "days_entry_payment": -6.0}

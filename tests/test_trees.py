@@ -2,11 +2,10 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 
 from earlywarn.models.boosting import export_trees, input_vector
-from earlywarn.models.inference import attributions, held_out_margins, margins
+from earlywarn.models.inference import attributions, held_out_margins, margins, staged_margins, with_covers
 from earlywarn.models.trees import TreeModel, read_models, tree_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, column, rows_of, table
@@ -86,11 +85,11 @@ def test_each_row_is_scored_by_the_model_of_its_fold(spark, stored, forests, app
         fold: np.array([brute_force.margins(forest[:count], columns) for count in (1, 2, 3, 4)])
         for fold, forest in forests.items()
     }
-    expected = [stages[row["fold"]][:, row["id"]] for row in applicants]
     models = read_models(stored)
-    staged = per_applicant(spark, applicants, held_out_margins(models, "fold", staged=True))
-    np.testing.assert_array_equal(staged, expected)
-    np.testing.assert_array_equal(per_applicant(spark, applicants, held_out_margins(models, "fold")), staged[:, 3:])
+    staged = per_applicant(spark, applicants, staged_margins(models))
+    np.testing.assert_array_equal(staged, np.concatenate(list(stages.values())).T)
+    expected = [stages[row["fold"]][3:, row["id"]] for row in applicants]
+    np.testing.assert_array_equal(per_applicant(spark, applicants, held_out_margins(models, "fold")), expected)
 
 
 @pytest.mark.parametrize("fold", [1, 2, 3], ids=["repeated features", "deep trees", "only leaves"])
@@ -103,18 +102,22 @@ def test_attributions_are_exact_shapley_values(spark, stored, forests, applicant
     assert not got[:, [name not in model.features for name in FEATURES]].any()
 
 
-def test_an_exported_model_scores_as_mllib_does(spark, tmp_path):
+def test_an_exported_model_scores_as_mllib_does(spark):
     draw = random.Random(7)
     records = [{"id": n, "a": draw.choice([None, 0.0, 2.0, 4.0]), "b": draw.gauss(0, 1)} for n in range(600)]
     labelled = table(spark, LAYOUT, records).selectExpr("*", "int(nvl(a, 3) + b + id % 2 > 3) AS label")
-    fitted = GBTClassifier(maxIter=4, maxDepth=3).fit(labelled.withColumn("features", input_vector("ab")))
-    model = TreeModel("x", 1, ("a", "b"), export_trees(spark, fitted, str(tmp_path / "model")))
+    fitted = RandomForestRegressor(numTrees=4, maxDepth=3).fit(labelled.withColumn("features", input_vector("ab")))
+    model = TreeModel("x", 1, ("a", "b"), export_trees(fitted, scale=1 / 4))
 
     # 1 and 3 lie exactly on thresholds, halfway between the values seen in training.
     probes = table(spark, LAYOUT, records + [{"a": a, "b": b} for a in (1.0, 3.0, -9.0) for b in (None, 0.0)])
     both = fitted.transform(probes.withColumn("features", input_vector("ab"))).select(
-        vector_to_array("probability")[1].alias("theirs"), margins([model])[0].alias("ours")
+        "prediction", margins([model])[0].alias("ours")
     )
     for row in rows_of(both):
-        assert brute_force.sigmoid(row["ours"]) == pytest.approx(row["theirs"], abs=1e-12)
-    assert model.trees[0]["cover"][0] == 600
+        assert row["ours"] == pytest.approx(row["prediction"], abs=1e-12)
+
+    (covered,) = with_covers(labelled.selectExpr("a", "b", "id % 3 AS part", "2D AS weight"), [model], "part", "weight")
+    trained_on = rows_of(labelled.where("id % 3 <> 1").select(margins([model])[0].alias("margin")))
+    assert covered.trees[0]["cover"][0] == 800
+    assert covered.base_value == pytest.approx(np.mean([row["margin"] for row in trained_on]))
