@@ -10,27 +10,29 @@ from earlywarn.features.refresh import InstallmentProfiles
 from earlywarn.features.routing import SENSITIVE_FEATURES
 from earlywarn.features.store import build_features, read_feature_store, write_feature_store
 from earlywarn.models.boosting import Boosting
-from earlywarn.models.bundle import bundle_in_service, load_bundle
+from earlywarn.models.bundle import bundle_in_service, current_release, load_bundle
 from earlywarn.models.report import build_report
 from earlywarn.models.serving import serve
 from earlywarn.models.stopping import AUC, LOG_LOSS
 from earlywarn.models.training import train_models
 from earlywarn.operators.cleaning import null_non_finite
 from earlywarn.plans.catalog import JOBS
+from earlywarn.plans.inputs import Saved
 from earlywarn.session import build_session
-from earlywarn.sources.credit_csv import load_csv_tables
+from earlywarn.sources.credit_csv import FREE_TEXT_TABLES, load_csv_tables
 from earlywarn.sources.quality import audit_columns
 from earlywarn.sources.schemas import DATASET, OPTIONAL_COLUMNS, TEST, TRAIN
 from earlywarn.sources.storage import write_table
 from earlywarn.sources.tables import Tables, only
-from earlywarn.streaming.feed import FeedMonitor
+from earlywarn.streaming.feed import STATES_EVERY, FeedMonitor
 
 SHOWN_ROWS = 20
 
 
 def load_csv(args: argparse.Namespace) -> None:
     """Convert the seven CSV inputs to Parquet tables and audit their columns."""
-    loaded = load_csv_tables(build_session(), args.csv_folder, args.data_folder, optional=args.allow_absent)
+    multiline = () if args.single_line else FREE_TEXT_TABLES
+    loaded = load_csv_tables(build_session(), args.csv_folder, args.data_folder, multiline, args.allow_absent)
     _show(write_table(audit_columns(loaded), f"{args.data_folder}/column_audit"))
 
 
@@ -57,7 +59,7 @@ def train(args: argparse.Namespace) -> None:
     settings = {"tree_limit": args.tree_limit} | ({"stop_on": args.stop_on} if args.stop_on else {})
     train_models(spark, args.store_folder, args.model_folder, exclude, **settings)
     for name in ("fold_aucs", "tier_counts", "defaulter_capture"):
-        _show(spark.read.parquet(f"{args.model_folder}/{name}"))
+        _show(spark.read.parquet(f"{current_release(spark, args.model_folder)}/{name}"))
 
 
 def report(args: argparse.Namespace) -> None:
@@ -87,7 +89,7 @@ def monitor(args: argparse.Namespace) -> None:
     if args.archive:
         feed.monitor.warm_start(spark.read.parquet(args.archive))
     if args.every:
-        feed.start(args.every).awaitTermination()
+        feed.start(args.every, args.states_every).awaitTermination()
     else:
         feed.catch_up()
         _show(feed.publish_states().groupBy("stream_zone").count())
@@ -102,8 +104,15 @@ def jobs(args: argparse.Namespace) -> None:
 def run(args: argparse.Namespace) -> None:
     """Run a ready-made job and write what it returns as the table result."""
     job = JOBS[args.job]
-    writes_tables = "output_folder" in inspect.signature(job).parameters
-    options = {"output_folder": args.output_folder} if writes_tables else {}
+    given = {name: getattr(args, name) for name in ("checkpoint_folder", "tree_limit")}
+    options = {name: value for name, value in given.items() if value is not None}
+    if args.store_folder or args.model_folder:
+        options["saved"] = Saved(args.store_folder, args.model_folder)
+    parameters = inspect.signature(job).parameters
+    if unused := options.keys() - parameters.keys():
+        raise SystemExit(f"{args.job} does not take {', '.join(sorted(unused))}")
+    if "output_folder" in parameters:
+        options["output_folder"] = args.output_folder
     _show(write_table(job(build_session(), args.data_folder, **options), f"{args.output_folder}/result"))
 
 
@@ -121,6 +130,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     added = command(load_csv, "csv_folder", "data_folder")
     added.add_argument("--allow-absent", nargs="+", choices=OPTIONAL_COLUMNS, default=(), metavar="COLUMN")
+    added.add_argument("--single-line", action="store_true", help="no field has a line break, so files can be split")
 
     added = command(features, "data_folder", "store_folder")
     added.add_argument("--frozen", action="store_true", help="give test rows the training codes and bounds")
@@ -142,9 +152,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     added.add_argument("--numbered", action="store_true", help="lines are objects of line_id and payload")
     added.add_argument("--archive", help="Parquet transactions from which a new monitor takes its state")
     added.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    added.add_argument("--states-every", type=int, default=STATES_EVERY, help="batches between published states")
 
     command(jobs)
-    command(run, "job", "data_folder", "output_folder")
+    added = command(run, "job", "data_folder", "output_folder")
+    added.add_argument("--store-folder", help="read this feature store instead of building features")
+    added.add_argument("--model-folder", help="use these trained models instead of the table expert_trees")
+    added.add_argument("--checkpoint-folder", help="of a streaming job; default: inside the output folder")
+    added.add_argument("--tree-limit", type=int, help=f"of a training job; default: {Boosting.tree_limit}")
 
     args = parser.parse_args(argv)
     args.action(args)

@@ -22,7 +22,7 @@ CSV_OPTIONS = {
 }
 
 # Tables with free text, whose records may span lines. Spark cannot split such a file between
-# tasks, so a large one should be delivered as a folder of parts.
+# tasks, so a large one should be delivered as a folder of parts, or without line breaks in its fields.
 FREE_TEXT_TABLES = tuple(APPLICATION_TABLES.values())
 
 

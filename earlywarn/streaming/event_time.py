@@ -89,7 +89,8 @@ class EventTimeMonitor:
         if self.clocks.has(batch_id):
             return self._clock_of(batch_id)
         newest = events.groupBy(CUSTOMER_ID).agg(F.unix_micros(F.max("event_time")).alias("micros"))
-        now = _Clock(*newest.selectExpr("percentile_approx(micros, 0.5)", f"if(count(*) = 1, max({CUSTOMER_ID}), NULL)").first())
+        sole_customer = f"if(count(*) = 1, max({CUSTOMER_ID}), NULL)"
+        now = _Clock(*newest.selectExpr("percentile_approx(micros, 0.5)", sole_customer).first())
         if before.micros is not None and before.sole_customer is None:
             now = _Clock(max(now.micros, before.micros))
         self.clocks.append(constant_table(events.sparkSession, [now], ddl(_CLOCK)), batch_id)

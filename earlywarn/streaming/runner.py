@@ -78,7 +78,9 @@ def deliver(
         yield
 
 
-def replay(table: DataFrame, arrival: str, handler: Handler, checkpoint_folder: str, deliveries: int = DELIVERIES) -> None:
+def replay(
+    table: DataFrame, arrival: str, handler: Handler, checkpoint_folder: str, deliveries: int = DELIVERIES
+) -> None:
     """Stream a stored table in the order of its ``arrival`` column, from where this checkpoint left off."""
     stream = table.sparkSession.readStream.schema(table.schema).parquet(inbox_of(checkpoint_folder))
     for _ in deliver(table, arrival, checkpoint_folder, deliveries):

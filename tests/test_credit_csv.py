@@ -3,6 +3,7 @@ import math
 
 import pytest
 
+from earlywarn.cli import main
 from earlywarn.plans.ingest import jobs
 from earlywarn.sources.credit_csv import read_csv_table
 from earlywarn.sources.quality import audit_columns
@@ -18,6 +19,19 @@ def write_csv(path, columns, records):
         writer.writerows([record.get(name) for name in columns] for record in records)
 
 
+def test_files_without_line_breaks_in_fields_are_split_between_tasks(spark, tmp_path):
+    for name, layout in CREDIT_TABLES.items():
+        records = [{"sk_id_curr": number} for number in range(500)] if name == "application_train" else []
+        write_csv(tmp_path / f"{name}.csv", layout, records)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        main(["load-csv", str(tmp_path), str(tmp_path / "out"), "--single-line"])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    loaded = Tables(spark, str(tmp_path / "out")).raw("application_train")
+    assert len(loaded.inputFiles()) > 1 and column(loaded, "sk_id_curr", "sk_id_curr") == list(range(500))
+
+
 def test_all_seven_inputs_survive_a_round_trip(spark, data_folder, tmp_path):
     source = Tables(spark, data_folder)
     for name, layout in CREDIT_TABLES.items():

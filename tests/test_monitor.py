@@ -140,7 +140,8 @@ class TestRules:
     def test_reconciling_counts_what_was_written(self, spark):
         events = [event(0, "SALARY"), event(38, "SALARY", FAILED, balance_after=5.0), event(1, None, customer="B")]
         ledger = self.ledger(spark, events)
-        counts = keyed(views.reconcile(ledger.union(ledger.where("event_id = 2")), views.alert_log(ledger)), "customer_id")
+        doubled = ledger.union(ledger.where("event_id = 2"))
+        counts = keyed(views.reconcile(doubled, views.alert_log(ledger)), "customer_id")
         assert_has(counts["A"], events_applied=2, alerts=2, last_event_id=1, total_drift_days=8, current_balance=5)
         assert_has(counts["B"], events_applied=2, alerts=0, failed_emi=0, stream_zone=None)
 
