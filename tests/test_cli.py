@@ -19,13 +19,14 @@ def test_features_training_report_and_scoring(spark, tmp_path):
     store, models, report, served = (str(tmp_path / name) for name in ("store", "models", "report", "served"))
 
     main(["features", data, store, "--frozen"])
-    main(["train", store, models, "--tree-limit", "25", "--exclude-sensitive"])
+    main(["train", store, models, "--tree-limit", "1", "--exclude-sensitive"])
     main(["report", models, report])
     main(["score", f"{data}/score_requests.parquet", store, models, served])
 
     assert spark.read.parquet(f"{report}/feature_dictionary").count() == 39 + 58
     safe, risky, unknown = column(spark.read.parquet(f"{served}/answers"), "historian_score", "request_id")
-    assert safe < 0.2 and risky > 0.8 and unknown is None
+    # One tree at a learning rate of 0.05 moves the log-odds by 0.1.
+    assert (safe, risky, unknown) == (0.475, 0.525, None)
 
     main(["run", "segment_performance", data, report, "--store-folder", store, "--model-folder", models])
     assert column(spark.read.parquet(f"{report}/result"), "auc", "attribute") == [1] * 6

@@ -54,9 +54,10 @@ def test_scoring_and_explaining_share_one_pass_without_a_shuffle(spark, data_fol
     assert shuffles(answers) == 0 and plan(answers).count("ArrowEvalPython") == 1
 
 
-def test_a_feed_line_is_parsed_once(spark, data_folder):
+def test_a_flat_feed_line_is_parsed_once(spark, data_folder):
     rejects = rejected_lines(check_lines(Tables(spark, data_folder).raw("transaction_feed")))
-    assert plan(rejects).count("from_json(") == 1
+    only_with_inner_objects = re.findall(r"if \(Contains\([^{]*\{\)\) from_json\(", plan(rejects))
+    assert len(only_with_inner_objects) == 1 and plan(rejects).count("from_json(") == 2
 
 
 @pytest.mark.usefixtures("many_slices")
