@@ -6,6 +6,9 @@ buckets are spread over cells. A query visits each cell that holds some of its p
 those buckets exactly, and the best of all its visits are merged. Cells with too many vectors or visitors are
 tiled, so a crowded bucket is searched in full by many tasks.
 
+A visit reports only scores above a floor that tuning has found, so the reports of a query do not multiply with
+the cells. A query that gets too few that way is searched again without the floor, which thus changes no result.
+
 Tables have a ``vec_id`` and an ``embedding``. Rows take no part if the id is null, or if the vector is null,
 zero, or has a null or non-finite component. Shorter vectors are padded with zeros. A query never finds its own
 id, and of rows that share an id only the least vector counts. Ties go to the smaller id.
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from earlywarn.llm.stable_hashing import HashFamily, tune
 from earlywarn.llm.workers import from_lists, map_batches, spans, to_lists
+from earlywarn.operators.reshape import union_all
 from earlywarn.operators.sampling import DEFAULT_SEED, uniform_sample
 from earlywarn.operators.skew import attach, build_side
 from earlywarn.sources.storage import materialize
@@ -55,17 +59,18 @@ def nearest_neighbours(
     reach ``recall`` on the tuning queries. A query whose probes find too few vectors is answered exhaustively.
     """
     search, asked = _Search.over(vectors, queries, k, tile_rows)
-    expected = min(k, search.population - 1)
-    if expected < 1 or asked.isEmpty():
+    if search.population <= k or asked.isEmpty():
         return search.run(asked)
-    found = materialize(search.tuned(asked, expected, tables, recall, seed).run(asked), "neighbours")
 
-    served = found.where(F.col("rank") == min(k, search.population)).selectExpr("query_id AS vec_id")
-    short = materialize(asked.join(build_side(served), "vec_id", "left_anti"), "short")
-    if short.isEmpty():
-        return found
-    complete = found.join(build_side(short.selectExpr("vec_id AS query_id")), "query_id", "left_anti")
-    return complete.union(search.run(short))
+    tuned, answers = search.tuned(asked, tables, recall, seed), []
+    for attempt in (tuned, replace(tuned, floor=-np.inf)):
+        found = materialize(attempt.run(asked), "neighbours")
+        served = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id")
+        asked = materialize(asked.join(build_side(served), "vec_id", "left_anti"), "short")
+        if asked.isEmpty():
+            return union_all([*answers, found])
+        answers.append(found.join(build_side(asked.selectExpr("vec_id AS query_id")), "query_id", "left_anti"))
+    return union_all([*answers, search.run(asked)])
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -124,11 +129,14 @@ class _Hashing:
 
 @dataclass(frozen=True)
 class _Search:
+    """``floor`` is the least score that a visit reports, for a query of length 1."""
+
     stored: DataFrame
     population: int
     hashing: _Hashing
     k: int
     tile_rows: int
+    floor: float = -np.inf
 
     @staticmethod
     def over(vectors: DataFrame, queries: DataFrame, k: int, tile_rows: int) -> tuple["_Search", DataFrame]:
@@ -142,18 +150,21 @@ class _Search:
         one_bucket = _Hashing(HashFamily.draw(dimensions + 1, 1, 0, 1.0, 1, 0), dimensions, radius or 1.0, 1)
         return _Search(stored.drop("norm"), population, one_bucket, k, tile_rows), asked.drop("norm")
 
-    def tuned(self, asked: DataFrame, neighbours: int, tables: int, recall: float, seed: int) -> "_Search":
+    def tuned(self, asked: DataFrame, tables: int, recall: float, seed: int) -> "_Search":
         hashing = self.hashing
         trial = uniform_sample(asked, ["vec_id"], TUNING_QUERIES, asked.count(), seed).toArrow().sort_by("vec_id")
         others = uniform_sample(self.stored, ["vec_id"], TUNING_VECTORS, self.population, seed).toArrow()
         points = hashing.query_points(trial["vector"].combine_chunks())
 
-        scan = partial(_best_of_partition, trial["vec_id"].to_numpy(), points, neighbours)
+        # The floor is where every trial query has twice the neighbours that it needs.
+        depth = min(2 * self.k, self.population - 1)
+        scan = partial(_best_of_partition, trial["vec_id"].to_numpy(), points, depth)
         near = map_batches(self.stored, scan, f"{self.stored.schema.toDDL()}, query_id bigint, score double")
-        truth = _ranked(near, neighbours).toArrow().sort_by("query_id")["vector"].combine_chunks()
+        nearest = _ranked(near, depth).toArrow().sort_by("query_id")
+        truth = nearest.filter(nearest["rank"].to_numpy() <= self.k)["vector"].combine_chunks()
         family = tune(
             points,
-            hashing.stored_points(truth).reshape(len(points), neighbours, -1),
+            hashing.stored_points(truth).reshape(len(points), self.k, -1),
             hashing.stored_points(others["vector"].combine_chunks()),
             self.population,
             tables,
@@ -161,7 +172,8 @@ class _Search:
             seed,
         )
         cells = 2 * self.population // self.tile_rows + 1
-        return replace(self, hashing=replace(hashing, family=family, cells_per_table=cells))
+        floor = np.nextafter(nearest["score"].to_numpy().astype(np.float32).min(), -np.inf)
+        return replace(self, hashing=replace(hashing, family=family, cells_per_table=cells), floor=float(floor))
 
     def run(self, asked: DataFrame) -> DataFrame:
         places = f"{self.stored.schema.toDDL()}, cell array<bigint>, bucket array<bigint>"
@@ -179,9 +191,9 @@ class _Search:
 
         tiling = materialize(shares(members, "part").join(shares(visits, "block").hint("merge"), "cell"), "tiles")
         tiles = tiled(members, "part", "block").cogroup(tiled(visits, "block", "part"))
-        dimensions, k = self.hashing.dimensions, self.k
-        found = tiles.applyInArrow(lambda held, visiting: _rerank(dimensions, k, held, visiting), _FOUND)
-        return _ranked(found, k).distinct().select("query_id", "rank", "vec_id", "score")
+        rerank = partial(_rerank, self.hashing.dimensions, self.k, self.floor)
+        found = tiles.applyInArrow(lambda held, visiting: rerank(held, visiting), _FOUND)
+        return _ranked(found, self.k).distinct().select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -204,8 +216,8 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _rerank(dimensions: int, k: int, members: pa.Table, visits: pa.Table) -> pa.Table:
-    """For each visit, the ``k`` best members of the buckets that it probes."""
+def _rerank(dimensions: int, k: int, floor: float, members: pa.Table, visits: pa.Table) -> pa.Table:
+    """For each visit, the ``k`` best members of the buckets that it probes, as far as they reach the floor."""
     members = members.sort_by("bucket")
     buckets, names = members["bucket"].to_numpy(), members["vec_id"].to_numpy()
     vectors = _matrix(members["vector"].combine_chunks(), dimensions)
@@ -217,12 +229,12 @@ def _rerank(dimensions: int, k: int, members: pa.Table, visits: pa.Table) -> pa.
         first, last = (np.searchsorted(buckets, probed.values.to_numpy(), side) for side in ("left", "right"))
         met = spans(first, last - first)
         met = met[names[met] != name]
+        # A matrix product's last bits depend on a row's position, so it only narrows the field.
+        rough, length = vectors[met] @ query, np.linalg.norm(query)
         if len(met) > k:
-            # A matrix product's last bits depend on a row's position, so it only narrows the field.
-            rough = vectors[met] @ query
-            met = met[rough >= np.partition(rough, -k)[-k] - 1e-12 * longest * np.linalg.norm(query)]
+            met = met[rough >= max(np.partition(rough, -k)[-k], floor * length) - 1e-12 * longest * length]
         scores = np.cumsum(vectors[met] * query, axis=1)[:, -1]
-        best = np.lexsort((names[met], -scores))[:k]
+        best = np.lexsort((names[met], -scores))[: min(k, np.count_nonzero(scores >= floor * length))]
         found.append((np.full(len(best), name), names[met[best]], scores[best]))
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
