@@ -38,7 +38,10 @@ class Run(NamedTuple):
 
 
 class LineIndex:
-    """Finds the lines of at least ``min_documents`` documents. A folder keeps its first settings."""
+    """Finds the lines of at least ``min_documents`` documents. A folder keeps its first settings.
+
+    With as many ``buckets`` as the session has shuffle partitions, adding a batch shuffles only its own counts.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, min_documents: int, buckets: int, fan_out: int = FAN_OUT):
         if min(min_documents, buckets) < 1 or fan_out < 2:
@@ -70,7 +73,9 @@ class LineIndex:
         entries = lines.groupBy("line_hash").agg(F.count("*").alias("documents")).repartition(self.buckets, "line_hash")
         for run in self.runs():
             common = self._read(run).where(F.col("documents") >= self.min_documents)
-            entries = entries.join(common.hint("merge"), "line_hash", "left_anti")
+            # Unless the condition needs the count, Spark joins first and shuffles every occurrence of a line.
+            known = (entries["line_hash"] == common["line_hash"]) & (entries["documents"] > 0)
+            entries = entries.join(common.hint("merge"), known, "left_anti")
         return entries
 
     def common_lines(self) -> DataFrame:

@@ -39,7 +39,7 @@ def test_index_compacts_skips_known_lines_and_resumes(spark, tmp_path):
         return line_fingerprints(documents(spark, list(enumerate(texts))))
 
     def index() -> LineIndex:
-        return LineIndex(spark, str(tmp_path), min_documents=3, buckets=2, fan_out=2)
+        return LineIndex(spark, str(tmp_path), min_documents=3, buckets=8, fan_out=2)
 
     batches = [["menu\nslow", "menu", "menu\nrare"], ["menu\nslow"], ["other"], ["rare"], ["slow\nmenu"]]
     for number in (0, 1, 1, 2, 3, 0, 4):
@@ -51,9 +51,10 @@ def test_index_compacts_skips_known_lines_and_resumes(spark, tmp_path):
     assert {row.line_hash for row in common.collect()} == set(fingerprints("menu\nslow").first().line_hashes)
     added = index().new_entries(spark.range(2, numPartitions=2).selectExpr("array('a') AS line_hashes"))
     plan = added._jdf.queryExecution().executedPlan().toString()
-    assert [plan.count(node) for node in ("SortMergeJoin", "Bucketed: true", "Exchange")] == [2, 2, 2]
+    assert [plan.count(node) for node in ("SortMergeJoin", "Bucketed: true", "Exchange")] == [2, 2, 1]
+    assert plan.index("partial_count") > plan.rindex("Exchange")
     with pytest.raises(ValueError, match="belongs to"):
-        LineIndex(spark, str(tmp_path), min_documents=4, buckets=2)
+        LineIndex(spark, str(tmp_path), min_documents=4, buckets=8)
 
 
 def test_empty_table(spark):
