@@ -74,7 +74,7 @@ def _send(words: int, share: float, buckets: int, batches: Iterator[pa.RecordBat
         once = _occurs_once(hashes)
         owners, lone = np.repeat(keys, np.diff(offsets))[once], hashes[once]
         common = pc.unique(hashes[~once]).to_numpy()
-        yield pa.record_batch(
+        yield _parcels(
             _deal(buckets, keys, {"keys": keys, "sizes": held["size"].to_numpy()})
             | _deal(buckets, lone >> 32, {"owners": owners, "lone": lone.astype(np.int32)})
             | _deal(buckets, common >> 32, {"common": common.astype(np.int32)})
@@ -85,10 +85,11 @@ def _count(buckets: int, rows: pa.Table) -> pa.Table:
     """Count one bucket's unique shingles per owner, and deal the counts out by owner."""
     keys, sizes, owners, lone, common = _flat(rows, "keys", "sizes", "owners", "lone", "common")
     owners, counts = np.unique(owners[_occurs_once(np.concatenate([lone, common]))[: len(lone)]], return_counts=True)
-    return pa.table(
+    parcels = _parcels(
         _deal(buckets, keys, {"keys": keys, "sizes": sizes})
         | _deal(buckets, owners, {"owners": owners, "counts": counts.astype(np.int32)})
     )
+    return pa.Table.from_batches([parcels])
 
 
 def _total(rows: pa.Table) -> pa.Table:
@@ -105,11 +106,16 @@ def _occurs_once(values: np.ndarray) -> np.ndarray:
 
 
 def _deal(buckets: int, by: np.ndarray, columns: Mapping[str, np.ndarray]) -> dict[str, pa.Array]:
-    """A row per bucket, with a list of each column's values whose ``by`` hashes to that bucket."""
+    """For each column and bucket, a list of the values whose ``by`` hashes to that bucket."""
     bucket = ((by.view(np.uint64) * _MULTIPLIER >> 32) % buckets).astype(np.min_scalar_type(buckets))
     order, offsets = np.argsort(bucket, kind="stable"), offsets_of(np.bincount(bucket, minlength=buckets))
-    lists = {name: to_lists(values[order], offsets) for name, values in columns.items()}
-    return {"bucket": pa.array(np.arange(buckets)), **lists}
+    return {name: to_lists(values[order], offsets) for name, values in columns.items()}
+
+
+def _parcels(dealt: Mapping[str, pa.ListArray]) -> pa.RecordBatch:
+    """A row for each bucket that has been dealt anything."""
+    filled = sum(lists.value_lengths().to_numpy() for lists in dealt.values()) > 0
+    return pa.record_batch({"bucket": np.arange(len(filled)), **dealt}).filter(filled)
 
 
 def _flat(rows: pa.Table, *names: str) -> list[np.ndarray]:
