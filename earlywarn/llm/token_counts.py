@@ -5,13 +5,11 @@ The second is a cache in each Python worker, which outlives its tasks. Only what
 tokenizer. Which pre-tokens are frequent is judged from a sample, which affects speed and never a count.
 """
 
-from collections.abc import Iterator
-from functools import cached_property, partial
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +17,14 @@ from earlywarn.llm.documents import text
 from earlywarn.llm.json_tokenizer import JsonTokenizer
 from earlywarn.llm.pretokens import CACHE_ENTRIES, MOST_TOKENS, HashTable
 from earlywarn.llm.sentence_pieces import PieceCodec
-from earlywarn.llm.workers import batch_function, map_batches, run_sums
+from earlywarn.llm.workers import batch_function, run_sums
 
 # Entries of the broadcast table, which then takes 1.2 MB.
 FREQUENT_ENTRIES = 96_000
 
-SAMPLING_TASKS = 4
-SAMPLE_BYTES_PER_TASK = 4 << 20
+# The sample is so many of the texts of at most so many bytes, and thus never above 32 MB.
+SAMPLE_TEXTS = 4_000
+SAMPLE_TEXT_BYTES = 8_000
 
 AnyTokenizer = JsonTokenizer | PieceCodec
 
@@ -70,27 +69,12 @@ class TokenCounter:
 
 
 def frequent_lengths(documents: DataFrame, tokenizer: AnyTokenizer, entries: int) -> HashTable:
-    """The first tier. A few tasks read a few megabytes each and report at most ``entries`` pre-tokens."""
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    texts = documents.select(text()).coalesce(SAMPLING_TASKS)
-    reports = map_batches(texts, partial(_report, shared, entries), "key bigint, length bigint, uses bigint").toArrow()
-    keys, first, which = np.unique(reports["key"].to_numpy(), return_index=True, return_inverse=True)
-    best = np.argsort(-np.bincount(which, reports["uses"].to_numpy()), kind="stable")[:entries]
-    table = HashTable(entries, np.uint8)
-    table.put(keys[best].view(np.uint64), reports["length"].to_numpy()[first[best]])
+    """The first tier: the token counts of the ``entries`` pre-tokens that recur most in a bounded sample."""
+    sample = documents.select(text().alias("text")).where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
+    pretokens = tokenizer.cut(pa.array([row.text for row in sample.take(SAMPLE_TEXTS)], pa.string()))
+    uses = np.bincount(pretokens.occurrences)
+    best = np.argsort(-uses, kind="stable")[: min(entries, np.count_nonzero(uses > 1))]
+    lengths = np.array([len(ids) for ids in tokenizer.encode(pretokens.strings(best))], np.int64)
+    table, short = HashTable(entries, np.uint8), lengths <= MOST_TOKENS
+    table.put(pretokens.keys[best[short]], lengths[short])
     return table
-
-
-def _report(tokenizer: Broadcast, entries: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sample: list[pa.Array] = []
-    for batch in batches:
-        sample.append(batch[0])
-        if sum(texts.nbytes for texts in sample) >= SAMPLE_BYTES_PER_TASK:
-            break
-    if sample:
-        pretokens = tokenizer.value.cut(pa.concat_arrays(sample))
-        uses = np.bincount(pretokens.occurrences)
-        best = np.argsort(-uses, kind="stable")[: min(entries, np.count_nonzero(uses > 1))]
-        lengths = np.array([len(ids) for ids in tokenizer.value.encode(pretokens.strings(best))], np.int64)
-        report = pa.record_batch({"key": pretokens.keys[best].view(np.int64), "length": lengths, "uses": uses[best]})
-        yield report.filter(lengths <= MOST_TOKENS)
