@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from earlywarn.features.composites import GRID_SIDE, risk_acceleration
 from earlywarn.features.installments import installment_features
-from earlywarn.functions.sql import aliased, derive, literal, measures
+from earlywarn.functions.sql import aliased, literal, measures
 from earlywarn.operators.ranking import running_totals, top_ranked
 from earlywarn.operators.reshape import ensure_groups
+from earlywarn.sources.as_of import payments_known_on
 from earlywarn.sources.schemas import CUSTOMER, DATASET, LABEL
 
 WATCHLIST_SIZE = 20
@@ -43,12 +44,7 @@ def bill_drift_backtest(
     On a given day only installments already due are known, and those paid later are still unpaid.
     """
     due = payments.selectExpr("*", f"explode({literal(cutoffs)}) AS cutoff_day")
-    unpaid = {
-        name: f"if(days_entry_payment > cutoff_day, NULL, {name})"
-        for name in ("days_entry_payment", "amt_payment")
-    }
-    known = derive(due.where("days_instalment <= cutoff_day"), unpaid)
-    trends = installment_features(known, keys=[CUSTOMER, "cutoff_day"])
+    trends = installment_features(payments_known_on(due, "cutoff_day"), keys=[CUSTOMER, "cutoff_day"])
     warnings = trends.join(labelled.select(CUSTOMER, LABEL).hint("merge"), CUSTOMER).selectExpr(
         "cutoff_day", LABEL, f"bill_drift_velocity > {literal(SMALLEST_DRIFT)} AS is_warned"
     )

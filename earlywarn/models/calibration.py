@@ -12,8 +12,11 @@ from earlywarn.sources.schemas import LABEL
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 100
 
+# Intercept and slope, or None if the scores allow no fit.
+Calibration = tuple[float, float] | None
 
-def fit_calibration(labelled: DataFrame, score: str) -> tuple[float, float] | None:
+
+def fit_calibration(labelled: DataFrame, score: str) -> Calibration:
     """The most likely intercept and slope of a logistic curve over the score.
 
     There is none unless each class reaches beyond the lowest score of the other: otherwise the
@@ -30,12 +33,12 @@ def fit_calibration(labelled: DataFrame, score: str) -> tuple[float, float] | No
     return curve.intercept, float(curve.coefficients[0])
 
 
-def with_calibration(scores: DataFrame, score: str, curve: tuple[float, float] | None) -> DataFrame:
+def calibrated(score: str, curve: Calibration) -> str:
+    """The probability of default at a score; null without a curve."""
+    return sigmoid(f"{literal(curve[0])} + {literal(curve[1])} * {score}") if curve else "double(NULL)"
+
+
+def with_calibration(scores: DataFrame, score: str, curve: Calibration) -> DataFrame:
     """Add ``intercept``, ``slope`` and ``calibrated_probability``; all null without a curve."""
     intercept, slope = map(literal, curve) if curve else ("double(NULL)", "double(NULL)")
-    columns = {
-        "intercept": intercept,
-        "slope": slope,
-        "calibrated_probability": sigmoid(f"intercept + slope * {score}"),
-    }
-    return derive(scores, columns)
+    return derive(scores, {"intercept": intercept, "slope": slope, "calibrated_probability": calibrated(score, curve)})

@@ -5,16 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from earlywarn.features import early_warning
 from earlywarn.features.application import EXTERNAL_SCORES
 from earlywarn.features.routing import BEHAVIORAL
-from earlywarn.features.store import FEATURES
+from earlywarn.features.store import FEATURES, build_features, read_feature_store, write_feature_store
 from earlywarn.models import evaluation
 from earlywarn.models.explain import with_risk_drivers
+from earlywarn.models.migration import MONTHS_BACK, tier_migration
+from earlywarn.models.review import adopt_models, review_release
 from earlywarn.models.scoring import score_applicants, search_blends
 from earlywarn.operators.auc import roc_auc, screening_auc
 from earlywarn.operators.reshape import ensure_groups
 from earlywarn.plans.inputs import Saved
-from earlywarn.plans.outputs import publish
-from earlywarn.sources.schemas import CATEGORY_COLUMNS, CUSTOMER, DATASET, DATASETS, LABEL, TEST, TRAIN
-from earlywarn.sources.tables import Tables
+from earlywarn.plans.outputs import destination, publish
+from earlywarn.sources.schemas import DATASET, DATASETS, LABEL, TEST, TRAIN
+from earlywarn.sources.tables import Tables, only
 
 
 def external_score_auc(spark: SparkSession, data_folder: str) -> DataFrame:
@@ -60,9 +62,37 @@ def served_versus_batch_tiers(spark: SparkSession, data_folder: str, saved: Save
 def segment_performance(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Compare flag rates and ranking quality across gender, family status and other categories."""
     tables = Tables(spark, data_folder)
-    scores = score_applicants(*saved.scoring_inputs(tables, [TRAIN])).select(CUSTOMER, "risk_score", "risk_tier")
-    applicants = tables.raw("application_train").select(CUSTOMER, LABEL, *CATEGORY_COLUMNS)
-    return evaluation.segment_performance(scores.join(applicants.hint("merge"), CUSTOMER), CATEGORY_COLUMNS)
+    scored = score_applicants(*saved.scoring_inputs(tables, [TRAIN]))
+    return evaluation.category_performance(scored, tables.raw("application_train"))
+
+
+def evaluate_saved_release(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, saved: Saved = Saved()
+) -> DataFrame:
+    """Review a saved release on stored features: ranking, tiers and calibration of both experts and their blend.
+
+    What is not ``saved`` yet is stored first: the features, and the trees in service with their best blend.
+    """
+    tables, folder = Tables(spark, data_folder), destination(spark, output_folder)
+    store, models = saved.store_folder or f"{folder}/features", saved.model_folder or f"{folder}/models"
+    if saved.store_folder is None:
+        write_feature_store(build_features(tables), store)
+    if saved.model_folder is None:
+        adopt_models(only(read_feature_store(spark, store), TRAIN), saved.models(tables), models)
+    return review_release(spark, store, models, tables.raw("application_train"), f"{folder}/review")
+
+
+def risk_tier_migration(
+    spark: SparkSession,
+    data_folder: str,
+    output_folder: str | None = None,
+    model_folder: str | None = None,
+    months_back: int = MONTHS_BACK,
+) -> DataFrame:
+    """Rescore everyone on the histories of three months earlier, to find who has since moved into a flagged tier."""
+    tables = Tables(spark, data_folder)
+    moves = tier_migration(tables, Saved(model_folder=model_folder).models(tables), months_back)
+    return publish(moves, output_folder, "tier_migration")
 
 
 def tier_driver_summary(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:

@@ -27,6 +27,11 @@ class Saved:
         wanted = [name for name in feature_names(store) if name in names]
         return store.where(F.col(DATASET).isin(*datasets)).select(*IDENTITY, *wanted)
 
+    def models(self, tables: Tables) -> ModelBundle:
+        if self.model_folder is None:
+            return bundle_in_service(tables.raw("expert_trees"))
+        return load_bundle(tables.spark, self.model_folder)
+
     def scoring_inputs(
         self, tables: Tables, datasets: Sequence[str], with_lists_of: Collection[str] = ()
     ) -> tuple[DataFrame, ModelBundle]:
@@ -34,10 +39,7 @@ class Saved:
 
         For the experts in ``with_lists_of``, the features that they may use but do not are included too.
         """
-        if self.model_folder is None:
-            bundle = bundle_in_service(tables.raw("expert_trees"))
-        else:
-            bundle = load_bundle(tables.spark, self.model_folder)
+        bundle = self.models(tables)
         wanted = bundle.inputs.union(*(bundle.routing[expert] for expert in with_lists_of))
         return self.features(tables, datasets, wanted), bundle
 

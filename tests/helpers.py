@@ -32,6 +32,16 @@ def write_inputs(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def stumps(**splits: tuple[str, float, float, float]) -> list[dict]:
+    """One tree per expert from its feature, threshold, and the probabilities below it or at null, and from it on."""
+    trees = []
+    for expert, (feature, threshold, *probabilities) in splits.items():
+        root = {"node": 0, "feature": feature, "threshold": threshold, "if_less": 1, "if_not_less": 2, "if_null": 1}
+        leaves = [{"node": n, "leaf_value": math.log(p / (1 - p)), "cover": 1} for n, p in enumerate(probabilities, 1)]
+        trees.append({"tree_id": len(trees), "expert": expert, "fold": 1, "nodes": [root | {"cover": 2}, *leaves]})
+    return trees
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
