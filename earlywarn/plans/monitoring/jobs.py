@@ -13,13 +13,16 @@ from earlywarn.streaming import archive, views
 from earlywarn.streaming.daily_alerts import DailyAlerts
 from earlywarn.streaming.event_time import EventTimeMonitor
 from earlywarn.streaming.feed import FeedIntake, FeedMonitor, feed_stream
+from earlywarn.streaming.inbox import AlertInbox
 from earlywarn.streaming.monitor import EVERY_EVENT, Monitor, View
 from earlywarn.streaming.rules import WATCHED, WATCHES
-from earlywarn.streaming.runner import catch_up, deliver, inbox_of, replay
+from earlywarn.streaming.runner import catch_up, deliver, inbox_of, replay, wait_until_idle
 
 # Waiting for late events matters only between micro-batches, so the event-time job takes more of them.
 EVENT_TIME_DELIVERIES = 8
 
+POLLING_INTERVAL = "200 milliseconds"
+
 
 def parse_transaction_feed(
     spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
@@ -46,6 +49,21 @@ def monitor_transaction_feed(
     return _monitor_feed(_feed(spark, data_folder), folders, history=None).publish_states()
 
 
+def monitor_alert_inbox(
+    spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
+) -> DataFrame:
+    """Show every feed alert as a message beside its customer's current state, while the monitor keeps running."""
+    output, checkpoint = stream_folders(spark, output_folder, checkpoint_folder)
+    feed = FeedMonitor(spark, inbox_of(checkpoint), output, checkpoint, numbered=True)
+    running = feed.start(POLLING_INTERVAL, states_every=0)
+    try:
+        for _ in deliver(_feed(spark, data_folder), "line_id", checkpoint, file_format="json"):
+            wait_until_idle(running)
+        return publish(AlertInbox(spark, output).messages(), output, "alert_inbox")
+    finally:
+        running.stop()
+
+
 def monitor_warm_start(
     spark: SparkSession, data_folder: str, output_folder: str | None = None, checkpoint_folder: str | None = None
 ) -> DataFrame:

@@ -68,6 +68,14 @@ def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
     return [marker.getPath().getParent().toString() for marker in found]
 
 
+def hand_over(spark: SparkSession, staged: str, location: str) -> None:
+    """Give a folder that was just written its final name. All its files appear at once where renames are atomic."""
+    (filesystem, source), (_, target) = locate(spark, staged), locate(spark, location)
+    filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise OSError(f"cannot rename {staged} to {location}")
+
+
 def write_file(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small file, such as settings, in place of any earlier one."""
     filesystem, path = locate(spark, location)

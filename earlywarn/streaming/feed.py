@@ -14,6 +14,7 @@ from earlywarn.streaming.monitor import Monitor
 from earlywarn.streaming.rules import Rules
 from earlywarn.streaming.views import RAISES_ALERT, customer_stories, readable_alerts, zone_notices
 
+CURRENT_STATES = "current_states"
 STATES_EVERY = 10
 
 # Bare lines are numbered from batch id * 2^40, so that numbers keep rising from batch to batch.
@@ -60,8 +61,8 @@ class FeedIntake:
 class FeedMonitor:
     """The whole monitor over a folder of JSON lines; a run continues where the last one stopped.
 
-    ``output_folder`` receives ``transactions``, ``quarantine``, ``ledger``, ``alerts`` and ``zones``
-    batch by batch. An event's ``event_id`` is the number of its line.
+    ``output_folder`` receives ``transactions``, ``quarantine``, ``ledger``, ``alerts``, ``zones`` and
+    ``current_states`` batch by batch; an ``AlertInbox`` reads them. An event's ``event_id`` is the number of its line.
     """
 
     def __init__(
@@ -84,6 +85,7 @@ class FeedMonitor:
             views={"alerts": readable_alerts, "zones": zone_notices},
             record=f"stream_zone IS NOT NULL OR {RAISES_ALERT}",
             rules=rules,
+            state_folder=f"{output_folder}/{CURRENT_STATES}",
         )
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
@@ -94,12 +96,13 @@ class FeedMonitor:
     def start(self, every: str, states_every: int = STATES_EVERY) -> StreamingQuery:
         """Keep running, looking for new files at an interval like ``"1 minute"``.
 
-        The states are published after the first batch and then after every ``states_every`` batches.
+        ``customer_states``, which lists all alerts so far, is rewritten after the first batch and then after every
+        ``states_every`` batches, or never if that is 0.
         """
 
         def handle(lines: DataFrame, batch_id: int) -> None:
             self(lines, batch_id)
-            if batch_id % states_every == 0:
+            if states_every and batch_id % states_every == 0:
                 self.publish_states()
 
         return runner.start(self.stream, handle, self.checkpoint_folder, every)

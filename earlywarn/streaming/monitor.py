@@ -1,6 +1,6 @@
 """The transaction monitor: a micro-batch handler that carries every customer's state forward.
 
-State is a keyed table in the checkpoint folder rather than Spark's per-key state store. That store
+State is a keyed table, by default in the checkpoint folder, rather than Spark's per-key state store. That store
 hands all of a key's events to one task, and one pooled account can hold a third of the stream.
 """
 
@@ -28,6 +28,11 @@ View = Callable[[DataFrame], DataFrame]
 EVERY_EVENT = "true"
 
 
+def state_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The customers' states; version n is that after n batches."""
+    return KeyedTable(spark, folder, {CUSTOMER_ID: "string", **STATE}, [CUSTOMER_ID])
+
+
 class Monitor:
     """Applies the rules to each micro-batch of transactions.
 
@@ -48,6 +53,7 @@ class Monitor:
         order: Sequence[str] = BY_ARRIVAL,
         segment_rows: int = SEGMENT_ROWS,
         part_rows: int = PART_ROWS,
+        state_folder: str | None = None,
     ):
         self.checkpoint_folder = checkpoint_folder
         self.part_rows = part_rows
@@ -58,9 +64,7 @@ class Monitor:
         self.segment_rows = segment_rows
         self.ledger = AppendTable(spark, f"{output_folder}/ledger")
         self.tables = {name: AppendTable(spark, f"{output_folder}/{name}") for name in self.views}
-        self.state = KeyedTable(
-            spark, f"{checkpoint_folder}/customers", {CUSTOMER_ID: "string", **STATE}, [CUSTOMER_ID]
-        )
+        self.state = state_table(spark, state_folder or f"{checkpoint_folder}/customers")
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         if not self.ledger.has(batch_id):

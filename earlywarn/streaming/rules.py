@@ -26,12 +26,12 @@ SEVERITIES = {
     "failed_debit": "CRITICAL",
 }
 
-# What each rule's alerts say to a reader; %d stands for the days of drift.
+# What each rule's alerts say to a reader after their severity; %d stands for the days of drift.
 MESSAGES = {
-    "salary_drift": "The salary came %d days later than usual.",
-    "utility_drift": "A utility bill was paid %d days later than usual.",
-    "cash_hoarding": "The customer keeps withdrawing cash.",
-    "failed_debit": "A debit bounced for lack of funds.",
+    "salary_drift": "late salary, received %d days later than usual.",
+    "utility_drift": "late bill, utilities paid %d days later than usual.",
+    "cash_hoarding": "cash hoarding, the customer keeps withdrawing cash.",
+    "failed_debit": "bounced debit, the account lacked the funds.",
 }
 
 HIGH_DRIFT_ZONE = 7

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earlywarn.sources.storage import finished_tables, read_file, write_file, write_table
+from earlywarn.sources.storage import finished_tables, hand_over, read_file, write_file, write_table
 
 # Called with a micro-batch and its id. After a stop it may get the last batch again.
 Handler = Callable[[DataFrame, int], None]
@@ -30,6 +30,13 @@ def catch_up(stream: DataFrame, handler: Handler, checkpoint_folder: str) -> Non
     start(stream, handler, checkpoint_folder).awaitTermination()
 
 
+def wait_until_idle(running: StreamingQuery) -> None:
+    """Wait until a running stream has handled every file that is there now, and leave it running."""
+    # The first wait can be ended by a look at the source that began just before the files arrived.
+    running.processAllAvailable()
+    running.processAllAvailable()
+
+
 def backlog_parts(
     batch: DataFrame, batch_id: int, arrival: str, checkpoint_folder: str, part_rows: int = PART_ROWS
 ) -> Iterator[tuple[int, DataFrame]]:
@@ -66,15 +73,17 @@ def deliver(
 ) -> Iterator[None]:
     """Land the rows that no earlier run has landed, in arrival order, pausing after each whole delivery.
 
-    A stream should catch up in those pauses. A file source knows only file times, so it could otherwise take
-    one delivery's files apart and out of order.
+    A stream should catch up in those pauses. A file source knows only file times, and could take one delivery's
+    files apart and out of order, so each is written beside the inbox and enters it whole.
     """
     spark, inbox = table.sparkSession, inbox_of(checkpoint_folder)
     landed = finished_tables(spark, inbox)
     last = spark.read.load(landed, file_format, table.schema).agg(F.max(arrival)).first()[0] if landed else None
     new = table if last is None else table.where(F.col(arrival) > last)
     for number, delivery in enumerate(in_arrival_order(new, arrival, deliveries), start=len(landed)):
-        write_table(delivery, inbox.removesuffix("*") + str(number), file_format=file_format, compression="snappy")
+        staged = f"{checkpoint_folder}/landing/{number}"
+        write_table(delivery, staged, file_format=file_format, compression="snappy")
+        hand_over(spark, staged, inbox.removesuffix("*") + str(number))
         yield
 
 

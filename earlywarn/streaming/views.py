@@ -75,7 +75,8 @@ def alert_log(ledger: DataFrame) -> DataFrame:
 
 def readable_alerts(ledger: DataFrame) -> DataFrame:
     """The ``alert_log`` with a ``message`` for the people who act on it."""
-    return derive(alert_log(ledger), {"message": f"format_string({lookup('rule', MESSAGES)}, drift_days)"})
+    templates = {rule: f"{SEVERITIES[rule]}: {text}" for rule, text in MESSAGES.items()}
+    return derive(alert_log(ledger), {"message": f"format_string({lookup('rule', templates)}, drift_days)"})
 
 
 def salary_drift_alerts(ledger: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from earlywarn.streaming.archive import late_event_impact, rebuild_states
 from earlywarn.streaming.daily_alerts import DailyAlerts
 from earlywarn.streaming.event_time import EventTimeMonitor
 from earlywarn.streaming.feed import FeedMonitor
+from earlywarn.streaming.inbox import AlertInbox
 from earlywarn.streaming.ledger import BY_ARRIVAL, BY_TIME, apply_rules, closing_states
 from earlywarn.streaming.monitor import EVERY_EVENT, Monitor, monitor_folder
 from earlywarn.streaming.rules import SEVERITIES
@@ -220,7 +221,8 @@ class TestRestart:
 
     def test_empty_inputs_give_empty_results(self, spark, tmp_path):
         folder = write_inputs(tmp_path)
-        for job in (jobs.monitor_transaction_feed, jobs.stream_daily_alerts, jobs.stream_event_time_monitor):
+        feeds = jobs.monitor_transaction_feed, jobs.monitor_alert_inbox
+        for job in (*feeds, jobs.stream_daily_alerts, jobs.stream_event_time_monitor):
             assert job(spark, folder).count() == 0
 
 
@@ -250,7 +252,8 @@ def test_bare_json_lines_apply_in_file_and_line_order_after_the_archive(spark, t
     (state,) = rows_of(feed.publish_states())
     assert_has(state, salary_drift_days=[2, 3, 105, 5], current_balance=134, stream_zone=9)
     assert column(feed.alerts(), "stream_zone", "event_id") == [7, 7, 9, 9]
-    assert column(feed.alerts(), "message", "event_id")[0] == "The salary came 2 days later than usual."
+    first_message = column(feed.alerts(), "message", "event_id")[0]
+    assert first_message == "EXCEPTION: late salary, received 2 days later than usual."
     assert column(feed.intake.quarantine.read(), "payload", "line_id") == ["{cut off", ""]
 
 
@@ -273,6 +276,40 @@ def test_a_running_monitor_picks_up_files_as_they_land(spark, tmp_path):
     assert column(spark.read.parquet(str(tmp_path / "output/customer_states")), "failed_emi", "customer_id") == [2]
 
 
+def test_the_inbox_follows_a_running_monitor_batch_by_batch_and_across_a_crash(spark, tmp_path):
+    output, checkpoint = str(tmp_path / "output"), str(tmp_path / "checkpoint")
+    inbox, lines = AlertInbox(spark, output), []
+
+    def land(*events: tuple[str, str]) -> None:
+        for customer, kind in events:
+            fields = {"timestamp": "2024-01-01T00:00:00Z", "merchant_category": "DINING", "amount": 1}
+            payload = json.dumps(fields | {"customer_id": customer, "type": kind, "balance_after": len(lines)})
+            lines.append({"line_id": len(lines), "payload": payload})
+        list(runner.deliver(table(spark, "transaction_feed", lines), "line_id", checkpoint, 1, "json"))
+
+    def crash(*_, **__):
+        raise RuntimeError("made-up outage")
+
+    feed = FeedMonitor(spark, runner.inbox_of(checkpoint), output, checkpoint, numbered=True)
+    running = feed.start("100 milliseconds", states_every=0)
+    try:
+        land(("A", FAILED), ("quiet", "DEBIT"))
+        runner.wait_until_idle(running)
+        assert column(inbox.states(), "stream_zone", "customer_id") == [9, None]
+        feed.monitor.state.upsert = crash
+        land(("A", FAILED), ("A", "DEBIT"))
+        with pytest.raises(StreamingQueryException, match="made-up outage"):
+            runner.wait_until_idle(running)
+    finally:
+        running.stop()
+    (only_alert,) = rows_of(inbox.messages())
+    assert_has(only_alert, message="CRITICAL: bounced debit, the account lacked the funds.", failed_emi=1)
+
+    FeedMonitor(spark, runner.inbox_of(checkpoint), output, checkpoint, numbered=True).catch_up()
+    expected = [{"line_id": line_id, "failed_emi": 2, "current_balance": 3.0} for line_id in (0, 2)]
+    assert_same_rows(inbox.messages().select(*expected[0]), expected)
+
+
 def test_lines_without_a_whole_envelope_are_quarantined_with_their_text(spark, tmp_path):
     fields = {"timestamp": "2024-01-01T00:00:00Z", "customer_id": "A", "merchant_category": "DINING", "amount": 1}
     bare = json.dumps(fields | {"type": FAILED, "balance_after": 0})
