@@ -10,8 +10,10 @@ from earlywarn.features.refresh import InstallmentProfiles
 from earlywarn.features.routing import SENSITIVE_FEATURES
 from earlywarn.features.store import build_features, read_feature_store, write_feature_store
 from earlywarn.models.boosting import Boosting
-from earlywarn.models.bundle import bundle_in_service, current_release, load_bundle
+from earlywarn.models.bundle import ModelBundle, bundle_in_service, current_release, load_bundle
+from earlywarn.models.migration import MONTHS_BACK
 from earlywarn.models.report import build_report
+from earlywarn.models.review import review_release
 from earlywarn.models.serving import serve
 from earlywarn.models.stopping import AUC, LOG_LOSS
 from earlywarn.models.training import train_models
@@ -24,9 +26,13 @@ from earlywarn.sources.quality import audit_columns
 from earlywarn.sources.schemas import DATASET, OPTIONAL_COLUMNS, TEST, TRAIN
 from earlywarn.sources.storage import write_table
 from earlywarn.sources.tables import Tables, only
+from earlywarn.streaming import runner
+from earlywarn.streaming.applications import ApplicationDesk, delivery_stream
 from earlywarn.streaming.feed import STATES_EVERY, FeedMonitor
+from earlywarn.streaming.inbox import AlertInbox
 
 SHOWN_ROWS = 20
+JOB_OPTIONS = ("store_folder", "model_folder", "checkpoint_folder", "tree_limit", "months_back")
 
 
 def load_csv(args: argparse.Namespace) -> None:
@@ -70,18 +76,31 @@ def report(args: argparse.Namespace) -> None:
     _show(spark.read.parquet(f"{args.output_folder}/top_features").orderBy("expert", "importance_rank"))
 
 
+def review(args: argparse.Namespace) -> None:
+    """Review a saved release on a feature store; the labelled Parquet applications name the segments."""
+    spark = build_session()
+    applications = spark.read.parquet(args.applications)
+    tiers = review_release(spark, args.store_folder, args.model_folder, applications, args.output_folder)
+    _show(tiers.orderBy("model", "mean_score"))
+
+
 def score(args: argparse.Namespace) -> None:
     """Answer a Parquet table of requests, which has a customer_id column."""
     spark = build_session()
-    if args.tree_table:
-        bundle = bundle_in_service(spark.read.parquet(args.model_folder))
-    else:
-        bundle = load_bundle(spark, args.model_folder)
     waiting = only(read_feature_store(spark, args.store_folder), TEST)
-    answers = serve(spark.read.parquet(args.requests), waiting, bundle, args.output_folder)
+    answers = serve(spark.read.parquet(args.requests), waiting, _models(args), args.output_folder)
     _show(answers.groupBy("found", "risk_tier").count())
 
 
+def score_deliveries(args: argparse.Namespace) -> None:
+    """Score the application files that arrive in a Parquet folder, continuing from the checkpoint."""
+    spark = build_session()
+    desk = ApplicationDesk(Tables(spark, args.data_folder), _models(args), args.output_folder, args.checkpoint_folder)
+    files = delivery_stream(spark, args.source_folder)
+    runner.start(files, desk, args.checkpoint_folder, args.every).awaitTermination()
+    _show(desk.scores.read().groupBy("risk_tier").count())
+
+
 def monitor(args: argparse.Namespace) -> None:
     """Watch a folder of JSON-lines transactions, continuing from the checkpoint."""
     spark = build_session()
@@ -95,6 +114,12 @@ def monitor(args: argparse.Namespace) -> None:
         _show(feed.publish_states().groupBy("stream_zone").count())
 
 
+def inbox(args: argparse.Namespace) -> None:
+    """Show the newest alerts of a monitor, running or not, beside their customers' current states."""
+    messages = AlertInbox(build_session(), args.monitor_folder).messages()
+    messages.orderBy("line_id", "alert_no", ascending=False).drop("rule", "severity").show(SHOWN_ROWS, truncate=False)
+
+
 def jobs(args: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in JOBS.items():
@@ -104,11 +129,10 @@ def jobs(args: argparse.Namespace) -> None:
 def run(args: argparse.Namespace) -> None:
     """Run a ready-made job and write what it returns as the table result."""
     job = JOBS[args.job]
-    given = {name: getattr(args, name) for name in ("checkpoint_folder", "tree_limit")}
-    options = {name: value for name, value in given.items() if value is not None}
-    if args.store_folder or args.model_folder:
-        options["saved"] = Saved(args.store_folder, args.model_folder)
     parameters = inspect.signature(job).parameters
+    options = {name: getattr(args, name) for name in JOB_OPTIONS if getattr(args, name) is not None}
+    if "saved" in parameters:
+        options["saved"] = Saved(options.pop("store_folder", None), options.pop("model_folder", None))
     if unused := options.keys() - parameters.keys():
         raise SystemExit(f"{args.job} does not take {', '.join(sorted(unused))}")
     if "output_folder" in parameters:
@@ -144,26 +168,42 @@ def main(argv: Sequence[str] | None = None) -> None:
     added.add_argument("--exclude-sensitive", action="store_true", help="use no gender, family status or age")
 
     command(report, "model_folder", "output_folder")
+    command(review, "store_folder", "model_folder", "applications", "output_folder")
 
     added = command(score, "requests", "store_folder", "model_folder", "output_folder")
     added.add_argument("--tree-table", action="store_true", help="model_folder is a bare table of trees")
 
+    folders = "source_folder", "data_folder", "model_folder", "output_folder", "checkpoint_folder"
+    added = command(score_deliveries, *folders)
+    added.add_argument("--tree-table", action="store_true", help="model_folder is a bare table of trees")
+    added.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
     added = command(monitor, "source_folder", "output_folder", "checkpoint_folder")
     added.add_argument("--numbered", action="store_true", help="lines are objects of line_id and payload")
     added.add_argument("--archive", help="Parquet transactions from which a new monitor takes its state")
     added.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-    added.add_argument("--states-every", type=int, default=STATES_EVERY, help="batches between published states")
+    added.add_argument("--states-every", type=int, default=STATES_EVERY, help="batches between full alert lists")
+
+    command(inbox, "monitor_folder")
 
     command(jobs)
     added = command(run, "job", "data_folder", "output_folder")
     added.add_argument("--store-folder", help="read this feature store instead of building features")
-    added.add_argument("--model-folder", help="use these trained models instead of the table expert_trees")
+    added.add_argument("--model-folder", help="releases to use instead of the table expert_trees, or to train into")
     added.add_argument("--checkpoint-folder", help="of a streaming job; default: inside the output folder")
     added.add_argument("--tree-limit", type=int, help=f"of a training job; default: {Boosting.tree_limit}")
+    added.add_argument("--months-back", type=int, help=f"of risk_tier_migration; default: {MONTHS_BACK}")
 
     args = parser.parse_args(argv)
     args.action(args)
 
 
+def _models(args: argparse.Namespace) -> ModelBundle:
+    spark = build_session()
+    if args.tree_table:
+        return bundle_in_service(spark.read.parquet(args.model_folder))
+    return load_bundle(spark, args.model_folder)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=40)

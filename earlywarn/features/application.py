@@ -107,6 +107,6 @@ def with_category_codes(applicants: DataFrame, vocabulary: DataFrame | None = No
     return encode_categories(applicants, CATEGORY_COLUMNS, vocabulary)
 
 
-def application_features(coded: DataFrame) -> DataFrame:
-    """Dataset, id, label and all application features of applicants with category codes."""
-    return coded.selectExpr(DATASET, CUSTOMER, LABEL, *aliased(application_formulas(coded.columns)))
+def application_features(coded: DataFrame, keep: Sequence[str] = (DATASET, CUSTOMER, LABEL)) -> DataFrame:
+    """The columns ``keep`` and all application features of applicants with category codes."""
+    return coded.selectExpr(*keep, *aliased(application_formulas(coded.columns)))

@@ -1,7 +1,7 @@
 """The feature store: one row per applicant with dataset, id, label and 101 features."""
 
 from collections.abc import Callable, Collection, Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +98,12 @@ def base_features(
     return materialize(null_non_finite(kept), "features")
 
 
+def history_profiles(tables: Tables) -> DataFrame:
+    """The history features of every customer who has any history, whether or not they have applied."""
+    profiles = [history.build(*map(tables.clean, history.tables)) for history in HISTORIES]
+    return null_non_finite(reduce(lambda joined, more: joined.join(more.hint("merge"), CUSTOMER, "full"), profiles))
+
+
 def coded_applicants(tables: Tables, datasets: Sequence[str] = DATASETS, fit_on: str | None = None) -> DataFrame:
     """Applicants with category codes, from each dataset's own values or those of ``fit_on``."""
     shared = fit_vocabulary(tables.applicants([fit_on]), CATEGORY_COLUMNS) if fit_on else None

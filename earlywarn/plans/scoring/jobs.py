@@ -11,6 +11,7 @@ from earlywarn.plans.inputs import Saved, requested_ids
 from earlywarn.plans.outputs import destination, publish, stream_folders
 from earlywarn.sources.schemas import CUSTOMER, DATASET, DATASETS, TEST, TRAIN
 from earlywarn.sources.tables import Tables, only
+from earlywarn.streaming.applications import ApplicationDesk
 from earlywarn.streaming.requests import RequestDesk
 from earlywarn.streaming.runner import replay
 
@@ -91,6 +92,21 @@ def stream_score_requests(
     return desk.answers.read()
 
 
+def score_delivered_applications(
+    spark: SparkSession,
+    data_folder: str,
+    output_folder: str | None = None,
+    checkpoint_folder: str | None = None,
+    model_folder: str | None = None,
+) -> DataFrame:
+    """Score new and corrected applications as branch files arrive, keeping each applicant's current tier and action."""
+    tables = Tables(spark, data_folder)
+    output, checkpoint = stream_folders(spark, output_folder, checkpoint_folder)
+    desk = ApplicationDesk(tables, Saved(model_folder=model_folder).models(tables), output, checkpoint)
+    replay(tables.raw("application_files"), "file_id", desk, checkpoint)
+    return desk.scores.read()
+
+
 def feature_attributions(spark: SparkSession, data_folder: str, saved: Saved = Saved()) -> DataFrame:
     """Split every test applicant's score under each serving model into a share per feature."""
     features, bundle = saved.scoring_inputs(Tables(spark, data_folder), [TEST])

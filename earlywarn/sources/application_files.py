@@ -66,10 +66,7 @@ def parse_records(files: DataFrame) -> DataFrame:
 def ingest_files(files: DataFrame, output_folder: str) -> DataFrame:
     """Write ``applications`` and ``quarantine`` in place of earlier ones, and return the first."""
     records = materialize(parse_records(files), "records")
-    tables = {
-        "applications": accepted(records),
-        "quarantine": records.where("reason IS NOT NULL").select("file_id", "line_no", "text", "reason"),
-    }
+    tables = {"applications": accepted(records), "quarantine": rejected(records)}
     return write_tables(tables, output_folder)["applications"]
 
 
@@ -77,6 +74,10 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where("reason IS NULL").drop("text", "reason")
 
 
+def rejected(records: DataFrame) -> DataFrame:
+    return records.where("reason IS NOT NULL").select("file_id", "line_no", "text", "reason")
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: what became of its records, and where its header departs from the usual layout."""
     counts = {
@@ -110,17 +111,18 @@ def merge_applications(table: KeyedTable, records: DataFrame) -> None:
     The last line of the last file wins, also against what is already stored. Deliveries may
     therefore be repeated, split up or merged out of order without changing the outcome.
     """
-    winners = newest_rows(records, [CUSTOMER], Recency(rows=1, time="file_id", ties=("line_no DESC",)))
-    stored = table.read(among=records).selectExpr(
-        CUSTOMER, "merge_action AS earlier_action", "struct(file_id, line_no) AS earlier_source"
-    )
-    newer = winners.join(stored, CUSTOMER, "left").where(
-        "earlier_source.file_id IS NULL OR struct(file_id, line_no) > earlier_source"
-    )
-    action = "if(earlier_action IN ('kept', 'updated'), 'updated', 'inserted')"
+    newer = newer_records(records, table.read(among=records))
+    action = "if(earlier.merge_action IN ('kept', 'updated'), 'updated', 'inserted')"
     table.upsert(derive(newer, {"merge_action": action}), table.latest_version() + 1)
 
 
+def newer_records(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each applicant's last record, unless their ``stored`` row, added as ``earlier``, is from that line or later."""
+    winners = newest_rows(records, [CUSTOMER], Recency(rows=1, time="file_id", ties=("line_no DESC",)))
+    paired = winners.join(stored.selectExpr(CUSTOMER, "struct(*) AS earlier").hint("merge"), CUSTOMER, "left")
+    return paired.where("earlier.file_id IS NULL OR (file_id, line_no) > (earlier.file_id, earlier.line_no)")
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     names = f"transform({raw_fields('heading')}, name -> lower({unquote('name')}))"
     header = {"heading": first_line("csv_text"), "header": f"if(heading <> '', {names}, array())"}

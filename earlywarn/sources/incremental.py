@@ -9,6 +9,7 @@ stream that uses it, and a stream with another checkpoint fails instead of havin
 """
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,6 +103,12 @@ class KeyedTable:
         self.snapshot_every = snapshot_every
         self._bucket = F.pmod(F.xxhash64(*(F.col(key).cast(layout[key]) for key in keys)), F.lit(BUCKETS))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, folder: str, keys: Sequence[str]) -> Self:
+        """Open a table that has been written to, taking its layout from the files."""
+        log = AppendTable(spark, folder)
+        return cls(spark, folder, dict(log.read(log.steps()[-1:]).drop(BUCKET).dtypes), keys)
+
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace the rows of ``changes``, which has one row per key."""
         if self.has(version):
