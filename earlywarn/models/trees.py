@@ -56,7 +56,7 @@ def tree_table(spark: SparkSession, models: Iterable[TreeModel]) -> DataFrame:
     """The table that ``read_models`` reads."""
     trees = [(model, tree) for model in models for tree in model.trees]
     rows = [
-        (tree_id, model.expert, model.fold, _unpack(tree, model.features))
+        (tree_id, model.expert, model.fold, node_records(tree, model.features))
         for tree_id, (model, tree) in enumerate(trees)
     ]
     return constant_table(spark, rows, ddl(TREE))
@@ -73,7 +73,8 @@ def _pack(node: dict, features: Sequence[str]) -> tuple:
     return tuple(split[field] for field in NODE.names)
 
 
-def _unpack(tree: np.ndarray, features: Sequence[str]) -> list[dict]:
+def node_records(tree: np.ndarray, features: Sequence[str]) -> list[dict]:
+    """A tree as the ``nodes`` of a tree table."""
     nodes = []
     for index, record in enumerate(tree.tolist()):
         node = dict(zip(NODE.names, record), node=index)
