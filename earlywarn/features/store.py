@@ -74,7 +74,7 @@ def base_features(
     all customers, so when only they are wanted, other customers' history is dropped at the scan.
     """
     wanted = set(features)
-    customers = None if TRAIN in datasets else _ids_if_few(tables.applicants(datasets))
+    customers = None if TRAIN in datasets else _ids_if_few(tables.applicants(datasets).select(CUSTOMER))
 
     def form_features() -> DataFrame:
         if wanted.isdisjoint(CATEGORY_COLUMNS):
@@ -89,6 +89,8 @@ def base_features(
         owned, *further = map(tables.clean, history.tables)
         if customers is not None:
             owned = owned.join(customers, CUSTOMER, "left_semi")
+            if further and (credits := _ids_if_few(owned.select(bureau.CREDIT))) is not None:
+                further = [months.join(credits, bureau.CREDIT, "left_semi") for months in further]
         return history.build(owned, *further)
 
     parts = [form_features, *(partial(profile, h) for h in HISTORIES if wanted.intersection(h.features))]
@@ -136,6 +138,6 @@ def read_feature_store(spark: SparkSession, folder: str) -> DataFrame:
     return train.unionByName(align_columns(test, dict(train.dtypes)))
 
 
-def _ids_if_few(applicants: DataFrame) -> DataFrame | None:
+def _ids_if_few(ids: DataFrame) -> DataFrame | None:
     """The ids, marked for broadcast. A shuffled semi-join would pile a large history on one task."""
-    return F.broadcast(applicants.select(CUSTOMER)) if applicants.count() <= BROADCAST_IDS else None
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else None
