@@ -18,6 +18,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlywarn.functions.sql import derive, literal
 from earlywarn.llm import addressable_codes
 from earlywarn.llm.addressable_codes import Codes
 from earlywarn.llm.documents import doc_id, text
@@ -26,7 +27,8 @@ from earlywarn.llm.json_tokenizer import JsonTokenizer
 from earlywarn.llm.pretokens import IdCache
 from earlywarn.llm.workers import from_lists, gather, map_batches, to_lists
 from earlywarn.operators.ranking import running_totals
-from earlywarn.operators.skew import attach
+from earlywarn.operators.sampling import uniform_sample
+from earlywarn.operators.skew import MAX_CUTS, attach, count_up_to, shuffle_partitions
 from earlywarn.sources.storage import materialize, write_table
 
 MAGIC = b"TOKDAC01"
@@ -35,6 +37,9 @@ SEGMENTS = "_segments"
 # A segment ends with the batch that brings it to so many tokens, which bounds the memory of every task.
 SEGMENT_TOKENS = 1 << 20
 
+# So many ids per file are sampled to find where the files begin: at most 34 MB, with ``MAX_CUTS`` files.
+IDS_PER_FILE = 64
+
 _HEADER = struct.Struct("<8sII")
 _SEGMENT = "shard bigint, file string, offset bigint, documents bigint, tokens bigint"
 
@@ -51,7 +56,7 @@ def write_token_files(
     spark = documents.sparkSession
     encoder = spark.sparkContext.broadcast(_Encoder(Path(tokenizer_path).read_text("utf-8"), end_id))
     rows = documents.select(doc_id(), text().alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = _by_id_range(rows).sortWithinPartitions("doc_id", "text")
     write = partial(_write_shard, encoder, new_folder(spark, folder), segment_tokens)
     segments = materialize(map_batches(ordered, write, _SEGMENT), "segments")
     placed = running_totals(segments, [], ["offset"], {"end": "tokens"}, F.col("shard"))
@@ -102,6 +107,15 @@ class _Encoder:
         return IdCache(self.tokenizer.encode)
 
 
+def _by_id_range(rows: DataFrame) -> DataFrame:
+    """Partitions of consecutive ids. Spark's range partitioning would read all texts once more to find them."""
+    ids, files = rows.select("doc_id").dropna(), min(shuffle_partitions(rows), MAX_CUTS)
+    sample = np.unique(uniform_sample(ids, ["doc_id"], IDS_PER_FILE * files, ids.count()).toArrow()["doc_id"])
+    firsts = [int(part[0]) for part in np.array_split(sample, files)[1:] if len(part)]
+    placed = count_up_to(derive(rows, {"firsts": literal(firsts)}), "shard", "firsts", "doc_id", len(firsts))
+    return placed.drop("firsts").repartitionById(len(firsts) + 1, "shard").drop("shard")
+
+
 def _write_shard(
     encoder: Broadcast, folder: str, segment_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

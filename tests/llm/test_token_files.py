@@ -61,6 +61,14 @@ def test_odd_rows_round_trip_and_tokens_are_addressable(spark, tmp_path, many_sl
         write_token_files(documents(spark, []), tokenizer, folder, 2)
 
 
+@pytest.mark.parametrize("ids", [[None, None], [2**63 - 1, 0, -(2**63), 2**63 - 2, None, -1]], ids=["none", "extreme"])
+def test_any_ids_are_written_in_order(spark, tmp_path, ids):
+    rows = [(name, f"text {place}") for place, name in enumerate(ids)]
+    write_token_files(documents(spark, rows), jobs.tokenizer_file(jobs.BINARY_TOKENIZER), str(tmp_path), 2)
+    written = TokenFiles(spark, str(tmp_path)).documents().select("doc_id", "start", "token_ids")
+    assert written.orderBy("start").collect() == stream_of(rows, 2)
+
+
 def test_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), jobs.tokenizer_file(jobs.BINARY_TOKENIZER), str(tmp_path), 2)
     assert TokenFiles(spark, str(tmp_path)).documents().collect() == []
