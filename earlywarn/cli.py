@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from earlywarn.features.refresh import InstallmentProfiles
 from earlywarn.features.routing import SENSITIVE_FEATURES
 from earlywarn.features.store import build_features, read_feature_store, write_feature_store
-from earlywarn.models.boosting import Boosting
 from earlywarn.models.bundle import ModelBundle, bundle_in_service, current_release, load_bundle
 from earlywarn.models.migration import MONTHS_BACK
 from earlywarn.models.report import build_report
 from earlywarn.models.review import review_release
 from earlywarn.models.serving import serve
-from earlywarn.models.stopping import AUC, LOG_LOSS
+from earlywarn.models.settings import MEASURES, Boosting, read_settings
 from earlywarn.models.training import train_models
+from earlywarn.models.tuning import CANDIDATES, tune_experts
 from earlywarn.operators.cleaning import null_non_finite
 from earlywarn.plans.catalog import JOBS
 from earlywarn.plans.inputs import Saved
@@ -33,6 +33,11 @@ from earlywarn.streaming.inbox import AlertInbox
 
 SHOWN_ROWS = 20
 JOB_OPTIONS = ("store_folder", "model_folder", "checkpoint_folder", "tree_limit", "months_back")
+TRAINING_OPTIONS = {
+    **dict.fromkeys(("max_depth", "most_leaves", "smallest_leaf", "tree_limit", "patience", "seed"), {"type": int}),
+    **dict.fromkeys(("learning_rate", "row_share", "feature_share", "l1", "l2"), {"type": float}),
+    "stop_on": {"choices": (*MEASURES, *MEASURES.values())},
+}
 
 
 def load_csv(args: argparse.Namespace) -> None:
@@ -62,12 +67,21 @@ def train(args: argparse.Namespace) -> None:
     """Cross-validate and blend both experts, and save models, importances and predictions."""
     spark = build_session()
     exclude = SENSITIVE_FEATURES if args.exclude_sensitive else ()
-    settings = {"tree_limit": args.tree_limit} | ({"stop_on": args.stop_on} if args.stop_on else {})
-    train_models(spark, args.store_folder, args.model_folder, exclude, **settings)
+    per_expert = read_settings(spark, args.settings) if args.settings else None
+    settings = {name: getattr(args, name) for name in TRAINING_OPTIONS if getattr(args, name) is not None}
+    train_models(spark, args.store_folder, args.model_folder, exclude, per_expert, **settings)
     for name in ("fold_aucs", "tier_counts", "defaulter_capture"):
         _show(spark.read.parquet(f"{current_release(spark, args.model_folder)}/{name}"))
 
 
+def tune(args: argparse.Namespace) -> None:
+    """Compare settings of both experts on held-out applicants, and save the best for train --settings."""
+    spark = build_session()
+    candidates = read_settings(spark, args.candidates) if args.candidates else CANDIDATES
+    comparison = tune_experts(spark, args.store_folder, candidates, args.output_folder)
+    _show(comparison.drop("trees").orderBy("expert", "candidate"))
+
+
 def report(args: argparse.Namespace) -> None:
     """Turn a training run's saved files into report tables."""
     spark = build_session()
@@ -163,9 +177,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     added.add_argument("--delivery", type=int, required=True, help="a delivery applied before is ignored")
 
     added = command(train, "store_folder", "model_folder")
-    added.add_argument("--tree-limit", type=int, default=Boosting.tree_limit, help="default: %(default)s")
-    added.add_argument("--stop-on", choices=(AUC, LOG_LOSS), help="stop both experts on this measure")
+    added.add_argument("--settings", help="a JSON file of each expert's settings, such as tune saves")
     added.add_argument("--exclude-sensitive", action="store_true", help="use no gender, family status or age")
+    for_both = added.add_argument_group("settings for both experts, which override the file")
+    for name, accepted in TRAINING_OPTIONS.items():
+        for_both.add_argument(f"--{name.replace('_', '-')}", **accepted)
+
+    added = command(tune, "store_folder", "output_folder")
+    added.add_argument("--candidates", help="a JSON file with a list of objects, each of settings to try")
 
     command(report, "model_folder", "output_folder")
     command(review, "store_folder", "model_folder", "applications", "output_folder")

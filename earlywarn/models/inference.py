@@ -4,13 +4,12 @@ Trees are applied to Arrow batches rather than written out as ``CASE`` expressio
 realistic size makes a method too long for the JVM to compile.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from earlywarn.models import tree_math
@@ -33,22 +32,7 @@ def margins(models: Sequence[TreeModel]) -> Column:
                 margin += tree_math.leaf_values(tree, own)
         return result
 
-    return _over_batches(compute, inputs)
-
-
-def staged_margins(models: Sequence[TreeModel]) -> Column:
-    """An array with the log-odds after every tree of the first model, then of the second, and so on."""
-    inputs = _inputs(models)
-    forests = [(_places(model, inputs), model.trees) for model in models]
-
-    def compute(values: np.ndarray) -> np.ndarray:
-        stages = []
-        for places, trees in forests:
-            own = values[places]
-            stages.append(np.cumsum([tree_math.leaf_values(tree, own) for tree in trees], axis=0))
-        return np.concatenate(stages)
-
-    return _over_batches(compute, inputs)
+    return over_batches(compute, inputs)
 
 
 def held_out_margins(models: Sequence[TreeModel], fold: str) -> Column:
@@ -64,37 +48,7 @@ def held_out_margins(models: Sequence[TreeModel], fold: str) -> Column:
             result[0, rows] = sum(tree_math.leaf_values(tree, own) for tree in trees)
         return result
 
-    return _over_batches(compute, [*inputs, fold])
-
-
-def with_covers(rows: DataFrame, models: Sequence[TreeModel], fold: str, weight: str) -> list[TreeModel]:
-    """The models with each node's cover: the ``weight`` that reaches it from outside the model's own fold."""
-    inputs = _inputs(models)
-    forests = [(model.fold, _places(model, inputs), model.trees) for model in models]
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = [[np.zeros(len(tree)) for tree in trees] for *_, trees in forests]
-        for batch in batches:
-            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            for (number, places, trees), covers in zip(forests, totals):
-                own = values[np.ix_([*places, -1], values[-2] != number)]
-                for tree, cover in zip(trees, covers):
-                    cover += np.bincount(tree_math.leaves(tree, own), own[-1], len(tree))
-        covers = np.concatenate([cover for covers in totals for cover in covers])
-        yield pa.record_batch({"node": np.arange(len(covers)), "cover": covers})
-
-    doubles = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in (*inputs, fold, weight)))
-    summed = doubles.mapInArrow(weigh, "node bigint, cover double").groupBy("node").agg(F.sum("cover").alias("cover"))
-    at_leaves = iter(summed.toArrow().sort_by("node")["cover"].to_numpy())
-
-    def covered(tree: np.ndarray) -> np.ndarray:
-        tree, covers = tree.copy(), np.fromiter(at_leaves, float, len(tree))
-        for split in np.flatnonzero(tree["feature"] != tree_math.LEAF)[::-1]:
-            covers[split] = covers[tree["if_less"][split]] + covers[tree["if_not_less"][split]]
-        tree["cover"] = covers
-        return tree
-
-    return [replace(model, trees=tuple(map(covered, model.trees))) for model in models]
+    return over_batches(compute, [*inputs, fold])
 
 
 def attributions(model: TreeModel, features: Sequence[str]) -> Column:
@@ -109,11 +63,11 @@ def attributions(model: TreeModel, features: Sequence[str]) -> Column:
         result[places] = totals
         return result
 
-    return _over_batches(compute, model.features)
+    return over_batches(compute, model.features)
 
 
-def _over_batches(compute: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]) -> Column:
-    """Apply a function from (columns x rows) to (results x rows), giving an array per row."""
+def over_batches(compute: Callable[[np.ndarray], np.ndarray], columns: Sequence[str], kind: str = "double") -> Column:
+    """Apply a function from (columns x rows) to (results x rows), giving an array of ``kind`` per row."""
 
     def apply(batch: pa.Array) -> pa.Array:
         values = np.empty((len(columns), len(batch)))
@@ -125,7 +79,7 @@ def _over_batches(compute: Callable[[np.ndarray], np.ndarray], columns: Sequence
 
     # The constant keeps the struct from being empty for a model that never splits.
     fields = ", ".join([*(f"double(`{name}`)" for name in columns), "true"])
-    return F.arrow_udf(apply, "array<double>")(F.expr(f"struct({fields})"))
+    return F.arrow_udf(apply, f"array<{kind}>")(F.expr(f"struct({fields})"))
 
 
 def _inputs(models: Sequence[TreeModel]) -> list[str]:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import closing
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,38 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+class WorkingTable:
+    """A cached table that a loop replaces again and again, for use in a ``with`` block.
+
+    Each version is stored, which cuts its lineage, and cached in the form that ``arrange`` gives it. The version
+    before is dropped from both memory and disk, so neither grows with the loop's length.
+    """
+
+    def __init__(self, label: str, arrange: Callable[[DataFrame], DataFrame]):
+        self._label, self._arrange = label, arrange
+        self._current: tuple[DataFrame, str] | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, self._label)
+        cached = self._arrange(write_table(rows, f"{folder}/rows")).persist()
+        self._drop()
+        self._current = cached, folder
+        return cached
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._drop()
+
+    def _drop(self) -> None:
+        if self._current:
+            (cached, folder), self._current = self._current, None
+            cached.unpersist()
+            filesystem, path = locate(cached.sparkSession, folder)
+            filesystem.delete(path, True)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder on shared storage, which is removed when the application ends."""
     folder = f"{_shared_root(spark)}/earlywarn-{label}-{uuid.uuid4().hex}"

@@ -19,7 +19,7 @@ def test_features_training_report_and_scoring(spark, tmp_path):
     store, models, report, served = (str(tmp_path / name) for name in ("store", "models", "report", "served"))
 
     main(["features", data, store, "--frozen"])
-    main(["train", store, models, "--tree-limit", "1", "--exclude-sensitive"])
+    main(["train", store, models, "--tree-limit", "1", "--l1", "0", "--l2", "0", "--exclude-sensitive"])
     main(["report", models, report])
     main(["score", f"{data}/score_requests.parquet", store, models, served])
 

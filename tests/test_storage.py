@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from earlywarn.sources.incremental import BUCKET, AppendTable, KeyedTable
-from earlywarn.sources.storage import SHARED_FOLDER_SETTING, SUCCESS_MARKER, scratch_folder, write_table
+from earlywarn.sources.storage import SHARED_FOLDER_SETTING, SUCCESS_MARKER, WorkingTable, scratch_folder, write_table
 from tests.helpers import column, rows_of, table
 
 LAYOUT = {"key": "int", "value": "string"}
@@ -38,6 +38,15 @@ def test_writing_a_table_replaces_the_earlier_one(spark, tmp_path):
     assert contents(write_table(changes(spark, {3: "new"}), str(tmp_path / "table"))) == [(3, "new")]
 
 
+def test_a_working_table_keeps_one_version_and_can_rebuild_its_cache(spark):
+    with WorkingTable("test", lambda rows: rows.repartition(2)) as working:
+        first = working.replace(changes(spark, {1: "a"}))
+        files = [Path(name.removeprefix("file:")) for name in first.unpersist().select("key").inputFiles()]
+        second = working.replace(first.selectExpr("key + 1 AS key", "value"))
+        assert files and not any(path.exists() for path in files)
+        assert contents(second) == contents(second.unpersist(blocking=True).select("*")) == [(2, "a")]
+
+
 def test_a_finished_step_is_not_written_twice(spark, tmp_path):
     log = AppendTable(spark, str(tmp_path))
     for step, key in [(0, 1), (1, 2), (1, 3)]:

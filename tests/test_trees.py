@@ -2,10 +2,14 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
-
-from earlywarn.models.boosting import export_trees, input_vector
-from earlywarn.models.inference import attributions, held_out_margins, margins, staged_margins, with_covers
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
+
+from earlywarn.models.binning import binned, fit_edges, with_thresholds
+from earlywarn.models.boosting import Booster
+from earlywarn.models.inference import attributions, held_out_margins, margins
+from earlywarn.models.settings import Boosting
+from earlywarn.models.stopping import AUC
 from earlywarn.models.trees import TreeModel, read_models, tree_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, column, rows_of, table
@@ -81,14 +85,9 @@ def test_margins_follow_thresholds_and_nulls(spark, stored, forests, applicants)
 
 def test_each_row_is_scored_by_the_model_of_its_fold(spark, stored, forests, applicants):
     columns = brute_force.feature_columns(applicants, FEATURES)
-    stages = {
-        fold: np.array([brute_force.margins(forest[:count], columns) for count in (1, 2, 3, 4)])
-        for fold, forest in forests.items()
-    }
+    by_fold = {fold: brute_force.margins(forest, columns) for fold, forest in forests.items()}
     models = read_models(stored)
-    staged = per_applicant(spark, applicants, staged_margins(models))
-    np.testing.assert_array_equal(staged, np.concatenate(list(stages.values())).T)
-    expected = [stages[row["fold"]][3:, row["id"]] for row in applicants]
+    expected = [[by_fold[row["fold"]][row["id"]]] for row in applicants]
     np.testing.assert_array_equal(per_applicant(spark, applicants, held_out_margins(models, "fold")), expected)
 
 
@@ -102,22 +101,27 @@ def test_attributions_are_exact_shapley_values(spark, stored, forests, applicant
     assert not got[:, [name not in model.features for name in FEATURES]].any()
 
 
-def test_an_exported_model_scores_as_mllib_does(spark):
+def test_a_tree_on_bins_divides_applicants_as_mllib_does(spark):
     draw = random.Random(7)
-    records = [{"id": n, "a": draw.choice([None, 0.0, 2.0, 4.0]), "b": draw.gauss(0, 1)} for n in range(600)]
-    labelled = table(spark, LAYOUT, records).selectExpr("*", "int(nvl(a, 3) + b + id % 2 > 3) AS label")
-    fitted = RandomForestRegressor(numTrees=4, maxDepth=3).fit(labelled.withColumn("features", input_vector("ab")))
-    model = TreeModel("x", 1, ("a", "b"), export_trees(fitted, scale=1 / 4))
-
-    # 1 and 3 lie exactly on thresholds, halfway between the values seen in training.
-    probes = table(spark, LAYOUT, records + [{"a": a, "b": b} for a in (1.0, 3.0, -9.0) for b in (None, 0.0)])
-    both = fitted.transform(probes.withColumn("features", input_vector("ab"))).select(
-        "prediction", margins([model])[0].alias("ours")
-    )
-    for row in rows_of(both):
-        assert row["ours"] == pytest.approx(row["prediction"], abs=1e-12)
-
-    (covered,) = with_covers(labelled.selectExpr("a", "b", "id % 3 AS part", "2D AS weight"), [model], "part", "weight")
-    trained_on = rows_of(labelled.where("id % 3 <> 1").select(margins([model])[0].alias("margin")))
-    assert covered.trees[0]["cover"][0] == 800
-    assert covered.base_value == pytest.approx(np.mean([row["margin"] for row in trained_on]))
+    records = [{"id": n, "fold": 1, "a": draw.choice([None, 0.0, 2.0, 4.0]), "b": draw.gauss(0, 1)} for n in range(600)]
+    edges = fit_edges(table(spark, LAYOUT, records), "ab", [2], 32)[2]
+    state = "id AS sk_id_curr", "int(nvl(a, 3) + b + id % 2 > 3) AS target", "2D AS weight", "0D AS margin"
+
+    def prepared(rows: list[dict]):
+        with_bins = table(spark, LAYOUT, rows).selectExpr("*", *state).withColumn("bins", binned("ab", edges))
+        return with_bins.withColumn("features", array_to_vector(with_bins["bins"].cast("array<double>")))
+
+    fitted = DecisionTreeRegressor(labelCol="target", maxDepth=3, minInstancesPerNode=50).fit(prepared(records))
+    settings = Boosting(3, AUC, learning_rate=1, row_share=1, feature_share=1, l1=0, l2=0)
+    (tree,) = Booster(settings).grow(prepared(records), 1)
+    model = TreeModel("x", 1, ("a", "b"), (with_thresholds(tree, "ab", edges),))
+
+    # Besides the training rows: unseen values, and values exactly on thresholds.
+    probes = records + [{"a": a, "b": b} for a in (1.0, 3.0, -9.0) for b in (None, *edges["b"])]
+    for row in rows_of(fitted.transform(prepared(probes)).select("prediction", margins([model])[0].alias("ours"))):
+        # From even odds, a Newton step is four times the mean gradient.
+        assert row["ours"] == pytest.approx(4 * (row["prediction"] - 0.5), abs=1e-12)
+
+    trained_on = rows_of(prepared(records).select(margins([model])[0].alias("margin")))
+    assert model.trees[0]["cover"][0] == 1_200
+    assert model.base_value == pytest.approx(np.mean([row["margin"] for row in trained_on]))
