@@ -21,6 +21,10 @@ JOBS = {
         jobs.web_archive_index,
         jobs.common_line_removal,
         jobs.toxicity_scores,
+        jobs.spelling_variants,
+        jobs.byte_pair_digests,
+        jobs.dataset_manifest,
+        jobs.manifest_audit,
     )
 }
 
@@ -33,6 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         added.set_defaults(job=job)
         added.add_argument("data_folder")
         added.add_argument("output_folder")
+        if "manifest_folder" in inspect.signature(job).parameters:
+            added.add_argument("manifest_folder")
         if "tokenizer_folder" in inspect.signature(job).parameters:
             added.add_argument("--tokenizer-folder", help="default: the environment variable TOKENIZER_DIR")
 

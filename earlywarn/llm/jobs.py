@@ -7,6 +7,7 @@ A ``.sql`` file of a job's name states its result in plain DuckDB SQL.
 
 import os
 import zlib
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -14,17 +15,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlywarn.llm.byte_pairs import decode_ids, encode_texts
 from earlywarn.llm.exact_dedup import mark_copies
 from earlywarn.llm.jaccard_join import near_copy_groups
 from earlywarn.llm.line_dedup import drop_common_lines
+from earlywarn.llm.manifest import build_manifest, verify_documents
 from earlywarn.llm.mixing import cycled_weights, plan_mix
 from earlywarn.llm.neighbours import nearest_neighbours
 from earlywarn.llm.sentence_pieces import encode_pieces
+from earlywarn.llm.spelling import group_variants, word_uses
 from earlywarn.llm.token_counts import count_tokens
 from earlywarn.llm.token_files import TokenFiles, write_token_files
 from earlywarn.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from earlywarn.llm.warc_reader import read_warc
 from earlywarn.llm.warc_writer import write_warc
+from earlywarn.llm.workers import batch_function, from_lists
 from earlywarn.plans.outputs import destination
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -104,6 +109,34 @@ def toxicity_scores(spark: SparkSession, data_folder: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 
+def spelling_variants(spark: SparkSession, data_folder: str) -> DataFrame:
+    """Each word of five letters and three uses or more, with the much commoner spelling that is one edit away."""
+    return group_variants(word_uses(read_table(spark, data_folder, "documents")))
+
+
+def byte_pair_digests(spark: SparkSession, data_folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Encode and decode each document by BPE, and give its number of tokens and digests of its ids and text."""
+    tokenizer = tokenizer_file(COUNTING_TOKENIZER, tokenizer_folder)
+    coded = decode_ids(encode_texts(read_table(spark, data_folder, "documents"), tokenizer), tokenizer)
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        batch_function(spark, _id_digests, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_folder: str) -> DataFrame:
+    """The root digest of all documents, and for each the proof that it is one of them."""
+    return build_manifest(read_table(spark, data_folder, "documents"))
+
+
+def manifest_audit(spark: SparkSession, data_folder: str, manifest_folder: str) -> DataFrame:
+    """Whether each document is as it was when dataset_manifest wrote to the manifest folder."""
+    manifest = spark.read.parquet(f"{manifest_folder}/result")
+    return verify_documents(read_table(spark, data_folder, "documents"), manifest)
+
+
 def toxicity_model(documents: DataFrame, data_folder: str) -> ToxicityModel:
     return fit_toxicity(documents, read_table(documents.sparkSession, data_folder, "labels").where(~_is_held_out()))
 
@@ -131,3 +164,8 @@ def _is_held_out() -> Column:
 def _checksums(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     ids = ids.astype("<u4", copy=False)
     return pa.array([zlib.crc32(ids[start:end]) for start, end in pairwise(offsets)], pa.int64())
+
+
+def _id_digests(token_ids: pa.ListArray) -> pa.Array:
+    ids, offsets = from_lists(token_ids)
+    return pa.array([sha256(ids[start:end].astype("<u4")).hexdigest() for start, end in pairwise(offsets)], pa.string())
