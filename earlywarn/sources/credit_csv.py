@@ -3,9 +3,12 @@
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earlywarn.concurrency import side_by_side
+from earlywarn.functions.sql import literal
 from earlywarn.operators.cleaning import null_non_finite
+from earlywarn.sources.csv_records import WELL_QUOTED, csv_records
 from earlywarn.sources.schemas import APPLICATION_TABLES, CREDIT_TABLES, ddl, resolve_layout
 from earlywarn.sources.storage import write_tables
 
@@ -21,8 +24,7 @@ CSV_OPTIONS = {
     "negativeInf": "-inf",
 }
 
-# Tables with free text, whose records may span lines. Spark cannot split such a file between
-# tasks, so a large one should be delivered as a folder of parts, or without line breaks in its fields.
+# Tables with free text, whose records may span lines. Finding those records takes a shuffle of the lines.
 FREE_TEXT_TABLES = tuple(APPLICATION_TABLES.values())
 
 
@@ -34,11 +36,19 @@ def read_csv_table(
     Spark binds a CSV schema by position, so the declared one is put in the order of the header.
     Undeclared columns are dropped. Empty fields, NaN and infinities become null, and any other field
     that does not fit its type stops the load.
+
+    ``multiline`` files are split between tasks too. Only if one has stray quotes, or does not start with the header,
+    are they left to Spark's own reader, which takes each file in one task.
     """
     options = {**CSV_OPTIONS, "multiLine": multiline}
     header = [name.lower() for name in spark.read.csv(path, **options).columns]
     layout = resolve_layout(table, header, optional)
-    rows = spark.read.csv(path, ddl({name: layout.get(name, "string") for name in header}), **options)
+    schema = ddl({name: layout.get(name, "string") for name in header})
+    if multiline and _are_regular(records := csv_records(spark, path), header):
+        parsed = F.from_csv("record", schema, {name: str(value) for name, value in CSV_OPTIONS.items()})
+        rows = records.where("line > 1 AND record <> ''").select(F.inline(F.array(parsed)))
+    else:
+        rows = spark.read.csv(path, schema, **options)
     return null_non_finite(rows.select(*layout))
 
 
@@ -61,3 +71,8 @@ def load_csv_tables(
     inputs = side_by_side(spark, read, CREDIT_TABLES)
     files = {f"{table}.parquet": rows for table, rows in zip(CREDIT_TABLES, inputs)}
     return dict(zip(CREDIT_TABLES, write_tables(files, output_folder).values()))
+
+
+def _are_regular(records: DataFrame, header: list[str]) -> bool:
+    is_header = f"""lower(replace(record, '"', '')) = {literal(",".join(header))}"""
+    return records.where(f"NOT {WELL_QUOTED} OR line = 1 AND NOT {is_header}").isEmpty()

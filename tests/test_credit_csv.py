@@ -57,16 +57,36 @@ def test_awkward_text_and_further_document_flags_are_kept(spark, tmp_path):
     assert set(column(loaded, "flag_document_21", "sk_id_curr")) == {1}
 
 
+def test_one_file_with_line_breaks_in_fields_is_split_between_tasks(spark, tmp_path):
+    # Made-up notes: one that looks like further records, one longer than a block, and empty lines.
+    notes = ['say "a,\nb"', "plain", "1,2,3\n" * 3, "line\n" * 4_000, "\n\n", '"\n"', None]
+    records = [{"sk_id_curr": n, "officer_note": notes[n % 7] if n % 7 != 3 or n < 20 else "-"} for n in range(700)]
+    write_csv(tmp_path / "test.csv", CREDIT_TABLES["application_test"], records)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    loaded = read_csv_table(session, str(tmp_path / "test.csv"), "application_test", multiline=True)
+    assert loaded.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert_same_rows(loaded, table(spark, "application_test", records))
+
+
+def test_a_stray_quote_does_not_merge_records(spark, tmp_path):
+    (tmp_path / "months.csv").write_text('SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n1,0,5" late\n2,0,"a\nb"\n3,0,C\n')
+    loaded = read_csv_table(spark, str(tmp_path / "months.csv"), "bureau_balance", multiline=True)
+    assert column(loaded, "status", "sk_id_bureau") == ['5" late', "a\nb", "C"]
+
+
 def test_an_absent_column_is_named(spark, tmp_path):
     write_csv(tmp_path / "months.csv", ["sk_id_bureau", "status"], [{"sk_id_bureau": 1}])
     with pytest.raises(ValueError, match="bureau_balance lacks the column.* months_balance"):
         read_csv_table(spark, str(tmp_path / "months.csv"), "bureau_balance")
 
 
-def test_an_unreadable_number_stops_the_load(spark, tmp_path):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_an_unreadable_number_stops_the_load(spark, tmp_path, multiline):
     write_csv(tmp_path / "months.csv", CREDIT_TABLES["bureau_balance"], [{"sk_id_bureau": "seven"}])
     with pytest.raises(Exception, match='For input string: "seven"'):
-        read_csv_table(spark, str(tmp_path / "months.csv"), "bureau_balance").collect()
+        read_csv_table(spark, str(tmp_path / "months.csv"), "bureau_balance", multiline).collect()
 
 
 def test_column_audit(spark):
