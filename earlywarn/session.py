@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A feature build compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a lookup of up to 20,000 keys, rather than 2,000, skip the pages of a snapshot that hold none of them.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "100",
     # Recording a Python call site for every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

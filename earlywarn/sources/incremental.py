@@ -8,23 +8,33 @@ Batch numbers mean something only together with their checkpoint. A table theref
 stream that uses it, and a stream with another checkpoint fails instead of having its batches skipped.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import batched, count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlywarn.functions.sql import literals
 from earlywarn.operators.recency import Recency, newest_rows
 from earlywarn.operators.reshape import constant_table
 from earlywarn.sources.schemas import ddl
 from earlywarn.sources.storage import claim_folder, finished_tables, is_finished, locate, write_table
 
 STEP = "step"
-BUCKET = "key_bucket"
+KEY_HASH = "key_hash"
 SNAPSHOT_EVERY = 16
 
-# Part of the stored layout: snapshots that were written with one number cannot be read with another.
-BUCKETS = 64
+# Parquet skips every page whose range of hashes holds no wanted one, so a key costs a lookup this many rows.
+PAGE_ROWS = 64
+
+# A lookup passes its keys to the scan in at most so many lists. Spark passes a list on value by value only up to
+# the length in this setting.
+MOST_KEY_LISTS = 200
+KEY_LIST_SETTING = "spark.sql.parquet.pushdown.inFilterThreshold"
+
+_SNAPSHOT_OPTIONS = {"parquet.page.row.count.limit": str(PAGE_ROWS), f"parquet.enable.dictionary#{KEY_HASH}": "false"}
 
 _STREAM_ID = "sql.streaming.queryId"
 
@@ -39,10 +49,10 @@ class AppendTable:
         self._stream: str | None = None
         self._written: set[int] = set()
 
-    def append(self, rows: DataFrame, step: int, partition_by: str | None = None) -> None:
+    def append(self, rows: DataFrame, step: int, **options: str) -> None:
         self.layout = self.layout or dict(rows.dtypes)
         if not self.has(step):
-            write_table(rows.selectExpr(*self.layout, *filter(None, [partition_by])), self._path(step), partition_by)
+            write_table(rows.selectExpr(*self.layout), self._path(step), **options)
             self._written.add(step)
 
     def has(self, step: int) -> bool:
@@ -56,15 +66,21 @@ class AppendTable:
         folders = finished_tables(self.spark, f"{self.folder}/{STEP}=*")
         return sorted(int(folder.rpartition("=")[2]) for folder in folders)
 
+    def count_steps(self) -> int:
+        """How many steps a table has whose steps run from 0 without gaps. A few are probed, and none is listed."""
+        beyond = next(bound for bound in (1 << power for power in count()) if not self.has(bound - 1))
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda step: not self.has(step))
+
     def read(self, steps: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given steps, by default of all finished ones."""
         return self.read_numbered(self.steps() if steps is None else steps).drop(STEP)
 
-    def read_numbered(self, steps: Iterable[int], partition_by: str | None = None) -> DataFrame:
-        """The rows of the given steps, each with its ``step``."""
-        paths = [self._path(step) for step in steps]
-        schema = self.layout and ddl({**self.layout, **dict.fromkeys(filter(None, [STEP, partition_by]), "bigint")})
-        if paths:
+    def read_numbered(self, steps: Iterable[int]) -> DataFrame:
+        """The rows of the given steps, each with its ``step``. A range from the start is left to partition pruning."""
+        schema = self.layout and ddl({**self.layout, STEP: "bigint"})
+        if schema and isinstance(steps, range) and steps.start == 0 < steps.stop:
+            return self.spark.read.load(self.folder, "parquet", schema).where(f"{STEP} < {steps.stop}")
+        if paths := [self._path(step) for step in steps]:
             return self.spark.read.load(paths, "parquet", schema, basePath=self.folder)
         if schema:
             return constant_table(self.spark, [], schema)
@@ -86,8 +102,8 @@ class KeyedTable:
 
     Versions count up from 1 without gaps; version 0 may hold starting rows. A version stores only
     the rows that it changes, except that every ``snapshot_every``-th stores the whole table, which
-    bounds what a reader has to merge. Snapshots are divided into buckets by key, so that looking up a few
-    keys reads a few buckets. With each snapshot, the versions before the previous one are retired.
+    bounds what a reader has to merge. Snapshots are sorted by a hash of the key, so that a lookup whose keys
+    Spark pushes down reads only their pages. With each snapshot, the versions before the previous one are retired.
     """
 
     def __init__(
@@ -98,16 +114,18 @@ class KeyedTable:
         keys: Sequence[str],
         snapshot_every: int = SNAPSHOT_EVERY,
     ):
-        self.log = AppendTable(spark, folder, layout)
+        self.log = AppendTable(spark, folder, {**layout, KEY_HASH: "bigint"})
+        self.columns = list(layout)
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        self._bucket = F.pmod(F.xxhash64(*(F.col(key).cast(layout[key]) for key in keys)), F.lit(BUCKETS))
+        self._hash = F.xxhash64(*(F.col(key).cast(layout[key]) for key in keys))
+        self._last_written: int | None = None
 
     @classmethod
     def existing(cls, spark: SparkSession, folder: str, keys: Sequence[str]) -> Self:
         """Open a table that has been written to, taking its layout from the files."""
         log = AppendTable(spark, folder)
-        return cls(spark, folder, dict(log.read(log.steps()[-1:]).drop(BUCKET).dtypes), keys)
+        return cls(spark, folder, dict(log.read(log.steps()[-1:]).drop(KEY_HASH).dtypes), keys)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace the rows of ``changes``, which has one row per key."""
@@ -116,17 +134,14 @@ class KeyedTable:
         if version > 1 and not self.log.has(version - 1):
             raise ValueError(f"version {version} of {self.log.folder} must follow {version - 1}")
         if version % self.snapshot_every:
-            self.log.append(changes, version)
-            return
-        if version > 0:
-            untouched = self.read(version - 1).join(changes, self.keys, "left_anti")
-            changes = untouched.unionByName(changes.select(untouched.columns))
-        self.log.append(changes.withColumn(BUCKET, self._bucket).hint("rebalance", BUCKET), version, BUCKET)
-        self.log.retire(before=version - self.snapshot_every)
+            self.log.append(changes.withColumn(KEY_HASH, self._hash), version)
+        else:
+            self._snapshot(changes, version)
+        self._last_written = version
 
     def has(self, version: int) -> bool:
         """Whether ``version`` has been applied; it may have been retired since."""
-        return self.log.has(version) or version < self.latest_version()
+        return self.log.has(version) or version < (self._last_written or self.latest_version())
 
     def is_new(self) -> bool:
         return not self.log.steps()
@@ -141,12 +156,31 @@ class KeyedTable:
         has_snapshot = base > 0 or self.log.has(0)
         rows = self.log.read_numbered(range(base + 1, version + 1))
         if has_snapshot:
-            snapshot = self.log.read_numbered([base], BUCKET)
-            if among is not None:
-                snapshot = snapshot.where(F.col(BUCKET).isin(among.agg(F.collect_set(self._bucket)).first()[0]))
-            rows = rows.unionByName(snapshot.drop(BUCKET))
+            snapshot = self.log.read_numbered([base])
+            rows = rows.unionByName(snapshot if among is None else snapshot.where(self._key_filter(among)))
         if among is not None:
             rows = rows.join(among.select(self.keys).distinct(), self.keys, "left_semi")
         if version - base + has_snapshot > 1:
             rows = newest_rows(rows, self.keys, Recency(rows=1, time=STEP))
-        return rows.selectExpr(*self.log.layout)
+        return rows.selectExpr(*self.columns)
+
+    def _snapshot(self, changes: DataFrame, version: int) -> None:
+        if version > 0:
+            untouched = self.read(version - 1).join(changes, self.keys, "left_anti")
+            changes = untouched.unionByName(changes.select(untouched.columns))
+        ordered = changes.withColumn(KEY_HASH, self._hash).orderBy(KEY_HASH)
+        self.log.append(ordered, version, **_SNAPSHOT_OPTIONS)
+        self.log.retire(before=version - self.snapshot_every)
+
+    def _key_filter(self, among: DataFrame) -> str:
+        """A condition that holds for the keys of ``among``; for all rows, if they are too many to name."""
+        list_length = max(int(self.log.spark.conf.get(KEY_LIST_SETTING)), 1)
+        most = MOST_KEY_LISTS * list_length
+        hashes = sorted(value for (value,) in among.select(self._hash).distinct().take(most + 1))
+        if len(hashes) > most:
+            return "true"
+        terms = [f"{KEY_HASH} IN ({literals(values)})" for values in batched(hashes, list_length)] or ["false"]
+        # Pairwise, since a plain chain would nest too deeply for the planner.
+        while len(terms) > 1:
+            terms = [f"({' OR '.join(pair)})" for pair in batched(terms, 2)]
+        return terms[0]

@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
-from contextlib import closing
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, closing, contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,27 +56,32 @@ class WorkingTable:
 
     def __init__(self, label: str, arrange: Callable[[DataFrame], DataFrame]):
         self._label, self._arrange = label, arrange
-        self._current: tuple[DataFrame, str] | None = None
+        self._current = ExitStack()
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        folder = scratch_folder(rows.sparkSession, self._label)
-        cached = self._arrange(write_table(rows, f"{folder}/rows")).persist()
-        self._drop()
-        self._current = cached, folder
+        with self._current.pop_all():
+            folder = self._current.enter_context(passing_folder(rows.sparkSession, self._label))
+            cached = self._arrange(write_table(rows, f"{folder}/rows")).persist()
+            self._current.callback(cached.unpersist)
         return cached
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
-        self._drop()
+        self._current.close()
 
-    def _drop(self) -> None:
-        if self._current:
-            (cached, folder), self._current = self._current, None
-            cached.unpersist()
-            filesystem, path = locate(cached.sparkSession, folder)
-            filesystem.delete(path, True)
+
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed as soon as the ``with`` block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        filesystem, path = locate(spark, folder)
+        filesystem.cancelDeleteOnExit(path)
+        filesystem.delete(path, True)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -96,9 +101,12 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching a glob pattern whose write ran to its end."""
-    filesystem, markers = locate(spark, f"{pattern}/{SUCCESS_MARKER}")
-    found = filesystem.globStatus(markers) or []
-    return [marker.getPath().getParent().toString() for marker in found]
+    return [marker.rpartition("/")[0] for marker in matching_paths(spark, f"{pattern}/{SUCCESS_MARKER}")]
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    filesystem, paths = locate(spark, pattern)
+    return [found.getPath().toString() for found in filesystem.globStatus(paths) or []]
 
 
 def hand_over(spark: SparkSession, staged: str, location: str) -> None:

@@ -1,10 +1,9 @@
-import re
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from earlywarn.sources.incremental import BUCKET, AppendTable, KeyedTable
+from earlywarn.sources.incremental import KEY_LIST_SETTING, AppendTable, KeyedTable
 from earlywarn.sources.storage import SHARED_FOLDER_SETTING, SUCCESS_MARKER, WorkingTable, scratch_folder, write_table
 from tests.helpers import column, rows_of, table
 
@@ -76,12 +75,31 @@ def test_keyed_table_tracks_a_dictionary_across_snapshots(spark, tmp_path):
     assert contents(stored.log.read([4])) == [(2, "e")]
 
 
-def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), LAYOUT, ["key"])
-    stored.upsert(changes(spark, {key: str(key) for key in range(40)}), version=0)
-    found = stored.read(among=changes(spark, {7: None}))
-    assert contents(found) == [(7, "7")] and len(list(tmp_path.glob(f"step=0/{BUCKET}=*"))) > 20
-    assert re.search(rf"PartitionFilters: \[.*\({BUCKET}#\d+L = \d+\)", found._jdf.queryExecution().toString())
+def scanned_rows(result) -> int:
+    """How many rows the files gave to a query that has run without adaptive execution."""
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [scans.apply(n) for n in range(scans.size()) if scans.apply(n).nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_thousand_keys_among_a_million_read_a_small_share_of_the_snapshot(spark, tmp_path):
+    session, columns = spark.newSession(), ("concat('customer ', id) AS key", "string(id) AS value")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    stored = KeyedTable(session, str(tmp_path), {"key": "string", "value": "string"}, ["key"])
+    stored.upsert(session.range(1_000_000).selectExpr(*columns), version=0)
+    wanted = session.range(5, 1_000_000, 1_000).selectExpr(*columns)
+    for list_length, least, most in [(100, 1_000, 64_000), (10, 1_000, 64_000), (2, 1_000_000, 1_000_000)]:
+        session.conf.set(KEY_LIST_SETTING, list_length)
+        found = stored.read(among=wanted)
+        assert sorted(map(tuple, found.collect())) == contents(wanted)
+        assert least <= scanned_rows(found) <= most
+
+
+def test_steps_are_counted_by_a_few_probes(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path))
+    for steps in (*range(10), 525_600):
+        log.has = Mock(side_effect=range(steps).__contains__)
+        assert log.count_steps() == steps and log.has.call_count <= 41
 
 
 def test_only_superseded_versions_of_the_same_run_are_retired(spark, tmp_path):
