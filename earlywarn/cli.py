@@ -3,9 +3,11 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from earlywarn.features.cashflow import build_cashflow
 from earlywarn.features.refresh import InstallmentProfiles
 from earlywarn.features.routing import SENSITIVE_FEATURES
 from earlywarn.features.store import build_features, read_feature_store, write_feature_store
@@ -28,7 +30,8 @@ from earlywarn.sources.storage import write_table
 from earlywarn.sources.tables import Tables, only
 from earlywarn.streaming import runner
 from earlywarn.streaming.applications import ApplicationDesk, delivery_stream
-from earlywarn.streaming.feed import STATES_EVERY, FeedMonitor
+from earlywarn.streaming.backtest import THRESHOLDS, backtest_rules
+from earlywarn.streaming.feed import PART_LINES, STATES_EVERY, FeedMonitor
 from earlywarn.streaming.inbox import AlertInbox
 
 SHOWN_ROWS = 20
@@ -118,7 +121,8 @@ def score_deliveries(args: argparse.Namespace) -> None:
 def monitor(args: argparse.Namespace) -> None:
     """Watch a folder of JSON-lines transactions, continuing from the checkpoint."""
     spark = build_session()
-    feed = FeedMonitor(spark, args.source_folder, args.output_folder, args.checkpoint_folder, args.numbered)
+    folders = args.source_folder, args.output_folder, args.checkpoint_folder
+    feed = FeedMonitor(spark, *folders, args.numbered, part_lines=args.part_lines)
     if args.archive:
         feed.monitor.warm_start(spark.read.parquet(args.archive))
     if args.every:
@@ -130,10 +134,23 @@ def monitor(args: argparse.Namespace) -> None:
 
 def inbox(args: argparse.Namespace) -> None:
     """Show the newest alerts of a monitor, running or not, beside their customers' current states."""
-    messages = AlertInbox(build_session(), args.monitor_folder).messages()
+    messages = AlertInbox(build_session(), args.monitor_folder).messages(args.since)
     messages.orderBy("line_id", "alert_no", ascending=False).drop("rule", "severity").show(SHOWN_ROWS, truncate=False)
 
 
+def backtest(args: argparse.Namespace) -> None:
+    """Try thresholds of the alert rules on a Parquet archive of transactions."""
+    thresholds = {rule: getattr(args, rule) for rule in THRESHOLDS}
+    result = backtest_rules(build_session().read.parquet(args.archive), thresholds, args.output_folder)
+    result.orderBy("rule", "threshold").show(sum(map(len, thresholds.values())))
+
+
+def cashflow(args: argparse.Namespace) -> None:
+    """Build monthly cash-flow signals from a Parquet archive of transactions and a Parquet table of feed lines."""
+    archive, feed = map(build_session().read.parquet, (args.archive, args.feed))
+    _show(build_cashflow(archive, feed, args.output_folder))
+
+
 def jobs(args: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in JOBS.items():
@@ -168,7 +185,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     added = command(load_csv, "csv_folder", "data_folder")
     added.add_argument("--allow-absent", nargs="+", choices=OPTIONAL_COLUMNS, default=(), metavar="COLUMN")
-    added.add_argument("--single-line", action="store_true", help="no field has a line break, so files can be split")
+    added.add_argument("--single-line", action="store_true", help="no field has a line break, which saves a shuffle")
 
     added = command(features, "data_folder", "store_folder")
     added.add_argument("--frozen", action="store_true", help="give test rows the training codes and bounds")
@@ -202,8 +219,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     added.add_argument("--archive", help="Parquet transactions from which a new monitor takes its state")
     added.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     added.add_argument("--states-every", type=int, default=STATES_EVERY, help="batches between full alert lists")
+    added.add_argument("--part-lines", type=int, default=PART_LINES, help="lines of a backlog to take at a time")
+
+    added = command(inbox, "monitor_folder")
+    added.add_argument("--since", type=date.fromisoformat, help="only alerts raised from this UTC day on")
+
+    added = command(backtest, "archive", "output_folder")
+    for rule, usual in THRESHOLDS.items():
+        added.add_argument(f"--{rule.replace('_', '-')}", nargs="*", type=int, default=usual, metavar="THRESHOLD")
 
-    command(inbox, "monitor_folder")
+    command(cashflow, "archive", "feed", "output_folder")
 
     command(jobs)
     added = command(run, "job", "data_folder", "output_folder")

@@ -6,10 +6,12 @@ and return what the stream wrote. Given the same folders again, a job takes only
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earlywarn.plans.outputs import publish, stream_folders
+from earlywarn.features.cashflow import build_cashflow
+from earlywarn.plans.outputs import destination, publish, stream_folders
 from earlywarn.sources.tables import Tables
 from earlywarn.sources.transaction_feed import check_lines, rejected_lines
 from earlywarn.streaming import archive, views
+from earlywarn.streaming.backtest import THRESHOLDS, backtest_rules
 from earlywarn.streaming.daily_alerts import DailyAlerts
 from earlywarn.streaming.event_time import EventTimeMonitor
 from earlywarn.streaming.feed import FeedIntake, FeedMonitor, feed_stream
@@ -29,7 +31,7 @@ def parse_transaction_feed(
 ) -> DataFrame:
     """Turn the stream of raw JSON lines into a typed transaction table."""
     output, checkpoint = stream_folders(spark, output_folder, checkpoint_folder)
-    stream, intake = feed_stream(spark, inbox_of(checkpoint), numbered=True), FeedIntake(spark, output)
+    stream, intake = feed_stream(spark, inbox_of(checkpoint), numbered=True), FeedIntake(spark, output, checkpoint)
     for _ in deliver(_feed(spark, data_folder), "line_id", checkpoint, file_format="json"):
         catch_up(stream, intake, checkpoint)
     return intake.transactions.read()
@@ -177,6 +179,16 @@ def approximate_affected_customers(spark: SparkSession, data_folder: str) -> Dat
     return archive.affected_customers(_events(spark, data_folder))
 
 
+def backtest_alert_rules(spark: SparkSession, data_folder: str, output_folder: str | None = None) -> DataFrame:
+    """Show how often, and how early, each rule warns of a first bounced debit, at its threshold and at others."""
+    return backtest_rules(_events(spark, data_folder), THRESHOLDS, destination(spark, output_folder))
+
+
+def build_cashflow_signals(spark: SparkSession, data_folder: str, output_folder: str | None = None) -> DataFrame:
+    """Turn archive and feed into each customer's monthly flows, closing balance and their changes."""
+    return build_cashflow(_events(spark, data_folder), _feed(spark, data_folder), destination(spark, output_folder))
+
+
 def _events(spark: SparkSession, data_folder: str) -> DataFrame:
     return Tables(spark, data_folder).raw("bank_transactions")
 

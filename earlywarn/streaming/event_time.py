@@ -18,14 +18,15 @@ from earlywarn.streaming.views import readable_alerts
 
 WAIT = timedelta(days=7)
 
-_CLOCK = {"micros": "bigint", "sole_customer": "string"}
+_CLOCK = {"micros": "bigint", "lone_customer": "string", "lone_micros": "bigint"}
 
 
 class _Clock(NamedTuple):
-    """How far the stream has come. While it has had just one customer, their time binds nobody else."""
+    """How far the stream has come, and the newest time of a customer who has arrived alone since."""
 
     micros: int | None = None
-    sole_customer: str | None = None
+    lone_customer: str | None = None
+    lone_micros: int | None = None
 
 
 class EventTimeMonitor:
@@ -37,9 +38,10 @@ class EventTimeMonitor:
     bill never moves the last date back. It is also listed in ``overdue``, which shows whether the
     wait is long enough.
 
-    The stream's clock is the median, over the customers with waiting or new events, of their newest time. An
-    event dated in the future therefore hurries nobody else's. It waits for its time, and ``alerts`` shows
-    meanwhile what it will raise.
+    The stream's clock is the median, over the customers of a batch, of their newest time. Quiet customers thus cannot
+    hold it back, and an event dated in the future hurries nobody else's: it waits for its time, and ``alerts`` shows
+    meanwhile what it will raise. A customer who arrives alone counts with the next batch that has another. Until a
+    second customer has come at all, the first one's time applies to their own events.
     """
 
     def __init__(
@@ -62,7 +64,7 @@ class EventTimeMonitor:
         events = self._waiting_after(batch_id).unionByName(arrivals.select(*TRANSACTION))
         before = self._clock_of(batch_id - 1) if batch_id else _Clock()
         was_due = self._behind(before)
-        is_due = f"({was_due} OR {self._behind(self._advance(before, events, batch_id))})"
+        is_due = f"({was_due} OR {self._behind(self._advance(before, arrivals, batch_id))})"
 
         self.overdue.append(events.where(was_due), batch_id)
         self.waiting.append(events.where(f"NOT {is_due}"), batch_id)
@@ -84,24 +86,32 @@ class EventTimeMonitor:
     def _clock_of(self, batch_id: int) -> _Clock:
         return _Clock(*self.clocks.read([batch_id]).first())
 
-    def _advance(self, before: _Clock, events: DataFrame, batch_id: int) -> _Clock:
+    def _advance(self, before: _Clock, arrivals: DataFrame, batch_id: int) -> _Clock:
         """The clock after a batch. The median is an estimate, so it is stored for a repeat of the batch."""
         if self.clocks.has(batch_id):
             return self._clock_of(batch_id)
-        newest = events.groupBy(CUSTOMER_ID).agg(F.unix_micros(F.max("event_time")).alias("micros"))
-        sole_customer = f"if(count(*) = 1, max({CUSTOMER_ID}), NULL)"
-        now = _Clock(*newest.selectExpr("percentile_approx(micros, 0.5)", sole_customer).first())
-        if before.micros is not None and before.sole_customer is None:
-            now = _Clock(max(now.micros, before.micros))
-        self.clocks.append(constant_table(events.sparkSession, [now], ddl(_CLOCK)), batch_id)
+        spark, times = arrivals.sparkSession, arrivals.selectExpr(CUSTOMER_ID, "unix_micros(event_time) AS micros")
+        if before.lone_micros is not None:
+            times = times.union(constant_table(spark, [(before.lone_customer, before.lone_micros)], times.schema))
+        newest = times.groupBy(CUSTOMER_ID).agg(F.max("micros").alias("micros"))
+        summary = "count(*)", "percentile_approx(micros, 0.5)", f"max({CUSTOMER_ID})"
+        customers, median, someone = newest.selectExpr(*summary).first()
+        if customers < 2:
+            now = _Clock(before.micros, someone, median)
+        else:
+            now = _Clock(median if before.micros is None else max(median, before.micros))
+        self.clocks.append(constant_table(spark, [now], ddl(_CLOCK)), batch_id)
         return now
 
     def _behind(self, clock: _Clock) -> str:
         """The condition that an event is more than the wait older than the clock."""
-        if clock.micros is None:
+        wait = self.wait // timedelta(microseconds=1)
+        if clock.micros is not None:
+            return f"unix_micros(event_time) < {clock.micros - wait}"
+        if clock.lone_micros is None:
             return "false"
-        bound = "true" if clock.sole_customer is None else f"{CUSTOMER_ID} = {literal(clock.sole_customer)}"
-        return f"({bound} AND event_time < timestamp_micros({clock.micros - self.wait // timedelta(microseconds=1)}))"
+        own = f"{CUSTOMER_ID} = {literal(clock.lone_customer)}"
+        return f"({own} AND unix_micros(event_time) < {clock.lone_micros - wait})"
 
     def _without_stale_dates(self, overdue: DataFrame, version: int) -> DataFrame:
         """Blank the category of a salary or bill that is older than one already applied."""

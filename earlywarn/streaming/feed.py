@@ -7,15 +7,15 @@ from earlywarn.functions.sql import literal
 from earlywarn.operators.ranking import running_totals
 from earlywarn.sources.incremental import AppendTable
 from earlywarn.sources.schemas import FEED_LINE, ddl
-from earlywarn.sources.storage import write_table
 from earlywarn.sources.transaction_feed import accepted_events, check_lines, rejected_lines
 from earlywarn.streaming import runner
 from earlywarn.streaming.monitor import Monitor
+from earlywarn.streaming.published import CURRENT_STATES, AlertLog, CustomerStories
 from earlywarn.streaming.rules import Rules
-from earlywarn.streaming.views import RAISES_ALERT, customer_stories, readable_alerts, zone_notices
+from earlywarn.streaming.views import RAISES_ALERT, zone_notices
 
-CURRENT_STATES = "current_states"
 STATES_EVERY = 10
+PART_LINES = 50_000_000
 
 # Bare lines are numbered from batch id * 2^40, so that numbers keep rising from batch to batch.
 _LINE_BITS = 40
@@ -41,21 +41,30 @@ def feed_stream(spark: SparkSession, source_folder: str, numbered: bool = False)
 
 
 class FeedIntake:
-    """Parses each micro-batch of a ``feed_stream`` into ``transactions`` and ``quarantine``."""
+    """Parses each micro-batch of a ``feed_stream`` into ``transactions`` and ``quarantine``.
 
-    def __init__(self, spark: SparkSession, output_folder: str):
+    A backlog is admitted about ``part_lines`` at a time, in order of arrival, and only that much is parsed and cached.
+    """
+
+    def __init__(self, spark: SparkSession, output_folder: str, checkpoint_folder: str, part_lines: int = PART_LINES):
+        self.checkpoint_folder = checkpoint_folder
+        self.part_lines = part_lines
         self.transactions = AppendTable(spark, f"{output_folder}/transactions")
         self.quarantine = AppendTable(spark, f"{output_folder}/quarantine")
 
-    def __call__(self, lines: DataFrame, batch_id: int) -> None:
+    def __call__(self, lines: DataFrame, batch_id: int, then: runner.Handler | None = None) -> None:
+        """``then`` gets each part's transactions and its number, before the next part is admitted."""
         if "line_id" not in lines.columns:
             lines = _number_lines(lines, batch_id)
-        checked = check_lines(lines).persist()
-        try:
-            self.transactions.append(accepted_events(checked), batch_id)
-            self.quarantine.append(rejected_lines(checked), batch_id)
-        finally:
-            checked.unpersist()
+        for number, part in runner.backlog_parts(lines, batch_id, "line_id", self.checkpoint_folder, self.part_lines):
+            checked = check_lines(part).persist()
+            try:
+                self.transactions.append(accepted_events(checked), number)
+                self.quarantine.append(rejected_lines(checked), number)
+            finally:
+                checked.unpersist()
+            if then:
+                then(self.transactions.read([number]), number)
 
 
 class FeedMonitor:
@@ -73,30 +82,31 @@ class FeedMonitor:
         checkpoint_folder: str,
         numbered: bool = False,
         rules: Rules = Rules(),
+        part_lines: int = PART_LINES,
     ):
-        self.output_folder = output_folder
         self.checkpoint_folder = checkpoint_folder
         self.stream = feed_stream(spark, source_folder, numbered)
-        self.intake = FeedIntake(spark, output_folder)
+        self.intake = FeedIntake(spark, output_folder, checkpoint_folder, part_lines)
+        self.alert_log = AlertLog(spark, output_folder)
+        self.stories = CustomerStories(spark, output_folder)
         self.monitor = Monitor(
             spark,
             output_folder,
             checkpoint_folder,
-            views={"alerts": readable_alerts, "zones": zone_notices},
+            views={"zones": zone_notices},
             record=f"stream_zone IS NOT NULL OR {RAISES_ALERT}",
             rules=rules,
             state_folder=f"{output_folder}/{CURRENT_STATES}",
+            sinks=[self.alert_log.append],
         )
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
-        self.intake(lines, batch_id)
-        accepted = self.intake.transactions.read([batch_id])
-        self.monitor.in_parts(accepted.withColumnRenamed("line_id", "event_id"), batch_id)
+        self.intake(lines, batch_id, then=self._apply)
 
     def start(self, every: str, states_every: int = STATES_EVERY) -> StreamingQuery:
         """Keep running, looking for new files at an interval like ``"1 minute"``.
 
-        ``customer_states``, which lists all alerts so far, is rewritten after the first batch and then after every
+        ``customer_states``, which lists all alerts so far, is extended after the first batch and then after every
         ``states_every`` batches, or never if that is 0.
         """
 
@@ -112,13 +122,15 @@ class FeedMonitor:
         runner.catch_up(self.stream, self, self.checkpoint_folder)
 
     def alerts(self) -> DataFrame:
-        return self.monitor.read("alerts")
+        return self.alert_log.read(self.monitor.state.latest_version())
 
     def publish_states(self) -> DataFrame:
-        """Write ``customer_states``: each customer's current state with their lists of alerts."""
-        batches = self.monitor.state.latest_version()
-        stories = customer_stories(self.monitor.state.read(batches), self.monitor.read("alerts", batches))
-        return write_table(stories, f"{self.output_folder}/customer_states")
+        """Bring ``customer_states`` up to date: each customer's current state with their lists of alerts."""
+        return self.stories.publish(self.monitor)
+
+    def _apply(self, transactions: DataFrame, number: int) -> None:
+        if not self.monitor.state.has(number + 1):
+            self.monitor(transactions.withColumnRenamed("line_id", "event_id"), number)
 
 
 def _number_lines(lines: DataFrame, batch_id: int) -> DataFrame:

@@ -1,48 +1,54 @@
 """Reading what a feed monitor has published. This needs only its output folder, and it may be running meanwhile."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earlywarn.operators.skew import lookup_join
-from earlywarn.sources.incremental import AppendTable
-from earlywarn.streaming.feed import CURRENT_STATES
 from earlywarn.streaming.ledger import CUSTOMER_ID
-from earlywarn.streaming.monitor import state_table
-
-_ALERT = {
-    CUSTOMER_ID: "string",
-    "alert_no": "bigint",
-    "event_id": "bigint",
-    "event_time": "timestamp",
-    "rule": "string",
-    "severity": "string",
-    "drift_days": "bigint",
-    "message": "string",
-}
+from earlywarn.streaming.monitor import ledger_table, state_table
+from earlywarn.streaming.published import CURRENT_STATES, RAISED_ON, AlertLog, CustomerStories
 
 
 class AlertInbox:
     """A monitor's alerts and customer states as of its last complete batch."""
 
     def __init__(self, spark: SparkSession, output_folder: str):
-        self._alerts = AppendTable(spark, f"{output_folder}/alerts", _ALERT)
+        self._ledger = ledger_table(spark, output_folder)
+        self._alerts = AlertLog(spark, output_folder)
         self._states = state_table(spark, f"{output_folder}/{CURRENT_STATES}")
+        self._stories = CustomerStories(spark, output_folder)
+
+    def complete_batches(self) -> int:
+        """A batch begins with its ledger and ends with its states."""
+        begun = self._ledger.count_steps()
+        return begun if begun == 0 or self._states.log.has(begun) else begun - 1
 
     def states(self, batches: int | None = None) -> DataFrame:
         """The risk state of every customer seen, with or without alerts, after all or the first ``batches``."""
-        return self._states.read(batches).selectExpr(
-            CUSTOMER_ID,
-            "salary_drift_total + utility_drift_total AS total_drift_days",
-            "atm_count",
-            "failed_emi",
-            "current_balance",
-            "stream_zone",
-        )
-
-    def messages(self) -> DataFrame:
-        """Every alert with its message, beside the state that its customer is in now.
+        return _risk(self._states.read(self.complete_batches() if batches is None else batches))
+
+    def messages(self, since: date | None = None) -> DataFrame:
+        """Every alert, or those raised from a UTC day on, beside the state that its customer is in now.
 
         Alerts of a batch that is still being written are left out until its states are there too.
         """
-        batches = self._states.latest_version()
-        alerts = self._alerts.read(range(batches)).withColumnRenamed("event_id", "line_id")
-        return lookup_join(alerts, self.states(batches), CUSTOMER_ID)
+        batches = self.complete_batches()
+        alerts = self._alerts.read(batches, since or date.min).drop(RAISED_ON, "stream_zone")
+        states = _risk(self._states.read(batches, among=alerts if since else None))
+        return lookup_join(alerts.withColumnRenamed("event_id", "line_id"), states, CUSTOMER_ID)
+
+    def stories(self) -> DataFrame:
+        """Each customer's state with the lists of their drifts and alerts, as last published."""
+        return self._stories.read()
+
+
+def _risk(states: DataFrame) -> DataFrame:
+    return states.selectExpr(
+        CUSTOMER_ID,
+        "salary_drift_total + utility_drift_total AS total_drift_days",
+        "atm_count",
+        "failed_emi",
+        "current_balance",
+        "stream_zone",
+    )

@@ -20,7 +20,7 @@ from earlywarn.streaming.ledger import (
     closing_states,
 )
 from earlywarn.streaming.rules import Rules
-from earlywarn.streaming.runner import PART_ROWS, backlog_parts, catch_up
+from earlywarn.streaming.runner import PART_ROWS, Handler, backlog_parts, catch_up
 from earlywarn.streaming.views import RAISES_ALERT, readable_alerts
 
 View = Callable[[DataFrame], DataFrame]
@@ -28,6 +28,10 @@ View = Callable[[DataFrame], DataFrame]
 EVERY_EVENT = "true"
 
 
+def ledger_table(spark: SparkSession, output_folder: str) -> AppendTable:
+    return AppendTable(spark, f"{output_folder}/ledger")
+
+
 def state_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The customers' states; version n is that after n batches."""
     return KeyedTable(spark, folder, {CUSTOMER_ID: "string", **STATE}, [CUSTOMER_ID])
@@ -37,9 +41,9 @@ class Monitor:
     """Applies the rules to each micro-batch of transactions.
 
     The ``ledger`` table receives the events that meet the condition ``record``, and each customer's
-    last event of the batch. Each of ``views`` turns those rows into a further table of its name.
-    No table takes a batch twice and the state moves on last, so a restart at any point neither
-    loses nor repeats an alert.
+    last event of the batch. Each of ``views`` turns those rows into a further table of its name, and each of
+    ``sinks`` gets them to store in its own way. No table holds a batch twice and the state moves on last, so a
+    restart at any point neither loses nor repeats an alert.
     """
 
     def __init__(
@@ -54,6 +58,7 @@ class Monitor:
         segment_rows: int = SEGMENT_ROWS,
         part_rows: int = PART_ROWS,
         state_folder: str | None = None,
+        sinks: Sequence[Handler] = (),
     ):
         self.checkpoint_folder = checkpoint_folder
         self.part_rows = part_rows
@@ -62,7 +67,8 @@ class Monitor:
         self.rules = rules
         self.order = order
         self.segment_rows = segment_rows
-        self.ledger = AppendTable(spark, f"{output_folder}/ledger")
+        self.sinks = list(sinks)
+        self.ledger = ledger_table(spark, output_folder)
         self.tables = {name: AppendTable(spark, f"{output_folder}/{name}") for name in self.views}
         self.state = state_table(spark, state_folder or f"{checkpoint_folder}/customers")
 
@@ -73,6 +79,8 @@ class Monitor:
         recorded = self.ledger.read([batch_id])
         for name, view in self.views.items():
             self.tables[name].append(view(recorded), batch_id)
+        for sink in self.sinks:
+            sink(recorded, batch_id)
         self.state.upsert(closing_states(recorded), version=batch_id + 1)
 
     def in_parts(self, events: DataFrame, batch_id: int) -> None:
@@ -87,9 +95,13 @@ class Monitor:
     def read(self, name: str, batches: int | None = None) -> DataFrame:
         """The table of one of the views, over the first ``batches`` or else all that are complete."""
         batches = self.state.latest_version() if batches is None else batches
+        return self.tables[name].read(range(batches)) if batches else self.views[name](self.recorded(range(0)))
+
+    def recorded(self, batches: range) -> DataFrame:
+        """The ledger of some complete batches, which may be none."""
         if batches:
-            return self.tables[name].read(range(batches))
-        return self.views[name](self.preview(constant_table(self.ledger.spark, [], ddl(TRANSACTION))))
+            return self.ledger.read(batches)
+        return self.preview(constant_table(self.ledger.spark, [], ddl(TRANSACTION)))
 
     def preview(self, events: DataFrame, version: int | None = None) -> DataFrame:
         """The ledger that ``events`` would give on top of the stored state, which is left as it is."""

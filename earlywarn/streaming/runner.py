@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from earlywarn.sources.storage import finished_tables, hand_over, read_file, write_file, write_table
+from earlywarn.functions.sql import literal
+from earlywarn.operators.skew import count_up_to
+from earlywarn.sources.storage import finished_tables, hand_over, passing_folder, read_file, write_file, write_table
 
 # Called with a micro-batch and its id. After a stop it may get the last batch again.
 Handler = Callable[[DataFrame, int], None]
@@ -43,7 +45,9 @@ def backlog_parts(
     """A micro-batch as consecutive ranges of ``arrival`` of about ``part_rows`` at most, each with its number.
 
     Numbers run on from batch to batch. The cuts are recorded, so a repeated batch gives the same parts. A limit on
-    the source would not do: it takes files by their times, which need not be the order of arrival.
+    the source would not do: it takes files by their times, which need not be the order of arrival. A batch of several
+    parts is first dealt into a folder per part, so that none has to read the others. Rows without an ``arrival`` go
+    with the first.
     """
 
     def recorded(number: int) -> dict | None:
@@ -55,7 +59,15 @@ def backlog_parts(
         first = before["first"] + len(before["cuts"]) + 1 if before else batch_id
         plan = {"first": first, "cuts": _cuts(batch, arrival, math.ceil(batch.count() / part_rows))}
         write_file(batch.sparkSession, f"{checkpoint_folder}/parts/{batch_id}", json.dumps(plan).encode())
-    return enumerate(_between(batch, arrival, plan["cuts"]), start=plan["first"])
+    first, cuts = plan["first"], plan["cuts"]
+    if not cuts:
+        yield first, batch
+        return
+    with passing_folder(batch.sparkSession, "backlog") as folder:
+        placed = count_up_to(batch, "_part", literal([cut + 1 for cut in cuts]), arrival, len(cuts))
+        dealt = write_table(placed, f"{folder}/rows", "_part")
+        for part in range(len(cuts) + 1):
+            yield first + part, dealt.where(f"_part = {part}").drop("_part")
 
 
 def in_arrival_order(table: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:

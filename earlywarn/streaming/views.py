@@ -99,11 +99,13 @@ def failed_debit_alerts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def customer_stories(states: DataFrame, alerts: DataFrame, chunk_alerts: int = ALERTS_PER_CHUNK) -> DataFrame:
+def customer_stories(
+    states: DataFrame, alerts: DataFrame, chunk_alerts: int = ALERTS_PER_CHUNK, earlier: DataFrame | None = None
+) -> DataFrame:
     """Each customer's state with their drifts and alert severities listed in the order raised.
 
     Alerts are sorted in chunks, which shrink to a digit per severity and the bare drifts. Only those meet in
-    one task, however many alerts an account has.
+    one task, however many alerts an account has. Given ``earlier`` stories, ``alerts`` are only those raised since.
     """
     digits = {severity: str(place) for place, severity in enumerate(SEVERITIES.values())}
     severity_of_digit = lookup("digit", {digit: severity for severity, digit in digits.items()})
@@ -119,16 +121,24 @@ def customer_stories(states: DataFrame, alerts: DataFrame, chunk_alerts: int = A
     packed = {"chunks": f"sort_array(collect_list(struct(chunk, array_join(raised.digit, '') AS digits, {drifts})))"}
     listed = chunks.groupBy(CUSTOMER_ID).agg(*measures(packed))
     severities = f"transform(split(array_join(chunks.digits, ''), ''), digit -> {severity_of_digit})"
-    return states.join(listed.hint("merge"), CUSTOMER_ID, "left").selectExpr(
+    lists = {f"{kind}_drift_days": f"coalesce(flatten(chunks.{kind}), array())" for kind in RECURRING}
+    lists["risk_alerts"] = f"coalesce({severities}, array())"
+
+    joined = states.join(listed.hint("merge"), CUSTOMER_ID, "left")
+    if earlier is not None:
+        told = earlier.selectExpr(CUSTOMER_ID, f"struct({', '.join(lists)}) AS told")
+        joined = joined.join(told.hint("merge"), CUSTOMER_ID, "left")
+        lists = {name: f"concat(coalesce(told.{name}, array()), {new})" for name, new in lists.items()}
+    return derive(joined, lists).select(
         CUSTOMER_ID,
         "last_salary_date",
-        "coalesce(flatten(chunks.salary), array()) AS salary_drift_days",
+        "salary_drift_days",
         "last_utility_date",
-        "coalesce(flatten(chunks.utility), array()) AS utility_drift_days",
+        "utility_drift_days",
         "atm_count",
         "failed_emi",
         "current_balance",
-        f"coalesce({severities}, array()) AS risk_alerts",
+        "risk_alerts",
         "stream_zone",
     )
 

@@ -8,6 +8,7 @@ import pytest
 from earlywarn.cli import main
 from earlywarn.features.refresh import InstallmentProfiles
 from earlywarn.plans.catalog import JOBS
+from earlywarn.streaming.inbox import AlertInbox
 from tests.helpers import assert_has, column, rows_of, write_inputs
 
 
@@ -49,7 +50,7 @@ def test_monitor(spark, tmp_path):
     line = json.dumps(event | {"amount": -5, "type": "DEBIT_FAILED_NSF", "balance_after": 1})
     (tmp_path / "inbox" / "events.jsonl").write_text(line)
     main(["monitor", *(str(tmp_path / name) for name in ("inbox", "output", "checkpoint"))])
-    assert column(spark.read.parquet(str(tmp_path / "output/customer_states")), "stream_zone", "customer_id") == [9]
+    assert column(AlertInbox(spark, str(tmp_path / "output")).stories(), "stream_zone", "customer_id") == [9]
 
 
 def test_listing_and_running_jobs(spark, data_folder, tmp_path, capsys):

@@ -273,7 +273,7 @@ def test_a_running_monitor_picks_up_files_as_they_land(spark, tmp_path):
     finally:
         query.stop()
     assert column(feed.alerts(), "event_id", "alert_no") == [5, 8]
-    assert column(spark.read.parquet(str(tmp_path / "output/customer_states")), "failed_emi", "customer_id") == [2]
+    assert column(AlertInbox(spark, str(tmp_path / "output")).stories(), "failed_emi", "customer_id") == [2]
 
 
 def test_the_inbox_follows_a_running_monitor_batch_by_batch_and_across_a_crash(spark, tmp_path):
@@ -368,6 +368,17 @@ class TestEventTime:
         assert found == [("A", "failed_debit", False), ("C", "failed_debit", True)]
         assert monitor.overdue.read().count() == 0
 
+    def test_a_quiet_majority_does_not_hold_the_clock_and_a_lone_future_date_does_not_move_it(self, spark, tmp_path):
+        batches = [[event(0, "DINING", customer=str(n)) for n in range(100)]]
+        batches += [[event(day, None, FAILED, str(n)) for n in range(40)] for day in (30, 120, 365)]
+        batches += [[event(5_000, "DINING")], [event(380, "DINING", customer="B")]]
+        monitor, waiting = EventTimeMonitor(spark, str(tmp_path / "output"), str(tmp_path / "checkpoint")), []
+        for batch_id, batch in enumerate(batches):
+            monitor(transactions(spark, numbered(batch, first=100 * batch_id)), batch_id)
+            waiting.append(monitor.waiting.read([batch_id]).count())
+        assert waiting == [100, 40, 40, 40, 41, 2]
+        assert [monitor.monitor.read("alerts", count).count() for count in (4, 5, 6)] == [80, 80, 120]
+
     def test_a_long_enough_wait_gives_the_time_ordered_result(self, spark, tmp_path):
         events = random_events(400, seed=10)
         monitor = EventTimeMonitor(spark, str(tmp_path / "output"), str(tmp_path / "checkpoint"), timedelta(days=70))
