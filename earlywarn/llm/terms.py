@@ -57,13 +57,13 @@ class Terms:
         return texts, terms[np.argsort(words)][spans(offsets_of(per_word)[self.occurrences], uses)], self.scales[texts]
 
     def tallies(self, classes: Sequence[np.ndarray]) -> tuple[pa.Array, list[np.ndarray]]:
-        """The distinct terms, and their uses in each class of texts. A word counts once per text."""
+        """The distinct terms, and their uses under each class's weights of the texts. A word counts once per text."""
         pairs = pc.unique(self._text_of_occurrence() * self.distinct_words + self.occurrences).to_numpy()
         texts, words = np.divmod(pairs, self.distinct_words)
         terms = self.names.dictionary_encode()
-        per_word = [np.bincount(words[members[texts]], minlength=self.distinct_words) for members in classes]
+        per_word = [np.bincount(words, weights[texts], self.distinct_words) for weights in classes]
         per_term = [np.bincount(terms.indices.to_numpy(), uses[self.word_of_name]) for uses in per_word]
-        return terms.dictionary, [uses.astype(np.int64) for uses in per_term]
+        return terms.dictionary, [uses.astype(float) for uses in per_term]
 
     def _known(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         terms = pc.index_in(self.names, vocabulary).fill_null(-1).to_numpy()

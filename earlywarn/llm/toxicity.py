@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from earlywarn.llm.shingles import shingle_sets
 from earlywarn.llm.terms import Terms
 from earlywarn.llm.workers import batch_function, map_batches
 from earlywarn.operators.sampling import uniform_sample
-from earlywarn.operators.skew import build_side
+from earlywarn.operators.skew import attach, build_side, lookup_join
 from earlywarn.sources.storage import materialize
 
 THRESHOLD = 0.7
@@ -40,12 +41,17 @@ MARKER_RATIO = 20
 MARKER_PRIOR = -7.0
 LEAST_MARKER_ODDS = -3.0
 
+# Labelled texts of at least this Jaccard similarity, on shingles of so many words, share one text's weight.
+COPY_SIMILARITY = 0.5
+SHINGLE_WORDS = 5
+
 _ROWS_PER_TASK = 10_000
 
 # The intercept is the weight of a constant feature; a large constant spares it the ridge penalty.
 _CONSTANT = 10.0
 
 _EXAMPLE = StructType().add("features", VectorUDT()).add("toxic", "boolean")
+_WEIGHTED = StructType([*_EXAMPLE]).add("weight", "double")
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,6 @@ class Training:
 
     max_documents: int = 30_000
     max_pairs: int = 100_000
-    max_terms: int = 20_000
     pairing: float = 1.0
     ridge: float = 0.01
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
@@ -77,18 +82,20 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1, weighing both classes alike.
 
-    Rows with a null id or label are ignored, an id with both labels is toxic, and near copies count once. If
-    nothing tells the classes apart, or one is absent, the model gives every text 0.5 and so rejects none.
+    Rows with a null id or label are ignored, and an id with both labels is toxic. Every distinct text of the sample
+    is learnt from, in full. Repeated rows and equal texts count once, and near copies share one text's weight. If
+    nothing tells the classes apart, or one is absent, as in an empty table, the model gives every text 0.5 and so
+    rejects none. Other columns are ignored.
     """
-    examples = materialize(_examples(documents, labels, training.max_documents), "examples")
-    sizes = dict(examples.groupBy("toxic").count().collect())
-    markers = _markers(examples, training.max_terms) if len(sizes) == 2 else None
+    examples = labelled_examples(documents, labels, training.max_documents)
+    sizes = dict(examples.groupBy("toxic").sum("weight").collect())
+    markers = marker_terms(examples) if len(sizes) == 2 else None
     if not markers:
         return ToxicityModel()
 
     total = sum(sizes.values())
-    balanced = F.when(F.col("toxic"), total / 2 / sizes[True]).otherwise(total / 2 / sizes[False])
-    rows = map_batches(examples, partial(_features, markers), _EXAMPLE).withColumn("weight", balanced)
+    balanced = F.col("weight") * F.when(F.col("toxic"), total / 2 / sizes[True]).otherwise(total / 2 / sizes[False])
+    rows = map_batches(examples, partial(_features, markers), _WEIGHTED).withColumn("weight", balanced)
     if training.pairing:
         rows = rows.unionByName(_pair_rows(examples, markers, training, training.pairing * total))
     rows = materialize(rows.withColumn("label", F.col("toxic").cast("double")), "features")
@@ -105,47 +112,73 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = T
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add each whole text's ``score``, from 0 to 1, and ``predicted``: 1 from ``threshold`` up, else 0.
 
-    The score depends on the text alone. A null or empty text scores like one without any telling word.
+    The score depends on the text alone, so repeated rows score alike. A null or empty text scores like one without
+    any telling word, and a very long one is scored by one task, in about thirty times its size. An empty table stays
+    empty. Columns named ``score`` or ``predicted`` are replaced; all others stay.
     """
     scored = documents.withColumn("score", _score(documents, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The whole rows that score below ``threshold``."""
-    return documents.where(_score(documents, model) < threshold)
+    """The whole rows, with all their columns, to which ``score_toxicity`` gives less than ``threshold``.
 
+    Repeated rows stay or go together, and an empty table stays empty.
+    """
+    return documents.where(_score(documents, model) < threshold)
 
-def _score(documents: DataFrame, model: ToxicityModel) -> Column:
-    return batch_function(documents.sparkSession, lambda texts: pa.array(model.scores(texts)), "double")(text())
 
+def labelled_examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """Each distinct ``text`` and ``toxic`` among ``most`` labelled ids, with its ``weight``.
 
-def _examples(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    Near copies share a weight of 1, or every word of a much-copied toxic text would look toxic. A text is compared
+    with the first one of its label that has the same least shingle, and is a copy only if it is similar enough.
+    """
+    spark = documents.sparkSession
     usable = labels.select(doc_id(), F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     known = usable.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     known = materialize(known.join(documents.select(doc_id()).hint("merge"), "doc_id", "left_semi"), "labels")
     chosen = materialize(uniform_sample(known, ["doc_id"], most, known.count()), "chosen")
-    texts = documents.select(doc_id(), text().alias("text")).join(build_side(chosen), "doc_id")
-
-    def least_shingle(values: pa.Array) -> pa.Array:
-        hashes, offsets = shingle_sets(values, 5)
-        return pa.array(np.append(hashes, 0)[offsets[:-1]], mask=np.diff(offsets) == 0)
-
-    # Otherwise every word of a much-copied toxic text would look toxic.
-    signature = batch_function(documents.sparkSession, least_shingle, "bigint")("text")
-    return texts.withColumn("signature", signature).groupBy("signature", "toxic").agg(F.min("text").alias("text"))
-
-
-def _markers(examples: DataFrame, most: int) -> pa.Table:
-    """At most ``most`` terms, each with the ``belief`` that it marks toxicity."""
-    tallies = map_batches(examples, _tally, "term string, toxic bigint, clean bigint").groupBy("term")
+    texts = documents.select(doc_id(), text().alias("text")).join(build_side(chosen), "doc_id").drop("doc_id")
+
+    family = F.xxhash64(batch_function(spark, _least_shingles, "bigint")("text"), "toxic")
+    signed = materialize(texts.distinct().withColumns({"family": family, "name": F.md5("text")}), "texts")
+    families = signed.groupBy("family").agg(F.min("name").alias("name"), F.count("*").alias("members"))
+    heads = materialize(families.where("members > 1").drop("members"), "heads")
+    firsts = signed.join(build_side(heads), ["family", "name"]).selectExpr("family", "text AS first")
+    related = lookup_join(signed.join(build_side(heads), "family", "left_semi"), firsts, "family")
+    alike = related.where(batch_function(spark, _are_alike, "boolean")(F.struct("text", "first")))
+    copies = materialize(alike.select("family", "name"), "copies")
+    shares = materialize(attach(copies, copies.groupBy("family").count(), "family"), "shares")
+    weighted = signed.join(build_side(shares), ["family", "name"], "left")
+    return weighted.selectExpr("text", "toxic", "1 / coalesce(count, 1) AS weight")
+
+
+def marker_terms(examples: DataFrame) -> pa.Table:
+    """Every ``term`` of the bounded sample that may mark toxicity, with the ``belief`` that it does."""
+    tallies = map_batches(examples, _tally, "term string, toxic double, clean double").groupBy("term")
     uses = materialize(tallies.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "terms")
     toxic, clean = uses.selectExpr("coalesce(sum(toxic), 0) + 1", "coalesce(sum(clean), 0) + 1").first()
     dilution = math.log((MARKER_RATIO * toxic + clean) / (toxic + clean))
     odds = MARKER_PRIOR + F.col("toxic") * math.log(MARKER_RATIO) - (F.col("toxic") + F.col("clean")) * dilution
     likely = uses.withColumn("odds", odds).where(F.col("odds") > LEAST_MARKER_ODDS)
-    best = likely.orderBy(F.desc("odds"), "term").limit(most)
-    return best.selectExpr("term", "1 / (1 + exp(-odds)) AS belief").toArrow()
+    return likely.selectExpr("term", "1 / (1 + exp(-odds)) AS belief").toArrow().sort_by("term")
+
+
+def _score(documents: DataFrame, model: ToxicityModel) -> Column:
+    return batch_function(documents.sparkSession, lambda texts: pa.array(model.scores(texts)), "double")(text())
+
+
+def _least_shingles(texts: pa.Array) -> pa.Array:
+    hashes, offsets = shingle_sets(texts, SHINGLE_WORDS)
+    return pa.array(np.append(hashes, 0)[offsets[:-1]], mask=np.diff(offsets) == 0)
+
+
+def _are_alike(pairs: pa.StructArray) -> pa.Array:
+    sides = [shingle_sets(texts, SHINGLE_WORDS) for texts in pairs.flatten()]
+    sets = [[hashes[start:end] for start, end in pairwise(offsets)] for hashes, offsets in sides]
+    common = np.array([len(np.intersect1d(one, other, assume_unique=True)) for one, other in zip(*sets)])
+    return pa.array(common >= COPY_SIMILARITY * (sum(np.diff(offsets) for _, offsets in sides) - common))
 
 
 def _pair_rows(examples: DataFrame, markers: pa.Table, training: Training, weight: float) -> DataFrame:
@@ -159,15 +192,16 @@ def _pair_rows(examples: DataFrame, markers: pa.Table, training: Training, weigh
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        terms, uses = Terms(batch["text"]).tallies([toxic, ~toxic])
+        toxic, weights = batch["toxic"].to_numpy(zero_copy_only=False), batch["weight"].to_numpy()
+        terms, uses = Terms(batch["text"]).tallies([weights * toxic, weights * ~toxic])
         yield pa.record_batch([terms, *uses], ["term", "toxic", "clean"])
 
 
 def _features(markers: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         constant = np.arange(len(batch)), np.full(len(batch), len(markers)), np.full(len(batch), _CONSTANT)
-        yield _sparse_rows(batch["toxic"], len(markers) + 1, _counts(markers, batch["text"], 1), constant)
+        rows = _sparse_rows(batch["toxic"], len(markers) + 1, _counts(markers, batch["text"], 1), constant)
+        yield rows.append_column("weight", batch["weight"])
 
 
 def _differences(markers: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

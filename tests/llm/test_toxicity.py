@@ -1,6 +1,7 @@
 """The sentences here, abusive ones included, are made up for the tests."""
 
 import random
+import shutil
 import zlib
 
 import numpy as np
@@ -9,9 +10,18 @@ import pytest
 
 from earlywarn.llm import jobs
 from earlywarn.llm.counterfactuals import swap_identities
-from earlywarn.llm.toxicity import ToxicityModel, Training, drop_toxic, fit_toxicity, score_toxicity
+from earlywarn.llm.toxicity import (
+    ToxicityModel,
+    Training,
+    drop_toxic,
+    fit_toxicity,
+    labelled_examples,
+    marker_terms,
+    score_toxicity,
+)
 from earlywarn.operators.reshape import constant_table
-from tests.brute_force import pair_auc
+from tests.brute_force import pair_auc, sigmoid
+from tests.helpers import assert_same_rows
 from tests.llm.corpus import bag, documents, odd_rows, prose, stored
 
 GROUPS = [("martians", "venusians", "jovians")]
@@ -61,6 +71,61 @@ def test_every_row_gets_a_score_from_its_text_alone(spark):
     assert set(bag(corpus, "doc_id") - bag(kept, "doc_id")) == {(1,), (3,)}
 
 
+def test_a_score_on_the_threshold_is_toxic_and_an_empty_table_stays_empty(spark):
+    undecided, row = ToxicityModel(), documents(spark, [(1, "a")])
+    assert bag(score_toxicity(row, undecided, threshold=0.5), "score", "predicted") == {(0.5, 1): 1}
+    assert drop_toxic(row, undecided, threshold=0.5).isEmpty()
+    assert score_toxicity(documents(spark, []), undecided).isEmpty()
+
+
+def test_texts_that_share_a_footer_all_count_and_only_copies_share_a_weight(spark):
+    signed = [f"{prose(n, 40)} {prose(-9, 20)}" for n in range(1_000)]
+    near_copies = [f"{prose(-8, 200)} {n}" for n in range(4)]
+    corpus = documents(spark, list(enumerate(signed + near_copies + near_copies)))
+    examples = labelled_examples(corpus, labelled(spark, [(n, 0) for n in range(1_008)]), most=2_000)
+    assert bag(examples, "text", "weight") == {(text, 1): 1 for text in signed} | {(t, 0.25): 1 for t in near_copies}
+
+
+def test_the_fit_is_the_least_of_log_loss_pair_penalty_and_ridge(spark):
+    """Newton's method on the plain objective, for one-sentence texts whose labels are noisy."""
+    draw = random.Random(2)
+    endings = [["martians are dunces", "martians are here", "what dunces"], ["jovians are here", "all are here"]]
+    texts = [f"{prose(n, 8)} {draw.choice(endings[n >= 40 and n % 150 > 0])}" for n in range(600)]
+    truth = np.array([n < 40 or n % 97 == 0 for n in range(600)], float)
+    corpus, labels = documents(spark, list(enumerate(texts))), labelled(spark, list(enumerate(map(int, truth))))
+    training = Training(pairing=0.2, ridge=2.0, identity_terms=GROUPS)
+    model = fit_toxicity(corpus, labels, training)
+    beliefs = dict(zip(*marker_terms(labelled_examples(corpus, labels, 600)).to_pydict().values()))
+
+    def features(text: str) -> np.ndarray:
+        words = [f"{word}$" for word in text.split()]
+        counts = [belief * sum(word.startswith(term) for word in words) for term, belief in beliefs.items()]
+        return np.append(np.array(counts) * np.sqrt(100 / (len(words) + 100)), 10)
+
+    rows = np.array(list(map(features, texts)))
+    swaps = [(text, a, b) for text in texts for a in GROUPS[0] for b in GROUPS[0] if a in text and a != b]
+    changes = np.array([features(text) - features(text.replace(a, b)) for text, a, b in swaps])
+    weights = 300 / np.where(truth, truth.sum(), 600 - truth.sum())
+    per_pair, solution = training.pairing * 600 / len(changes), np.zeros(rows.shape[1])
+    for _ in range(50):
+        chances, leans = sigmoid(rows @ solution), sigmoid(changes @ solution)
+        slope = rows.T @ (weights * (chances - truth)) + per_pair * changes.T @ (leans - 0.5)
+        bend = (rows.T * weights * chances * (1 - chances)) @ rows
+        bend += per_pair * (changes.T * leans * (1 - leans)) @ changes
+        solution -= np.linalg.solve(bend + training.ridge * np.eye(len(bend)), slope + training.ridge * solution)
+    assert "martians$" in beliefs
+    np.testing.assert_allclose(model.scores(pa.array(texts)), sigmoid(rows @ solution), atol=0.01)
+
+
+def test_held_out_labels_move_no_score(spark, data_folder, tmp_path):
+    shutil.copy(f"{data_folder}/documents.parquet", tmp_path)
+    labels = stored(data_folder, "labels", "doc_id", "toxic")
+    flipped = [(name, toxic ^ (zlib.crc32(str(name).encode()) % 3 == 1)) for name, toxic in labels]
+    labelled(spark, flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    assert flipped != labels
+    assert_same_rows(jobs.toxicity_scores(spark, str(tmp_path)), jobs.toxicity_scores(spark, data_folder))
+
+
 def test_one_class_alone_rejects_nothing(spark):
     model = fit_toxicity(documents(spark, odd_rows()), labelled(spark, [(9_005, 1)]))
     assert model.scores(pa.array(["", "a"])).tolist() == [0.5, 0.5]
