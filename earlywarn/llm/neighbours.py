@@ -1,20 +1,24 @@
 """Approximate nearest neighbours by inner product, through multiprobe p-stable hashing.
 
-Vectors are scaled into the unit ball and given one more coordinate that brings them to its surface; the
-largest inner product is then the least Euclidean distance. Every vector is stored in a few hash tables whose
-buckets are spread over cells. A query visits each cell that holds some of its probes, scores the members of
-those buckets exactly, and the best of all its visits are merged. Cells with too many vectors or visitors are
-tiled, so a crowded bucket is searched in full by many tasks.
+Vectors are divided into bands of similar length (Yan et al., 2018), so that a few long ones do not crowd all others
+together. A band is scaled into the unit ball and given one more coordinate that brings it to the surface; the largest
+inner product is then the least Euclidean distance. Every vector is stored in its band's few hash tables, whose buckets
+are spread over cells, neighbouring ones together. A query visits each cell that holds some of its probes, scores the
+members of those buckets exactly, and the best of all its visits are merged. Cells with too many vectors or visitors
+are tiled, so a crowded bucket is searched in full by many tasks.
 
 A visit reports only scores above a floor that tuning has found, so the reports of a query do not multiply with
-the cells. A query that gets too few that way is searched again without the floor, which thus changes no result.
+the cells, and a band too short to reach the floor is not visited. A query that gets too few that way is searched
+again without the floor, which thus changes no result.
 
 Tables have a ``vec_id`` and an ``embedding``. Rows take no part if the id is null, or if the vector is null,
 zero, or has a null or non-finite component. Shorter vectors are padded with zeros. A query never finds its own
-id, and of rows that share an id only the least vector counts. Ties go to the smaller id.
+id, and of rows that share an id only the least vector counts. Ties go to the smaller id. Other columns are ignored,
+and without vectors or without queries there are no rows.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -23,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from earlywarn.llm.stable_hashing import HashFamily, tune
+from earlywarn.llm.stable_hashing import HashFamily, regions, tune
 from earlywarn.llm.workers import from_lists, map_batches, spans, to_lists
 from earlywarn.operators.reshape import union_all
 from earlywarn.operators.sampling import DEFAULT_SEED, uniform_sample
@@ -40,6 +44,13 @@ TUNING_VECTORS = 4_000
 # The most vectors and, separately, visitors that one task holds.
 TILE_ROWS = 20_000
 
+# Lengths double every so many bands. A band of a few vectors is one bucket: scoring them costs less than probing.
+BANDS_PER_DOUBLING = 2
+FEW_VECTORS = 32
+
+# Functions, slot width and probes where all trial neighbours lie in such bands, which leaves nothing to tune on.
+UNTUNED = 8, 2.0, 16
+
 _QUERIES_PER_STEP = 256
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
@@ -56,8 +67,11 @@ def nearest_neighbours(
     """Each query's ``k`` nearest found, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Scores are exact, in double precision. The hash functions and the number of probes are the cheapest that
-    reach ``recall`` on the tuning queries. A query whose probes find too few vectors is answered exhaustively.
+    reach ``recall`` on the tuning queries. Queries whose probes find fewer than ``k`` vectors are compared with all
+    vectors instead, and their number is logged as a warning.
     """
+    if not 0 < recall <= 1:
+        raise ValueError("recall must be above 0 and at most 1")
     search, asked = _Search.over(vectors, queries, k, tile_rows)
     if search.population <= k or asked.isEmpty():
         return search.run(asked)
@@ -70,9 +84,22 @@ def nearest_neighbours(
         if asked.isEmpty():
             return union_all([*answers, found])
         answers.append(found.join(build_side(asked.selectExpr("vec_id AS query_id")), "query_id", "left_anti"))
+    logging.getLogger(__name__).warning("%d queries found too few neighbours and are answered exactly", asked.count())
     return union_all([*answers, search.run(asked)])
 
 
+def scored_share(vectors: DataFrame, queries: DataFrame, k: int, recall: float = RECALL, tables: int = TABLES) -> float:
+    """How many vectors the probes of ``nearest_neighbours`` score per query, repeats included, over all vectors."""
+    search, asked = _Search.over(vectors, queries, k, TILE_ROWS)
+    if search.population <= k or asked.isEmpty():
+        return 1.0
+    members, visits = search.tuned(asked, tables, recall, DEFAULT_SEED).meetings(asked)
+    probes = visits.selectExpr("cell", "explode(buckets) AS bucket")
+    held, probed = (rows.groupBy("cell", "bucket").count() for rows in (members, probes))
+    (scored,) = held.join(probed.hint("merge"), ["cell", "bucket"]).agg(F.sum(held["count"] * probed["count"])).first()
+    return (scored or 0) / asked.count() / search.population
+
+
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The true result of ``nearest_neighbours``: all queries against all vectors, in blocks."""
     search, asked = _Search.over(vectors, queries, k, tile_rows)
@@ -87,16 +114,28 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float | None:
 
 
 @dataclass(frozen=True)
-class _Hashing:
-    """Where vectors are stored and looked for. ``radius`` is the length of the longest stored vector."""
+class _Band:
+    """The hash tables of vectors of similar length. ``radius`` is the length of the longest."""
 
     family: HashFamily
-    dimensions: int
     radius: float
-    cells_per_table: int
+    cells_per_table: int = 1
+
+    def cells(self, number: int, buckets: np.ndarray) -> np.ndarray:
+        """The cells of band ``number`` for buckets that are indexed by point, table and probe."""
+        tables = np.arange(buckets.shape[1])[:, None]
+        return (number << 40) + tables * self.cells_per_table + regions(buckets) % self.cells_per_table
+
 
-    def stored_points(self, vectors: pa.ListArray) -> np.ndarray:
-        points = _matrix(vectors, self.dimensions) / self.radius
+@dataclass(frozen=True)
+class _Hashing:
+    """Where vectors are stored and looked for."""
+
+    bands: Mapping[int, _Band]
+    dimensions: int
+
+    def stored_points(self, vectors: pa.ListArray, radius: float) -> np.ndarray:
+        points = _matrix(vectors, self.dimensions) / radius
         return np.column_stack([points, np.sqrt(np.maximum(1 - np.square(points).sum(axis=1), 0))])
 
     def query_points(self, vectors: pa.ListArray) -> np.ndarray:
@@ -104,27 +143,28 @@ class _Hashing:
         return points / np.linalg.norm(points, axis=1, keepdims=True)
 
     def store(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's cell and bucket in every table."""
+        """Add each vector's cell and bucket in every table of its band."""
         for batch in batches:
-            buckets = self.family.buckets(self.stored_points(batch["vector"]))[..., None]
-            offsets = np.arange(len(batch) + 1) * buckets.shape[1]
-            batch = batch.append_column("cell", to_lists(self._cells(buckets).ravel(), offsets))
-            yield batch.append_column("bucket", to_lists(buckets.ravel(), offsets))
-
-    def visit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number in batch["band"].unique().to_pylist():
+                band, own = self.bands[number], batch.filter(batch["band"].to_numpy() == number)
+                buckets = band.family.buckets(self.stored_points(own["vector"], band.radius))[..., None]
+                offsets = np.arange(len(own) + 1) * buckets.shape[1]
+                own = own.append_column("cell", to_lists(band.cells(number, buckets).ravel(), offsets))
+                yield own.append_column("bucket", to_lists(buckets.ravel(), offsets))
+
+    def visit(self, floor: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each query and cell, with the buckets that it probes there."""
         steps = (b.slice(at, _QUERIES_PER_STEP) for b in batches for at in range(0, len(b), _QUERIES_PER_STEP))
+        long_enough = {number: band for number, band in self.bands.items() if band.radius >= floor}
         for batch in steps:
-            buckets = self.family.probe_sequences(self.query_points(batch["vector"]))
-            cells = self._cells(buckets).reshape(len(batch), -1)
-            order = np.argsort(cells, axis=1, kind="stable")
-            cells, buckets = (np.take_along_axis(a.reshape(order.shape), order, axis=1) for a in (cells, buckets))
-            starts = np.flatnonzero(np.diff(cells, axis=1, prepend=-1))
-            visits = batch.take(starts // cells.shape[1]).append_column("cell", pa.array(cells.ravel()[starts]))
-            yield visits.append_column("buckets", to_lists(buckets.ravel(), np.append(starts, buckets.size)))
-
-    def _cells(self, buckets: np.ndarray) -> np.ndarray:
-        return np.arange(buckets.shape[1])[:, None] * self.cells_per_table + (buckets >> 24) % self.cells_per_table
+            for number, band in long_enough.items():
+                buckets = band.family.probe_sequences(self.query_points(batch["vector"]))
+                cells = band.cells(number, buckets).reshape(len(batch), -1)
+                order = np.argsort(cells, axis=1, kind="stable")
+                cells, buckets = (np.take_along_axis(a.reshape(order.shape), order, axis=1) for a in (cells, buckets))
+                starts = np.flatnonzero(np.diff(cells, axis=1, prepend=-1))
+                visits = batch.take(starts // cells.shape[1]).append_column("cell", pa.array(cells.ravel()[starts]))
+                yield visits.append_column("buckets", to_lists(buckets.ravel(), np.append(starts, buckets.size)))
 
 
 @dataclass(frozen=True)
@@ -147,40 +187,54 @@ class _Search:
         asked = materialize(_usable(queries), "queries")
         population, radius, longest = stored.selectExpr("count(*)", "max(norm)", "max(size(vector))").first()
         dimensions = max(longest or 1, asked.agg(F.max(F.size("vector"))).first()[0] or 1)
-        one_bucket = _Hashing(HashFamily.draw(dimensions + 1, 1, 0, 1.0, 1, 0), dimensions, radius or 1.0, 1)
-        return _Search(stored.drop("norm"), population, one_bucket, k, tile_rows), asked.drop("norm")
+        hashing = _Hashing({0: _Band(_one_bucket(dimensions), radius or 1.0)}, dimensions)
+        return _Search(stored.withColumn("band", F.lit(0)), population, hashing, k, tile_rows), asked.drop("norm")
 
     def tuned(self, asked: DataFrame, tables: int, recall: float, seed: int) -> "_Search":
         hashing = self.hashing
+        stored = self.stored.withColumn("band", F.expr(f"int(round({BANDS_PER_DOUBLING} * log2(norm)))"))
         trial = uniform_sample(asked, ["vec_id"], TUNING_QUERIES, asked.count(), seed).toArrow().sort_by("vec_id")
-        others = uniform_sample(self.stored, ["vec_id"], TUNING_VECTORS, self.population, seed).toArrow()
-        points = hashing.query_points(trial["vector"].combine_chunks())
+        others = uniform_sample(stored, ["vec_id"], TUNING_VECTORS, self.population, seed).toArrow()
+        names, points = trial["vec_id"].to_numpy(), hashing.query_points(trial["vector"].combine_chunks())
 
         # The floor is where every trial query has twice the neighbours that it needs.
         depth = min(2 * self.k, self.population - 1)
-        scan = partial(_best_of_partition, trial["vec_id"].to_numpy(), points, depth)
-        near = map_batches(self.stored, scan, f"{self.stored.schema.toDDL()}, query_id bigint, score double")
-        nearest = _ranked(near, depth).toArrow().sort_by("query_id")
-        truth = nearest.filter(nearest["rank"].to_numpy() <= self.k)["vector"].combine_chunks()
-        family = tune(
-            points,
-            hashing.stored_points(truth).reshape(len(points), self.k, -1),
-            hashing.stored_points(others["vector"].combine_chunks()),
-            self.population,
-            tables,
-            recall,
-            seed,
-        )
-        cells = 2 * self.population // self.tile_rows + 1
+        scan = partial(_best_of_partition, names, points, depth)
+        near = map_batches(stored, scan, f"{stored.schema.toDDL()}, query_id bigint, score double")
+        nearest = _ranked(near, depth).toArrow()
+        truth = nearest.filter(nearest["rank"].to_numpy() <= self.k)
         floor = np.nextafter(nearest["score"].to_numpy().astype(np.float32).min(), -np.inf)
-        return replace(self, hashing=replace(hashing, family=family, cells_per_table=cells), floor=float(floor))
 
-    def run(self, asked: DataFrame) -> DataFrame:
-        places = f"{self.stored.schema.toDDL()}, cell array<bigint>, bucket array<bigint>"
-        index = materialize(map_batches(self.stored, self.hashing.store, places), "index")
-        members = index.selectExpr("vec_id", "vector", "inline(arrays_zip(cell, bucket))")
+        sizes = stored.groupBy("band").agg(F.count("*"), F.max("norm")).collect()
+        families = {number: _one_bucket(hashing.dimensions) for number, size, _ in sizes if size <= FEW_VECTORS}
+        tuned = {}
+        for number, size, radius in (band for band in sizes if band[0] not in families):
+            wanted, sample = (rows.filter(rows["band"].to_numpy() == number) for rows in (truth, others))
+            if len(wanted):
+                both = (rows["vector"].combine_chunks() for rows in (wanted, sample or wanted))
+                placed = [hashing.stored_points(vectors, radius) for vectors in both]
+                owners = np.searchsorted(names, wanted["query_id"].to_numpy())
+                tuned[number] = tune(points, owners, *placed, size, tables, recall, seed)
+
+        bands, lenders = {}, tuned or {0: HashFamily.draw(hashing.dimensions + 1, tables, *UNTUNED, seed)}
+        for number, size, radius in sizes:
+            # A band without any trial query's neighbour is searched like the next one that has some.
+            family = families.get(number) or lenders[min(sorted(lenders), key=lambda other: abs(other - number))]
+            cells = 2 * size // self.tile_rows + 1
+            bands[number] = _Band(family.in_regions(cells.bit_length() + 1), radius, cells)
+        return replace(self, stored=stored, hashing=replace(hashing, bands=bands), floor=float(floor))
+
+    def meetings(self, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The members of every cell, and its visits."""
+        vectors = self.stored.drop("norm")
+        places = f"{vectors.schema.toDDL()}, cell array<bigint>, bucket array<bigint>"
+        index = materialize(map_batches(vectors, self.hashing.store, places), "index")
         probes = f"{asked.schema.toDDL()}, cell bigint, buckets array<bigint>"
-        visits = materialize(map_batches(asked, self.hashing.visit, probes), "visits")
+        visits = materialize(map_batches(asked, partial(self.hashing.visit, self.floor), probes), "visits")
+        return index.selectExpr("vec_id", "vector", "inline(arrays_zip(cell, bucket))"), visits
+
+    def run(self, asked: DataFrame) -> DataFrame:
+        members, visits = self.meetings(asked)
 
         def shares(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("cell").agg(F.ceil(F.count("*") / self.tile_rows).alias(name))
@@ -196,6 +250,10 @@ class _Search:
         return _ranked(found, self.k).distinct().select("query_id", "rank", "vec_id", "score")
 
 
+def _one_bucket(dimensions: int) -> HashFamily:
+    return HashFamily.draw(dimensions + 1, tables=1, functions=0, width=1.0, probes=1, seed=0)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     kind = "array<float>" if dict(rows.select("embedding").dtypes)["embedding"] == "array<float>" else "array<double>"
     vectors = rows.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS {kind}) AS vector")

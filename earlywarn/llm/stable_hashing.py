@@ -8,19 +8,23 @@ slot borders nearest to the query, so buckets are probed by rising sum of square
 import heapq
 from dataclasses import dataclass, replace
 from functools import cache
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
 
-MOST_PROBES = 1024
-
-# What tuning tries: functions per table, and slot widths in units of the distance to a typical neighbour.
+# What tuning tries: probes and functions per table, and slot widths in units of the distance to a typical
+# neighbour. If none of it finds enough, the widths are doubled until something does.
+TRIED_PROBES = 1024
 FUNCTION_COUNTS = (1, 2, 4, 6, 8, 10, 12, 16, 20, 24, 32)
 WIDTHS = (2.0, 3.0, 5.0)
 
 # Probing a bucket costs about as much as scoring so many candidates.
 PROBE_COST = 2
 
+# So many low bits of a bucket's name are its region.
+_REGION_BITS = 24
+
 
 @dataclass(frozen=True)
 class HashFamily:
@@ -37,6 +41,12 @@ class HashFamily:
         directions = random.standard_normal((*shape, dimensions)) / width
         return cls(directions, random.random(shape), random.integers(1 << 63, size=shape) | 1, probes)
 
+    def in_regions(self, functions: int) -> Self:
+        """The same buckets, renamed so that those which differ only after the first ``functions`` share a region."""
+        multipliers = self.multipliers.copy()
+        multipliers[:, functions:] <<= _REGION_BITS
+        return replace(self, multipliers=multipliers)
+
     def buckets(self, points: np.ndarray) -> np.ndarray:
         """The 64-bit name of each point's bucket in each table."""
         return self._name(np.floor(self._project(points)))
@@ -57,6 +67,10 @@ class HashFamily:
         return (slots.astype(np.int64) * self.multipliers).sum(axis=-1)
 
 
+def regions(buckets: np.ndarray) -> np.ndarray:
+    return buckets & (1 << _REGION_BITS) - 1
+
+
 @cache
 def perturbations(functions: int, count: int) -> np.ndarray:
     """Up to ``count`` sets of borders to cross, by rising expected cost; rows are padded with -1.
@@ -85,6 +99,7 @@ def perturbations(functions: int, count: int) -> np.ndarray:
 
 def tune(
     queries: np.ndarray,
+    owners: np.ndarray,
     neighbours: np.ndarray,
     sample: np.ndarray,
     population: int,
@@ -94,26 +109,26 @@ def tune(
 ) -> HashFamily:
     """The cheapest family that finds the share ``recall`` of some queries' true ``neighbours``.
 
-    ``neighbours`` is indexed by query and rank. Cost is judged on ``sample``, drawn from ``population`` points.
-    If no family finds enough, the result has a single bucket and searches exhaustively.
+    Neighbour ``i`` is one of query ``owners[i]``. Cost is judged on ``sample``, drawn from ``population`` points.
+    Slots that are wide enough reach any recall.
     """
-    distances = np.linalg.norm(neighbours - queries[:, None], axis=-1)
-    unit = max(float(np.quantile(distances, 0.9)), 1e-3)
-    best, least = HashFamily.draw(queries.shape[1], 1, 0, 1.0, 1, seed), np.inf
-    for width in WIDTHS:
-        for functions in FUNCTION_COUNTS:
-            family = HashFamily.draw(queries.shape[1], tables, functions, width * unit, MOST_PROBES, seed)
-            sequences = family.probe_sequences(queries)
-            wanted = family.buckets(neighbours.reshape(-1, queries.shape[1])).reshape(*distances.shape, tables, 1)
-            hits = (wanted == sequences[:, None]).any(axis=2)
-            recalls = np.logical_or.accumulate(hits, axis=-1).mean(axis=(0, 1))
-            if recalls[-1] < recall:
-                break
-            probes = int(np.argmax(recalls >= recall)) + 1
-            met = 0
-            for stored, probed in zip(np.sort(family.buckets(sample).T), sequences[..., :probes].swapaxes(0, 1)):
-                met += np.sum(np.searchsorted(stored, probed, "right") - np.searchsorted(stored, probed))
-            cost = PROBE_COST * tables * probes + met / len(queries) * population / len(sample)
-            if cost < least:
-                best, least = replace(family, probes=probes), cost
-    return best
+    unit = max(float(np.quantile(np.linalg.norm(neighbours - queries[owners], axis=-1), 0.9)), 1e-3)
+    sufficient = []
+    while not sufficient:
+        for width in WIDTHS:
+            for functions in FUNCTION_COUNTS:
+                family = HashFamily.draw(queries.shape[1], tables, functions, width * unit, TRIED_PROBES, seed)
+                sequences = family.probe_sequences(queries)
+                wanted = family.buckets(neighbours)[..., None]
+                hits = np.vstack([(wanted[owners == n] == own).any(axis=1) for n, own in enumerate(sequences)])
+                recalls = np.logical_or.accumulate(hits, axis=-1).mean(axis=0)
+                if recalls[-1] < recall:
+                    break
+                probes = int(np.argmax(recalls >= recall)) + 1
+                met = 0
+                for stored, probed in zip(np.sort(family.buckets(sample).T), sequences[..., :probes].swapaxes(0, 1)):
+                    met += np.sum(np.searchsorted(stored, probed, "right") - np.searchsorted(stored, probed))
+                cost = PROBE_COST * tables * probes + met / len(queries) * population / len(sample)
+                sufficient.append((cost, replace(family, probes=probes)))
+        unit *= 2
+    return min(sufficient, key=itemgetter(0))[1]

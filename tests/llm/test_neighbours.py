@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 
 from earlywarn.llm import jobs
-from earlywarn.llm.neighbours import exact_neighbours, measure_recall, nearest_neighbours
-from earlywarn.llm.stable_hashing import HashFamily
+from earlywarn.llm.neighbours import exact_neighbours, measure_recall, nearest_neighbours, scored_share
+from earlywarn.llm.stable_hashing import HashFamily, regions, tune
 from earlywarn.operators.reshape import constant_table
 from tests.llm.corpus import stored
 
@@ -67,6 +67,34 @@ def test_uneven_lengths_and_a_third_of_copies_over_many_tiles(spark):
     assert 0.9 <= measure_recall(found, exact) <= 1
 
 
+@pytest.mark.parametrize("stretch", [10, 100])
+def test_one_long_vector_leaves_the_search_an_index(spark, stretch, caplog):
+    draw = np.random.default_rng(5)
+    points = draw.normal(size=(200, 32))[draw.integers(200, size=8_000)] + 0.2 * draw.normal(size=(8_000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[77] *= stretch
+    rows = list(enumerate(points.tolist()))
+    table = vectors(spark, rows)
+    queries = table.where("vec_id < 40")
+    assert scored_share(table, queries, 10) < 0.1
+    assert_good(nearest_neighbours(table, queries, 10).collect(), rows, range(40), 10)
+    assert "answered exactly" not in caplog.text
+
+
+def test_tuning_widens_its_slots_until_a_far_neighbour_is_found_too():
+    queries = np.eye(20)
+    neighbours = np.vstack([queries[:-1], -queries[-1]])
+    family = tune(queries, np.arange(20), neighbours, queries, population=20, tables=1, recall=1, seed=1)
+    assert family.shifts.size > 0
+    assert (family.buckets(neighbours)[..., None] == family.probe_sequences(queries)).any(axis=(1, 2)).all()
+
+
+def test_buckets_that_differ_only_in_later_functions_share_a_region():
+    family = HashFamily.draw(6, tables=1, functions=5, width=1.0, probes=200, seed=1).in_regions(1)
+    (sequence,) = family.probe_sequences(np.ones((1, 6)))[0]
+    assert len(set(sequence)) == 200 and len(set(regions(sequence))) == 3
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = [(1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [0.5, 9.0]), (4, [0.5, -9.0])]
     unusable = [(10, None), (11, [0.0, 0.0]), (12, [1.0, None]), (13, [math.nan, 1]), (14, [math.inf, 1]), (15, [])]
