@@ -23,7 +23,8 @@ def mark_copies(documents: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
     Texts are equal if they are after each run of ASCII white space has become one space; null and empty
     texts form one group. Exactly one row of each group is kept: that with the smallest id, null ids last,
-    and one of them if the id is repeated. An empty table gives no rows.
+    and one of them if the id is repeated. An empty table gives no rows, and other columns are ignored. A very long
+    text is only scanned and hashed.
     """
     digests = materialize(_digests(documents), "digests")
     entries = digests.select(
@@ -42,7 +43,7 @@ def mark_copies(documents: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
 
 def drop_copies(documents: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
-    """The whole rows that ``mark_copies`` keeps."""
+    """The rows that ``mark_copies`` keeps, with all their columns whatever their names."""
     return keep_rows(documents, mark_copies(documents, fan_in))
 
 

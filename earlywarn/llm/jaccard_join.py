@@ -53,7 +53,8 @@ def near_copy_groups(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links reach.
 
-    That is null only if no document of the component has an id. An empty table gives no rows.
+    That is null only if no document of the component has an id. An empty table gives no rows, and other columns are
+    ignored. A very long text is shingled by one task, in about thirty times its size.
     """
     sets = _shingled(documents, words, threshold)
     linked = _with_keepers(sets, SetJoin(_exactly(threshold), False, group_members))
@@ -64,7 +65,7 @@ def near_copy_groups(
 def drop_near_copies(
     documents: DataFrame, words: int = WORDS, threshold: float = THRESHOLD, group_members: int = GROUP_MEMBERS
 ) -> DataFrame:
-    """Of each component, the one whole row with the smallest id."""
+    """Of each component, the row with the smallest id, with all its columns whatever their names."""
     linked = _with_keepers(_shingled(documents, words, threshold), SetJoin(_exactly(threshold), False, group_members))
     return keep_rows(documents, linked.selectExpr("doc_id", "text_hash", "node = keeper.node AS kept"))
 

@@ -31,6 +31,9 @@ def drop_common_lines(
     Lines shorter than ``min_length`` code points once stripped always stay. A null or empty text is one
     empty line. Every row counts as a document, whether or not its id is null or repeated, and a line counts
     once per document. The table is indexed in ``batches`` parts; their number does not change the result.
+
+    A very long text is split by one task, which holds its lines and their hashes. An empty table stays empty. Columns
+    named ``n_lines`` or ``n_dropped`` are replaced; all others stay.
     """
     spark = documents.sparkSession
     folder = scratch_folder(spark, "lines")

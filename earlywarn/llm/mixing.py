@@ -38,6 +38,9 @@ def plan_mix(
     and the excess goes to the others by weight. Null is a source like any other; one without a positive weight
     or without words gets nothing. A null text has size 0. Rows that repeat id, text and source are drawn
     together, and each gets the same number of copies. The same seed gives the same mix on any cluster.
+
+    A very long text costs one scan, though its source may miss the target by up to its size. An empty table gives no
+    rows, and other columns are ignored.
     """
     draws = _draw(documents, weights, share, max_repeats, seed)
     per_row = draws.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
@@ -47,7 +50,7 @@ def plan_mix(
 def mix_sources(
     documents: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = MAX_REPEATS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The mix itself: each whole row as often as ``plan_mix`` says."""
+    """The mix itself: each row, with all its columns whatever their names, as often as ``plan_mix`` says."""
     draws = _draw(documents, weights, share, max_repeats, seed)
     drawn = materialize(draws.where("copies > 0").select("doc_id", "text_hash", "source_key", "copies"), "mix")
     same_source = _source_key(documents["source"]) == drawn["source_key"]

@@ -36,7 +36,8 @@ def encode_pieces(documents: DataFrame, model_path: str, threads: int = THREADS)
     ``parity`` tells that the backend agreed with the sentencepiece library on every word of the text, and
     ``round_trip`` that decoding the ids gave the text back. It does not if the model normalises the
     text, or if the text holds the word marker itself. A null or empty text has no ids. Rows are independent of
-    each other, so repeated rows get equal results.
+    each other, so repeated rows get equal results, and an empty table stays empty. A very long text is encoded by one
+    task, in about thirty times its size. Columns with the names of the four results are replaced; all others stay.
     """
     codec = _shared_codec(documents, model_path, threads)
     encode = batch_function(documents.sparkSession, lambda texts: codec.value.encode_checked(texts), _ENCODED)
@@ -47,7 +48,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add the ``text`` that each row's ``token_ids`` stand for.
 
     Control pieces vanish, and stray bytes become U+FFFD. A null list gives an empty text, and an id that is
-    null or outside the vocabulary counts as the unknown piece.
+    null or outside the vocabulary counts as the unknown piece. A column ``text`` is replaced; all others stay.
     """
     codec = _shared_codec(encoded, model_path, None)
     decode = batch_function(encoded.sparkSession, lambda ids: codec.value.decode(ids), "string")

@@ -38,7 +38,9 @@ def count_tokens(
     """Add ``n_bytes`` and ``n_tokens`` of each whole text, without begin, end or other added tokens.
 
     The file is a SentencePiece ``.model`` or a ``.json`` of the tokenizers library, and the counts are those
-    of its own library. A null or empty text has 0 of both. Rows are independent of each other.
+    of its own library. A null or empty text has 0 of both. Rows, repeated or not, are independent of each other, and
+    an empty table stays empty. A very long text is counted by one task, in about thirty times its size. Columns
+    named ``n_bytes`` or ``n_tokens`` are replaced; all others stay.
     """
     spark = documents.sparkSession
     path = Path(tokenizer_path)

@@ -51,7 +51,8 @@ def write_token_files(
 
     The tokenizer is a ``.json`` of the tokenizers library, and ``folder`` must be new or empty. A null or
     empty text is the end id alone. Rows without an id come first; rows that share one are all written,
-    ordered by text. An empty table gives no files.
+    ordered by text. An empty table gives no files, and other columns are ignored. A very long text is encoded by one
+    task, in about thirty times its size.
     """
     spark = documents.sparkSession
     encoder = spark.sparkContext.broadcast(_Encoder(Path(tokenizer_path).read_text("utf-8"), end_id))

@@ -39,6 +39,9 @@ def write_warc(
     that a header cannot hold are percent-encoded. A page without an id is always a response, and repeated rows
     give repeated records. ``folder`` must be new or empty, and is complete once it holds the table
     ``_archives``. All records carry the time ``captured``, by default now.
+
+    An empty table gives no archives, and other columns are ignored. A very long page is one record, which a task
+    holds in memory while it compresses it.
     """
     rows = pages.selectExpr(
         "bigint(page_id) AS page_id", "string(url) AS url", "binary(coalesce(string(html), '')) AS payload"

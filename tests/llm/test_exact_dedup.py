@@ -67,3 +67,7 @@ def test_equal_digests_of_different_texts_are_not_merged(spark):
 
 def test_job_matches_its_definition(spark, data_folder):
     assert_same_rows(jobs.exact_copies(spark, data_folder), stated(data_folder, "exact_copies"))
+
+
+def test_marking_an_empty_table(spark):
+    assert mark_copies(documents(spark, [])).collect() == []

@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -40,16 +41,31 @@ def assert_on_target(plan, rows):
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
 
 
+def assert_systematic(corpus, plan):
+    """Redo the draw in exact fractions. Only the seeded hashes, for offsets and for ties in size, come from Spark."""
+    offset = "pmod(xxhash64('mix:42', coalesce(concat('+', source), '~')), 1000000000000)"
+    by_id, by_source = {row.doc_id: row for row in plan}, defaultdict(list)
+    for name, start, tie in corpus.selectExpr("doc_id", offset, "xxhash64(42, doc_id, xxhash64(text))").collect():
+        by_source[start].append((by_id[name].size, tie, by_id[name]))
+    for start, own in by_source.items():
+        reached = Fraction(start, 10**12)
+        for *_, row in sorted(own):
+            expected = round(Fraction(row.target) / max(row.source_size, 1), 12)
+            assert row.copies == math.floor(reached + expected) - math.floor(reached)
+            reached += expected
+
+
 def test_targets_are_met_and_do_not_depend_on_the_layout(spark, many_slices):
     corpus = documents(spark, ROWS, COLUMNS)
     weights = cycled_weights(corpus, (5, 2, 1))
     plan = plan_mix(corpus, weights).collect()
     assert_on_target(plan, ROWS)
+    assert_systematic(corpus, plan)
     assert sorted(plan_mix(corpus.repartition(7), weights).collect()) == sorted(plan)
 
 
 def test_the_mix_holds_each_row_as_often_as_planned(spark):
-    corpus = documents(spark, [*ROWS, *((*row, "odd") for row in odd_rows() if len(row[1] or "") < 999)], COLUMNS)
+    corpus = documents(spark, [*ROWS, *((*row, "odd") for row in odd_rows())], COLUMNS)
     weights = {"big": 1, "odd": 5, None: 2, "é": 0, "absent": 9}
     plan, mix = plan_mix(corpus, weights, share=0.5).collect(), mix_sources(corpus, weights, share=0.5)
     assert len(plan) == corpus.count() and mix.dtypes == corpus.dtypes
@@ -57,6 +73,10 @@ def test_the_mix_holds_each_row_as_often_as_planned(spark):
     assert set(bag(mix, "source")) == {("big",), ("odd",), (None,)}
 
 
+def test_empty_table(spark):
+    assert plan_mix(documents(spark, [], COLUMNS), {"web": 1}).collect() == []
+
+
 def test_job(spark, data_folder):
     rows = stored(data_folder, "documents", "doc_id", "text", "source")
     assert_on_target(jobs.source_mix(spark, data_folder).collect(), rows)
