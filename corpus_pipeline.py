@@ -21,27 +21,46 @@ from earlywarn.sources.storage import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
-    """Drop the documents that a classifier fitted to the folder's labels rejects."""
+    """Drop the documents that a classifier fitted to the folder's labels rejects.
+
+    Whole texts are scored, however long. A null text scores like an empty one, and repeated rows stay or go
+    together. All columns stay, whatever their names, and an empty table stays empty.
+    """
     return drop_toxic(docs, jobs.toxicity_model(docs, data_folder))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
-    """Of texts that are equal up to white space, keep the document with the smallest id."""
+    """Of texts that are equal up to white space, keep the document with the smallest id.
+
+    Whole texts are compared, however long. Null and empty texts are equal, a null id is the largest, and a repeated
+    row stays once. All columns stay, whatever their names, and an empty table stays empty.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
-    """Of documents linked by a Jaccard similarity of 0.75 on five-word shingles, keep that with the smallest id."""
+    """Of documents linked by a Jaccard similarity of 0.75 on five-word shingles, keep that with the smallest id.
+
+    Whole texts are compared, however long. Null and blank texts link with nothing, and a null id is the largest. All
+    columns stay, whatever their names, and an empty table stays empty.
+    """
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
-    """Leave out or repeat documents to bring the sources to their weights. Repeats keep their id."""
+    """Leave out or repeat documents to bring the sources to their weights. Repeats keep their id.
+
+    Null is a source, a null text has no words, and a long text is taken whole or not at all. Repeated rows are drawn
+    together. All columns stay, whatever their names, and an empty table stays empty.
+    """
     return mix_sources(docs, cycled_weights(docs, jobs.SOURCE_WEIGHTS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_folder: str) -> DataFrame:
-    """A row of SentencePiece ids for each row of the mix."""
+    """A row of SentencePiece ids for each row of the mix, repeats included.
+
+    A null or empty text has no ids, and none is truncated. Other columns are left behind, and no rows give no rows.
+    """
     return jobs.piece_table(docs)
 
 
