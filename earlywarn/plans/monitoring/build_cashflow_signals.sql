@@ -20,7 +20,9 @@ first_deliveries AS (
     ) = 1
 ),
 calendar AS (
-    SELECT customer_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT
+        customer_id,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM first_deliveries
     GROUP BY customer_id
 ),
