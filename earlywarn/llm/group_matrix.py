@@ -2,10 +2,15 @@
 
 1. Similar sets are put in the same group by a token that is typical of them. Groups have a bounded size,
    and each is opened for its own members as it is formed.
-2. Each group's union is stored. Listed by token, the unions are the matrix.
+2. Each group's union is stored. Listed by token, the unions are the matrix. A few groups of one typical token have
+   much the same union, so they are listed together, as one target.
 3. A set's overlap with a union bounds its overlap with the group's members. The matrix is probed with just
-   enough of the set's rarest tokens to meet every group whose bound may be high enough.
-4. For those groups the bound is computed, and only the ones that qualify are opened.
+   enough of the set's rarest tokens to meet every target whose bound may be high enough. Only tokens travel.
+4. The probes that a target lacks bound each set's overlap with it, and only the sets that qualify are sent there.
+5. The target's groups wait in the task while those queries pass by. Each is opened only for the queries whose
+   overlap with its own union is high enough.
+
+A token or a target that very many meet is divided into tiles, so both joins have tasks of bounded size.
 
 How sets are grouped decides only the cost. A family of millions of near copies would fill many groups that
 all qualify for each other, so for connectivity it is first linked within random groups. What that connects
@@ -26,6 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from earlywarn.llm.components import connected_components, stars
+from earlywarn.llm.tiles import TILE, Side, tiled
 from earlywarn.llm.token_groups import GROUP_COLUMNS, NO_LINKS, Group, Links
 from earlywarn.llm.workers import BATCH_BYTES, map_batches
 from earlywarn.operators.skew import attach, build_side, lookup_join
@@ -34,9 +40,17 @@ from earlywarn.sources.storage import materialize
 GROUP_MEMBERS = 256
 GROUP_TOKENS = 250_000
 
+# A task holds about so many groups, and searches them for the queries of about so many others.
+TARGET_GROUPS = 16
+QUERY_GROUPS = 128
+
+# So many of a token's probes meet so many of its cells of the matrix in one task.
+TOKEN_TILE = 512
+
 # So many of a set's smallest tokens are considered when a typical one is chosen.
 SKETCH_TOKENS = 9
 
+_NAMES = "group bigint, column bigint, target bigint"
 _LINK_COLUMNS = "node array<bigint>, other array<bigint>, jaccard array<double>"
 _EACH_LINK = "inline(arrays_zip(node, other, jaccard))"
 _CONTENT = "struct(nodes, sizes, tokens, offsets, cells)"
@@ -71,18 +85,31 @@ class SetJoin:
 
     def _through_matrix(self, sets: DataFrame, labelled: DataFrame) -> DataFrame:
         groups = materialize(self._groups(sets, labelled), "groups")
-        outward = materialize(self._outward_parts(groups), "outward")
-
-        matrix = outward.selectExpr("explode(tokens) AS token", "column AS target").distinct()
-        probes = outward.selectExpr("explode(probes) AS token", "group", "column")
-        met = probes.join(matrix.hint("merge"), "token").where("column <> target").select("group", "target").distinct()
-
-        targets = outward.selectExpr("column AS target", "group AS searched_group", f"{_CONTENT} AS searched")
-        queries = outward.selectExpr("group", f"{_CONTENT} AS queries")
-        pairs = met.join(targets.hint("merge"), "target").join(queries.hint("merge"), "group")
-        spread = pairs.repartition("group", "searched_group").select("queries", "searched")
-        between = _map_rows(spread, self._search, _LINK_COLUMNS)
-        return groups.selectExpr(_EACH_LINK).union(between.selectExpr(_EACH_LINK))
+        shared = materialize(_shared_tokens(groups), "shared")
+        outward = materialize(self._outward_parts(groups, shared), "outward")
+        queries = materialize(self._qualifying_queries(outward, _found_probes(outward, shared)), "queries")
+        return groups.selectExpr(_EACH_LINK).union(self._opened(outward, queries).selectExpr(_EACH_LINK))
+
+    def _qualifying_queries(self, outward: DataFrame, found: DataFrame) -> DataFrame:
+        """For each group and target, the members whose bound is high enough, if there are any."""
+        contents = outward.selectExpr("group", "column", f"{_CONTENT} AS content", "probes", "bigint(NULL) AS target")
+        both = contents.unionByName(found, allowMissingColumns=True)
+        ordered = both.repartition("group").sortWithinPartitions("group", F.asc_nulls_first("target"))
+        return _map_rows(ordered, self._select, f"{_NAMES}, {GROUP_COLUMNS}")
+
+    def _opened(self, outward: DataFrame, queries: DataFrame) -> DataFrame:
+        """The links from the queries to the members of their targets."""
+        columns = ["target", "group", "column", f"{_CONTENT} AS content"]
+        waiting, passing = tiled(
+            "target",
+            Side(outward.selectExpr(*columns, "false AS is_query"), "group", TARGET_GROUPS),
+            Side(queries.selectExpr(*columns, "true AS is_query"), "group", QUERY_GROUPS),
+        )
+        asked = build_side(materialize(queries.select("target").distinct(), "targets"))
+        key = ["target", *TILE]
+        both = waiting.join(asked, "target", "left_semi").unionByName(passing)
+        ordered = both.repartition(*key).sortWithinPartitions(*key, "is_query")
+        return _map_rows(ordered.select(*key, "is_query", "column", "content"), self._search, _LINK_COLUMNS)
 
     def _groups(self, sets: DataFrame, labelled: DataFrame) -> DataFrame:
         """One row per group with its inner links. A label with too much for one group is split at random."""
@@ -93,47 +120,85 @@ class SetJoin:
         )
         key = ["label", "connected", "part"]
         members = sets.select("node", "tokens").join(build_side(materialize(places, "places")), "node")
-        ordered = members.repartition(*key).sortWithinPartitions(*key, "node").select(*key, "node", "tokens")
-        return _map_rows(ordered, self._form, f"group bigint, column bigint, {GROUP_COLUMNS}, {_LINK_COLUMNS}")
+        target = f"xxhash64(label, connected, if(connected, 0, part div {TARGET_GROUPS})) AS target"
+        ordered = members.repartition(*key).sortWithinPartitions(*key, "node")
+        schema = f"{_NAMES}, {GROUP_COLUMNS}, {_LINK_COLUMNS}"
+        return _map_rows(ordered.selectExpr(*key, target, "node", "tokens"), self._form, schema)
 
-    def _outward_parts(self, groups: DataFrame) -> DataFrame:
+    def _outward_parts(self, groups: DataFrame, shared: DataFrame) -> DataFrame:
         """The groups, reduced to the tokens that other columns hold too, each with its ``probes``."""
-        matrix = groups.selectExpr("explode(tokens) AS token", "group", "column")
-        rows = matrix.groupBy("token").agg(F.expr("min(column) < max(column) AS shared"), F.count("*").alias("holders"))
-        shared = materialize(rows.where("shared").drop("shared"), "shared")
-        cells = lookup_join(matrix.drop("column"), shared, "token").where("holders IS NOT NULL")
-        per_group = cells.groupBy("group").agg(F.expr("sort_array(collect_list(struct(token, holders))) AS shared"))
-        joined = groups.join(per_group.hint("shuffle_hash"), "group").selectExpr(
-            "group", "column", _CONTENT, "shared.token", "shared.holders"
+        cells = lookup_join(groups.selectExpr("explode(tokens) AS token", "group"), shared, "token")
+        per_group = cells.where("holders IS NOT NULL").groupBy("group")
+        listed = per_group.agg(F.expr("sort_array(collect_list(struct(token, holders))) AS shared"))
+        joined = groups.join(listed.hint("shuffle_hash"), "group").selectExpr(
+            "struct(group, column, target)", _CONTENT, "shared.token", "shared.holders"
         )
-        return _map_rows(joined, self._reduce, f"group bigint, column bigint, {GROUP_COLUMNS}, probes array<bigint>")
+        return _map_rows(joined, self._reduce, f"{_NAMES}, {GROUP_COLUMNS}, probes array<bigint>")
 
     def _form(self, rows: Iterable[tuple]) -> Iterator[dict]:
         plain = ((*(value.as_py() for value in row[:-1]), row[-1].values.to_numpy()) for row in rows)
-        for (label, connected, _), members in groupby(plain, itemgetter(0, 1, 2)):
+        for (label, connected, _, target), members in groupby(plain, itemgetter(0, 1, 2, 3)):
             *_, nodes, sets = zip(*members)
             group = Group.of(nodes, sets)
             links = NO_LINKS if connected else group.inner_links(self.threshold)
-            yield {"group": nodes[0], "column": label if connected else nodes[0]} | vars(group) | self._reported(links)
+            names = {"group": nodes[0], "column": label if connected else nodes[0], "target": target}
+            yield names | vars(group) | self._reported(links)
 
     def _reduce(self, rows: Iterable[tuple]) -> Iterator[dict]:
-        for name, column, content, shared, holders in rows:
+        for names, content, shared, holders in rows:
             shared, holders = shared.values.to_numpy(), holders.values.to_numpy()
             group = Group.from_record(content).outward(shared, self.threshold)
             if len(group.nodes):
                 probes = group.probes(holders[np.searchsorted(shared, group.tokens)], self.threshold)
-                yield {"group": name.as_py(), "column": column.as_py(), "probes": probes} | vars(group)
+                yield names.as_py() | {"probes": probes} | vars(group)
+
+    def _select(self, rows: Iterable[tuple]) -> Iterator[dict]:
+        """Each group comes first, and then the probes that each of its targets was found to hold."""
+        for name, own_rows in groupby(rows, lambda row: row[0].as_py()):
+            _, column, content, probes, _ = next(own_rows)
+            group, probes = Group.from_record(content), probes.values.to_numpy()
+            for *_, found, target in own_rows:
+                absent = np.setdiff1d(probes, found.values.to_numpy(), assume_unique=True)
+                queries = group.qualifying(absent, self.threshold)
+                if len(queries.nodes):
+                    yield {"group": name, "column": column.as_py(), "target": target.as_py()} | vars(queries)
 
     def _search(self, rows: Iterable[tuple]) -> Iterator[dict]:
-        for queries, searched in rows:
-            links = Group.from_record(queries).search(Group.from_record(searched), self.threshold)
-            if len(links.node):
-                yield self._reported(links)
+        """A tile's groups come first, and then its queries."""
+        for _, tile in groupby(rows, itemgetter(0, 1, 2)):
+            waiting = []
+            for *_, is_query, column, content in tile:
+                group = Group.from_record(content)
+                if is_query.as_py():
+                    found = (group.search(other, self.threshold) for theirs, other in waiting if theirs != column)
+                    yield from (self._reported(links) for links in found if len(links.node))
+                else:
+                    waiting.append((column, group))
 
     def _reported(self, links: Links) -> dict:
         return (links if self.every_link else Links(*stars(links.node, links.other), NO_LINKS.jaccard))._asdict()
 
 
+def _shared_tokens(groups: DataFrame) -> DataFrame:
+    """The tokens that several columns hold, each with its number of groups, or ``holders``."""
+    matrix = groups.selectExpr("explode(tokens) AS token", "column")
+    rows = matrix.groupBy("token").agg(F.expr("min(column) < max(column) AS shared"), F.count("*").alias("holders"))
+    return rows.where("shared").drop("shared")
+
+
+def _found_probes(outward: DataFrame, shared: DataFrame) -> DataFrame:
+    """For each ``group`` and ``target``, the group's ``probes`` that another column of the target holds, if any."""
+    cells = outward.selectExpr("explode(tokens) AS token", "target", "column").groupBy("token", "target")
+    matrix = cells.agg(F.expr("if(min(column) = max(column), min(column), NULL) AS only_column"))
+    probes, matrix = tiled(
+        "token",
+        Side(outward.selectExpr("explode(probes) AS token", "group", "column"), "group", TOKEN_TILE),
+        Side(matrix, "target", TOKEN_TILE, counts=shared.where(F.col("holders") > TOKEN_TILE)),
+    )
+    met = probes.join(matrix.hint("merge"), ["token", *TILE]).where("NOT only_column <=> column")
+    return met.groupBy("group", "target").agg(F.collect_list("token").alias("probes"))
+
+
 def _typical_tokens(sets: DataFrame) -> DataFrame:
     """Per set: the median number of ``holders`` of its sketch's tokens, and its two least tokens of about as many.
 

@@ -1,6 +1,6 @@
 """The word shingles of documents, and a sieve for documents that are too original to have a near copy."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -10,15 +10,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earlywarn.llm.parcels import DIRECT_BUCKETS, MULTIPLIER, VALUES_PER_SENDING, Post
 from earlywarn.llm.pretokens import split_words
 from earlywarn.llm.workers import from_lists, gather, map_batches, offsets_of, spans, to_lists
 from earlywarn.operators.skew import shuffle_partitions
 
-# One task counts the shingles of so much text, and a scanning task sends so many shingles at a time.
+# One task counts the shingles of so much text.
 TEXT_BYTES_PER_BUCKET = 48 << 20
-SHINGLES_PER_SENDING = 1_000_000
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_ANNOUNCED = {"keys": "bigint", "sizes": "bigint", "owners": "bigint"}
+_SHINGLES = _ANNOUNCED | {"lone": "int", "common": "int"}
+_COUNTS = _ANNOUNCED | {"counts": "int"}
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -33,7 +35,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     windows = np.zeros(max(len(padded) - padding, 0), np.uint64)
     for place in range(words):
         windows += padded[place : place + len(windows)]
-        windows *= _MULTIPLIER
+        windows *= MULTIPLIER
         windows ^= windows >> 32
 
     lengths = np.where(counts > 0, np.maximum(counts - padding, 1), 0)
@@ -47,7 +49,7 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_new[:-1]], offsets_of(is_new[:-1])[offsets]
 
 
-def originality(texts: DataFrame, words: int, share: float) -> DataFrame:
+def originality(texts: DataFrame, words: int, share: float, direct_buckets: int = DIRECT_BUCKETS) -> DataFrame:
     """Per ``key`` of ``texts``: its number of ``rows``, its ``n_shingles`` and ``unique``.
 
     ``unique`` is a lower bound on the shingles that occur in no other row. It is counted in one ``share`` of
@@ -55,39 +57,40 @@ def originality(texts: DataFrame, words: int, share: float) -> DataFrame:
     can only lower it. Shingles travel as packed arrays, and one that a task meets repeatedly is sent once.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(texts), text_bytes // TEXT_BYTES_PER_BUCKET)
-    announced = "bucket bigint, keys array<bigint>, sizes array<bigint>, owners array<bigint>"
-    sent = map_batches(texts, partial(_send, words, share, buckets), f"{announced}, lone array<int>, common array<int>")
-    counted = sent.groupBy("bucket").applyInArrow(lambda rows: _count(buckets, rows), f"{announced}, counts array<int>")
-    return counted.groupBy("bucket").applyInArrow(_total, "key bigint, rows bigint, n_shingles bigint, unique bigint")
+    post = Post(max(shuffle_partitions(texts), text_bytes // TEXT_BYTES_PER_BUCKET), direct_buckets)
+    sent = map_batches(texts, partial(_send, words, share, post), post.sent_schema(_SHINGLES))
+    by_shingle = post.deliver(sent, _SHINGLES).groupBy("bucket")
+    counted = by_shingle.applyInArrow(lambda rows: _count(post, rows), post.sent_schema(_COUNTS))
+    by_owner = post.deliver(counted, _COUNTS).groupBy("bucket")
+    return by_owner.applyInArrow(_total, "key bigint, rows bigint, n_shingles bigint, unique bigint")
 
 
-def _send(words: int, share: float, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send(words: int, share: float, post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def examined(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, offsets = shingle_sets(batch["text"], words)
         chosen = hashes.view(np.uint64) >> 48 < share * (1 << 16)
         lists = to_lists(hashes[chosen], offsets_of(chosen)[offsets])
         return pa.record_batch({"key": batch["key"], "size": np.diff(offsets), "hashes": lists})
 
-    for held in gather(map(examined, batches), SHINGLES_PER_SENDING, lambda batch: len(batch) + len(batch[2].values)):
+    for held in gather(map(examined, batches), VALUES_PER_SENDING, lambda batch: len(batch) + len(batch[2].values)):
         keys, (hashes, offsets) = held["key"].to_numpy(), from_lists(held["hashes"])
         once = _occurs_once(hashes)
         owners, lone = np.repeat(keys, np.diff(offsets))[once], hashes[once]
         common = pc.unique(hashes[~once]).to_numpy()
-        yield _parcels(
-            _deal(buckets, keys, {"keys": keys, "sizes": held["size"].to_numpy()})
-            | _deal(buckets, lone >> 32, {"owners": owners, "lone": lone.astype(np.int32)})
-            | _deal(buckets, common >> 32, {"common": common.astype(np.int32)})
+        yield post.send(
+            post.deal(keys, {"keys": keys, "sizes": held["size"].to_numpy()})
+            | post.deal(lone >> 32, {"owners": owners, "lone": lone.astype(np.int32)})
+            | post.deal(common >> 32, {"common": common.astype(np.int32)})
         )
 
 
-def _count(buckets: int, rows: pa.Table) -> pa.Table:
+def _count(post: Post, rows: pa.Table) -> pa.Table:
     """Count one bucket's unique shingles per owner, and deal the counts out by owner."""
     keys, sizes, owners, lone, common = _flat(rows, "keys", "sizes", "owners", "lone", "common")
     owners, counts = np.unique(owners[_occurs_once(np.concatenate([lone, common]))[: len(lone)]], return_counts=True)
-    parcels = _parcels(
-        _deal(buckets, keys, {"keys": keys, "sizes": sizes})
-        | _deal(buckets, owners, {"owners": owners, "counts": counts.astype(np.int32)})
+    parcels = post.send(
+        post.deal(keys, {"keys": keys, "sizes": sizes})
+        | post.deal(owners, {"owners": owners, "counts": counts.astype(np.int32)})
     )
     return pa.Table.from_batches([parcels])
 
@@ -105,18 +108,5 @@ def _occurs_once(values: np.ndarray) -> np.ndarray:
     return ~pc.is_in(values, pa.array(repeated)).to_numpy(zero_copy_only=False)
 
 
-def _deal(buckets: int, by: np.ndarray, columns: Mapping[str, np.ndarray]) -> dict[str, pa.Array]:
-    """For each column and bucket, a list of the values whose ``by`` hashes to that bucket."""
-    bucket = ((by.view(np.uint64) * _MULTIPLIER >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order, offsets = np.argsort(bucket, kind="stable"), offsets_of(np.bincount(bucket, minlength=buckets))
-    return {name: to_lists(values[order], offsets) for name, values in columns.items()}
-
-
-def _parcels(dealt: Mapping[str, pa.ListArray]) -> pa.RecordBatch:
-    """A row for each bucket that has been dealt anything."""
-    filled = sum(lists.value_lengths().to_numpy() for lists in dealt.values()) > 0
-    return pa.record_batch({"bucket": np.arange(len(filled)), **dealt}).filter(filled)
-
-
 def _flat(rows: pa.Table, *names: str) -> list[np.ndarray]:
     return [pc.list_flatten(rows[name]).to_numpy() for name in names]

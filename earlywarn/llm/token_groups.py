@@ -71,6 +71,11 @@ class Group:
         rank = np.arange(len(member)) - self.offsets[member]
         return self.tokens[np.unique(rarest_first[rank <= spare[member]])]
 
+    def qualifying(self, absent: np.ndarray, threshold: Fraction) -> Self:
+        """The members whose bound is high enough for a union that lacks the tokens ``absent``, without those."""
+        possible = ~np.isin(self.tokens, absent, assume_unique=True)
+        return self._part(self._holdings(possible) >= self._needs(threshold), possible)
+
     def search(self, other: Self, threshold: Fraction) -> Links:
         """The links from members to larger members of ``other``; of equal sizes, the higher name counts as larger.
 
