@@ -18,13 +18,14 @@ from earlywarn.llm.json_tokenizer import JsonTokenizer
 from earlywarn.llm.pretokens import CACHE_ENTRIES, MOST_TOKENS, HashTable
 from earlywarn.llm.sentence_pieces import PieceCodec
 from earlywarn.llm.workers import batch_function, run_sums
+from earlywarn.operators.sampling import DEFAULT_SEED
 
 # Entries of the broadcast table, which then takes 1.2 MB.
 FREQUENT_ENTRIES = 96_000
 
-# The sample is so many of the texts of at most so many bytes, and thus never above 32 MB.
+# The sample has so many code points of each of so many texts, and is thus never above 32 MB.
 SAMPLE_TEXTS = 4_000
-SAMPLE_TEXT_BYTES = 8_000
+EXCERPT_LENGTH = 2_000
 
 AnyTokenizer = JsonTokenizer | PieceCodec
 
@@ -72,11 +73,19 @@ class TokenCounter:
 
 def frequent_lengths(documents: DataFrame, tokenizer: AnyTokenizer, entries: int) -> HashTable:
     """The first tier: the token counts of the ``entries`` pre-tokens that recur most in a bounded sample."""
-    sample = documents.select(text().alias("text")).where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-    pretokens = tokenizer.cut(pa.array([row.text for row in sample.take(SAMPLE_TEXTS)], pa.string()))
+    pretokens = tokenizer.cut(_excerpts(documents))
     uses = np.bincount(pretokens.occurrences)
     best = np.argsort(-uses, kind="stable")[: min(entries, np.count_nonzero(uses > 1))]
     lengths = np.array([len(ids) for ids in tokenizer.encode(pretokens.strings(best))], np.int64)
     table, short = HashTable(entries, np.uint8), lengths <= MOST_TOKENS
     table.put(pretokens.keys[best[short]], lengths[short])
     return table
+
+
+def _excerpts(documents: DataFrame) -> pa.Array:
+    """Stretches from anywhere in texts that are drawn from all over the table, whatever their lengths."""
+    share = SAMPLE_TEXTS / max(documents.count(), SAMPLE_TEXTS)
+    drawn = documents.select(text().alias("text")).sample(share, DEFAULT_SEED)
+    start = f"1 + pmod(hash(text), greatest(length(text) - {EXCERPT_LENGTH - 1}, 1))"
+    excerpts = drawn.selectExpr(f"substring(text, {start}, {EXCERPT_LENGTH})").take(SAMPLE_TEXTS)
+    return pa.array([excerpt for (excerpt,) in excerpts], pa.string())

@@ -10,7 +10,7 @@ from hypothesis import given, settings, strategies
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from earlywarn.llm import jobs
+from earlywarn.llm import jobs, token_counts
 from earlywarn.llm.json_tokenizer import JsonTokenizer
 from earlywarn.llm.pretokens import HashTable, IdCache
 from earlywarn.llm.token_counts import TokenCounter, count_tokens, frequent_lengths
@@ -65,6 +65,14 @@ def test_the_broadcast_tier_holds_the_most_frequent_pretokens(spark):
     assert lengths[0] == 1 and missed.tolist() == [1]
 
 
+def test_the_broadcast_tier_draws_on_long_texts_all_over_the_table(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "SAMPLE_TEXTS", 40)
+    tokenizer = own(jobs.BINARY_TOKENIZER)
+    books = spark.range(400, numPartitions=4).selectExpr("repeat(if(id < 200, ' early', ' late'), 5000) AS text")
+    _, missed = frequent_lengths(books, tokenizer, entries=50).get(tokenizer.cut(pa.array([" early late"])).keys)
+    assert missed.tolist() == []
+
+
 @pytest.mark.parametrize("name", [jobs.COUNTING_TOKENIZER, jobs.PIECE_MODEL])
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_counts_are_those_of_the_library(spark, name, rows):
