@@ -10,6 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earlywarn.functions.sql import literal
 from earlywarn.llm.documents import WHITESPACE, row_key, same_row, spare_name, text
 from earlywarn.llm.line_index import LineIndex
 from earlywarn.operators.skew import attach, shuffle_partitions
@@ -18,6 +19,9 @@ from earlywarn.sources.storage import materialize, scratch_folder, write_table
 MIN_DOCUMENTS = 10
 BATCHES = 5
 
+# So many unwanted lines, 1.6 MB of hashes, are sent to every task as a hash set.
+BROADCAST_LINES = 50_000
+
 # 128 bits of SHA-256: 64 would confuse some of the 10^11 lines of a web crawl.
 _HASH_DIGITS = 32
 
@@ -44,12 +48,37 @@ def drop_common_lines(
     index = LineIndex(spark, f"{folder}/index", min_documents, shuffle_partitions(documents))
     for number in range(batches):
         index.add(fingerprints.where(F.col("batch") == number), number)
-    return drop_lines(documents, fingerprints, index.common_lines())
+    return drop_lines(documents, fingerprints, index.common_lines(), min_length)
 
 
 def line_fingerprints(documents: DataFrame, min_length: int = 1) -> DataFrame:
     """Per row: its ``row_key`` and the ``line_hashes`` of its lines in order, null for those too short."""
+    return documents.select(*row_key(), _line_hashes(min_length).alias("line_hashes"))
+
+
+def drop_lines(documents: DataFrame, fingerprints: DataFrame, unwanted: DataFrame, min_length: int = 1) -> DataFrame:
+    """Drop the lines whose ``line_hash`` is in ``unwanted``, given the documents' stored fingerprints.
+
+    ``min_length`` is the one that these were made with. Up to ``BROADCAST_LINES`` unwanted lines are looked up where
+    the texts are read, so that no text is shuffled. More are joined to the fingerprints, with the same result.
+    """
+    unwanted = materialize(unwanted.select("line_hash"), "common-lines")
+    lines, dropped = spare_name(documents, "lines"), spare_name(documents, "dropped")
+    if unwanted.count() <= BROADCAST_LINES:
+        marked = _mark_by_lookup(documents, unwanted, min_length, dropped)
+    else:
+        marked = _mark_by_join(documents, fingerprints, unwanted, dropped)
+    marked = marked.withColumn(lines, F.split(text(), "\n"))
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+    cleaned = {
+        "text": F.array_join(F.transform(staying, lambda place: F.get(lines, place)), "\n"),
+        "n_lines": F.size(lines).cast("long"),
+        "n_dropped": F.size(dropped).cast("long"),
+    }
+    return marked.withColumns(cleaned).drop(lines, dropped)
 
+
+def _line_hashes(min_length: int) -> Column:
     def fingerprint(key: Column) -> Column:
         # lower() is much the faster, but would also change letters beyond A-Z.
         is_ascii = F.length(key) == F.octet_length(key)
@@ -58,25 +87,21 @@ def line_fingerprints(documents: DataFrame, min_length: int = 1) -> DataFrame:
         return F.when(F.length(key) >= min_length, F.substring(digest, 1, _HASH_DIGITS))
 
     keys = F.transform(F.split(text(), "\n"), lambda line: F.btrim(line, F.lit(WHITESPACE)))
-    return documents.select(*row_key(), F.transform(keys, fingerprint).alias("line_hashes"))
+    return F.transform(keys, fingerprint)
+
+
+def _mark_by_lookup(documents: DataFrame, unwanted: DataFrame, min_length: int, name: str) -> DataFrame:
+    """Add the places of the unwanted lines as the column ``name``. Spark turns a long IN list into a hash set."""
+    listed = ", ".join(literal(line_hash) for (line_hash,) in unwanted.dropna().collect()) or "NULL"
+    places = f"array_compact(transform({name}, (line_hash, place) -> if(line_hash IN ({listed}), place, NULL)))"
+    return documents.withColumn(name, _line_hashes(min_length)).withColumn(name, F.expr(places))
 
 
-def drop_lines(documents: DataFrame, fingerprints: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Drop the lines whose ``line_hash`` is in ``unwanted``, given the documents' stored fingerprints."""
+def _mark_by_join(documents: DataFrame, fingerprints: DataFrame, unwanted: DataFrame, name: str) -> DataFrame:
     numbered = fingerprints.select("doc_id", "text_hash", F.posexplode("line_hashes").alias("place", "line_hash"))
-    unwanted = materialize(unwanted.withColumn("unwanted", F.lit(True)), "common-lines")
-    hits = attach(numbered.dropna(subset="line_hash"), unwanted, "line_hash").where("unwanted")
+    flagged = unwanted.withColumn("unwanted", F.lit(True))
+    hits = attach(numbered.dropna(subset="line_hash"), flagged, "line_hash").where("unwanted")
     cuts = materialize(hits.groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places")), "cuts")
-
-    lines, dropped = spare_name(documents, "lines"), spare_name(documents, "dropped")
     # Most documents lose some line, so the cuts grow with the corpus and are never broadcast.
-    marked = documents.join(cuts.hint("shuffle_hash"), same_row(documents, cuts), "left").select(
-        documents["*"], F.split(text(), "\n").alias(lines), F.coalesce(cuts["places"], F.array()).alias(dropped)
-    )
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-    cleaned = {
-        "text": F.array_join(F.transform(staying, lambda place: F.get(lines, place)), "\n"),
-        "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.size(dropped).cast("long"),
-    }
-    return marked.withColumns(cleaned).drop(lines, dropped)
+    joined = documents.join(cuts.hint("shuffle_hash"), same_row(documents, cuts), "left")
+    return joined.select(documents["*"], F.coalesce(cuts["places"], F.array()).alias(name))

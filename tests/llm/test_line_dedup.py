@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from earlywarn.llm import jobs
+from earlywarn.llm import jobs, line_dedup
 from earlywarn.llm.line_dedup import drop_common_lines, line_fingerprints
 from earlywarn.llm.line_index import LineIndex, Run
 from earlywarn.operators import skew
@@ -14,7 +14,9 @@ def key(line: str) -> str:
     return ascii_lower(line.strip(" \t\n\x0b\x0c\r"))
 
 
-def test_matches_brute_force_without_broadcasts(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_lines", [line_dedup.BROADCAST_LINES, -1])
+def test_matches_brute_force_by_lookup_and_by_join(spark, monkeypatch, broadcast_lines):
+    monkeypatch.setattr(line_dedup, "BROADCAST_LINES", broadcast_lines)
     monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
     rows = [
         *odd_rows(),
@@ -61,5 +63,8 @@ def test_empty_table(spark):
     assert drop_common_lines(documents(spark, []), batches=1).collect() == []
 
 
-def test_job_matches_its_definition(spark, data_folder):
-    assert_same_rows(jobs.common_line_removal(spark, data_folder), stated(data_folder, "common_line_removal"))
+def test_job_matches_its_definition_and_shuffles_no_text(spark, data_folder):
+    cleaned = jobs.common_line_removal(spark, data_folder)
+    assert_same_rows(cleaned, stated(data_folder, "common_line_removal"))
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Python" not in plan and plan.count("INSET") == 1
