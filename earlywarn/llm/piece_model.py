@@ -1,5 +1,6 @@
 """Reading a SentencePiece model file, and rebuilding it in the tokenizers library."""
 
+import re
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
@@ -61,12 +62,15 @@ def parse_model(content: bytes) -> PieceModel:
 
 def rebuild(model: PieceModel) -> Tokenizer:
     """The model as a tokenizer with the same normalisation, word marker, scores, byte fallback and ids."""
-    (unknown,) = model.texts(UNKNOWN)
-    ids = {piece.text: number for number, piece in enumerate(model.pieces)}
+    (unknown,) = (_name(piece) for piece in model.pieces if piece.kind == UNKNOWN)
+    ids = {_name(piece): number for number, piece in enumerate(model.pieces)}
+    splitters = [pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)]
     if model.algorithm == BPE:
-        core = models.BPE(
-            ids, _merges(model), unk_token=unknown, fuse_unk=True, byte_fallback=model.byte_fallback, cache_capacity=0
-        )
+        # User-defined pieces are cut out first and looked up whole, so they never merge with their neighbours.
+        if whole := model.texts(USER_DEFINED):
+            splitters.append(pre_tokenizers.Split(_longest_of(whole), "isolated"))
+        fallback = {"unk_token": unknown, "fuse_unk": True, "byte_fallback": model.byte_fallback}
+        core = models.BPE(ids, _merges(model), cache_capacity=0, ignore_merges=bool(whole), **fallback)
     else:
         core = models.Unigram(list(_unigram_scores(model)), ids[unknown], model.byte_fallback)
 
@@ -78,19 +82,23 @@ def rebuild(model: PieceModel) -> Tokenizer:
         steps.append(normalizers.Prepend(MARKER))
     tokenizer = Tokenizer(core)
     tokenizer.normalizer = normalizers.Sequence(steps)
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence(splitters)
     return tokenizer
 
 
-def _unigram_scores(model: PieceModel) -> Iterator[tuple[str, float]]:
-    """User-defined pieces always win. The names of other special pieces must not match in a text.
+def _name(piece: Piece) -> str:
+    """Special pieces must not match in a text, so they get a space, which no text has once it is marked."""
+    return piece.text if piece.kind in (NORMAL, USER_DEFINED, BYTE) else f" {piece.text}"
 
-    Byte fallback needs the names of the byte pieces, so they get a hopeless score. The rest get a space in
-    their name, which no text has once it is marked.
-    """
-    for text, score, kind in model.pieces:
-        name = text if kind in (NORMAL, USER_DEFINED, BYTE) else f" {text}"
-        yield name, {NORMAL: score, BYTE: -1e4}.get(kind, 0.0)
+
+def _longest_of(texts: list[str]) -> Regex:
+    return Regex("|".join(map(re.escape, sorted(texts, key=len, reverse=True))))
+
+
+def _unigram_scores(model: PieceModel) -> Iterator[tuple[str, float]]:
+    """User-defined pieces always win. Byte fallback needs the byte pieces' names, so they get a hopeless score."""
+    for piece in model.pieces:
+        yield _name(piece), {NORMAL: piece.score, BYTE: -1e4}.get(piece.kind, 0.0)
 
 
 def _merges(model: PieceModel) -> list[tuple[str, str]]:

@@ -14,6 +14,8 @@ from earlywarn.llm.sentence_pieces import PieceCodec, decode_pieces, encode_piec
 from earlywarn.operators.reshape import constant_table
 from tests.llm.corpus import awkward_texts, bag, documents, odd_rows, stored
 
+USER_PIECES = ["<|endoftext|>", "s1", "s1.", "1a", "▁Z", "\n", "漢"]
+
 
 def field(number: int, value: int | float | bytes) -> bytes:
     def varint(n: int) -> bytes:
@@ -43,6 +45,7 @@ def loaded(name: str) -> tuple[PieceCodec, SentencePieceProcessor]:
         "published": lambda: Path(jobs.tokenizer_file(jobs.PIECE_MODEL)).read_bytes(),
         "unigram": lambda: made_up_model(UNIGRAM, True),
         "no prefix": lambda: made_up_model(BPE, False, field(3, 0) + field(4, 0)),
+        "user-defined": lambda: made_up_model(BPE, True, more=[(text, 0.0, USER_DEFINED) for text in USER_PIECES]),
         "normalising": lambda: made_up_model(
             UNIGRAM, False, SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec()
         ),
@@ -50,7 +53,7 @@ def loaded(name: str) -> tuple[PieceCodec, SentencePieceProcessor]:
     return PieceCodec(content), SentencePieceProcessor(model_proto=content)
 
 
-MODELS = ["published", "unigram", "no prefix", "normalising"]
+MODELS = ["published", "unigram", "no prefix", "user-defined", "normalising"]
 
 
 @pytest.mark.parametrize("name", MODELS)
@@ -81,11 +84,19 @@ def test_the_rebuilt_tokenizer_agrees_on_whole_texts():
         assert backend.encode(text).ids == library.encode(text)
 
 
+def test_the_longest_user_defined_piece_wins_and_merges_with_nothing():
+    codec, library = loaded("user-defined")
+    backend = rebuild(parse_model(codec.content))
+    for text in ["abs1.ab", "s1a 1ab", "a Z<|endoftext|><s>\n漢漢 the", "s1<unk>s1"]:
+        assert backend.encode(text).ids == library.encode(text)
+
+
 def test_a_disagreement_is_reported_and_settled_by_the_sentencepiece_library():
     content = made_up_model(BPE, True, more=[("[sep]", 0.0, USER_DEFINED)])
-    rows = PieceCodec(content).encode_checked(pa.array(["ab [sep]", "ab"])).to_pylist()
-    assert [row["parity"] for row in rows] == [False, True]
-    assert rows[0]["token_ids"] == SentencePieceProcessor(model_proto=content).encode("ab [sep]")
+    spelled_out_byte = "ab [sep]<0x41>"
+    rows = PieceCodec(content).encode_checked(pa.array([spelled_out_byte, "ab [sep]", "ab"])).to_pylist()
+    assert [row["parity"] for row in rows] == [False, True, True]
+    assert rows[0]["token_ids"] == SentencePieceProcessor(model_proto=content).encode(spelled_out_byte)
 
 
 def test_unsupported_models_are_refused():
