@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from earlywarn.functions.numeric import flag
 from earlywarn.functions.sql import Formulas, derive, literal, measures
-from earlywarn.operators.ranking import SLICE, range_slices
+from earlywarn.operators.ranking import SLICE
 from earlywarn.operators.reshape import numeric_cells
-from earlywarn.operators.skew import count_up_to, for_sketching
+from earlywarn.operators.skew import MAX_CUTS, count_up_to, for_sketching, shuffle_partitions
+
+# Slices between random cuts differ in size, which evens out when a task has several.
+SLICES_PER_TASK = 8
 
 SCREENING_CUTS = 127
 SCREENING_ACCURACY = 1_000
@@ -26,9 +29,10 @@ def roc_auc(
     Returns ``by``, ``positives``, ``negatives``, ``distinct_scores`` and ``auc``, all over the rows
     with a score, and the number of rows that meet each condition in ``also_count``. Equal scores
     are merged before the shuffle and the rest are counted in slices of the score range, so neither
-    a common score nor a large group ends up in one task.
+    a common score nor a large group ends up in one task. Each score finds its slice where it was
+    merged, so it moves only once more, to the task that takes the slice's running sum.
     """
-    sliced = range_slices(_count_scores(rows, score, label, by, also_count or {}), [*by, "_score"])
+    sliced = _with_slices(_count_scores(rows, score, label, by, also_count or {}), [*by, "_score"])
     per_slice = _merge_ranges(_as_ranges(sliced), [*by, SLICE], "_score")
     return _with_auc(_merge_ranges(per_slice, by, SLICE))
 
@@ -65,6 +69,19 @@ def _count_scores(rows: DataFrame, score: str, label: str, by: Sequence[str], al
     return derive(rows, {"_score": score}).groupBy(*by, "_score").agg(*measures(counts))
 
 
+def _with_slices(scores: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number slices along ``order``, which start at a bounded number of the rows, drawn uniformly.
+
+    The draw hashes every column. It thus needs the same aggregate as the slices do, and Spark shuffles once for both,
+    unless a later filter on the groups is pushed into only one of them.
+    """
+    cuts = min(SLICES_PER_TASK * shuffle_partitions(scores) - 1, MAX_CUTS)
+    position = f"struct({', '.join(order)})"
+    drawn = scores.orderBy(F.xxhash64(*scores.columns), *order).limit(cuts)
+    starts = drawn.selectExpr(f"sort_array(collect_list({position}))").scalar()
+    return count_up_to(scores.withColumn("_starts", starts), SLICE, "_starts", position, cuts).drop("_starts")
+
+
 def _as_ranges(scores: DataFrame) -> DataFrame:
     """Treat each score as a range. A pair earns two points if rightly ordered and one if tied."""
     ties = {"distinct_scores": "int(_score IS NOT NULL)", "_points": f"{_WIDE_POSITIVES} * negatives"}

@@ -22,7 +22,9 @@ from earlywarn.sources.tables import Tables, only
 def external_score_auc(spark: SparkSession, data_folder: str) -> DataFrame:
     """Measure how well each outside score alone ranks defaulters: the baseline for the models."""
     applicants = Tables(spark, data_folder).applicants([TRAIN])
-    scores = applicants.unpivot(LABEL, list(EXTERNAL_SCORES), "score_name", "safety")
+    # Spark reuses a shuffle above stack(), but would repeat it above unpivot().
+    pairs = ", ".join(f"'{name}', {name}" for name in EXTERNAL_SCORES)
+    scores = applicants.selectExpr(LABEL, f"stack({len(EXTERNAL_SCORES)}, {pairs}) AS (score_name, safety)")
     return roc_auc(ensure_groups(scores, score_name=EXTERNAL_SCORES), "-safety", LABEL, ["score_name"])
 
 

@@ -18,6 +18,12 @@ def plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(rows) -> str:
+    """The plan as it ran, without the initial plans that adaptive execution replaced."""
+    rows.collect()
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1 .*\n)*", "", plan(rows))
+
+
 def shuffles(rows) -> int:
     return len(re.findall(r"\bExchange ", plan(rows)))
 
@@ -48,6 +54,16 @@ def test_no_step_gathers_a_table_in_one_place_or_leaves_the_jvm(spark, data_fold
     assert not re.search("SinglePartition|Cartesian|Broadcast|Python", plan(JOBS[name](spark, data_folder)))
 
 
+def test_an_exact_auc_shuffles_its_scores_twice_and_then_only_their_slices(spark, data_folder):
+    as_run = final_plan(JOBS["external_score_auc"](spark, data_folder))
+    assert len(re.findall(r"- Exchange ", as_run)) == 3 and as_run.count("ReusedExchange") == 1
+    assert "rangepartitioning" not in as_run
+
+
+def test_models_are_applied_once_for_their_aucs(spark, data_folder):
+    assert final_plan(JOBS["fold_model_auc"](spark, data_folder)).count("ArrowEvalPython") == 1
+
+
 def test_scoring_and_explaining_share_one_pass_without_a_shuffle(spark, data_folder):
     features = spark.range(1).selectExpr("id AS sk_id_curr", *[f"double(id) AS {name}" for name in FEATURES])
     answers = customer_answers(features, bundle_in_service(Tables(spark, data_folder).raw("expert_trees")))
