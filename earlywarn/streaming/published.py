@@ -5,11 +5,13 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earlywarn.operators.recency import Recency, newest_rows
 from earlywarn.operators.reshape import constant_table
+from earlywarn.operators.skew import build_side
 from earlywarn.sources.incremental import STEP, AppendTable
 from earlywarn.sources.schemas import ddl
 from earlywarn.sources.storage import matching_paths, write_table
-from earlywarn.streaming.ledger import CUSTOMER_ID
+from earlywarn.streaming.ledger import CUSTOMER_ID, closing_states
 from earlywarn.streaming.monitor import Monitor
 from earlywarn.streaming.views import alert_log, customer_stories, readable_alerts
 
@@ -75,12 +77,29 @@ class CustomerStories:
         """Write the edition for all of the monitor's complete batches, unless it is there, and return it."""
         batches, published = monitor.state.latest_version(), max(self._editions.steps(), default=0)
         if not self._editions.has(batches):
-            earlier = self._editions.read([published]) if published else None
-            new_alerts = alert_log(monitor.recorded(range(published, batches)))
-            self._editions.append(customer_stories(monitor.state.read(batches), new_alerts, earlier=earlier), batches)
+            ledger = monitor.recorded(range(published, batches))
+            if published:
+                stories = continued_stories(self._editions.read([published]), ledger)
+            else:
+                # Only the state knows the customers of a warm start.
+                stories = customer_stories(monitor.state.read(batches), alert_log(ledger))
+            self._editions.append(stories, batches)
             self._editions.retire(before=published)
         return self._editions.read([batches])
 
     def read(self) -> DataFrame:
         """The newest complete edition."""
         return self._editions.read(self._editions.steps()[-1:])
+
+
+def continued_stories(earlier: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ``earlier`` stories, brought up to date from the stored ``ledger`` of all batches since.
+
+    Only the customers of those batches are told anew, from the states that closed them. The others' stories are
+    copied unsorted, and are not shuffled either while the active customers are few enough to broadcast.
+    """
+    closing = closing_states(ledger)
+    active = build_side(closing.select(CUSTOMER_ID))
+    states = newest_rows(closing, [CUSTOMER_ID], Recency(rows=1, time="events_applied"))
+    retold = customer_stories(states, alert_log(ledger), earlier=earlier.join(active, CUSTOMER_ID, "left_semi"))
+    return earlier.join(active, CUSTOMER_ID, "left_anti").unionByName(retold)

@@ -1,16 +1,20 @@
 """The feed monitor's work follows the batch, not its history. All accounts and damaged lines are made up."""
 
 import json
+import re
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from earlywarn.operators import skew
 from earlywarn.sources.storage import SUCCESS_MARKER
 from earlywarn.streaming import feed as feed_module
 from earlywarn.streaming.feed import FeedMonitor
 from earlywarn.streaming.inbox import AlertInbox
 from earlywarn.streaming.ledger import apply_rules, closing_states
+from earlywarn.streaming.monitor import Monitor
+from earlywarn.streaming.published import CustomerStories, continued_stories
 from earlywarn.streaming.views import alert_log, customer_stories
 from tests import brute_force
 from tests.helpers import assert_same_rows, column, rows_of, table
@@ -88,6 +92,31 @@ def test_an_edition_of_the_stories_needs_only_the_last_one_and_the_new_alerts(sp
     assert_same_rows(inbox.stories(), expected)
 
 
+def test_only_active_customers_are_told_anew_and_the_state_is_not_read(spark, tmp_path, monkeypatch):
+    first = [event(0, "SALARY"), event(40, "SALARY"), event(1, None, FAILED, "quiet")]
+    second = [event(80, "SALARY", balance_after=1.0), event(81, None, FAILED, "new")]
+    third = [event(2, "DINING", balance_after=2.0), event(82, None, FAILED, "new")]
+    events = numbered(first + second + third)
+    monitor = Monitor(spark, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+    stories = CustomerStories(spark, str(tmp_path / "output"))
+
+    monitor(transactions(spark, events[:3]), 0)
+    earlier = stories.publish(monitor)
+    monitor(transactions(spark, events[3:5]), 1)
+    monitor(transactions(spark, events[5:]), 2)
+    for path in (tmp_path / "checkpoint/customers").rglob("*.parquet"):
+        path.write_bytes(b"unreadable")
+
+    ledger, since = apply_rules(transactions(spark, events)), monitor.recorded(range(1, 3))
+    expected = rows_of(customer_stories(closing_states(ledger), alert_log(ledger)))
+    assert_same_rows(stories.publish(monitor), expected)
+    plan = continued_stories(earlier, since)._jdf.queryExecution().executedPlan().toString()
+    assert sorted(re.findall(r"BroadcastHashJoin .*(LeftAnti|LeftSemi)", plan)) == ["LeftAnti", "LeftSemi"]
+
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
+    assert_same_rows(continued_stories(earlier, since), expected)
+
+
 def test_recent_alerts_are_read_from_their_days_alone_and_a_repeated_batch_keeps_its_day(spark, tmp_path):
     inbox = AlertInbox(spark, str(tmp_path / "output"))
 
