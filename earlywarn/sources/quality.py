@@ -9,6 +9,7 @@ from earlywarn.functions.numeric import finite, or_zero, total
 from earlywarn.functions.sql import Formulas, aliased, literal, measures
 from earlywarn.operators.cleaning import floating_columns
 from earlywarn.operators.reshape import constant_table, summarize_columns, union_all
+from earlywarn.operators.skew import distinct_rows
 from earlywarn.sources.schemas import CUSTOMER
 from earlywarn.sources.tables import Tables
 
@@ -54,10 +55,11 @@ def audit_history(rows: DataFrame, layout: HistoryLayout, known_owners: DataFram
         *measures({"owned": "count(*)", "undated": f"count_if({layout.time} IS NULL)"})
     )
     known = known_owners.distinct().selectExpr("*", "true AS known")
+    population = rows.count()
     parts = [
         per_owner.join(known, layout.owner, "left").drop(layout.owner),
-        rows.distinct().selectExpr("1 AS distinct_row"),
-        rows.select(*layout.natural_key).distinct().selectExpr("1 AS distinct_key"),
+        distinct_rows(rows, population).selectExpr("1 AS distinct_row"),
+        distinct_rows(rows.select(*layout.natural_key), population).selectExpr("1 AS distinct_key"),
     ]
     counts = {
         "row_count": total("owned"),
