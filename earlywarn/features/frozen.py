@@ -5,14 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from earlywarn.features import application, composites
-from earlywarn.features.store import attach_profiles, history_profiles
+from earlywarn.features.store import BROADCAST_IDS, attach_profiles, history_profiles
 from earlywarn.operators.cleaning import null_non_finite
 from earlywarn.operators.encoding import fit_vocabulary
+from earlywarn.operators.skew import shuffle_partitions
 from earlywarn.sources.incremental import KeyedTable
 from earlywarn.sources.schemas import CATEGORY_COLUMNS, CUSTOMER, DATASET, TRAIN
 from earlywarn.sources.storage import is_finished, materialize, write_table
 from earlywarn.sources.tables import Tables
 
+# A profile has dozens of columns. In pages of a few rows, their headers would cost more than their values.
+PROFILE_PAGE_ROWS = 1_024
+
 
 class FrozenFeatures:
     """Gives an application its 101 features, whoever else applies with it.
@@ -28,11 +32,16 @@ class FrozenFeatures:
         self.vocabulary = tables.spark.read.parquet(f"{folder}/vocabulary")
         self.bounds = composites.read_bounds(tables.spark.read.parquet(f"{folder}/bounds"))
 
-    def of(self, applications: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The id, the columns ``keep``, ``unseen_values`` and the features of applications with distinct ids."""
+    def of(self, applications: DataFrame, keep: Sequence[str] = (), among: DataFrame | None = None) -> DataFrame:
+        """The id, the columns ``keep``, ``unseen_values`` and the features of applications with distinct ids.
+
+        Profiles are looked up by the ids of ``among``, if a table that has all of theirs is cheaper to read.
+        """
+        among = applications if among is None else among
+        profiles = self.profiles.read(among=among, few=among.count() <= BROADCAST_IDS)
         coded = application.with_category_codes(null_non_finite(applications), self.vocabulary)
         forms = application.application_features(coded, [CUSTOMER, *keep, "unseen_values"])
-        joined = attach_profiles(null_non_finite(forms), [self.profiles.read(among=applications)])
+        joined = attach_profiles(null_non_finite(forms), [profiles])
         return composites.with_composites(joined, self.bounds, scale_as=TRAIN)
 
 
@@ -42,7 +51,8 @@ def _freeze(tables: Tables, folder: str) -> None:
     if train.isEmpty():
         raise ValueError("there are no training applicants to take category codes and scaling bounds from")
     profiles = history_profiles(tables)
-    stored = KeyedTable(tables.spark, f"{folder}/profiles", dict(profiles.dtypes), [CUSTOMER])
+    files = {"snapshot_files": shuffle_partitions(profiles), "page_rows": PROFILE_PAGE_ROWS}
+    stored = KeyedTable(tables.spark, f"{folder}/profiles", dict(profiles.dtypes), [CUSTOMER], **files)
     stored.upsert(profiles, version=0)
     write_table(fit_vocabulary(train, CATEGORY_COLUMNS), f"{folder}/vocabulary")
 

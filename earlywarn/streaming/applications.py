@@ -60,5 +60,5 @@ class ApplicationDesk:
 
         delivered = self.applications.read([batch_id])
         changed = newer_records(delivered, self.scores.read(batch_id, among=delivered))
-        scored = score_applicants(self.features.of(changed, keep=["file_id", "line_no"]), self.bundle)
+        scored = score_applicants(self.features.of(changed, keep=["file_id", "line_no"], among=delivered), self.bundle)
         self.scores.upsert(with_interventions(scored), batch_id + 1)
