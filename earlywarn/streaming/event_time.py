@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earlywarn.concurrency import side_by_side
 from earlywarn.functions.sql import derive, literal
 from earlywarn.operators.reshape import constant_table
 from earlywarn.operators.skew import lookup_join
@@ -55,6 +56,7 @@ class EventTimeMonitor:
         self.wait = wait
         self.waiting = AppendTable(spark, f"{checkpoint_folder}/waiting", TRANSACTION)
         self.clocks = AppendTable(spark, f"{checkpoint_folder}/clock", _CLOCK)
+        self.blanked = AppendTable(spark, f"{checkpoint_folder}/blanked", TRANSACTION)
         self.overdue = AppendTable(spark, f"{output_folder}/overdue", TRANSACTION)
         self.monitor = Monitor(
             spark, output_folder, checkpoint_folder, {"alerts": readable_alerts}, rules=rules, order=BY_TIME
@@ -66,11 +68,16 @@ class EventTimeMonitor:
         was_due = self._behind(before)
         is_due = f"({was_due} OR {self._behind(self._advance(before, arrivals, batch_id))})"
 
-        self.overdue.append(events.where(was_due), batch_id)
-        self.waiting.append(events.where(f"NOT {is_due}"), batch_id)
-        overdue = self._without_stale_dates(self.overdue.read([batch_id]), batch_id)
+        def set_overdue_apart() -> DataFrame:
+            self.overdue.append(events.where(was_due), batch_id)
+            return self._without_stale_dates(self.overdue.read([batch_id]), batch_id)
+
+        def hold_back() -> None:
+            self.waiting.append(events.where(f"NOT {is_due}"), batch_id)
+
+        overdue, _ = side_by_side(events.sparkSession, lambda step: step(), [set_overdue_apart, hold_back])
         self.monitor(events.where(f"{is_due} AND NOT {was_due}").unionByName(overdue), batch_id)
-        for passing in (self.waiting, self.clocks):
+        for passing in (self.waiting, self.clocks, self.blanked):
             passing.retire(before=batch_id - 1)
 
     def alerts(self) -> DataFrame:
@@ -114,9 +121,14 @@ class EventTimeMonitor:
         return f"({own} AND unix_micros(event_time) < {clock.lone_micros - wait})"
 
     def _without_stale_dates(self, overdue: DataFrame, version: int) -> DataFrame:
-        """Blank the category of a salary or bill that is older than one already applied."""
+        """Blank the category of a salary or bill that is older than one already applied.
+
+        The rules read their events several times, so the result is stored and the state joined only once.
+        """
         if overdue.isEmpty():
             return overdue
         dated = lookup_join(overdue, self.monitor.state.read(version, among=overdue), CUSTOMER_ID)
         stale = " OR ".join(f"{watch} AND event_time < last_{kind}_date" for kind, watch in RECURRING.items())
-        return derive(dated, {"merchant_category": f"if({stale}, NULL, merchant_category)"}).select(*TRANSACTION)
+        blanked = derive(dated, {"merchant_category": f"if({stale}, NULL, merchant_category)"})
+        self.blanked.append(blanked, version)
+        return self.blanked.read([version])

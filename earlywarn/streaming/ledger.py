@@ -86,8 +86,8 @@ def apply_rules(
         starts = [_segment_starts(spans, starts, order, rules)]
 
     # A starting state has no event id or time, so it sorts before the events of its segment.
-    window = _window([CUSTOMER_ID, "segment"], order)
-    applied = _accumulate(union_all([spans, *starts]), window, rules).where("event_id IS NOT NULL")
+    combined = _accumulate(union_all([spans, *starts]), [CUSTOMER_ID, "segment"], order, rules)
+    applied = combined.where("event_id IS NOT NULL")
     drift_total = "salary_drift_total + utility_drift_total"
     outcome = {
         "hoards_cash": f"({WATCHES['cash_hoarding']}) IS TRUE AND atm_count = {rules.hoarding_withdrawals}",
@@ -99,7 +99,7 @@ def apply_rules(
         ),
         "closes_batch": "closes_window AND segment = last_segment",
     }
-    helpers = ("segment", "last_segment", "closes_window", "first_salary_date", "first_utility_date")
+    helpers = ("window_hash", "segment", "last_segment", "closes_window", "first_salary_date", "first_utility_date")
     return derive(applied, outcome).drop(*helpers)
 
 
@@ -111,20 +111,22 @@ def closing_states(ledger: DataFrame) -> DataFrame:
 def _segment_starts(spans: DataFrame, openings: Sequence[DataFrame], order: Sequence[str], rules: Rules) -> DataFrame:
     """The state at the start of every segment: the opening state plus the segments before it."""
     split = spans.where("last_segment > 0")
-    within = _accumulate(split, _window([CUSTOMER_ID, "segment"], order), rules)
+    within = _accumulate(split, [CUSTOMER_ID, "segment"], order, rules)
     summaries = within.where("closes_window").selectExpr(CUSTOMER_ID, "segment AS turn", *_EVENT_AS_SPAN)
     # An opening state has no turn and so comes first; with no summary after it, it opens segment 0.
     chain = _window([CUSTOMER_ID], ["turn"])
     following = f"coalesce(lead(turn) OVER ({chain}), if(turn IS NULL, 0, NULL)) AS segment"
-    chained = _accumulate(union_all([summaries, *openings]), chain, rules)
+    chained = _accumulate(union_all([summaries, *openings]), [CUSTOMER_ID], ["turn"], rules)
     return chained.selectExpr(CUSTOMER_ID, following, *_EVENT_AS_SPAN).where("segment IS NOT NULL")
 
 
-def _accumulate(spans: DataFrame, window: str, rules: Rules) -> DataFrame:
+def _accumulate(spans: DataFrame, keys: Sequence[str], order: Sequence[str], rules: Rules) -> DataFrame:
     """Combine every span with all those before it in the window.
 
     Totals add up, plus any drift from the last payment before a span to the first one within it.
     """
+    # Spark sorts fastest by the first eight bytes of the first key, and account numbers tend to share those.
+    spans, window = derive(spans, {"window_hash": f"xxhash64({', '.join(keys)})"}), _window(keys, order)
     before = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
 
@@ -149,4 +151,4 @@ def _accumulate(spans: DataFrame, window: str, rules: Rules) -> DataFrame:
 
 
 def _window(keys: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+    return f"PARTITION BY window_hash, {', '.join(keys)} ORDER BY {', '.join(order)}"
